@@ -1,0 +1,35 @@
+"""Python values and names as Spark SQL text."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | int | date | None) -> str:
+    """A SQL literal. A ``datetime`` is wall time and isn't shifted by any zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value}'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def among(column: str, values: Collection) -> Column:
+    """Membership in a short list, in a form that prunes partitions and row groups. ``None`` stands for null."""
+    listed = sorted(literal(value) for value in values if value is not None)
+    tests = [f"{quoted(column)} IN ({', '.join(listed)})"] if listed else []
+    if None in values:
+        tests.append(f"{quoted(column)} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")
