@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallybook.functions.expressions import Sql, among
 
 US_FEED = "us"
 CANADA_FEED = "ca"
@@ -34,9 +32,9 @@ CANADA = Channel("canada", "Canada Online", CANADA_FEED, unflagged_is_test=True)
 CHANNELS = (ONLINE, RETAIL, CANADA)
 
 
-def channel_that(trait: Callable[[Channel], bool]) -> Column:
-    """True on rows of the channels with ``trait``.
+def channel_that(trait: str) -> Sql:
+    """True on rows of the channels whose attribute ``trait`` is set.
 
     ``channel`` is a literal in each branch of the legs union, so Spark folds this test away per table.
     """
-    return F.col("channel").isin([channel.name for channel in CHANNELS if trait(channel)])
+    return among("channel", [channel.name for channel in CHANNELS if getattr(channel, trait)])

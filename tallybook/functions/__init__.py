@@ -1 +1,5 @@
-"""Column expressions: general helpers and the business rules for labels and measures."""
+"""Column expressions: general helpers and the business rules for labels and measures.
+
+Expressions are Spark SQL text. Analysts can print a rule and use it in their own queries, and a rule reaches Spark in
+one call, where building it from ``Column`` objects takes hundreds.
+"""

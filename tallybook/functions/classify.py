@@ -2,38 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from decimal import Decimal
-from typing import Any
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallybook.functions.expressions import Sql, Value, among, literal
 
 
-def rules(pairs: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
+def rules(outcomes: Mapping[Sql, Value], otherwise: Value = None) -> Sql:
     """The outcome of the first condition that is true. A null condition isn't true."""
-    chain = None
-    for condition, outcome in pairs:
-        chain = F.when(condition, outcome) if chain is None else chain.when(condition, outcome)
-    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
+    branches = " ".join(f"WHEN {condition} THEN {literal(outcome)}" for condition, outcome in outcomes.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END" if outcomes else literal(otherwise)
 
 
-def bucket(value: Column, edges: Mapping[float, str], above: str, missing: str | None = None) -> Column:
-    """The label of the lowest inclusive upper edge that ``value`` fits under; edges compare as exact decimals."""
-    exact = {edge if isinstance(edge, int) else Decimal(str(edge)): label for edge, label in edges.items()}
-    return rules([(value.isNull(), missing), *[(value <= edge, exact[edge]) for edge in sorted(exact)]], above)
+def bucket(value: Sql, edges: Mapping[float, str], above: str, missing: str | None = None) -> Sql:
+    """The label of the lowest inclusive upper edge that ``value`` fits under."""
+    ladder = {f"{value} <= {literal(edge)}": edges[edge] for edge in sorted(edges)}
+    return rules({f"{value} IS NULL": missing, **ladder}, above)
 
 
-def decode(value: Column, spellings: Mapping[Any, Sequence], otherwise: Any = None) -> Column:
+def decode(value: Sql, spellings: Mapping[Value, Collection[Value]], otherwise: Value = None) -> Sql:
     """The label under which ``value`` is listed."""
-    return rules([(value.isin(list(raw)), label) for label, raw in spellings.items()], otherwise)
+    return rules({among(value, raw): label for label, raw in spellings.items()}, otherwise)
 
 
-def flag(condition: Column, yes: Any, no: Any) -> Column:
+def flag(condition: Sql, yes: Value, no: Value) -> Sql:
     """``yes`` where the condition is true, ``no`` where it is false or null."""
-    return F.when(condition, yes).otherwise(no)
+    return f"if({condition}, {literal(yes)}, {literal(no)})"
 
 
-def is_true(condition: Column) -> Column:
-    """The condition with null read as false."""
-    return condition.eqNullSafe(True)
+def first_of(*choices: Sql) -> Sql:
+    """The first choice that isn't null."""
+    return f"coalesce({', '.join(choices)})"

@@ -8,69 +8,53 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallybook.functions.expressions import Sql, literal
 
-from tallybook.functions.literals import literal
+TICK = timedelta(microseconds=1)
+MINUTE = timedelta(minutes=1)
+DAY = timedelta(days=1)
+UNTIL_1970 = datetime(1970, 1, 1) - datetime.min
 
 
-def in_ticks(length: timedelta) -> int:
-    return length // timedelta(microseconds=1)
-
-
-MINUTE = in_ticks(timedelta(minutes=1))
-DAY = in_ticks(timedelta(days=1))
-UNIX_EPOCH = in_ticks(datetime(1970, 1, 1) - datetime.min)
-
-
-def whole(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division toward zero, exact for all 64-bit values."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def ticks(moment: Column, zone: str = "UTC") -> Column:
+def ticks(moment: Sql, zone: str = "UTC") -> Sql:
     """Microseconds since the start of year 1 that the wall clock in ``zone`` shows at a UTC ``moment``.
 
     Ticks are never negative, so integer division rounds them down. The zone is applied with ``from_utc_timestamp``,
-    which looks it up once; ``convert_timezone`` does so for every row and takes five times as long.
+    which looks it up once; ``convert_timezone`` does so for every row and takes several times as long.
     """
-    utc = whole(moment - F.expr(literal(datetime.min)), F.expr("INTERVAL '0.000001' SECOND"))
+    utc = f"(({moment} - {literal(datetime.min)}) div {literal(TICK)})"
     if zone == "UTC":
         return utc
-    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(utc - UNIX_EPOCH), zone)) + UNIX_EPOCH
-
-
-def local_day(moment: Column, zone: str) -> Column:
-    """The date in ``zone`` at a UTC ``moment``."""
-    return F.date_from_unix_date((whole(ticks(moment, zone), DAY) - UNIX_EPOCH // DAY).cast("int"))
+    epoch = UNTIL_1970 // TICK
+    return f"(unix_micros(from_utc_timestamp(timestamp_micros({utc} - {epoch}), {literal(zone)})) + {epoch})"
 
 
-def first_day(moment: Column, unit: str) -> Column:
-    """The date on which the ``day``, ``week`` (from Monday) or ``month`` of a date or timestamp starts."""
-    day = moment.cast("date")
-    return day if unit == "day" else F.trunc(day, unit)
+def slot(moment: Sql, length: timedelta, zone: str = "UTC") -> Sql:
+    """The number of the fixed-length time slot in which ``moment`` lies."""
+    return f"({ticks(moment, zone)} div {length // TICK})"
 
 
-def local_start(moment: Column, unit: str, zone: str) -> Column:
-    """Midnight, as wall time in ``zone``, at the start of the day, week or month of a UTC ``moment``."""
-    return first_day(local_day(moment, zone), unit).cast("timestamp_ntz")
+def local_day(moment: Sql, zone: str) -> Sql:
+    """The date in ``zone`` at a UTC ``moment``."""
+    return f"date_from_unix_date(CAST({slot(moment, DAY, zone)} - {UNTIL_1970.days} AS int))"
 
 
-def slot(moment: Column, length: timedelta) -> Column:
-    """The number of the fixed-length time slot in which ``moment`` lies."""
-    return whole(ticks(moment), in_ticks(length))
+def first_day(moment: Sql, unit: str) -> Sql:
+    """The date on which the ``day``, ``week`` (from Monday) or ``month`` of a date or timestamp starts."""
+    day = f"CAST({moment} AS date)"
+    return day if unit == "day" else f"trunc({day}, {literal(unit)})"
 
 
-def elapsed_seconds(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return (end - start).cast("bigint")
+def period_start(moment: Sql, unit: str) -> Sql:
+    """Like ``first_day``, as the timestamp of that day's midnight."""
+    return f"CAST({first_day(moment, unit)} AS timestamp_ntz)"
 
 
-def elapsed_minutes(start: Column, end: Column, zone: str = "UTC") -> Column:
-    """Whole minutes between two readings of the wall clock in ``zone``: 10:00:59 to 10:01:01 is 0."""
-    return whole(ticks(end, zone) - ticks(start, zone), MINUTE)
+def elapsed(start: Sql, end: Sql, unit: timedelta, zone: str = "UTC") -> Sql:
+    """Whole units between two readings of the wall clock in ``zone``: 10:00:59 to 10:01:01 is 0 minutes."""
+    return f"(({ticks(end, zone)} - {ticks(start, zone)}) div {unit // TICK})"
 
 
-def minute_boundaries(start: Column, end: Column, zone: str = "UTC") -> Column:
-    """The difference of two readings of the wall clock in ``zone``, seconds ignored: 10:00:59 to 10:01:01 is 1."""
-    return whole(ticks(end, zone), MINUTE) - whole(ticks(start, zone), MINUTE)
+def boundaries(start: Sql, end: Sql, unit: timedelta, zone: str = "UTC") -> Sql:
+    """Unit boundaries between two readings of the wall clock in ``zone``: 10:00:59 to 10:01:01 is 1 minute."""
+    return f"({slot(end, unit, zone)} - {slot(start, unit, zone)})"

@@ -1,58 +1,33 @@
 """Which conformed legs count for reporting."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallybook.channels import channel_that
-from tallybook.functions.classify import is_true, rules
+from tallybook.functions.classify import rules
+from tallybook.functions.expressions import among, is_true, literal
 
 # Source codes: the status of a closed bet, the results that settle it, and the state of in-house bets.
 CLOSED = "c"
-SETTLED_RESULTS = ["won", "lost", "void"]
+SETTLED_RESULTS = ("won", "lost", "void")
 HOUSE_STATE = "fd"
 
+HAS_DAY = "settled_day_local IS NOT NULL"
+IS_CLOSED = f"bet_status = {literal(CLOSED)}"
+HAS_RESULT = among("bet_result", SETTLED_RESULTS)
 
-def is_closed() -> Column:
-    return F.col("bet_status") == CLOSED
-
-
-def has_result() -> Column:
-    return F.col("bet_result").isin(SETTLED_RESULTS)
-
-
-def has_day() -> Column:
-    return F.col("settled_day_local").isNotNull()
-
-
-def in_customer_state() -> Column:
-    """Where a channel takes in-house bets, only legs known to be from another state count."""
-    return ~channel_that(lambda channel: channel.has_house_state) | (F.col("state_code") != HOUSE_STATE)
-
-
-def is_real_account() -> Column:
-    """Test accounts never count. Channels differ on accounts that carry no flag."""
-    flagged = F.col("is_test_account")
-    return ~flagged | (flagged.isNull() & ~channel_that(lambda channel: channel.unflagged_is_test))
-
-
-def is_settled() -> Column:
-    return is_closed() & has_result()
-
+# Where a channel takes in-house bets, only legs known to be from another state count.
+IN_CUSTOMER_STATE = f"(NOT {channel_that('has_house_state')} OR state_code <> {literal(HOUSE_STATE)})"
 
-def is_reportable() -> Column:
-    """Settled business with real customers."""
-    return is_settled() & in_customer_state() & is_real_account()
+# Test accounts never count. Channels differ on accounts that carry no flag.
+IS_REAL_ACCOUNT = f"(NOT is_test_account OR (is_test_account IS NULL AND NOT {channel_that('unflagged_is_test')}))"
 
+IS_SETTLED = f"({IS_CLOSED} AND {HAS_RESULT})"
+IS_REPORTABLE = f"({IS_SETTLED} AND {IN_CUSTOMER_STATE} AND {IS_REAL_ACCOUNT})"
 
-def reporting_outcome() -> Column:
-    """The first reason why a leg stays out of the marts, or 'reported'."""
-    hurdles = {
-        "no_day": has_day(),
-        "not_closed": is_closed(),
-        "other_result": has_result(),
-        "excluded_state": in_customer_state(),
-        "test_account": is_real_account(),
-    }
-    return rules([(~is_true(passes), reason) for reason, passes in hurdles.items()], "reported")
+# What a leg must pass to reach the marts, in order, and what it is called when it doesn't.
+HURDLES = {
+    HAS_DAY: "no_day",
+    IS_CLOSED: "not_closed",
+    HAS_RESULT: "other_result",
+    IN_CUSTOMER_STATE: "excluded_state",
+    IS_REAL_ACCOUNT: "test_account",
+}
+REPORTING_OUTCOME = rules({f"NOT {is_true(hurdle)}": reason for hurdle, reason in HURDLES.items()}, "reported")

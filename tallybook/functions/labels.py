@@ -6,157 +6,157 @@ few it groups by, so both always agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallybook.channels import ONLINE, channel_that
 from tallybook.functions import vocabulary as words
-from tallybook.functions.classify import bucket, decode, flag, rules
-from tallybook.functions.clock import elapsed_minutes, local_start, minute_boundaries
+from tallybook.functions.classify import bucket, decode, first_of, flag, rules
+from tallybook.functions.clock import MINUTE, boundaries, elapsed, local_day, period_start
+from tallybook.functions.expressions import Columns, Sql, literal
 from tallybook.functions.text import contains_any, lower_joiners, title_case
 from tallybook.params import ORIGINAL, Conventions
 
-Labels = dict[str, Column]
-
-
-def named(labels: Labels, *names: str) -> list[Column]:
-    """The chosen expressions, or all of them, under their names."""
-    return [labels[name].alias(name) for name in names or labels]
+OTHER = literal(words.OTHER)
 
 
-def origin() -> Labels:
-    return {"source_id": F.upper("source_system"), "state_id": F.upper("state_code"), "channel": F.col("channel")}
+def origin() -> Columns:
+    return {"source_id": "upper(source_system)", "state_id": "upper(state_code)", "channel": "channel"}
 
 
-def shop() -> Labels:
+def shop() -> Columns:
     """Where a retail bet was placed; empty text in the other channels."""
-    unit, state = F.col("business_unit_name"), F.col("state_code")
-    by_state = [((unit == raw) & (state == code), name) for (raw, code), name in words.STATE_SHOPS.items()]
+    unit = "business_unit_name"
+    by_state = {
+        f"{unit} = {literal(raw)} AND state_code = {literal(state)}": name
+        for (raw, state), name in words.STATE_SHOPS.items()
+    }
     labels = {
-        "shop_name": rules(by_state, decode(unit, words.SHOP_SPELLINGS, title_case(unit))),
-        "retail_channel": title_case(F.col("shop_channel")),
-        "monitored_yn": flag(F.col("mc_code").isNotNull(), "Monitored", words.OTHER),
+        "shop_name": first_of(rules(by_state), decode(unit, words.SHOP_SPELLINGS), title_case(unit)),
+        "retail_channel": title_case("shop_channel"),
+        "monitored_yn": flag("mc_code IS NOT NULL", "Monitored", words.OTHER),
     }
-    in_shop = channel_that(lambda channel: channel.has_shops)
-    return {name: flag(in_shop, label, "") for name, label in labels.items()}
+    return {name: f"if({channel_that('has_shops')}, {label}, '')" for name, label in labels.items()}
 
 
-def calendar(conventions: Conventions = ORIGINAL) -> Labels:
+def wall_clock(conventions: Conventions = ORIGINAL) -> Columns:
+    """Readings of the reporting zone's clock. ``calendar`` and ``timing`` need them as columns, computed once."""
+    zone, count = conventions.zone, boundaries if conventions.count_minute_boundaries else elapsed
+    return {
+        "settled_on": local_day("settled_ts", zone),
+        "event_on": local_day("event_start_ts", zone),
+        "minutes_to_off": count("placed_ts", "event_start_ts", MINUTE, zone),
+    }
+
+
+def calendar() -> Columns:
     """Periods on the reporting calendar, beside the settlement day in the state's own zone."""
-    settled = F.col("settled_ts")
     return {
-        **{f"settled_{unit}": local_start(settled, unit, conventions.zone) for unit in ("month", "week", "day")},
-        "settled_day_local": F.col("settled_day_local"),
-        "event_date": local_start(F.col("event_start_ts"), "day", conventions.zone),
+        **{f"settled_{unit}": period_start("settled_on", unit) for unit in ("month", "week", "day")},
+        "settled_day_local": "settled_day_local",
+        "event_date": period_start("event_on", "day"),
     }
 
 
-def curated(conventions: Conventions = ORIGINAL) -> Labels:
+def timing() -> Columns:
+    """When a leg was placed relative to the start of its event."""
+    longest = words.MINUTES_TO_OFF_ABOVE
+    band = bucket("minutes_to_off", words.MINUTES_TO_OFF, above=longest, missing=longest)
+    return {
+        "in_play_yn": flag("in_play", words.IN_PLAY, "Pre-Match"),
+        "time_to_off": f"if(in_play, {literal(words.IN_PLAY)}, {band})",
+    }
+
+
+def curated(conventions: Conventions = ORIGINAL) -> Columns:
     """What one row of the market lookup says, null where it is silent. Worked out before the join, not per leg."""
-    sport_group, competition_group = F.col("sport_group_2"), F.col("competition_group")
-    named_boost = contains_any(F.col("market_name"), ["boost"], conventions.patterns_ignore_case)
+    named_boost = contains_any("market_name", ["boost"], conventions.patterns_ignore_case)
     return {
-        "curated_sport": F.col("sport"),
-        "curated_sport_group": rules([(sport_group != words.OTHER, sport_group), (competition_group == "NHL", "NHL")]),
-        "curated_competition_group": competition_group,
-        "curated_market_group": F.coalesce(
-            F.when(F.col("oddsboost_yn") == "Y", words.ODDS_BOOST),
-            F.col("market_group"),
-            F.when(named_boost, words.ODDS_BOOST),
+        "curated_sport": "sport",
+        "curated_sport_group": first_of(f"nullif(sport_group_2, {OTHER})", rules({"competition_group = 'NHL'": "NHL"})),
+        "curated_competition_group": "competition_group",
+        "curated_market_group": first_of(
+            rules({"oddsboost_yn = 'Y'": words.ODDS_BOOST}), "market_group", rules({named_boost: words.ODDS_BOOST})
         ),
     }
 
 
-def is_college(ignore_case: bool = True) -> Column:
-    """Whether the leg is on a college competition of a sport that has a college league."""
-    in_sport = F.col("sport_name").isin(list(words.COLLEGE_LEAGUES))
-    return in_sport & contains_any(F.col("competition_name"), words.COLLEGE_WORDS, ignore_case)
+def college_league(ignore_case: bool = True) -> Sql:
+    """The sport's college league if the competition is a college one, else null."""
+    is_college = contains_any("competition_name", words.COLLEGE_WORDS, ignore_case)
+    return f"if({is_college}, {decode('sport_name', words.COLLEGE_LEAGUES)}, NULL)"
 
 
-def sport(conventions: Conventions = ORIGINAL) -> Labels:
+def sport(conventions: Conventions = ORIGINAL) -> Columns:
     """The curated names where the lookup has them, else names derived from the raw sport and competition."""
-    raw, competition, other = F.col("sport_name"), F.col("competition_name"), F.lit(words.OTHER)
-    major = [((raw == game) & (competition == code), name) for (game, code), name in words.LEAGUES.items()]
-    college = rules([(raw == game, name) for game, name in words.COLLEGE_LEAGUES.items()])
-    league = rules([*major, (is_college(conventions.patterns_ignore_case), college)])
+    major = {
+        f"sport_name = {literal(game)} AND competition_name = {literal(competition)}": name
+        for (game, competition), name in words.LEAGUES.items()
+    }
+    league = first_of(rules(major), college_league(conventions.patterns_ignore_case))
+    standalone = decode("sport_name", words.STANDALONE_SPORTS, words.OTHER)
     return {
-        "sport_group": F.coalesce("curated_sport_group", league, decode(raw, words.STANDALONE_SPORTS, other)),
-        "sport_name": F.coalesce("curated_sport", decode(raw, words.SPORT_SPELLINGS, other)),
-        "competition_group": F.coalesce("curated_competition_group", league, other),
+        "sport_group": first_of("curated_sport_group", league, standalone),
+        "sport_name": first_of("curated_sport", decode("sport_name", words.SPORT_SPELLINGS, words.OTHER)),
+        "competition_group": first_of("curated_competition_group", league, OTHER),
     }
 
 
-def market() -> Labels:
-    is_teaser = F.col("price_type_code") == words.TEASER_CODE
-    return {"market_group": flag(is_teaser, "Teasers", F.coalesce("curated_market_group", F.lit(words.OTHER)))}
+def market() -> Columns:
+    teaser = decode("price_type_code", {"Teasers": [words.TEASER_CODE]})
+    return {"market_group": first_of(teaser, "curated_market_group", OTHER)}
 
 
-def display(conventions: Conventions = ORIGINAL) -> Labels:
+def display(conventions: Conventions = ORIGINAL) -> Columns:
     """Names as dashboards show them, and the selection-level detail."""
-    competition = title_case(F.col("competition_name"))
+    competition = title_case("competition_name")
     if not conventions.title_online_competitions:
-        competition = flag(F.col("channel") == ONLINE.name, F.col("competition_name"), competition)
+        competition = f"if(channel = {literal(ONLINE.name)}, competition_name, {competition})"
     return {
         "competition_name": competition,
-        "event_name": lower_joiners(title_case(F.col("event_name")), words.EVENT_JOINERS),
-        "market_name": title_case(F.col("market_name")),
-        "handicap_value": F.col("handicap_value"),
-        "selection_name": title_case(F.col("selection_name")),
-        **{name: F.col(name).cast("string") for name in ("event_id", "market_id", "selection_id")},
+        "event_name": lower_joiners(title_case("event_name"), words.EVENT_JOINERS),
+        "market_name": title_case("market_name"),
+        "handicap_value": "handicap_value",
+        "selection_name": title_case("selection_name"),
+        **{name: f"CAST({name} AS string)" for name in ("event_id", "market_id", "selection_id")},
     }
 
 
-def minutes_to_off(conventions: Conventions = ORIGINAL) -> Column:
-    """Minutes on the reporting zone's wall clock from placing a leg to the start of its event."""
-    count = minute_boundaries if conventions.count_minute_boundaries else elapsed_minutes
-    return count(F.col("placed_ts"), F.col("event_start_ts"), conventions.zone)
-
-
-def timing() -> Labels:
-    """When a leg was placed relative to its event. Needs ``minutes_to_off`` as a column, so it is computed once."""
-    live, longest = F.col("in_play"), words.MINUTES_TO_OFF_ABOVE
-    band = bucket(F.col("minutes_to_off"), words.MINUTES_TO_OFF, above=longest, missing=longest)
-    return {"in_play_yn": flag(live, words.IN_PLAY, "Pre-Match"), "time_to_off": flag(live, words.IN_PLAY, band)}
-
-
-def shape(conventions: Conventions = ORIGINAL) -> Labels:
+def shape(conventions: Conventions = ORIGINAL) -> Columns:
     """The kind of bet, its length and whether it was cashed out."""
-    legs = F.col("leg_numbers")
-    straight = (F.col("bet_type") == "straight") & (legs == 1)
-    same_game = (F.col("price_type_code") == words.SAME_GAME_CODE) & (legs > 1)
-    kinds = [(straight, "Straight"), (same_game, flag(F.col("is_same_game_plus"), "SGP+", "SGP"))]
-    length = decode(legs, words.SHORT_BETS, bucket(legs, words.LONG_BETS, words.LONG_BETS_ABOVE))
+    same_game = f"price_type_code = {literal(words.SAME_GAME_CODE)} AND leg_numbers > 1"
+    plain = flag("bet_type = 'straight' AND leg_numbers = 1", "Straight", "Parlay")
+    length = first_of(
+        decode("leg_numbers", words.SHORT_BETS), bucket("leg_numbers", words.LONG_BETS, words.LONG_BETS_ABOVE)
+    )
     return {
-        "bet_type": rules(kinds, "Parlay"),
-        "leg_count": length if conventions.label_low_leg_counts else F.when(legs > 0, length),
-        "cashout_yn": flag(F.col("cashed_out"), "CashOut", "No C/O"),
+        "bet_type": f"if({same_game}, {flag('is_same_game_plus', 'SGP+', 'SGP')}, {plain})",
+        "leg_count": length if conventions.label_low_leg_counts else f"if(leg_numbers > 0, {length}, NULL)",
+        "cashout_yn": flag("cashed_out", "CashOut", "No C/O"),
     }
 
 
-def bands(conventions: Conventions = ORIGINAL) -> Labels:
+def bands(conventions: Conventions = ORIGINAL) -> Columns:
     """The odds, the share of the limit used and the customer's limit multiplier, in bands."""
-    price, share, factor = F.col("leg_price"), F.col("percent_max_bet"), F.col("stake_factor")
-    adjusted = bucket(factor, words.REDUCED_STAKE_FACTORS, words.RAISED_STAKE_FACTOR, conventions.missing_stake_factor)
+    price = bucket("leg_price", words.PRICES, words.PRICES_ABOVE, conventions.missing_price)
+    share = bucket("percent_max_bet", words.LIMIT_SHARES, words.LIMIT_SHARES_ABOVE, conventions.missing_percent)
+    factor = bucket("stake_factor", words.STAKE_FACTORS, words.STAKE_FACTORS_ABOVE, conventions.missing_stake_factor)
     return {
-        "price_group": bucket(price, words.PRICES, words.PRICES_ABOVE, conventions.missing_price),
-        "percent_max": bucket(share, words.LIMIT_SHARES, words.LIMIT_SHARES_ABOVE, conventions.missing_percent),
-        "stake_factor_group": flag(factor == 1, words.STANDARD_STAKE_FACTOR, adjusted),
+        "price_group": price,
+        "percent_max": share,
+        "stake_factor_group": f"if(stake_factor = 1, {literal(words.STANDARD_STAKE_FACTOR)}, {factor})",
     }
 
 
-def promotion() -> Labels:
+def promotion() -> Columns:
     return {
-        "free_bet_yn": flag(F.col("free_bet") > 0, "Free Bet", "Cash Bet"),
-        "profit_boost_yn": flag(F.col("is_profit_boost"), "Profit Boost", "Unboosted"),
+        "free_bet_yn": flag("free_bet > 0", "Free Bet", "Cash Bet"),
+        "profit_boost_yn": flag("is_profit_boost", "Profit Boost", "Unboosted"),
     }
 
 
-def liability() -> Labels:
+def liability() -> Columns:
     """The joined profile's risk category on the one platform that has profiles; empty text elsewhere."""
-    on_platform = F.col("source_system") == words.PROFILED_PLATFORM
-    profiled = channel_that(lambda channel: channel.has_profiles) & on_platform
-    return {"liability_group": flag(profiled, F.coalesce("liability_group", F.lit(words.UNREVIEWED)), "")}
+    profiled = f"{channel_that('has_profiles')} AND source_system = {literal(words.PROFILED_PLATFORM)}"
+    return {"liability_group": f"if({profiled}, {first_of('liability_group', literal(words.UNREVIEWED))}, '')"}
 
 
-def margin_known() -> Labels:
-    return {"em_populated_yn": flag(F.coalesce("override_margin", "base_margin").isNull(), "N", "Y")}
+def margin_known() -> Columns:
+    return {"em_populated_yn": flag("margin IS NULL", "N", "Y")}

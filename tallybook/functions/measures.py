@@ -5,114 +5,119 @@ Every amount is a decimal, so totals are exact and don't depend on the order in
 
 from __future__ import annotations
 
-from decimal import Decimal
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallybook.channels import channel_that
-from tallybook.functions.classify import flag, is_true
+from tallybook.functions.expressions import Columns, Sql, any_of, is_true
 from tallybook.sources.schemas import MEASURES
 
-Amounts = dict[str, Column]
-
 # A leg is flagged when one of these shares of the like bets is exceeded: part, whole, threshold.
 FLAG_THRESHOLDS = (
-    ("limit_accounts", "matched_accounts", Decimal("0.10")),
-    ("flagged_accounts", "matched_accounts", Decimal("0.10")),
-    ("limit_vol", "matched_vol", Decimal("0.35")),
-    ("flagged_vol", "matched_vol", Decimal("0.45")),
+    ("limit_accounts", "matched_accounts", 0.10),
+    ("flagged_accounts", "matched_accounts", 0.10),
+    ("limit_vol", "matched_vol", 0.35),
+    ("flagged_vol", "matched_vol", 0.45),
 )
 
 # Wide enough for a stake times a margin to stay exact, and coarse enough to shed floating-point noise.
 UNROUNDED = "decimal(28,10)"
 
 
-def base() -> Amounts:
+def share_exceeds(part: Sql, whole: Sql, threshold: float) -> Sql:
+    """``part / whole > threshold`` without dividing, so a share on the threshold is never rounded over it."""
+    return f"sign({part} - {threshold} * {whole}) * sign({whole}) > 0"
+
+
+def risk_signals() -> Columns:
+    """What the measures need from a risk-feature row. An override supersedes the model's margin."""
+    no_like_bets = is_true("matched_accounts = 0 OR matched_vol = 0")
+    shrewd = is_true(any_of(share_exceeds(*share) for share in FLAG_THRESHOLDS))
     return {
-        "bet_count": F.col("bet_portion"),
-        "gross_handle": F.col("gross_stake"),
-        "free_bet_handle": F.col("free_bet"),
-        "finance_revenue": F.col("ggr"),
-        "trading_revenue": F.col("trading_revenue"),
+        "margin": "coalesce(override_margin, base_margin)",
+        "base_margin": "base_margin",
+        "is_overridden": "override_margin IS NOT NULL",
+        "has_like_bets": "matched_accounts IS NOT NULL",
+        "is_flagged": f"NOT {no_like_bets} AND {shrewd}",
+        "has_features": "true",
     }
 
 
-def expected() -> Amounts:
-    """Stakes and revenue by the model's margin, which an override supersedes; zero for legs the model didn't score.
+def base() -> Columns:
+    return {
+        "bet_count": "bet_portion",
+        "gross_handle": "gross_stake",
+        "free_bet_handle": "free_bet",
+        "finance_revenue": "ggr",
+        "trading_revenue": "trading_revenue",
+    }
+
+
+def expected() -> Columns:
+    """Stakes and revenue by the expected margin; zero for legs that the model didn't score.
 
     The house expects to pay out ``1 - margin`` of a stake. A boost raises that payout by the ratio of the two prices.
     Finance also counts that a winning free bet doesn't return its stake, except in shops, which record no price for
     the whole bet. An unusable price gives null.
     """
-    stake, free_bet, scored = F.col("gross_stake"), F.col("free_bet"), F.col("base_margin").isNotNull()
-    margin = F.coalesce("override_margin", "base_margin")
-    payout = (1 - margin).cast("double")
-    boosted_payout = F.try_divide(payout * F.col("price_actual"), F.col("price_unboosted"))
-    win_chance = F.try_divide(payout, F.coalesce("price_unboosted", "price_actual"))
+    payout = "(1 - CAST(margin AS double))"
+    boosted_payout = f"try_divide({payout} * price_actual, price_unboosted)"
+    win_chance = f"try_divide({payout}, coalesce(price_unboosted, price_actual))"
 
-    boosted = (stake * (1 - boosted_payout)).cast(UNROUNDED)
-    revenue = flag(F.col("is_profit_boost"), boosted, (stake * margin).cast(UNROUNDED))
-    in_shop = channel_that(lambda channel: channel.has_shops)
-    unreturned_stake = flag(~in_shop & (free_bet > 0), (free_bet * win_chance).cast(UNROUNDED), 0)
-    amounts = {"exp_handle": stake, "exp_revenue": revenue, "finance_exp_revenue": revenue + unreturned_stake}
-    return {name: flag(scored, amount, 0) for name, amount in amounts.items()}
+    boosted, plain = _unrounded(f"gross_stake * (1 - {boosted_payout})"), _unrounded("gross_stake * margin")
+    revenue = f"if(is_profit_boost, {boosted}, {plain})"
+    unreturned = f"if(free_bet > 0 AND NOT {channel_that('has_shops')}, {_unrounded(f'free_bet * {win_chance}')}, 0)"
+    amounts = {"exp_handle": "gross_stake", "exp_revenue": revenue, "finance_exp_revenue": f"{revenue} + {unreturned}"}
+    return _only_where("base_margin IS NOT NULL", amounts)
 
 
-def overridden() -> Amounts:
-    stake, margin = F.col("gross_stake"), F.col("override_margin")
-    amounts = {"override_handle": stake, "override_exp_revenue": (stake * margin).cast(UNROUNDED)}
-    return {name: flag(margin.isNotNull(), amount, 0) for name, amount in amounts.items()}
+def overridden() -> Columns:
+    amounts = {"override_handle": "gross_stake", "override_exp_revenue": _unrounded("gross_stake * margin")}
+    return _only_where("is_overridden", amounts)
 
 
-def matched() -> Amounts:
-    stake = F.col("gross_stake")
+def matched() -> Columns:
     return {
-        "matched_flagged_stake": flag(F.col("is_flagged"), stake, 0),
-        "matched_all_stake": flag(F.col("has_like_bets"), stake, 0),
+        **_only_where("is_flagged", {"matched_flagged_stake": "gross_stake"}),
+        **_only_where("has_like_bets", {"matched_all_stake": "gross_stake"}),
     }
 
 
-def share_exceeds(part: Column, whole: Column, threshold: Decimal) -> Column:
-    """``part / whole > threshold`` without dividing, so a share on the threshold is never rounded over it."""
-    return F.when(whole > 0, part > whole * threshold).when(whole < 0, part < whole * threshold)
+def mart_totals() -> Columns:
+    """Exact sums of the twelve measure columns, in the marts' types. The cast rounds halves away from zero."""
+    return {name: f"CAST(sum({name}) AS {kind})" for name, kind in MEASURES.items()}
 
 
-def is_flagged() -> Column:
-    """Whether a risk-feature row shows like bets coming largely from shrewd or limit-hitting accounts."""
-    nobody = is_true((F.col("matched_accounts") == 0) | (F.col("matched_vol") == 0))
-    shares = [share_exceeds(F.col(part), F.col(whole), threshold) for part, whole, threshold in FLAG_THRESHOLDS]
-    return ~nobody & is_true(reduce(or_, shares))
+def report_totals(amounts: Columns) -> Columns:
+    """Sums of some measures, rounded as in the marts, as doubles."""
+    return {name: f"double(CAST(sum({amount}) AS {MEASURES[name]}))" for name, amount in amounts.items()}
 
 
-def mart_totals() -> list[Column]:
-    """Exact sums of the twelve measure columns, in the marts' types. The cast rounds halves away from zero."""
-    return [F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in MEASURES.items()]
+def leg_totals() -> Columns:
+    """The three figures that most reports show for a group of legs."""
+    return {"legs": "count(*)", "gross_handle": total("gross_stake"), "finance_revenue": total("ggr")}
 
 
-def report_totals(amounts: Amounts) -> list[Column]:
-    """Sums of some measures, rounded as in the marts, as doubles."""
-    return [F.sum(amount).cast(MEASURES[name]).cast("double").alias(name) for name, amount in amounts.items()]
+def total(amount: Sql) -> Sql:
+    """An exact sum as a double, for reports; null if there is nothing to add."""
+    return f"double(sum({amount}))"
 
 
-def total(amount: Column | str) -> Column:
-    """An exact sum as a double, for reports; null if there is nothing to add."""
-    return F.sum(amount).cast("double")
+def totals(*columns: str) -> Columns:
+    """The ``total`` of each column under its own name."""
+    return {name: total(name) for name in columns}
 
 
-def total_or_zero(amount: Column | str, where: Column | None = None) -> Column:
+def total_or_zero(amount: Sql, where: Sql = "true") -> Sql:
     """Like ``total`` over the rows meeting ``where``, but 0 if there is nothing to add."""
-    value = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(total(value if where is None else F.when(where, value)), F.lit(0.0))
+    return f"coalesce({total(f'if({where}, {amount}, NULL)')}, 0D)"
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: Sql, denominator: Sql) -> Sql:
     """A quotient as a double; null when dividing by zero."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return f"try_divide(double({numerator}), double({denominator}))"
 
 
-def leg_totals() -> list[Column]:
-    """The three figures that most reports show for a group of legs."""
-    return [F.count("*").alias("legs"), total("gross_stake").alias("gross_handle"), total("ggr").alias("finance_revenue")]
+def _unrounded(amount: Sql) -> Sql:
+    return f"CAST({amount} AS {UNROUNDED})"
+
+
+def _only_where(condition: Sql, amounts: Columns) -> Columns:
+    return {name: f"if({condition}, {amount}, 0)" for name, amount in amounts.items()}

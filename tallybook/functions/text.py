@@ -3,32 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tallybook.functions.expressions import Sql, any_of, literal
 
+AFTER_PUNCTUATION = r"(?<=[^\p{L}\p{N}])"
 
-def title_case(text: Column, after_punctuation: bool = False) -> Column:
+
+def title_case(text: Sql, after_punctuation: bool = False) -> Sql:
     """Lower-case the text and capitalise each word. Words start after a space, or on request after any punctuation."""
     if not after_punctuation:
-        return F.initcap(text)
-    return F.array_join(F.transform(F.split(text, r"(?<=[^\p{L}\p{N}])"), lambda word: F.initcap(word)), "")
+        return f"initcap({text})"
+    return f"array_join(transform(split({text}, {literal(AFTER_PUNCTUATION)}), word -> initcap(word)), '')"
 
 
-def lower_joiners(text: Column, words: Iterable[str]) -> Column:
+def lower_joiners(text: Sql, words: Iterable[str]) -> Sql:
     """Put joining words back into lower case where they stand between spaces, as in 'Hawks at Gulls'."""
     for word in words:
-        text = F.replace(text, F.lit(f" {word.capitalize()} "), F.lit(f" {word} "))
+        text = f"replace({text}, {literal(f' {word.capitalize()} ')}, {literal(f' {word} ')})"
     return text
 
 
-def trim_trailing(text: Column, characters: str) -> Column:
-    return F.rtrim(text, F.lit(characters))
+def trim_trailing(text: Sql, characters: str) -> Sql:
+    return f"trim(TRAILING {literal(characters)} FROM {text})"
 
 
-def contains_any(text: Column, fragments: Iterable[str], ignore_case: bool = True) -> Column:
+def contains_any(text: Sql, fragments: Iterable[str], ignore_case: bool = True) -> Sql:
     """Whether the text contains one of the lower-case ``fragments``."""
-    searched = F.lower(text) if ignore_case else text
-    return reduce(or_, [searched.contains(fragment) for fragment in fragments])
+    searched = f"lower({text})" if ignore_case else text
+    return any_of(f"contains({searched}, {literal(fragment)})" for fragment in fragments)

@@ -18,8 +18,8 @@ LEAGUES = {
     ("hockey", "nhl"): "NHL",
 }
 
-# College leagues by raw sport, and the words that mark a college competition.
-COLLEGE_LEAGUES = {"basketball": "NCAAB", "football": "NCAAF"}
+# College leagues with their raw sport, and the words that mark a college competition.
+COLLEGE_LEAGUES = {"NCAAB": ["basketball"], "NCAAF": ["football"]}
 COLLEGE_WORDS = ("ncaa", "college")
 
 # Sports that form a sport group of their own.
@@ -88,6 +88,6 @@ PRICES_ABOVE = "51.01 +"
 LIMIT_SHARES = {0.1: "0% - 10%", 0.3: "11% - 30%", 0.8: "31% - 80%", 1: "81% - 100%"}
 LIMIT_SHARES_ABOVE = "> 100%"
 
-REDUCED_STAKE_FACTORS = {0.1: "0.01 - 0.10", 0.3: "0.11 - 0.30", 1: "0.31 - 0.99"}
+STAKE_FACTORS = {0.1: "0.01 - 0.10", 0.3: "0.11 - 0.30", 1: "0.31 - 0.99"}
+STAKE_FACTORS_ABOVE = "1.01 +"
 STANDARD_STAKE_FACTOR = "1.00"
-RAISED_STAKE_FACTOR = "1.01 +"

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from enum import IntEnum
+from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.classify import rules
+from tallybook.functions.expressions import aliased, named
 from tallybook.migration.mapping import TARGET_FIELDS, dotted, mapped_columns, mapped_tables
 from tallybook.session import materialise, together
 from tallybook.sources.inputs import Inputs
@@ -15,9 +15,10 @@ from tallybook.sources.warehouse import Warehouse
 
 SOURCES = ("identifier_requests", "identifier_map")
 TABLE_KEY = ["src_schema", "src_table"]
+COLUMN_KEY = [*TABLE_KEY, "src_column"]
 
 
-class Status(IntEnum):
+class Status(Enum):
     """The outcome of a lookup. The first failure that applies counts."""
 
     RESOLVED = 0
@@ -28,8 +29,14 @@ class Status(IntEnum):
     INCOMPLETE_COLUMN = 5
     UNMAPPED_TABLE = 6
 
-    def applies(self) -> Column:
-        return F.col("status_code") == self.value
+
+IS_RESOLVED = f"status_code = {Status.RESOLVED.value}"
+IS_MALFORMED = f"status_code = {Status.MALFORMED.value}"
+IS_MISSING = f"NOT ({IS_RESOLVED} OR {IS_MALFORMED})"
+REASON = rules({f"status_code = {status.value}": status.name.lower() for status in Status})
+
+# What stands in a converted file for a name that is still to be mapped.
+PLACEHOLDER = "'[' || upper(replace(dotted_name, '.', '_')) || '_PLACEHOLDER]'"
 
 
 def parse_names(names: DataFrame) -> DataFrame:
@@ -37,13 +44,9 @@ def parse_names(names: DataFrame) -> DataFrame:
 
     All three are null for a name that doesn't have two or three pieces.
     """
-    split = F.split("dotted_name", r"\.")
-    schema, table, column = [F.get("pieces", position) for position in range(3)]
-    return (
-        names.withColumn("pieces", F.when(F.size(split).between(2, 3), split))
-        .withColumns({"src_schema": schema, "src_table": table, "src_column": F.when(column != "", column)})
-        .drop("pieces")
-    )
+    schema, table, column = [f"if(size(pieces) IN (2, 3), get(pieces, {position}), NULL)" for position in range(3)]
+    parts = {"src_schema": schema, "src_table": table, "src_column": f"nullif({column}, '')"}
+    return names.selectExpr("*", r"split(dotted_name, r'\.') AS pieces").selectExpr("* EXCEPT (pieces)", *aliased(parts))
 
 
 def resolve(names: DataFrame, identifier_map: DataFrame) -> DataFrame:
@@ -51,97 +54,80 @@ def resolve(names: DataFrame, identifier_map: DataFrame) -> DataFrame:
 
     A column has one target; a table has one per new table that its columns move to; a failure has null.
     """
-    schemas = identifier_map.select("src_schema", F.lit(True).alias("has_schema"))
-    tables = mapped_tables(identifier_map).select(*TABLE_KEY, "target_tables")
-    columns = mapped_columns(identifier_map).select(
-        *TABLE_KEY, "src_column", "is_complete", F.concat_ws(".", *TARGET_FIELDS).alias("target_column")
-    )
-    wants_column = F.col("src_column").isNotNull()
+    schemas = identifier_map.selectExpr("src_schema", "true AS has_schema")
+    tables = mapped_tables(identifier_map).selectExpr(*TABLE_KEY, "target_tables")
+    new_name = f"concat_ws('.', {', '.join(TARGET_FIELDS)}) AS target_column"
+    columns = mapped_columns(identifier_map).selectExpr(*COLUMN_KEY, "is_complete", new_name)
     failures = {
-        Status.MALFORMED: F.col("src_schema").isNull(),
-        Status.UNKNOWN_SCHEMA: F.col("has_schema").isNull(),
-        Status.UNKNOWN_TABLE: F.col("target_tables").isNull(),
-        Status.UNKNOWN_COLUMN: wants_column & F.col("is_complete").isNull(),
-        Status.INCOMPLETE_COLUMN: ~F.col("is_complete"),
-        Status.UNMAPPED_TABLE: F.size("target_tables") == 0,
+        "src_schema IS NULL": Status.MALFORMED,
+        "has_schema IS NULL": Status.UNKNOWN_SCHEMA,
+        "target_tables IS NULL": Status.UNKNOWN_TABLE,
+        "src_column IS NOT NULL AND is_complete IS NULL": Status.UNKNOWN_COLUMN,
+        "NOT is_complete": Status.INCOMPLETE_COLUMN,
+        "size(target_tables) = 0": Status.UNMAPPED_TABLE,
     }
-    status = rules([(failed, status.value) for status, failed in failures.items()], Status.RESOLVED.value)
-    targets = F.when(wants_column, F.array("target_column")).otherwise(F.col("target_tables"))
+    status = rules({failed: status.value for failed, status in failures.items()}, Status.RESOLVED.value)
+    targets = "if(src_column IS NULL, target_tables, array(target_column))"
     return (
         parse_names(names)
         .join(schemas, "src_schema", "left")
         .join(tables, TABLE_KEY, "left")
-        .join(columns, [*TABLE_KEY, "src_column"], "left")
-        .withColumn("status_code", status)
-        .select(*names.columns, "status_code", F.when(Status.RESOLVED.applies(), targets).alias("targets"))
+        .join(columns, COLUMN_KEY, "left")
+        .selectExpr("*", f"{status} AS status_code")
+        .selectExpr(*names.columns, "status_code", f"if({IS_RESOLVED}, {targets}, NULL) AS targets")
     )
 
 
-def is_missing() -> Column:
-    """A well-formed name without a usable mapping."""
-    return F.col("status_code") > Status.MALFORMED.value
-
-
-def placeholder() -> Column:
-    """What stands in a converted file for a name that is still to be mapped."""
-    return F.concat(F.lit("["), F.upper(F.translate("dotted_name", ".", "_")), F.lit("_PLACEHOLDER]"))
-
-
-def reason() -> Column:
-    return rules([(status.applies(), status.name.lower()) for status in Status])
-
-
 def identifier_lookup(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Resolve every request, storing the new names in one table and the failures, with their reason, in another."""
     warehouse = warehouse or Warehouse.trial(spark)
     inputs = Inputs(spark, source).checked(*SOURCES)
     answers = materialise(resolve(*map(inputs.table, SOURCES)))
-    rows = answers.withColumn("target", F.explode_outer("targets")).drop("targets")
+    rows = answers.selectExpr("* EXCEPT (targets)", "explode_outer(targets) AS target")
+    failures = rows.where(f"NOT {IS_RESOLVED}").selectExpr("*", f"{REASON} AS reason")
     resolved, failed = together(
         spark,
-        lambda: warehouse.save("resolved_names", rows.where(Status.RESOLVED.applies())),
-        lambda: warehouse.save("failed_requests", rows.where(~Status.RESOLVED.applies()).withColumn("reason", reason())),
+        lambda: warehouse.save("resolved_names", rows.where(IS_RESOLVED)),
+        lambda: warehouse.save("failed_requests", failures),
     )
-    return resolved.unionByName(failed.drop("reason")).select("request_id", "target", "dotted_name", "status_code")
+    return resolved.unionByName(failed.drop("reason")).selectExpr("request_id", "target", "dotted_name", "status_code")
 
 
 def table_mapping_coverage(spark: SparkSession, source: str) -> DataFrame:
     """For each old table: where it moves, how completely it is mapped, and how often analysts use it."""
     requests, identifier_map = map(Inputs(spark, source).table, SOURCES)
-    uses = parse_names(requests).groupBy(*TABLE_KEY).agg(F.count("*").alias("requests"))
-    complete = F.filter("columns", lambda column: dotted(column["value"], TARGET_FIELDS).isNotNull())
-    tables = mapped_tables(identifier_map).select(
-        *TABLE_KEY,
-        F.size("columns").cast("bigint").alias("column_count"),
-        F.size(complete).cast("bigint").alias("complete_columns"),
-        F.when(F.size("target_tables") > 0, F.array_join("target_tables", ",")).alias("target_tables"),
-    )
-    return tables.join(uses, TABLE_KEY, "left").fillna({"requests": 0})
+    uses = parse_names(requests).groupBy(*TABLE_KEY).count()
+    figures = {
+        "column_count": "bigint(size(columns))",
+        "complete_columns": f"bigint(size(filter(columns, it -> {dotted('it.value', TARGET_FIELDS)} IS NOT NULL)))",
+        "target_tables": "nullif(array_join(target_tables, ','), '')",
+        "requests": "coalesce(count, 0)",
+    }
+    return mapped_tables(identifier_map).join(uses, TABLE_KEY, "left").selectExpr(*TABLE_KEY, *aliased(figures))
 
 
 def _names_by_file(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("file_name", "dotted_name").agg(F.count("*").alias("requests"))
+    return requests.groupBy("file_name", "dotted_name").agg(*named({"requests": "count(*)"}))
 
 
 def missing_mapping_placeholders(spark: SparkSession, source: str) -> DataFrame:
     """The names that still lack a mapping, each with its placeholder and how widely it is used."""
     requests, identifier_map = map(Inputs(spark, source).table, SOURCES)
-    uses = [F.sum("requests").alias("requests"), F.count("*").alias("files")]
-    names = resolve(_names_by_file(requests).groupBy("dotted_name").agg(*uses), identifier_map)
-    return names.where(is_missing()).select("dotted_name", placeholder().alias("placeholder"), "requests", "files")
+    uses = {"requests": "sum(requests)", "files": "count(*)"}
+    names = resolve(_names_by_file(requests).groupBy("dotted_name").agg(*named(uses)), identifier_map)
+    return names.where(IS_MISSING).selectExpr("dotted_name", f"{PLACEHOLDER} AS placeholder", *uses)
 
 
 def mapping_log_by_file(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each file's names with their targets or placeholders; return per file whether it is ready to move."""
     requests, identifier_map = map(Inputs(spark, source).checked(*SOURCES).table, SOURCES)
-    entries = resolve(_names_by_file(requests), identifier_map).withColumns(
-        {"reason": reason(), "placeholder": F.when(is_missing(), placeholder())}
-    )
-    log = (warehouse or Warehouse.trial(spark)).save("mapping_log", entries)
-    return log.groupBy("file_name").agg(
-        F.sum("requests").alias("requests"),
-        F.count_if(Status.RESOLVED.applies()).alias("confirmed_names"),
-        F.count_if(is_missing()).alias("missing_names"),
-        F.sum(F.when(Status.MALFORMED.applies(), F.col("requests")).otherwise(0)).alias("malformed_requests"),
-        F.every(Status.RESOLVED.applies()).alias("is_ready"),
-    )
+    remarks = {"reason": REASON, "placeholder": f"if({IS_MISSING}, {PLACEHOLDER}, NULL)"}
+    entries = resolve(_names_by_file(requests), identifier_map).selectExpr("*", *aliased(remarks))
+    summary = {
+        "requests": "sum(requests)",
+        "confirmed_names": f"count_if({IS_RESOLVED})",
+        "missing_names": f"count_if({IS_MISSING})",
+        "malformed_requests": f"sum(if({IS_MALFORMED}, requests, 0))",
+        "is_ready": f"every({IS_RESOLVED})",
+    }
+    return (warehouse or Warehouse.trial(spark)).save("mapping_log", entries).groupBy("file_name").agg(*named(summary))

@@ -5,9 +5,11 @@ Each row of the map holds one old schema as JSON: ``{table: {column: {target fie
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybook.functions.expressions import Sql, aliased, literal
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
@@ -16,58 +18,50 @@ TABLE_FIELDS = ["delta_catalog", "delta_schema", "delta_table"]
 TARGET_FIELDS = [*TABLE_FIELDS, "delta_column"]
 TARGET_TYPE = f"struct<{', '.join(f'{name}: string' for name in TARGET_FIELDS)}>"
 MAPPING_TYPE = f"map<string, map<string, {TARGET_TYPE}>>"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _entries(members: Column) -> Column:
-    """The members of a JSON object as key-value structs. Of members with the same name, the last one counts."""
-    names, entries = F.map_keys(members), F.map_entries(members)
-    last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]))
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _present(field: Column) -> Column:
-    return F.when(field != "", field)
+def dotted(target: Sql, fields: Sequence[str]) -> Sql:
+    """The ``fields`` of a target joined by dots; null if one of them is null or empty."""
+    return "(" + " || '.' || ".join(f"nullif({target}.{name}, '')" for name in fields) + ")"
 
 
-def dotted(target: Column, fields: list[str]) -> Column:
-    """The ``fields`` of a target joined by dots; null if one of them is missing."""
-    pieces = [piece for name in fields for piece in (F.lit("."), _present(target[name]))]
-    return F.concat(*pieces[1:])
+def _members(json_object: Sql) -> Sql:
+    """The members of a parsed JSON object as key-value structs. Of members with the same name, the last one counts."""
+    names, entries = f"map_keys({json_object})", f"map_entries({json_object})"
+    last = f"filter({entries}, (entry, at) -> NOT array_contains(slice({names}, at + 2, size({names})), entry.key))"
+    return f"if(size(array_distinct({names})) = size({names}), {entries}, {last})"
 
 
 def mapped_schemas(identifier_map: DataFrame) -> DataFrame:
     """One row per old schema with its parsed ``tables``; null where the JSON lacks the documented shape."""
     # The parser stops after the first value. Inside an array, anything that trails the document is an error too.
-    enclosed = F.concat(F.lit("["), "mapping_json", F.lit("]"))
-    parsed = identifier_map.select("src_schema", F.from_json(enclosed, f"array<{MAPPING_TYPE}>", STRICT_JSON).alias("found"))
-    tables = F.when(F.size("found") == 1, F.get("found", 0))
-    objects_throughout = F.forall(
-        F.map_values(tables), lambda columns: F.forall(F.map_values(columns), lambda target: target.isNotNull())
+    found = f"from_json('[' || mapping_json || ']', {literal(f'array<{MAPPING_TYPE}>')}, {STRICT_JSON}) AS found"
+    tables = "get(found, 0)"
+    objects_throughout = f"forall(map_values({tables}), columns -> forall(map_values(columns), it -> it IS NOT NULL))"
+    return identifier_map.selectExpr("src_schema", found).selectExpr(
+        "src_schema", f"if(size(found) = 1 AND {objects_throughout}, {tables}, NULL) AS tables"
     )
-    return parsed.select("src_schema", F.when(objects_throughout, tables).alias("tables"))
 
 
 def mapped_tables(identifier_map: DataFrame) -> DataFrame:
     """One row per old table, with its ``columns`` and the distinct new tables, in order, that they move to."""
-    tables = mapped_schemas(identifier_map).select(
-        "src_schema", F.inline(_entries(F.col("tables"))).alias("src_table", "members")
-    )
-    homes = F.transform("columns", lambda column: dotted(column["value"], TABLE_FIELDS))
-    return tables.select("src_schema", "src_table", _entries(F.col("members")).alias("columns")).withColumn(
-        "target_tables", F.array_sort(F.array_compact(F.array_distinct(homes)))
+    homes = f"transform(columns, it -> {dotted('it.value', TABLE_FIELDS)})"
+    return (
+        mapped_schemas(identifier_map)
+        .selectExpr("src_schema", f"inline({_members('tables')}) AS (src_table, members)")
+        .selectExpr("src_schema", "src_table", f"{_members('members')} AS columns")
+        .selectExpr("*", f"sort_array(array_compact(array_distinct({homes}))) AS target_tables")
     )
 
 
 def mapped_columns(identifier_map: DataFrame) -> DataFrame:
     """One row per old column: its target fields, null where missing, and whether it ``is_complete``."""
-    target = F.col("target")
+    fields = {name: f"nullif(target.{name}, '')" for name in TARGET_FIELDS}
     return (
         mapped_tables(identifier_map)
-        .select("src_schema", "src_table", F.inline("columns").alias("src_column", "target"))
-        .withColumns({name: _present(target[name]) for name in TARGET_FIELDS})
-        .withColumn("is_complete", dotted(target, TARGET_FIELDS).isNotNull())
-        .drop("target")
+        .selectExpr("src_schema", "src_table", "inline(columns) AS (src_column, target)")
+        .selectExpr("* EXCEPT (target)", *aliased(fields), f"{dotted('target', TARGET_FIELDS)} IS NOT NULL AS is_complete")
     )
 
 
@@ -75,7 +69,7 @@ def flatten_identifier_map(spark: SparkSession, source: str, warehouse: Warehous
     """Store the mapping as a flat table with one row per old column, and report the schemas that can't be read."""
     warehouse = warehouse or Warehouse.trial(spark)
     identifier_map = Inputs(spark, source).checked("identifier_map").table("identifier_map")
-    unreadable = mapped_schemas(identifier_map).where(F.col("tables").isNull()).select("src_schema")
+    unreadable = mapped_schemas(identifier_map).where("tables IS NULL").select("src_schema")
     flat, _ = together(
         spark,
         lambda: warehouse.save("column_map", mapped_columns(identifier_map)),

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import ONLINE
 from tallybook.functions.clock import first_day, local_day
-from tallybook.functions.filters import has_day, is_reportable, is_settled
-from tallybook.functions.labels import is_college
-from tallybook.functions.measures import total, total_or_zero
+from tallybook.functions.expressions import Columns, aliased, literal, named
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE, IS_SETTLED
+from tallybook.functions.labels import college_league
+from tallybook.functions.measures import total_or_zero
 from tallybook.operators.compare import DIFFERS, MATCH, NEW_ONLY, OLD_ONLY, reconcile
+from tallybook.operators.profile import aggregate_rows
 from tallybook.params import CONVERTED, CUTOVER, ORIGINAL, RunParams
 from tallybook.plans.scope import CHANNEL_DAY, is_recently_loaded
 from tallybook.plans.staging import check_sources, stage_refreshed
@@ -22,49 +22,51 @@ from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import DIMENSIONS, MEASURES
 from tallybook.sources.warehouse import Warehouse
 
+IS_MISMATCH = f"verdict <> {literal(MATCH)}"
+OUTCOME = {"compared": "count(*)", "mismatches": f"count_if({IS_MISMATCH})", "passed": f"count_if({IS_MISMATCH}) = 0"}
 
-def publish_comparison(warehouse: Warehouse, name: str, comparison: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store a reconciliation, a report of its mismatches, and an outcome that passes only if there are none.
+OLD_DAY = local_day("settled_ts", ORIGINAL.zone)
+NEW_DAY = local_day("settled_ts", CONVERTED.zone)
 
-    Returns the stored comparison and the stored mismatches.
+
+def publish_comparison(warehouse: Warehouse, name: str, comparison: DataFrame) -> DataFrame:
+    """Store a reconciliation and read it back.
+
+    ``<name>_mismatches`` reports the rows that don't match, and ``<name>_outcome`` passes only if there are none.
     """
     stored = warehouse.save(name, comparison)
-    mismatch = F.col("verdict") != MATCH
-    outcome = stored.agg(
-        F.count("*").alias("compared"), F.count_if(mismatch).alias("mismatches"), (F.count_if(mismatch) == 0).alias("passed")
-    )
-    mismatches, _ = together(
+    together(
         warehouse.spark,
-        lambda: warehouse.save(f"{name}_mismatches", stored.where(mismatch)),
-        lambda: warehouse.save(f"{name}_outcome", outcome),
+        lambda: warehouse.save(f"{name}_mismatches", stored.where(IS_MISMATCH)),
+        lambda: warehouse.save(f"{name}_outcome", stored.selectExpr(*aliased(OUTCOME))),
     )
-    return stored, mismatches
+    return stored
 
 
 def parallel_run_reconcile(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Compare legs, stakes and revenue per channel and day as the old system dates them and as the converted one does."""
-    settled = F.col("settled_ts")
+    """Compare legs, stakes and revenue per channel and day as the old system and the converted one date them."""
     dated = (
         Inputs(spark, source)
         .legs()
-        .where(is_reportable() & settled.isNotNull())
-        .groupBy("channel", local_day(settled, ORIGINAL.zone).alias("old"), local_day(settled, CONVERTED.zone).alias("new"))
-        .agg(F.count("*").alias("legs"), F.sum("gross_stake").alias("handle"), F.sum("ggr").alias("revenue"))
+        .where(f"{IS_REPORTABLE} AND settled_ts IS NOT NULL")
+        .groupBy("channel", *named({"old": OLD_DAY, "new": NEW_DAY}))
+        .agg(*named({"legs": "count(*)", "handle": "sum(gross_stake)", "revenue": "sum(ggr)"}))
     )
-    old, new = [dated.withColumnRenamed(side, "settled_day") for side in ("old", "new")]
-    money = [f"CAST({side}_{name} AS double) AS {side}_{name}" for name in ("handle", "revenue") for side in ("old", "new")]
-    comparison = reconcile(old, new, ["channel", "settled_day"], ["handle", "revenue"], weight="legs").selectExpr(
-        "channel", "settled_day", "old_rows AS old_legs", "new_rows AS new_legs", *money, "verdict"
+    sides, amounts = ["old", "new"], ["handle", "revenue"]
+    old, new = [dated.withColumnRenamed(side, "settled_day") for side in sides]
+    money = {f"{side}_{name}": f"double({side}_{name})" for name in amounts for side in sides}
+    comparison = reconcile(old, new, ["channel", "settled_day"], amounts, weight="legs").selectExpr(
+        "channel", "settled_day", "old_rows AS old_legs", "new_rows AS new_legs", *aliased(money), "verdict"
     )
-    return publish_comparison(warehouse or Warehouse.trial(spark), "parallel_run", comparison)[0]
+    return publish_comparison(warehouse or Warehouse.trial(spark), "parallel_run", comparison)
 
 
 def compare_mart_versions(old: DataFrame, new: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Compare two versions of the daily mart on every dimension and measure; count the verdicts per channel and month."""
-    comparison, _ = publish_comparison(warehouse, "mart_versions", reconcile(old, new, list(DIMENSIONS), list(MEASURES)))
+    """Compare two versions of the daily mart on all dimensions and measures; count verdicts per channel and month."""
+    comparison = publish_comparison(warehouse, "mart_versions", reconcile(old, new, list(DIMENSIONS), list(MEASURES)))
     kinds = {"same": MATCH, "changed": DIFFERS, "old_only": OLD_ONLY, "new_only": NEW_ONLY}
-    counts = [F.count_if(F.col("verdict") == verdict).alias(name) for name, verdict in kinds.items()]
-    return comparison.groupBy("channel", "settled_month").agg(*counts)
+    counts = {name: f"count_if(verdict = {literal(verdict)})" for name, verdict in kinds.items()}
+    return comparison.groupBy("channel", "settled_month").agg(*named(counts))
 
 
 def converted_staging_parity(
@@ -82,53 +84,43 @@ def converted_staging_parity(
         lambda: stage_refreshed(inputs, replace(run, conventions=CONVERTED)),
     )
     comparison = reconcile(old, new, list(DIMENSIONS), list(MEASURES))
-    return publish_comparison(warehouse or Warehouse.trial(spark), "staging_parity", comparison)[1]
+    return publish_comparison(warehouse or Warehouse.trial(spark), "staging_parity", comparison).where(IS_MISMATCH)
 
 
-def tally_rules(legs: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """One row per named condition with the legs and stakes that meet it, from a single scan."""
+def tally_rules(legs: DataFrame, conditions: Columns) -> DataFrame:
+    """One row per named condition, with the legs and stakes that meet it."""
     tallies = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count_if(condition).alias("legs"),
-            total_or_zero("gross_stake", condition).alias("gross_handle"),
-        )
-        for name, condition in conditions.items()
+        {"rule_name": literal(name), "legs": f"count_if({met})", "gross_handle": total_or_zero("gross_stake", met)}
+        for name, met in conditions.items()
     ]
-    return legs.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return aggregate_rows(legs, tallies)
 
 
 def conversion_label_drift(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """How many settled online legs, and how much stake, each change in the converted rules affects."""
-    old_day, new_day = [local_day(F.col("settled_ts"), rules.zone) for rules in (ORIGINAL, CONVERTED)]
     changes = {
-        "day_shift": old_day != new_day,
-        "month_shift": first_day(old_day, "month") != first_day(new_day, "month"),
-        "null_price": F.col("leg_price").isNull(),
-        "null_percent": F.col("percent_max_bet").isNull(),
-        "null_stake_factor": F.col("stake_factor").isNull(),
-        "low_leg_count": F.col("leg_numbers") <= 0,
-        "pattern_case": is_college(ignore_case=True) & ~is_college(ignore_case=False),
-        "outside_90_days": F.col("settled_day_local") < run.days_ago(CONVERTED.window_days),
+        "day_shift": "old_day <> new_day",
+        "month_shift": f"{first_day('old_day', 'month')} <> {first_day('new_day', 'month')}",
+        "null_price": "leg_price IS NULL",
+        "null_percent": "percent_max_bet IS NULL",
+        "null_stake_factor": "stake_factor IS NULL",
+        "low_leg_count": "leg_numbers <= 0",
+        "pattern_case": f"{college_league(ignore_case=True)} IS DISTINCT FROM {college_league(ignore_case=False)}",
+        "outside_90_days": f"settled_day_local < {literal(run.days_ago(CONVERTED.window_days))}",
     }
-    return tally_rules(Inputs(spark, source).table(ONLINE.table).where(is_settled()), changes)
+    legs = Inputs(spark, source).table(ONLINE.table).where(IS_SETTLED)
+    return tally_rules(legs.selectExpr("*", f"{OLD_DAY} AS old_day", f"{NEW_DAY} AS new_day"), changes)
 
 
 def lookback_missed_days(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """The corrected channel-days that a look-back on load time catches and one on settlement time misses."""
     loaded, settled = [is_recently_loaded(replace(run, conventions=rules)) for rules in (ORIGINAL, CONVERTED)]
-    return (
-        Inputs(spark, source)
-        .legs()
-        .where(has_day())
-        .groupBy(*CHANNEL_DAY)
-        .agg(
-            F.count("*").alias("day_legs"),
-            F.count_if(loaded).alias("updated_legs"),
-            total(F.when(loaded, F.col("ggr"))).alias("updated_revenue"),
-            F.max("updated_ts").alias("last_updated_ts"),
-            F.count_if(settled).alias("settled_legs"),
-        )
-        .where("updated_legs > 0 AND settled_legs = 0")
-        .drop("settled_legs")
-    )
+    figures = {
+        "day_legs": "count(*)",
+        "updated_legs": f"count_if({loaded})",
+        "updated_revenue": total_or_zero("ggr", loaded),
+        "last_updated_ts": "max(updated_ts)",
+        "settled_legs": f"count_if({settled})",
+    }
+    days = Inputs(spark, source).legs().where(HAS_DAY).groupBy(*CHANNEL_DAY).agg(*named(figures))
+    return days.where("updated_legs > 0 AND settled_legs = 0").drop("settled_legs")

@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.channels import CHANNELS, ONLINE, RETAIL
 from tallybook.functions import labels
-from tallybook.functions.literals import literal, quoted
+from tallybook.functions.expressions import among, literal, parsed, quoted
 from tallybook.migration.mapping import mapped_columns
 from tallybook.operators.compare import require_same_totals
+from tallybook.operators.profile import aggregate_rows
 from tallybook.sources.delimited import export_csv, load_csv
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import INPUTS, MONEY
@@ -44,18 +44,21 @@ def move_table(
     rows: DataFrame, identifier_map: DataFrame, src_schema: str, src_table: str, warehouse: Warehouse
 ) -> DataFrame:
     """Store ``rows`` under their new column names, and beside them a record of each column; return that record."""
-    entries = mapped_columns(identifier_map.where(F.col("src_schema") == src_schema)).where(
-        (F.col("src_table") == src_table) & F.col("src_column").isin(rows.columns) & F.col("is_complete")
+    entries = mapped_columns(identifier_map.where(f"src_schema = {literal(src_schema)}")).where(
+        f"src_table = {literal(src_table)} AND {among('src_column', rows.columns)} AND is_complete"
     )
     renames = plan_renames(rows.columns, dict(entries.select("src_column", "delta_column").collect()))
     moved = warehouse.save(f"{src_table}_moved", rows.toDF(*[rename.written_column for rename in renames]))
 
     records = [
-        f"struct({', '.join(map(literal, rename))}, count(*), count({quoted(rename.written_column)}))" for rename in renames
+        {
+            **{field: literal(value) for field, value in rename._asdict().items()},
+            "row_count": "count(*)",
+            "non_null_count": f"count({quoted(rename.written_column)})",
+        }
+        for rename in renames
     ]
-    counted = moved.selectExpr(f"array({', '.join(records)}) AS records")
-    record = counted.select(F.inline("records").alias(*Rename._fields, "row_count", "non_null_count"))
-    return warehouse.save(f"{src_table}_renames", record)
+    return warehouse.save(f"{src_table}_renames", aggregate_rows(moved, records))
 
 
 def apply_column_map(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -67,7 +70,7 @@ def apply_column_map(spark: SparkSession, source: str, warehouse: Warehouse | No
 def legs_conformed_union(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the legs of all channels in one table with one schema and true Boolean flags, and read it back."""
     legs = Inputs(spark, source).checked(*[channel.table for channel in CHANNELS]).legs()
-    united = legs.withColumns(labels.origin()).selectExpr(
+    united = legs.withColumns(parsed(labels.origin())).selectExpr(
         "channel",
         "bet_id",
         "leg_id",

@@ -5,11 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallybook.functions.classify import rules
-from tallybook.functions.filters import is_closed
+from tallybook.functions.expressions import Columns, aliased, among, literal, named
+from tallybook.functions.filters import IS_CLOSED
 from tallybook.session import materialise
 from tallybook.sources.inputs import Inputs
 
@@ -36,31 +35,26 @@ class _Search:
         self.converged = bool(np.all(np.abs(step) <= TOLERANCE * (1 + np.abs(self.trial))))
 
 
-def _coefficient(searches: dict[str, _Search], position: int) -> Column:
-    values = [(F.col("channel") == channel, float(search.trial[position])) for channel, search in searches.items()]
-    return rules(values).cast("double")
+def _coefficients(searches: dict[str, _Search]) -> Columns:
+    """Each row's trial coefficients by its channel. Held in a map, they change without changing the generated code."""
+
+    def by_channel(position: int) -> str:
+        pairs = [f"{literal(channel)}, {float(search.trial[position])!r}D" for channel, search in searches.items()]
+        return f"double(map({', '.join(pairs)})[channel])" if pairs else "double(NULL)"
+
+    return {"intercept": by_channel(0), "slope": by_channel(1)}
 
 
 def _likelihood_sums(outcomes: DataFrame, searches: dict[str, _Search]) -> list[Row]:
     """Per channel, the log-likelihood at the trial coefficients with its gradient ``g`` and curvature ``h``."""
-    return (
-        outcomes.where(F.col("channel").isin(list(searches)))
-        .withColumn("z", _coefficient(searches, 0) + _coefficient(searches, 1) * F.col("x"))
-        .selectExpr(
-            "channel",
-            "x",
-            "wins * z - legs * (greatest(z, 0) + log1p(exp(-abs(z)))) AS likelihood",
-            "wins - legs / (1 + exp(-z)) AS residual",
-            "legs / ((1 + exp(-z)) * (1 + exp(z))) AS weight",
-        )
-        .groupBy("channel")
-        .agg(
-            F.expr("sum(likelihood) AS likelihood"),
-            *[F.expr(f"sum(residual * pow(x, {power})) AS g{power}") for power in range(2)],
-            *[F.expr(f"sum(weight * pow(x, {power})) AS h{power}") for power in range(3)],
-        )
-        .collect()
-    )
+    residual, weight = "(wins - legs / (1 + exp(-z)))", "legs / ((1 + exp(-z)) * (1 + exp(z)))"
+    sums = {
+        "likelihood": "sum(wins * z - legs * (greatest(z, 0) + log1p(exp(-abs(z)))))",
+        **{f"g{power}": f"sum({residual} * pow(x, {power}))" for power in range(2)},
+        **{f"h{power}": f"sum({weight} * pow(x, {power}))" for power in range(3)},
+    }
+    z = "{intercept} + {slope} * x AS z".format(**_coefficients(searches))
+    return outcomes.where(among("channel", searches)).selectExpr("*", z).groupBy("channel").agg(*named(sums)).collect()
 
 
 def fit_logistic_lines(outcomes: DataFrame) -> DataFrame:
@@ -70,19 +64,15 @@ def fit_logistic_lines(outcomes: DataFrame) -> DataFrame:
     wins and losses overlap in ``x``, since no single finite best exists otherwise.
     """
     outcomes = materialise(outcomes)
-    won, lost = F.when(F.col("wins") > 0, F.col("x")), F.when(F.col("wins") < F.col("legs"), F.col("x"))
-    channels = outcomes.groupBy("channel").agg(
-        F.sum("legs").alias("legs"),
-        F.sum("wins").alias("wins"),
-        ((F.min(won) < F.max(lost)) & (F.min(lost) < F.max(won))).alias("overlaps"),
-    )
+    won, lost = "if(wins > 0, x, NULL)", "if(wins < legs, x, NULL)"
+    overlaps = f"min({won}) < max({lost}) AND min({lost}) < max({won})"
+    channels = outcomes.groupBy("channel").agg(*named({"legs": "sum(legs)", "wins": "sum(wins)", "overlaps": overlaps}))
     searches = {row.channel: _Search() for row in channels.where("overlaps").collect()}
 
     for _ in range(MAX_STEPS):
         unsettled = {channel: search for channel, search in searches.items() if not search.converged}
         if not unsettled:
-            coefficients = {"intercept": _coefficient(searches, 0), "slope": _coefficient(searches, 1)}
-            return channels.drop("overlaps").withColumns(coefficients)
+            return channels.selectExpr("channel", "legs", "wins", *aliased(_coefficients(searches)))
         for sums in _likelihood_sums(outcomes, unsettled):
             unsettled[sums.channel].advance(sums)
     raise RuntimeError(f"The fit didn't converge in {MAX_STEPS} steps.")
@@ -93,14 +83,13 @@ def price_calibration_fit(spark: SparkSession, source: str) -> DataFrame:
 
     Fair prices would give intercept 0 and slope 1. The legs are read once and counted per price.
     """
-    price, result = F.col("leg_price"), F.col("bet_result")
-    decided_singles = is_closed() & result.isin("won", "lost") & (F.col("leg_numbers") == 1) & ~F.col("cashed_out")
+    decided_singles = f"{IS_CLOSED} AND bet_result IN ('won', 'lost') AND leg_numbers = 1 AND NOT cashed_out"
     outcomes = (
         Inputs(spark, source)
         .legs()
-        .where(decided_singles & (price > 1))
+        .where(f"{decided_singles} AND leg_price > 1")
         .groupBy("channel", "leg_price")
-        .agg(F.count("*").alias("legs"), F.count_if(result == "won").alias("wins"))
-        .select("channel", (-F.log(price - 1)).alias("x"), "legs", "wins")
+        .agg(*named({"legs": "count(*)", "wins": "count_if(bet_result = 'won')"}))
+        .selectExpr("channel", "-ln(leg_price - 1) AS x", "legs", "wins")
     )
     return fit_logistic_lines(outcomes)

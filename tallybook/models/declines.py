@@ -8,10 +8,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallybook.functions.expressions import aliased, literal, named
 from tallybook.models.training import train_and_score
-from tallybook.payments.cards import card_attempts, network
+from tallybook.payments.cards import NETWORK, card_attempts
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 
@@ -19,7 +19,10 @@ SPLIT = date(2025, 1, 1)
 
 # Only what is known before the issuer answers.
 CARD_TRAITS = ["merchant_account_id", "instrument_type", "issuing_bank", "issuing_country", "network_token", "debit"]
-FEATURES = [*CARD_TRAITS, "network", "size"]
+
+# The amount counts by its logarithm, in half steps, so that like deposits can be counted together.
+DERIVED = {"network": NETWORK, "size": "round(2 * ln(greatest(deposit_amount, 1))) / 8"}
+FEATURES = [*CARD_TRAITS, *DERIVED]
 
 # Hashing keeps the model's size fixed and needs no list of the values seen in training.
 HASHED_FEATURES = 2**13
@@ -32,7 +35,8 @@ def decline_pipeline(rows: float) -> Pipeline:
     regression = LogisticRegression(
         family="binomial", weightCol="weight", regParam=SHRINKAGE / rows, standardization=False, maxIter=50, tol=1e-4
     )
-    return Pipeline(stages=[FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=FEATURES, outputCol="features"), regression])
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=FEATURES, outputCol="features")
+    return Pipeline(stages=[hasher, regression])
 
 
 def card_decline_model(
@@ -40,19 +44,16 @@ def card_decline_model(
 ) -> DataFrame:
     """Learn from card deposits before ``split``, and give each later one its probability of being declined."""
     inputs = Inputs(spark, source)
-    # The amount counts by its order of magnitude, in half steps, so that like deposits can be counted together.
-    size = F.round(2 * F.log(F.greatest(F.col("deposit_amount").cast("double"), F.lit(1.0)))) / 8
     attempts = card_attempts(
         inputs.table("deposits"), inputs.table("gateway_transactions"), "deposit_ts", "deposit_amount"
-    ).withColumns({"network": network(), "size": size, "label": F.col("is_declined").cast("double")})
-
-    is_past = F.col("deposit_ts") < split
+    ).selectExpr("*", *aliased(DERIVED), "double(is_declined) AS label")
+    is_past = f"deposit_ts < {literal(split)}"
     scores = train_and_score(
         warehouse or Warehouse.trial(spark),
         "card_decline",
         decline_pipeline,
-        examples=attempts.where(is_past).groupBy(*FEATURES, "label").agg(F.count("*").alias("weight")),
-        cases=attempts.where(~is_past),
+        examples=attempts.where(is_past).groupBy(*FEATURES, "label").agg(*named({"weight": "count(*)"})),
+        cases=attempts.where(f"NOT {is_past}"),
         keep=["deposit_id", "is_declined"],
         untrained=0.5,
     )

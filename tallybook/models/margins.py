@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import ONLINE
-from tallybook.functions.classify import is_true
+from tallybook.functions.expressions import Columns, aliased, literal, named
 from tallybook.functions.vocabulary import SAME_GAME_CODE
 from tallybook.models.training import train_and_score
 from tallybook.plans.enrich import with_features
@@ -24,22 +23,21 @@ HASHED_FEATURES = 2**9
 SHRINKAGE = 1.0
 
 
-def margin_features() -> dict[str, Column]:
+def margin_features() -> Columns:
     """Margins compound over a bet's legs, so most features scale with its length, at a rate that depends on its kind.
 
     Where the number of legs is unusable, the bet's odds stand in for it: each leg roughly doubles them.
     """
-    stated = F.col("leg_numbers")
-    doublings = F.round(F.log2(F.greatest(F.col("price_actual").cast("double"), F.lit(2.0)))).cast("int")
-    length = F.least(F.when(stated > 0, stated).otherwise(doublings), F.lit(LONGEST_BET))
-    compounded = 1 - F.pow(0.95, length)
+    doublings = "int(round(log2(greatest(price_actual, 2))))"
+    length = f"least(if(leg_numbers > 0, leg_numbers, {doublings}), {LONGEST_BET})"
+    compounded = f"1 - pow(0.95, {length})"
     return {
-        "length": length.cast("string"),
+        "length": f"string({length})",
         "compounded": compounded,
-        "same_game": is_true(F.col("price_type_code") == SAME_GAME_CODE).cast("int") * compounded,
-        "live": F.col("in_play").cast("int") * compounded,
-        "kind": F.lower("bet_type"),
-        "sport": F.col("sport_name"),
+        "same_game": f"if(price_type_code = {literal(SAME_GAME_CODE)}, {compounded}, 0)",
+        "live": f"if(in_play, {compounded}, 0)",
+        "kind": "lower(bet_type)",
+        "sport": "sport_name",
     }
 
 
@@ -54,18 +52,18 @@ def margin_fill_model(
 ) -> DataFrame:
     """Learn the margin from scored online legs placed before ``split``, and estimate it for every later leg."""
     inputs, features = Inputs(spark, source), margin_features()
-    legs = with_features(inputs.legs([ONLINE]), inputs.table("risk_features")).withColumns(
-        {**features, "label": F.col("base_margin").cast("double")}
+    legs = with_features(inputs.legs([ONLINE]), inputs.table("risk_features")).selectExpr(
+        "*", *aliased(features), "double(base_margin) AS label"
     )
-    is_past = F.col("placed_ts") < split
+    is_past = f"placed_ts < {literal(split)}"
     # Least squares needs only the mean and the number of the legs that look alike.
-    alike = legs.where(is_past & F.col("base_margin").isNotNull()).groupBy(*features)
+    alike = legs.where(f"{is_past} AND base_margin IS NOT NULL").groupBy(*features)
     scores = train_and_score(
         warehouse or Warehouse.trial(spark),
         "margin_fill",
         margin_pipeline,
-        examples=alike.agg(F.avg("label").alias("label"), F.count("*").alias("weight")),
-        cases=legs.where(~is_past),
+        examples=alike.agg(*named({"label": "avg(label)", "weight": "count(*)"})),
+        cases=legs.where(f"NOT {is_past}"),
         keep=["bet_id", "leg_id", "placed_ts", "base_margin"],
         untrained=0.0,
     )

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import ONLINE
-from tallybook.functions.classify import is_true
+from tallybook.functions.expressions import among, is_true, literal, named
 from tallybook.models.training import train_and_score
-from tallybook.risk.customers import is_near_limit
+from tallybook.risk.customers import IS_NEAR_LIMIT
 from tallybook.session import materialise
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
@@ -22,60 +21,47 @@ SPLIT = date(2024, 3, 1)
 SHARP_GROUPS = ["Sharp", "Restricted"]
 SHRINKAGE = 5.0
 
-
-def habits() -> dict[str, Column]:
-    """Aggregates that describe how a customer bets. Values are clipped, so one faulty leg can't dominate."""
-
-    def mean(value: Column, low: float, high: float, missing: float) -> Column:
-        return F.avg(F.least(F.greatest(F.coalesce(value.cast("double"), F.lit(missing)), F.lit(low)), F.lit(high)))
-
-    def share(condition: Column) -> Column:
-        return F.avg(is_true(condition).cast("int"))
-
-    return {
-        "activity": F.log(F.count("*")),
-        "limit_use": mean(F.col("percent_max_bet"), 0, 1.5, missing=0),
-        "stake_factor": mean(F.col("stake_factor"), 0, 2, missing=1),
-        "stake_size": mean(F.log1p(F.abs("gross_stake")), 0, 12, missing=0),
-        "near_limit_share": share(is_near_limit()),
-        "restricted_share": share(F.col("stake_factor") < 1),
-        "single_share": share(F.col("leg_numbers") == 1),
-        "in_play_share": share(F.col("in_play")),
-        "won_share": share(F.col("bet_result") == "won"),
-    }
+# How a customer bets. Values are clipped, so that one faulty leg can't dominate.
+HABITS = {
+    "activity": "ln(count(*))",
+    "limit_use": "avg(least(greatest(double(percent_max_bet), 0), 1.5))",
+    "stake_factor": "avg(least(greatest(coalesce(double(stake_factor), 1), 0), 2))",
+    "stake_size": "avg(log1p(abs(gross_stake)))",
+    "near_limit_share": f"count_if({IS_NEAR_LIMIT}) / count(*)",
+    "restricted_share": "count_if(stake_factor < 1) / count(*)",
+    "single_share": "count_if(leg_numbers = 1) / count(*)",
+    "in_play_share": "count_if(in_play) / count(*)",
+    "won_share": "count_if(bet_result = 'won') / count(*)",
+}
 
 
 def sharp_pipeline(rows: float) -> Pipeline:
     regression = LogisticRegression(family="binomial", regParam=SHRINKAGE / rows, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(habits()), outputCol="features"), regression])
+    return Pipeline(stages=[VectorAssembler(inputCols=list(HABITS), outputCol="features"), regression])
 
 
 def unreviewed_customer_scores(
     spark: SparkSession, source: str, warehouse: Warehouse | None = None, split: date = SPLIT
 ) -> DataFrame:
-    """Learn from customers first reviewed before ``split`` and score all others; those never reviewed form a review list."""
+    """Learn from customers first reviewed before ``split`` and score all others; list those never reviewed."""
     inputs, warehouse = Inputs(spark, source), warehouse or Warehouse.trial(spark)
-    verdicts = inputs.table("customer_profiles").groupBy("user_id").agg(
-        F.bool_or(is_true(F.col("liability_group").isin(SHARP_GROUPS))).alias("is_sharp"),
-        F.min("start_ts").alias("first_review_ts"),
-    )
-    customers = materialise(
-        inputs.legs([ONLINE])
-        .where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(*[habit.alias(name) for name, habit in habits().items()])
-        .join(verdicts, "user_id", "left")
-        .withColumn("label", F.col("is_sharp").cast("double"))
-    )
-    reviewed_early = is_true(F.col("first_review_ts") < split)
+    reviews = {
+        "is_sharp": f"bool_or({is_true(among('liability_group', SHARP_GROUPS))})",
+        "first_review_ts": "min(start_ts)",
+    }
+    verdicts = inputs.table("customer_profiles").groupBy("user_id").agg(*named(reviews))
+    habits = inputs.legs([ONLINE]).where("user_id IS NOT NULL").groupBy("user_id").agg(*named(HABITS))
+    customers = materialise(habits.join(verdicts, "user_id", "left").selectExpr("*", "double(is_sharp) AS label"))
+
+    reviewed_early = is_true(f"first_review_ts < {literal(split)}")
     scores = train_and_score(
         warehouse,
         "sharp_customer",
         sharp_pipeline,
-        examples=customers.where(reviewed_early).withColumn("weight", F.lit(1)),
-        cases=customers.where(~reviewed_early),
+        examples=customers.where(reviewed_early).selectExpr("*", "1 AS weight"),
+        cases=customers.where(f"NOT {reviewed_early}"),
         keep=["user_id", "is_sharp"],
         untrained=0.5,
     ).withColumnRenamed("score", "sharp_probability")
-    warehouse.save("customer_review_list", scores.where(F.col("is_sharp").isNull()).drop("is_sharp"))
+    warehouse.save("customer_review_list", scores.where("is_sharp IS NULL").drop("is_sharp"))
     return scores

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.expressions import aliased, literal
 from tallybook.session import materialise
 from tallybook.sources.warehouse import Warehouse
 
@@ -41,13 +42,12 @@ def train_and_score(
         folder, mean, scored, score = None, untrained, cases, F.lit(untrained)
 
     scores = warehouse.save(f"{name}_scores", scored.select(*keep, "label", score.alias("score")))
-    label = F.col("label")
-    evaluation = scores.agg(
-        F.lit(folder).cast("string").alias("model_folder"),
-        F.lit(weight or 0).cast("bigint").alias("training_rows"),
-        F.count(label).alias("held_out_rows"),
-        F.avg((label - F.col("score")) ** 2).alias("mean_squared_error"),
-        F.avg((label - mean) ** 2).alias("baseline_squared_error"),
-    )
-    warehouse.save(f"{name}_evaluation", evaluation)
+    evaluation = {
+        "model_folder": f"string({literal(folder)})",
+        "training_rows": f"bigint({weight or 0})",
+        "held_out_rows": "count(label)",
+        "mean_squared_error": "avg(pow(label - score, 2))",
+        "baseline_squared_error": f"avg(pow(label - {mean!r}D, 2))",
+    }
+    warehouse.save(f"{name}_evaluation", scores.selectExpr(*aliased(evaluation)))
     return scores.drop("label")

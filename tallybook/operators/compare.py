@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallybook.functions.classify import rules
-from tallybook.functions.literals import literal, quoted
+from tallybook.functions.classify import flag, rules
+from tallybook.functions.expressions import Sql, aliased, named, quoted
 
 MATCH, DIFFERS, OLD_ONLY, NEW_ONLY = "match", "differs", "old_only", "new_only"
+VERDICT = rules({"new_rows IS NULL": OLD_ONLY, "old_rows IS NULL": NEW_ONLY, "differences <> ''": DIFFERS}, MATCH)
 
 
 class TotalsDiffer(RuntimeError):
@@ -18,40 +18,35 @@ class TotalsDiffer(RuntimeError):
 
 
 def reconcile(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: str | None = None
+    old: DataFrame, new: DataFrame, keys: Sequence[str], measures: Sequence[str], weight: Sql = "1"
 ) -> DataFrame:
     """One row per key of either version, with ``old_`` and ``new_`` sums of ``rows`` and of each measure.
 
     ``differences`` lists the figures that disagree and ``verdict`` sums them up. Null equals null and nothing else.
-    ``weight`` names a column that says how many rows each row stands for. The versions are stacked and aggregated
-    together, which takes one shuffle and no join.
+    ``weight`` says how many rows each row stands for. The versions are stacked and aggregated together, which takes
+    one shuffle and no join.
     """
-    figures = {"rows": quoted(weight) if weight else "1", **{name: quoted(name) for name in measures}}
+    figures = {"rows": weight, **{name: quoted(name) for name in measures}}
 
     def as_side(version: DataFrame, side: str) -> DataFrame:
-        return version.selectExpr(*map(quoted, keys), *[f"{value} AS `{side}_{name}`" for name, value in figures.items()])
-
-    sums = [F.expr(f"sum(`{side}_{name}`) AS `{side}_{name}`") for name in figures for side in ("old", "new")]
-    unequal = ", ".join(f"if(`old_{name}` <=> `new_{name}`, NULL, {literal(name)})" for name in figures)
-    verdicts = [
-        (F.col("new_rows").isNull(), OLD_ONLY),
-        (F.col("old_rows").isNull(), NEW_ONLY),
-        (F.col("differences") != "", DIFFERS),
-    ]
+        return version.selectExpr(*keys, *aliased({f"{side}_{name}": value for name, value in figures.items()}))
+
+    sums = {f"{side}_{name}": f"sum({side}_{name})" for name in figures for side in ("old", "new")}
+    unequal = ", ".join(flag(f"old_{name} <=> new_{name}", None, name) for name in figures)
     return (
         as_side(old, "old")
         .unionByName(as_side(new, "new"), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*sums)
-        .withColumn("differences", F.expr(f"concat_ws(',', {unequal})"))
-        .withColumn("verdict", rules(verdicts, MATCH))
+        .agg(*named(sums))
+        .selectExpr("*", f"concat_ws(',', {unequal}) AS differences")
+        .selectExpr("*", f"{VERDICT} AS verdict")
     )
 
 
 def require_same_totals(source: DataFrame, copy: DataFrame, amounts: Sequence[str]) -> None:
-    """Fail unless ``copy`` has the row count, the sums of ``amounts`` and the checksum over all values of ``source``."""
-    checksum = F.expr(f"CAST(xxhash64({', '.join(map(quoted, source.columns))}) AS decimal(28,0))")
-    sides = [rows.withColumn("checksum", checksum) for rows in (source, copy)]
-    totals = reconcile(*sides, keys=[], measures=[*amounts, "checksum"]).first()
+    """Fail unless ``copy`` has the row count, the sums of ``amounts`` and the checksum of all values of ``source``."""
+    checksum = f"CAST(xxhash64({', '.join(map(quoted, source.columns))}) AS decimal(28,0)) AS checksum"
+    old, new = source.selectExpr("*", checksum), copy.selectExpr("*", checksum)
+    totals = reconcile(old, new, keys=[], measures=[*amounts, "checksum"]).first()
     if totals.differences:
         raise TotalsDiffer(f"The copy differs from its source in {totals.differences}: {totals.asDict()}")

@@ -8,83 +8,74 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallybook.functions.clock import in_ticks, ticks, whole
-from tallybook.operators.skew import ROWS_PER_PART, salted_join
+from tallybook.functions.clock import TICK, slot, ticks
+from tallybook.functions.expressions import is_true, named
+from tallybook.operators.skew import salted_join
 from tallybook.session import materialise
 
 SCENE = ["place", "slot"]
+IS_NEAR = is_true("at <= until OR at >= since")
+
+# Parts are small here because each row of a crowd may be joined to many others.
+VISITS_PER_PART = 1000
 
 
 class Encounters:
     """The encounters among ``events`` with columns ``actor``, ``place`` and ``moment``."""
 
-    def __init__(self, events: DataFrame, tolerance: timedelta, rows_per_part: int = ROWS_PER_PART):
-        self._reach = in_ticks(tolerance)
+    def __init__(self, events: DataFrame, tolerance: timedelta, rows_per_part: int = VISITS_PER_PART):
+        self._reach = tolerance // TICK
         self._rows_per_part = rows_per_part
-        at = ticks(F.col("moment"))
         # Within a slot only an actor's first and last event matter, however many lie between.
-        self._visits = materialise(
-            events.groupBy("place", whole(at, self._reach).alias("slot"), "actor").agg(
-                F.min(at).alias("first"), F.max(at).alias("last")
-            )
-        )
+        visits = events.groupBy("place", *named({"slot": slot("moment", tolerance)}), "actor")
+        self._visits = materialise(visits.agg(*named({"first": ticks("min(moment)"), "last": ticks("max(moment)")})))
 
     def spanning_edges(self) -> DataFrame:
-        """About one edge ``(a, b)`` per visit that together connect exactly those whom chains of encounters connect.
+        """About one edge ``(a, b)`` per visit; together they connect exactly those whom chains of encounters connect.
 
         A slot's actors are tied to the least of them, who is tied to the least of the next slot if the two slots meet.
         """
-        slots = self._visits.groupBy(*SCENE).agg(
-            F.min("actor").alias("b"), F.min("first").alias("first"), F.max("last").alias("last")
-        )
-        inside = self._join(self._visits.selectExpr(*SCENE, "actor AS a"), slots.select(*SCENE, "b"), SCENE, ["a"])
+        slots = self._visits.groupBy(*SCENE).agg(*named({"b": "min(actor)", "first": "min(first)", "last": "max(last)"}))
+        inside = self._join(self._visits.selectExpr(*SCENE, "actor AS a"), slots, SCENE, ["a"])
         following = slots.selectExpr("place", "slot - 1 AS slot", "b AS a", "first AS next_first")
-        across = slots.join(following, SCENE).where(F.col("next_first") - F.col("last") <= self._reach)
-        return inside.select("a", "b").unionByName(across.select("a", "b")).where("a <> b")
+        across = slots.join(following, SCENE).where(f"next_first - last <= {self._reach}")
+        return inside.select("a", "b").union(across.select("a", "b")).where("a <> b")
 
     def partner_counts(self) -> DataFrame:
-        """The exact number of distinct ``partners`` of each actor.
+        """The exact number of distinct ``partners`` of each actor who has any.
 
         The crowd around every event is counted by a sweep, without naming its members. An actor's largest crowd stays
         a count. Only the smaller ones are listed, to find those who weren't in the largest. A rush of many actors at
         one place therefore costs time linear in its size.
         """
         presence = materialise(self._presence())
-        moments = self._visits.select(*SCENE, "actor", F.explode(F.array_distinct(F.array("first", "last"))).alias("at"))
+        moments = self._visits.selectExpr(*SCENE, "actor", "explode(array_distinct(array(first, last))) AS at")
         crowded = materialise(self._join(moments, self._crowds(presence, moments), [*SCENE, "at"], ["actor"]))
-        largest = crowded.groupBy("actor").agg(F.max(F.struct("others", *SCENE, "at")).alias("home"))
+        largest = crowded.groupBy("actor").agg(*named({"home": "max(struct(others, place, slot, at))"}))
 
         away = self._join(crowded, largest, ["actor"], [*SCENE, "at"]).where("place <> home.place OR at <> home.at")
         met = (
             self._join(presence, away, SCENE, ["partner"])
-            .where(_is_near() & (F.col("partner") != F.col("actor")))
-            .select("actor", "partner", "home.place", "home.slot", "home.at")
+            .where(f"{IS_NEAR} AND partner <> actor")
+            .selectExpr("actor", "partner", "home.place", "home.slot", "home.at")
             .distinct()
         )
-        met_only_away = met.join(presence, [*SCENE, "partner"], "left").where(~_is_near().eqNullSafe(True))
-        return (
-            largest.select("actor", "home.others")
-            .unionByName(met_only_away.select("actor", F.lit(1).alias("others")))
-            .groupBy("actor")
-            .agg(F.sum("others").alias("partners"))
-        )
+        met_only_away = met.join(presence, [*SCENE, "partner"], "left").where(f"NOT {IS_NEAR}")
+        counts = largest.selectExpr("actor", "home.others").union(met_only_away.selectExpr("actor", "1"))
+        return counts.groupBy("actor").agg(*named({"partners": "sum(others)"}))
 
     def _presence(self) -> DataFrame:
-        """Per place, slot and ``partner``: they are within reach of the slot's ticks up to ``until`` and from ``since``."""
+        """Per place and slot, each ``partner`` within reach of its ticks up to ``until`` or from ``since`` on."""
+        reached = f"""stack(3,
+            slot - 1, bigint(NULL), first - {self._reach},
+            slot, last + {self._reach}, bigint(NULL),
+            slot + 1, last + {self._reach}, bigint(NULL)) AS (slot, until, since)"""
         return (
-            self._visits.selectExpr(
-                "place",
-                "actor AS partner",
-                f"""stack(3,
-                    slot - 1, CAST(NULL AS bigint), first - {self._reach},
-                    slot, last + {self._reach}, CAST(NULL AS bigint),
-                    slot + 1, last + {self._reach}, CAST(NULL AS bigint)) AS (slot, until, since)""",
-            )
+            self._visits.selectExpr("place", "actor AS partner", reached)
             .groupBy(*SCENE, "partner")
-            .agg(F.max("until").alias("until"), F.min("since").alias("since"))
+            .agg(*named({"until": "max(until)", "since": "min(since)"}))
         )
 
     @staticmethod
@@ -93,27 +84,21 @@ class Encounters:
 
         The window holds one row per distinct tick of one slot at one place.
         """
-        throughout = "coalesce(since <= until, false)"
-        changes = presence.selectExpr(
-            *SCENE,
-            f"""stack(3,
-                if(until IS NULL, NULL, 0L), 1,
-                if({throughout}, NULL, until + 1), -1,
-                if({throughout}, NULL, since), 1) AS (at, change)""",
-        )
+        throughout = is_true("since <= until")
+        comings_and_goings = f"""stack(3,
+            if(until IS NULL, NULL, 0L), 1,
+            if({throughout}, NULL, until + 1), -1,
+            if({throughout}, NULL, since), 1) AS (at, change)"""
         return (
-            changes.where("at IS NOT NULL")
-            .unionByName(moments.selectExpr(*SCENE, "at", "0 AS change"))
+            presence.selectExpr(*SCENE, comings_and_goings)
+            .where("at IS NOT NULL")
+            .union(moments.selectExpr(*SCENE, "at", "0"))
             .groupBy(*SCENE, "at")
-            .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("is_moment"))
-            .withColumn("others", F.sum("change").over(Window.partitionBy(*SCENE).orderBy("at")) - 1)
+            .agg(*named({"net": "sum(change)", "is_moment": "bool_or(change = 0)"}))
+            .selectExpr("*", "sum(net) OVER (PARTITION BY place, slot ORDER BY at) - 1 AS others")
             .where("is_moment AND others > 0")
-            .select(*SCENE, "at", "others")
+            .drop("net", "is_moment")
         )
 
     def _join(self, rows: DataFrame, other: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
         return salted_join(rows, other, keys, spread_by, rows_per_part=self._rows_per_part)
-
-
-def _is_near() -> Column:
-    return (F.col("at") <= F.col("until")) | (F.col("at") >= F.col("since"))

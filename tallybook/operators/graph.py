@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if links.isEmpty():
             break
-        rank = {end: F.xxhash64(end, F.lit(seed)) for end in "ab"}
-        lowest = F.when(F.min(rank["b"]) < rank["a"], F.min_by("b", rank["b"])).otherwise(F.col("a"))
-        merged = materialise(links.groupBy("a").agg(lowest.alias("into")).toDF("node", "component"))
+        own, other = f"xxhash64(a, {seed})", f"xxhash64(b, {seed})"
+        lowest = F.expr(f"if(min({other}) < {own}, min_by(b, {other}), a)")
+        merged = materialise(links.groupBy("a").agg(lowest).toDF("node", "component"))
         merges.append(merged)
         redrawn = (
             links.where("a < b")
@@ -39,10 +39,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = links.toDF("node", "component")
     for merged in reversed(merges):
         onward = merged.join(labels.toDF("component", "final"), "component", "left")
-        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
+        labels = onward.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    once = edges.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
+    once = edges.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct()
     return once.selectExpr("stack(2, low, high, high, low) AS (a, b)")

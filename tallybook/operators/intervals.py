@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallybook.functions.clock import ticks
-from tallybook.operators.skew import ROWS_PER_PART, slice_at, time_slices, with_busy, without_slices
+from tallybook.functions.expressions import named
+from tallybook.operators.joins import lookup, same_names
+from tallybook.operators.skew import ROWS_PER_PART, SLICING, slice_at, time_slices, with_busy
 from tallybook.operators.timeline import running_totals
 
-PERIODS_PER_SLICE = 32
+IS_USABLE = "start_ts < end_ts"
 
-
-def is_usable() -> Column:
-    """Whether a period covers any time at all."""
-    return F.col("start_ts") < F.col("end_ts")
+# A row is compared with about this many periods at most; longer histories are cut up in time.
+SHORT_HISTORY = 64
 
 
 def valid_at(
@@ -27,37 +26,69 @@ def valid_at(
     A key with many rows or a long history is joined in time slices. That spreads its rows over many tasks and
     compares each row only with the periods near it.
     """
-    periods = periods.where(is_usable()).dropna(subset=list(keys))
-    census = rows.select(*keys, F.col(at).alias("_at"), F.lit(1).alias("_weight")).unionByName(
-        periods.select(*keys, F.col("start_ts").alias("_at"), F.lit(rows_per_part // PERIODS_PER_SLICE).alias("_weight"))
-    )
-    busy = time_slices(census, keys, ticks(F.col("_at")), F.col("_weight"), rows_per_part)
+    periods = periods.where(IS_USABLE)
+    return _join(rows, periods, keys, at, _busy(rows, periods, keys, at, rows_per_part))
+
+
+def weighted_at(
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Like ``valid_at``, for callers that go on to add rows up: a joined row stands for ``depth`` like periods.
+
+    The periods of busy keys are flattened first, so the result stays near the size of ``rows`` however much they
+    overlap. The bounds of the periods aren't returned.
+    """
+    periods = periods.where(IS_USABLE)
+    busy = _busy(rows, periods, keys, at, rows_per_part)
+    weighted = periods.selectExpr("*", "1L AS depth")
+    if busy is not None:
+        routed = with_busy(weighted, busy, keys)
+        alike = [name for name in periods.columns if name not in ("start_ts", "end_ts")]
+        flattened = coverage(routed.where("_parts IS NOT NULL"), alike, rows_per_part).where("depth > 0")
+        weighted = routed.where("_parts IS NULL").select(weighted.columns).union(flattened.select(weighted.columns))
+    return _join(rows, weighted, keys, at, busy).drop("start_ts", "end_ts")
 
-    covered = F.sequence(slice_at(ticks(F.col("start_ts"))), slice_at(ticks(F.col("end_ts"))))
-    left = without_slices(with_busy(rows, busy, keys).withColumn("_slice", slice_at(ticks(F.col(at)))))
-    right = without_slices(with_busy(periods, busy, keys).withColumn("_slice", F.explode(covered)))
 
-    hidden = {key: f"_period_{key}" for key in [*keys, "_slice"]}
-    same_slice = [F.col(key) == F.col(other) for key, other in hidden.items()]
-    covers = [F.col("start_ts") <= F.col(at), F.col(at) < F.col("end_ts")]
-    return left.join(right.withColumnsRenamed(hidden), same_slice + covers, "left").drop("_slice", *hidden.values())
+def depth_at(
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Each row once, with ``depth``: the number of periods of its key that cover the timestamp ``at``."""
+    busy = _busy(rows, periods.where(IS_USABLE), keys, at, rows_per_part)
+    stretches = coverage(periods, keys, rows_per_part).where("depth > 0").drop("opened", "closed")
+    return _join(rows, stretches, keys, at, busy).drop("start_ts", "end_ts").fillna({"depth": 0})
 
 
 def coverage(periods: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Flatten each key's periods into stretches that don't overlap, from its first start to its last end.
 
     ``depth`` counts the periods that cover a stretch, 0 in a gap; ``opened`` those that start with it and ``closed``
-    those that end with it. Joining stretches instead of periods keeps a join linear however much the periods overlap.
+    those that end with it.
     """
+    periods = periods.where(IS_USABLE)
+    busy = time_slices(periods, keys, ticks("start_ts"), f"2 * count(*) / {rows_per_part}")
     edges = (
-        periods.where(is_usable())
-        .select(*keys, F.expr("stack(2, start_ts, 1, 0, end_ts, 0, 1) AS (moment, opened, closed)"))
+        periods.selectExpr(*keys, "stack(2, start_ts, 1, 0, end_ts, 0, 1) AS (moment, opened, closed)")
         .groupBy(*keys, "moment")
-        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
-        .withColumns({"_at": ticks(F.col("moment")), "depth": F.col("opened") - F.col("closed")})
+        .agg(*named({"opened": "sum(opened)", "closed": "sum(closed)"}))
+        .selectExpr("*", f"{ticks('moment')} AS _at", "opened - closed AS depth")
     )
-    return (
-        running_totals(edges, keys, "_at", ["depth"], peek=["moment", "closed"], rows_per_part=rows_per_part)
-        .where(F.col("next").isNotNull())
-        .selectExpr(*keys, "moment AS start_ts", "next.moment AS end_ts", "running_depth AS depth", "opened", "next.closed")
+    stretch = ["moment AS start_ts", "next.moment AS end_ts", "running_depth AS depth", "opened", "next.closed"]
+    swept = running_totals(edges, keys, ["depth"], busy, peek=["moment", "closed"])
+    return swept.where("next IS NOT NULL").selectExpr(*keys, *stretch)
+
+
+def _busy(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int) -> DataFrame | None:
+    census = rows.selectExpr(*keys, f"{at} AS moment", "true AS is_row").union(
+        periods.selectExpr(*keys, "start_ts", "false")
     )
+    load = f"greatest(count_if(is_row) / {rows_per_part}, least(count_if(is_row), count_if(NOT is_row)) / {SHORT_HISTORY})"
+    return time_slices(census, keys, ticks("moment"), load)
+
+
+def _join(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, busy: DataFrame | None) -> DataFrame:
+    if busy is not None:
+        covered = f"explode(sequence({slice_at(ticks('start_ts'))}, {slice_at(ticks('end_ts'))}))"
+        rows = with_busy(rows, busy, keys).selectExpr("*", f"{slice_at(ticks(at))} AS _slice").drop(*SLICING)
+        periods = with_busy(periods, busy, keys).selectExpr("*", f"{covered} AS _slice").drop(*SLICING)
+        keys = [*keys, "_slice"]
+    return lookup(rows, periods, same_names(keys), where=f"start_ts <= {at} AND {at} < end_ts").drop("_slice")

@@ -6,37 +6,42 @@ and otherwise shuffles both and splits skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.expressions import Columns, Sql, quoted
+
 
 class DuplicateKey(ValueError):
     """A table that must have one row per key has several."""
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Mapping[str, Column], null_safe: bool = False) -> DataFrame:
-    """Left-join the other columns of ``table``. ``on`` maps each of its key columns to an expression over ``rows``."""
+def lookup(rows: DataFrame, table: DataFrame, on: Columns, where: Sql = "true", null_safe: bool = False) -> DataFrame:
+    """Left-join the other columns of ``table``.
+
+    ``on`` maps each key column of the table to an expression over ``rows``; ``where`` further restricts the matches.
+    """
     hidden = {key: f"_lookup_{key}" for key in on}
-    pairs = [(value, F.col(hidden[key])) for key, value in on.items()]
-    equal = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
-    return rows.join(table.withColumnsRenamed(hidden), equal, "left").drop(*hidden.values())
+    equal = [f"({value}) {'<=>' if null_safe else '='} {hidden[key]}" for key, value in on.items()]
+    keyed = table.selectExpr(*[f"{quoted(name)} AS {quoted(hidden.get(name, name))}" for name in table.columns])
+    return rows.join(keyed, F.expr(" AND ".join([*equal, f"({where})"])), "left").drop(*hidden.values())
 
 
-def same_names(keys: Sequence[str]) -> dict[str, Column]:
+def same_names(keys: Sequence[str]) -> Columns:
     """The ``on`` of a lookup whose keys have the same names on both sides."""
-    return {key: F.col(key) for key in keys}
+    return {key: key for key in keys}
 
 
 def keep_scope(rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``scope``, each as often as before."""
-    return rows.join(scope.select(*keys), list(keys), "left_semi")
+    return rows.join(scope.selectExpr(*keys), list(keys), "left_semi")
 
 
 def drop_scope(rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``scope``. A row with a null key stays, as it would after SQL's DELETE."""
-    return rows.join(scope.select(*keys), list(keys), "left_anti")
+    return rows.join(scope.selectExpr(*keys), list(keys), "left_anti")
 
 
 def assert_unique(table: DataFrame, keys: Sequence[str]) -> None:

@@ -14,11 +14,11 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.classify import flag, is_true
-from tallybook.functions.literals import among
+from tallybook.functions.classify import flag
+from tallybook.functions.expressions import Sql, among, is_true, named
 from tallybook.operators.compare import TotalsDiffer
 from tallybook.operators.joins import keep_scope
 from tallybook.sources.warehouse import Table
@@ -66,10 +66,11 @@ def publish(
     table.drop_partitions(_as_text(partitions) - _as_text(sizes))
 
 
-def rewrite(table: Table, rows: DataFrame, partitions: Collection, sizes: Sizes | None = None) -> None:
+def rewrite(table: Table, rows: DataFrame, partitions: Collection = (), sizes: Sizes | None = None) -> None:
     """Like ``publish``, for ``rows`` that are computed from the table itself."""
     work = _rewrite_area(table)
-    publish(table, work.keep("rows", lambda: rows, note=list(_as_text(partitions))), partitions, sizes)
+    may_empty = list(_as_text(partitions) - _as_text(sizes or ()))
+    publish(table, work.keep("rows", lambda: rows, note=may_empty), may_empty, sizes)
     work.clear()
 
 
@@ -77,12 +78,18 @@ def finish_rewrite(table: Table) -> None:
     """Complete a ``rewrite`` that was cut short. Call this before computing anything from the table's rows."""
     work = _rewrite_area(table)
     if work.is_done("rows"):
-        publish(table, work.rows("rows"), work.note("rows"))
+        publish(table, work.rows("rows"), work.note("rows") or ())
         work.clear()
 
 
+def is_empty(table: Table) -> bool:
+    """Whether the table holds no rows, and none are waiting to be put back by ``finish_rewrite``."""
+    finish_rewrite(table)
+    return not table.partitions()
+
+
 def replace_where(
-    table: Table, scope: Column, rows: DataFrame | None = None, partitions: Collection | None = None
+    table: Table, scope: Sql, rows: DataFrame | None = None, partitions: Collection | None = None
 ) -> None:
     """Delete the table's rows for which ``scope`` is true and put the stored ``rows``, if any, in their place.
 
@@ -92,8 +99,8 @@ def replace_where(
     finish_rewrite(table)
     stored = table.read(partitions)
     rows = stored.limit(0) if rows is None else rows
-    fates = stored.select(table.partition_by, flag(scope, "deleted", "kept").alias("fate")).unionByName(
-        rows.select(table.partition_by, flag(scope, "added", "astray").alias("fate"))
+    fates = stored.selectExpr(table.partition_by, f"{flag(scope, 'deleted', 'kept')} AS fate").unionByName(
+        rows.selectExpr(table.partition_by, f"{flag(scope, 'added', 'astray')} AS fate")
     )
     counts: dict[str, dict] = {"deleted": {}, "kept": {}, "added": {}, "astray": {}}
     for partition, fate, count in fates.groupBy(table.partition_by, "fate").count().collect():
@@ -105,7 +112,7 @@ def replace_where(
     mixed = changed & counts["kept"].keys()
     sizes = {part: counts["kept"].get(part, 0) + counts["added"].get(part, 0) for part in {*mixed, *counts["added"]}}
     if mixed:
-        rewrite(table, table.read(mixed).where(~is_true(scope)).unionByName(rows), changed, sizes)
+        rewrite(table, table.read(mixed).where(f"NOT {is_true(scope)}").unionByName(rows), changed, sizes)
     else:
         publish(table, rows, changed, sizes)
 
@@ -116,8 +123,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable
     ``combine`` reduces stored and new rows to one row per key. A scan of the key columns finds the partitions to
     rewrite; the others aren't read any further.
     """
-    finish_rewrite(table)
-    if not table.partitions():
+    if is_empty(table):
         publish(table, rows)
         return
     holders = keep_scope(table.read(), rows, keys).select(table.partition_by)
@@ -141,7 +147,7 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
             if partition_sizes(table, copy) != sizes:
                 raise TotalsDiffer(f"The copy of {table.name} is incomplete; the table is unchanged.")
 
-        copied = work.keep("rows", lambda: table.read(sizes), note=[], verify=verify)
+        copied = work.keep("rows", lambda: table.read(sizes), verify=verify)
         publish(table, copied, sizes=sizes, rows_per_file=rows_per_file)
         work.clear()
     return Compaction(
@@ -153,13 +159,9 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
 
 
 def _file_census(table: Table) -> list:
-    per_file = table.read().select(table.partition_by, "_metadata.file_name").groupBy(table.partition_by, "file_name")
-    return (
-        per_file.count()
-        .groupBy(table.partition_by)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("files"), F.max("count").alias("largest"))
-        .collect()
-    )
+    files = table.read().groupBy(table.partition_by, "_metadata.file_name").count()
+    figures = {"rows": "sum(count)", "files": "count(*)", "largest": "max(count)"}
+    return files.groupBy(table.partition_by).agg(*named(figures)).collect()
 
 
 def _is_untidy(rows: int, files: int, largest: int, rows_per_file: int) -> bool:
@@ -182,7 +184,8 @@ def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_file: int) -
     # A hash of the whole row ends the range key, so that one dominant cluster is split as well.
     ranges = math.ceil(sum(large.values()) / rows_per_file)
     split = rows.where(is_large).repartitionByRange(ranges, *order, F.xxhash64(*rows.columns))
-    return rows.where(~is_large).repartition(tasks, table.partition_by).unionByName(split).sortWithinPartitions(*order)
+    whole = rows.where(f"NOT {is_large}").repartition(tasks, table.partition_by)
+    return whole.unionByName(split).sortWithinPartitions(*order)
 
 
 def _as_text(partitions: Collection) -> set:

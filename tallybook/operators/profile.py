@@ -1,38 +1,48 @@
-"""Figures that describe stored tables."""
+"""Figures that describe whole tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallybook.functions.literals import literal, quoted
+from tallybook.functions.expressions import Columns, aliased, literal, quoted
 
 # 2**12 sketch registers estimate a distinct count with a standard error of 1.6%.
 SKETCH_PRECISION = 12
 
 
+def aggregate_rows(rows: DataFrame, results: Iterable[Columns]) -> DataFrame:
+    """One output row per set of aggregate expressions in ``results``, all from a single scan of ``rows``."""
+    structs = ", ".join(f"struct({', '.join(aliased(result))})" for result in results)
+    return rows.selectExpr(f"array({structs}) AS results").selectExpr("inline(results)")
+
+
 def column_statistics(rows: DataFrame) -> DataFrame:
-    """Exact row and null counts and an estimate of the distinct values of every column, from a single scan."""
-    per_column = [
-        f"named_struct('column_name', {literal(name)}, 'row_count', count(*), 'null_count', count(*) - count({column}), "
-        f"'distinct_estimate', hll_sketch_estimate(hll_sketch_agg("
-        f"if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_PRECISION})))"
-        for name, column in ((name, quoted(name)) for name in rows.columns)
-    ]
-    return rows.selectExpr(f"array({', '.join(per_column)}) AS columns").select(F.inline("columns"))
+    """Exact row and null counts and an estimate of the distinct values of every column."""
+
+    def statistics(name: str) -> Columns:
+        column = quoted(name)
+        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_PRECISION})"
+        return {
+            "column_name": literal(name),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({column})",
+            "distinct_estimate": f"hll_sketch_estimate({sketch})",
+        }
+
+    return aggregate_rows(rows, map(statistics, rows.columns))
 
 
 def table_audit(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """The row count and first and last date of each table, given by name as its rows and its date column."""
     audits = [
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(day).cast("date").alias("min_date"),
-            F.max(day).cast("date").alias("max_date"),
+        rows.selectExpr(
+            f"{literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"date(min({day})) AS min_date",
+            f"date(max({day})) AS max_date",
         )
         for name, (rows, day) in tables.items()
     ]

@@ -1,29 +1,37 @@
 """Spreading the rows of very frequent keys over many tasks.
 
-The list of busy keys only chooses a route. Keys that aren't on it take the plain route, with the same result.
+A count of the key columns finds the busy keys when the operator is called. That list only chooses a route: keys that
+aren't on it take the plain route, with the same result, and without busy keys the whole plan is the plain one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.clock import whole
+from tallybook.functions.expressions import Sql, named
 from tallybook.operators.joins import lookup, same_names
 
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 20_000
 MAX_PARTS = 65_536
 
-# Bounds the broadcast list. A key that misses it holds less than a ten-thousandth of the rows.
+# Bounds the list that is collected and broadcast. A key that misses it holds under a ten-thousandth of the rows.
 MAX_BUSY_KEYS = 10_000
 
+SLICING = ("_parts", "_first", "_last")
 
-def busy_keys(loads: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
-    """From one row per key with its ``_load``, the heaviest keys with the number of ``_parts`` that each needs."""
-    heaviest = loads.where(F.col("_load") > rows_per_part).orderBy(F.desc("_load"), *keys).limit(MAX_BUSY_KEYS)
-    return heaviest.withColumn("_parts", F.least(F.ceil(F.col("_load") / rows_per_part), F.lit(MAX_PARTS))).drop("_load")
+
+def busy_keys(loads: DataFrame) -> DataFrame | None:
+    """The heaviest keys with the number of ``_parts`` that each is cut into, or None if no key needs more than one.
+
+    ``loads`` has one row per key, with its ``_load`` measured in parts.
+    """
+    heaviest = loads.where("_load > 1").orderBy(F.desc("_load")).limit(MAX_BUSY_KEYS)
+    listed = heaviest.selectExpr("* EXCEPT (_load)", f"least(bigint(ceil(_load)), {MAX_PARTS}) AS _parts")
+    found = listed.toArrow()
+    return loads.sparkSession.createDataFrame(found, listed.schema) if found.num_rows else None
 
 
 def with_busy(rows: DataFrame, busy: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,25 +52,22 @@ def salted_join(
     Use it when ``other`` is an aggregate on ``keys``: Spark then reuses that partitioning and no longer splits skewed
     partitions by itself. Only the busy keys' rows of ``other`` are copied.
     """
-    busy = busy_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")), keys, rows_per_part)
-    parts = F.coalesce("_parts", F.lit(1))
-    salted = with_busy(rows, busy, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts))
-    copied = with_busy(other, busy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def time_slices(marks: DataFrame, keys: Sequence[str], at: Column, load: Column, rows_per_part: int) -> DataFrame:
-    """The busy keys of ``marks``, each with its time range cut into ``_parts`` slices. ``at`` is in ticks."""
-    loads = marks.groupBy(*keys).agg(F.sum(load).alias("_load"), F.min(at).alias("_origin"), F.max(at).alias("_last"))
-    width = whole(F.col("_last") - F.col("_origin"), F.col("_parts")) + 1
-    return busy_keys(loads, keys, rows_per_part).withColumn("_width", width).drop("_last")
+    busy = busy_keys(rows.groupBy(*keys).agg(*named({"_load": f"count(*) / {rows_per_part}"})))
+    if busy is None:
+        return rows.join(other, list(keys), how)
+    parts = "coalesce(_parts, 1)"
+    salt, every_salt = f"pmod(xxhash64({', '.join(spread_by)}), {parts})", f"explode(sequence(0L, {parts} - 1))"
+    salted = with_busy(rows, busy, keys).selectExpr("* EXCEPT (_parts)", f"{salt} AS _salt")
+    copied = with_busy(other, busy, keys).selectExpr("* EXCEPT (_parts)", f"{every_salt} AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def slice_at(at: Column) -> Column:
-    """The slice that holds a moment, on rows joined to ``time_slices``. An ordinary key has the single slice 0."""
-    number = F.least(whole(at - F.col("_origin"), F.col("_width")), F.col("_parts") - 1)
-    return F.when(F.col("_parts").isNull(), 0).otherwise(F.greatest(number, F.lit(0)))
+def time_slices(census: DataFrame, keys: Sequence[str], at: Sql, load: Sql) -> DataFrame | None:
+    """The keys whose aggregate ``load`` is over 1, each with the range of its ticks ``at`` to cut into slices."""
+    return busy_keys(census.groupBy(*keys).agg(*named({"_load": load, "_first": f"min({at})", "_last": f"max({at})"})))
 
 
-def without_slices(rows: DataFrame) -> DataFrame:
-    return rows.drop("_parts", "_origin", "_width")
+def slice_at(at: Sql) -> Sql:
+    """The slice that holds a tick, on rows joined to ``time_slices``. An ordinary key has the single slice 0."""
+    width = "((_last - _first) div _parts + 1)"
+    return f"if(_parts IS NULL, 0, greatest(0, least(({at} - _first) div {width}, _parts - 1)))"

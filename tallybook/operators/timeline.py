@@ -1,62 +1,53 @@
-"""Questions about the order of a key's events in time, answered without pairing events or sorting a key in one task."""
+"""Questions about the order of a key's events, answered without pairing events or sorting a busy key in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallybook.functions.classify import flag
-from tallybook.functions.clock import in_ticks, slot, ticks
-from tallybook.operators.skew import ROWS_PER_PART, slice_at, time_slices, with_busy, without_slices
+from tallybook.functions.clock import TICK, slot, ticks
+from tallybook.functions.expressions import Columns, aliased, literal, named
+from tallybook.operators.skew import ROWS_PER_PART, SLICING, slice_at, time_slices, with_busy
+
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def running_totals(
-    marks: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    amounts: Sequence[str],
-    peek: Sequence[str] = (),
-    rows_per_part: int = ROWS_PER_PART,
+    marks: DataFrame, keys: Sequence[str], amounts: Sequence[str], busy: DataFrame | None, peek: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_<amount>``: the sum over the key's marks up to and including the tick in column ``at``.
-
-    With ``peek``, also add the struct ``next`` with those columns of the key's following mark.
+    """Add ``running_<amount>``, the sum over the key's marks up to and including the tick in column ``_at``, and the
+    struct ``next`` with the ``peek`` columns of the key's following mark.
 
-    A busy key is cut into time slices that are sorted independently. One extra row per slice brings in what the
-    other slices contribute: the totals before it and the first mark after it.
+    The keys in ``busy``, a list from ``time_slices``, are sorted slice by slice. One extra row per slice brings in what
+    the other slices contribute: the totals before it and the first mark after it.
     """
-    busy = time_slices(marks, keys, F.col(at), F.lit(1), rows_per_part)
-    sliced = with_busy(marks, busy, keys).withColumn("_slice", slice_at(F.col(at)))
-    glimpse = F.struct(at, *peek)
+    glimpse = f"struct({', '.join(['_at', *peek])})"
+
+    def accumulated(within: Sequence[str]) -> dict[str, str]:
+        in_order = f"OVER (PARTITION BY {', '.join(within)} ORDER BY _at NULLS FIRST)"
+        running = {f"running_{name}": f"coalesce(sum({name}) {in_order}, 0)" for name in amounts}
+        beyond = "NULL" if busy is None else f"first(_beyond) {in_order}"
+        return {**running, "next": f"coalesce(lead({glimpse}) {in_order}, {beyond})"}
+
+    if busy is None:
+        return marks.selectExpr("*", *aliased(accumulated(keys)))
 
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    sliced = with_busy(marks, busy, keys).selectExpr("*", f"{slice_at('_at')} AS _slice")
+    by_slice = f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
+    before = {name: f"sum({name}) OVER ({by_slice} {EARLIER_ROWS})" for name in amounts}
     carried = (
-        sliced.where(F.col("_parts").isNotNull())
+        sliced.where("_parts IS NOT NULL")
         .groupBy(*keys, "_slice")
-        .agg(F.min(glimpse).alias("_first"), *[F.sum(name).alias(name) for name in amounts])
-        .select(
-            *keys,
-            "_slice",
-            F.lit(True).alias("_carried"),
-            F.lead("_first").over(by_slice).alias("_beyond"),
-            *[F.sum(name).over(earlier_slices).alias(name) for name in amounts],
-        )
+        .agg(*named({"_opening": f"min({glimpse})", **{name: f"sum({name})" for name in amounts}}))
+        .selectExpr(*keys, "_slice", f"lead(_opening) OVER ({by_slice}) AS _beyond", *aliased(before))
     )
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(at))
-    added = {f"running_{name}": F.coalesce(F.sum(name).over(in_slice), F.lit(0)) for name in amounts}
-    if peek:
-        added["next"] = F.coalesce(F.lead(glimpse).over(in_slice), F.first("_beyond", ignorenulls=True).over(in_slice))
     return (
-        without_slices(sliced)
+        sliced.drop(*SLICING)
         .unionByName(carried, allowMissingColumns=True)
-        .withColumns(added)
-        .where(F.col("_carried").isNull())
-        .drop("_slice", "_carried", "_beyond")
+        .selectExpr("* EXCEPT (_slice, _beyond)", *aliased(accumulated([*keys, "_slice"])))
+        .where("_at IS NOT NULL")
     )
 
 
@@ -67,29 +58,27 @@ def totals_following(
     probe_at: str,
     event_at: str,
     span: timedelta,
-    amounts: Mapping[str, Column],
+    amounts: Columns,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Give each of the distinct ``probes`` the sums of its key's events from its time to just before ``span`` later.
 
     Each sum is the difference of two running totals, so an event is read once however many probes it follows.
     """
-    moments = (
-        events.dropna(subset=[key, event_at])
-        .groupBy(key, event_at)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(key, ticks(F.col(event_at)).alias("_at"), *amounts)
-    )
-    ends = probes.select(key, probe_at, F.struct("*").alias("_probe"), F.explode(F.lit([-1, 1])).alias("_sign"))
-    just_before = ticks(F.col(probe_at)) + flag(F.col("_sign") > 0, in_ticks(span), 0) - 1
-    readings = ends.withColumn("_at", just_before).drop(probe_at)
+    events = events.where(f"{key} IS NOT NULL AND {event_at} IS NOT NULL")
+    census = events.selectExpr(key, f"{event_at} AS moment").union(probes.selectExpr(key, probe_at))
+    busy = time_slices(census, [key], ticks("moment"), f"count(*) / {rows_per_part}")
 
-    marks = moments.unionByName(readings, allowMissingColumns=True)
+    moments = events.groupBy(key, *named({"_at": ticks(event_at)})).agg(
+        *named({name: f"sum({amount})" for name, amount in amounts.items()})
+    )
+    just_before = f"{ticks(probe_at)} - 1"
+    readings = probes.selectExpr("*", f"stack(2, -1, {just_before}, 1, {just_before} + {span // TICK}) AS (_sign, _at)")
     return (
-        running_totals(marks, [key], "_at", list(amounts), rows_per_part=rows_per_part)
-        .where(F.col("_sign").isNotNull())
-        .groupBy(*[F.col("_probe")[name].alias(name) for name in probes.columns])
-        .agg(*[F.sum(F.col("_sign") * F.col(f"running_{name}")).alias(name) for name in amounts])
+        running_totals(moments.unionByName(readings, allowMissingColumns=True), [key], list(amounts), busy)
+        .where("_sign IS NOT NULL")
+        .groupBy(*probes.columns)
+        .agg(*named({name: f"sum(_sign * running_{name})" for name in amounts}))
     )
 
 
@@ -102,21 +91,18 @@ def next_within(
     Time is cut into slots as long as the tolerance. An event is offered to its own slot and the one before, so a task
     only ever sorts one key's slot.
     """
-    own_slot = slot(F.col(at), tolerance)
-    offers = events.dropna(subset=[key, at]).select(
-        key, at, F.struct(at, *columns).alias("next"), F.explode(F.array(own_slot - 1, own_slot)).alias("_slot")
+    own_slot = slot(at, tolerance)
+    offers = events.where(f"{key} IS NOT NULL AND {at} IS NOT NULL").selectExpr(
+        key, at, f"struct({at}, {', '.join(columns)}) AS _offer", f"stack(2, {own_slot} - 1, {own_slot}) AS _slot"
     )
-    marks = probes.withColumn("_slot", own_slot).unionByName(offers, allowMissingColumns=True)
-
     # Walk backward in time. At equal times probes come first, so they see strictly later events only.
-    backward = Window.partitionBy(key, "_slot").orderBy(F.desc(at), F.desc("_is_probe"))
-    earliest_later = F.min("next").over(backward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    backward = f"PARTITION BY {key}, _slot ORDER BY {at} DESC, _offer IS NOT NULL ROWS UNBOUNDED PRECEDING"
     return (
-        marks.withColumn("_is_probe", F.col("next").isNull())
-        .withColumn("next", earliest_later)
-        .where("_is_probe")
-        .withColumn("next", F.when(F.col("next")[at] - F.col(at) <= tolerance, F.col("next")))
-        .drop("_slot", "_is_probe")
+        probes.selectExpr("*", f"{own_slot} AS _slot")
+        .unionByName(offers, allowMissingColumns=True)
+        .selectExpr("*", f"min(_offer) OVER ({backward}) AS _later")
+        .where("_offer IS NULL")
+        .selectExpr(*probes.columns, f"if(_later.{at} - {at} <= {literal(tolerance)}, _later, NULL) AS next")
     )
 
 
@@ -128,14 +114,14 @@ def merge_spans(
     Spans that start in the same gap-long slot always unite, so a partial aggregate folds them first. However many
     rows a key has, the window then sees at most one per slot.
     """
-    folded = [F.min(first).alias(first), F.max(last).alias(last), *[F.sum(name).alias(name) for name in amounts]]
-    in_order = Window.partitionBy(*keys).orderBy(first)
-    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    folded = named({first: f"min({first})", last: f"max({last})", **{name: f"sum({name})" for name in amounts}})
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {first}"
+    reached = f"max({last}) OVER ({in_order} {EARLIER_ROWS})"
     return (
-        spans.groupBy(*keys, slot(F.col(first), gap).alias("_slot"))
+        spans.groupBy(*keys, *named({"_slot": slot(first, gap)}))
         .agg(*folded)
-        .withColumn("_opens", flag(F.col(first) - reached <= gap, 0, 1))
-        .withColumn("_span", F.sum("_opens").over(in_order))
+        .selectExpr("*", f"if({first} - {reached} <= {literal(gap)}, 0, 1) AS _opens")
+        .selectExpr("*", f"sum(_opens) OVER ({in_order}) AS _span")
         .groupBy(*keys, "_span")
         .agg(*folded)
         .drop("_span")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.channels import ONLINE
-from tallybook.functions.classify import is_true, rules
-from tallybook.functions.clock import elapsed_seconds, first_day
+from tallybook.functions.classify import rules
+from tallybook.functions.clock import elapsed, first_day
+from tallybook.functions.expressions import is_true, literal, named
 from tallybook.functions.measures import ratio, total_or_zero
 from tallybook.operators.skew import salted_join
 from tallybook.operators.timeline import next_within, totals_following
-from tallybook.payments.cards import CARD_METHOD, CHARGED, COMPLETED, card_attempts, network, once_each
+from tallybook.payments.cards import BY_CARD, IS_CHARGED, IS_COMPLETED, NETWORK, card_attempts, once_each
 from tallybook.payments.declines import STANDARD_CUTOFF
+from tallybook.session import materialise
 from tallybook.sources.inputs import Inputs
 
 RETRY_WINDOW = timedelta(minutes=60)
@@ -27,22 +28,21 @@ def _attempts(inputs: Inputs, *columns: str) -> DataFrame:
 
 def decline_rates_by_issuer(spark: SparkSession, source: str, since: date = STANDARD_CUTOFF) -> DataFrame:
     """How often each issuing bank declines deposits on each card network, and the answer it most often gives."""
-    declined, code, attempts = F.col("is_declined"), F.col("code"), F.col("attempts")
-    declines = F.sum(F.when(declined, attempts).otherwise(0))
-    commonest = F.min(F.when(code.isNotNull(), F.struct(-attempts, code)))
+    declines = "sum(if(is_declined, deposits, 0))"
+    figures = {
+        "attempts": "sum(deposits)",
+        "declines": declines,
+        "decline_rate": ratio(declines, "sum(deposits)"),
+        "declined_amount": total_or_zero("amount", "is_declined"),
+        "top_response_code": "min(if(code IS NULL, NULL, struct(-deposits, code))).code",
+    }
     return (
         _attempts(Inputs(spark, source), "deposit_ts", "deposit_amount")
-        .where(F.col("deposit_ts") >= since)
-        .groupBy("issuing_bank", network().alias("network"), declined, F.when(declined, F.col("response_code")).alias("code"))
-        .agg(F.count("*").alias("attempts"), F.sum("deposit_amount").alias("amount"))
+        .where(f"deposit_ts >= {literal(since)}")
+        .groupBy("issuing_bank", "is_declined", *named({"network": NETWORK, "code": "if(is_declined, response_code, NULL)"}))
+        .agg(*named({"deposits": "count(*)", "amount": "sum(deposit_amount)"}))
         .groupBy("issuing_bank", "network")
-        .agg(
-            F.sum(attempts).alias("attempts"),
-            declines.alias("declines"),
-            ratio(declines, F.sum(attempts)).alias("decline_rate"),
-            total_or_zero("amount", declined).alias("declined_amount"),
-            commonest["code"].alias("top_response_code"),
-        )
+        .agg(*named(figures))
     )
 
 
@@ -50,70 +50,59 @@ def decline_retry_recovery(spark: SparkSession, source: str) -> DataFrame:
     """Each declined card deposit with the customer's first completed deposit, by any method, in the following hour."""
     inputs = Inputs(spark, source)
     declines = _attempts(inputs, "user_id", "deposit_ts").where("is_declined")
-    completed = inputs.table("deposits").where(F.col("payment_status") == COMPLETED)
+    completed = inputs.table("deposits").where(IS_COMPLETED)
     return next_within(
-        declines.select("deposit_id", "response_code", "user_id", "deposit_ts"),
+        declines.selectExpr("deposit_id", "response_code", "user_id", "deposit_ts"),
         once_each(completed, "user_id", "deposit_ts", "payment_method", "deposit_amount"),
         key="user_id",
         at="deposit_ts",
         tolerance=RETRY_WINDOW,
         columns=["deposit_id", "payment_method", "deposit_amount"],
-    ).select(
+    ).selectExpr(
         "deposit_id",
         "response_code",
-        F.col("next.deposit_id").alias("recovery_deposit_id"),
-        F.col("next.payment_method").alias("recovery_method"),
-        F.col("next.deposit_amount").alias("recovery_amount"),
-        elapsed_seconds(F.col("deposit_ts"), F.col("next.deposit_ts")).alias("seconds_to_recovery"),
+        "next.deposit_id AS recovery_deposit_id",
+        "next.payment_method AS recovery_method",
+        "next.deposit_amount AS recovery_amount",
+        f"{elapsed('deposit_ts', 'next.deposit_ts', timedelta(seconds=1))} AS seconds_to_recovery",
     )
 
 
 def betting_after_deposit(spark: SparkSession, source: str) -> DataFrame:
     """Per month, how much customers staked online in the day after declined and after other card deposits."""
     inputs = Inputs(spark, source)
-    attempts = _attempts(inputs, "user_id", "deposit_ts").where(F.col("user_id").isNotNull())
+    attempts = _attempts(inputs, "user_id", "deposit_ts").where("user_id IS NOT NULL")
     followed = totals_following(
-        attempts.select("deposit_id", "user_id", "deposit_ts", "is_declined"),
+        materialise(attempts.selectExpr("deposit_id", "user_id", "deposit_ts", "is_declined")),
         inputs.table(ONLINE.table),
         key="user_id",
         probe_at="deposit_ts",
         event_at="placed_ts",
         span=BETTING_WINDOW,
-        amounts={"legs": F.lit(1), "stake": F.col("gross_stake")},
-    )
-    return followed.groupBy(first_day(F.col("deposit_ts"), "month").alias("deposit_month"), "is_declined").agg(
-        F.count("*").alias("attempts"),
-        F.count_if(F.col("legs") > 0).alias("followed_by_bet"),
-        total_or_zero("stake").alias("following_handle"),
+        amounts={"legs": "1", "stake": "gross_stake"},
     )
+    figures = {"attempts": "count(*)", "followed_by_bet": "count_if(legs > 0)", "following_handle": total_or_zero("stake")}
+    return followed.groupBy(*named({"deposit_month": first_day("deposit_ts", "month")}), "is_declined").agg(*named(figures))
 
 
 def deposit_gateway_reconcile(spark: SparkSession, source: str) -> DataFrame:
     """Every break between the deposit ledger and the card gateway, with the kind of ``issue``."""
-    inputs = Inputs(spark, source)
-    by_card = inputs.table("deposits").where(F.col("payment_method") == CARD_METHOD)
-    deposits = once_each(by_card, "processor_transaction_id", "deposit_amount", "payment_status")
-    key = "processor_transaction_id"
-
-    claims = by_card.groupBy(key).agg((F.min("deposit_id") != F.max("deposit_id")).alias("is_shared"))
-    charges = inputs.table("gateway_transactions").withColumn(key, F.col("transaction_id")).join(claims, key, "left")
-
-    credited = is_true(F.col("payment_status") == COMPLETED)
-    charged = is_true(F.col("transaction_status").isin(CHARGED))
-    issue = rules(
-        [
-            (F.col("transaction_id").isNull(), "no_transaction"),
-            (F.col("is_shared"), "shared_transaction"),
-            (~F.col("deposit_amount").eqNullSafe(F.col("requested_amount")), "amount_differs"),
-            (credited != charged, "status_differs"),
-        ]
-    )
+    inputs, key = Inputs(spark, source), "processor_transaction_id"
+    by_card = inputs.table("deposits").where(BY_CARD)
+    deposits = once_each(by_card, key, "deposit_amount", "payment_status")
+    claims = by_card.groupBy(key).agg(*named({"is_shared": "min(deposit_id) <> max(deposit_id)"}))
+    charges = inputs.table("gateway_transactions").selectExpr("*", f"transaction_id AS {key}").join(claims, key, "left")
+
+    issues = {
+        "transaction_id IS NULL": "no_transaction",
+        "is_shared": "shared_transaction",
+        "deposit_amount IS DISTINCT FROM requested_amount": "amount_differs",
+        f"{is_true(IS_COMPLETED)} <> {is_true(IS_CHARGED)}": "status_differs",
+    }
     broken = (
         salted_join(deposits, charges, [key], spread_by=["deposit_id"], how="left")
-        .select("deposit_id", "transaction_id", issue.alias("issue"), "deposit_amount", "requested_amount")
-        .where(F.col("issue").isNotNull())
-    )
-    unclaimed = charges.where(F.col("is_shared").isNull()).select(
-        "transaction_id", F.lit("no_deposit").alias("issue"), "requested_amount"
+        .selectExpr("deposit_id", "transaction_id", f"{rules(issues)} AS issue", "deposit_amount", "requested_amount")
+        .where("issue IS NOT NULL")
     )
+    unclaimed = charges.where("is_shared IS NULL").selectExpr("transaction_id", "'no_deposit' AS issue", "requested_amount")
     return broken.unionByName(unclaimed, allowMissingColumns=True)

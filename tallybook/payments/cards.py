@@ -6,21 +6,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.classify import is_true, rules
+from tallybook.functions.classify import first_of, rules
+from tallybook.functions.expressions import aliased, among, is_true, literal
 from tallybook.functions.text import contains_any
 
 # Source codes of the deposit ledger and the gateway.
-CARD_METHOD = "card_gateway"
-CARD_INSTRUMENTS = ["credit_card", "apple_pay_card"]
-DECLINED = ["processor_declined", "gateway_rejected"]
-CHARGED = ["settled", "settling"]
-COMPLETED = "completed"
+BY_CARD = "payment_method = 'card_gateway'"
+IS_COMPLETED = "payment_status = 'completed'"
+HAS_FAILED = "payment_status = 'failed'"
+IS_CARD_CHARGE = among("instrument_type", ["credit_card", "apple_pay_card"])
+IS_DECLINED = among("transaction_status", ["processor_declined", "gateway_rejected"])
+IS_CHARGED = among("transaction_status", ["settled", "settling"])
 
 # Card networks by the text that gives them away in a card type; the first fit counts.
 NETWORKS = {"expr": "american express", "master": "mastercard", "discov": "discover", "visa": "visa"}
+NETWORK = first_of(rules({contains_any("card_type", [text]): name for text, name in NETWORKS.items()}), "card_type")
 
 
 @dataclass(frozen=True)
@@ -45,39 +48,30 @@ PROCESSORS = (
 
 def once_each(deposits: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each deposit, once. The ledger delivers some rows twice, always as exact copies."""
-    return deposits.select("deposit_id", *columns).distinct()
+    return deposits.selectExpr("deposit_id", *columns).distinct()
 
 
 def card_deposits(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Deposits made by card, declined or not, each with the columns of its gateway transaction."""
-    return deposits.where(F.col("payment_method") == CARD_METHOD).join(
-        transactions.where(F.col("instrument_type").isin(CARD_INSTRUMENTS)),
-        F.col("processor_transaction_id") == F.col("transaction_id"),
-    )
+    """Deposits made by card, each with the columns of its gateway transaction and whether it ``is_declined``."""
+    charges = transactions.where(IS_CARD_CHARGE).selectExpr("*", f"{is_true(IS_DECLINED)} AS is_declined")
+    return deposits.where(BY_CARD).join(charges, F.expr("processor_transaction_id = transaction_id"))
 
 
 def card_attempts(deposits: DataFrame, transactions: DataFrame, *columns: str) -> DataFrame:
-    """Each card deposit once, with the given deposit ``columns``, its transaction, and whether it ``is_declined``."""
-    unique = once_each(deposits, "payment_method", "processor_transaction_id", *columns)
-    declined = is_true(F.col("transaction_status").isin(DECLINED))
-    return card_deposits(unique, transactions).withColumn("is_declined", declined)
-
-
-def network() -> Column:
-    card_type = F.col("card_type")
-    return rules([(contains_any(card_type, [fragment]), name) for fragment, name in NETWORKS.items()], card_type)
+    """Like ``card_deposits``, with each deposit once and only the given ``columns`` of the ledger."""
+    return card_deposits(once_each(deposits, "payment_method", "processor_transaction_id", *columns), transactions)
 
 
 def with_fees(cards: DataFrame, processors: Sequence[Processor] = PROCESSORS) -> DataFrame:
-    """Add the ``processor`` and its fees. The fixed fee is due on every attempt, the variable one on settled charges."""
-    account = F.col("merchant_account_id")
-    exact = [(account.isin(list(each.accounts)), each.name) for each in processors if each.accounts]
-    partial = [(contains_any(account, each.account_fragments), each.name) for each in processors if each.account_fragments]
-
-    fixed = rules([(F.col("processor") == each.name, each.fixed_fee) for each in processors])
-    rate = rules([(F.col("processor") == each.name, each.rate) for each in processors])
-    variable = F.when(F.col("transaction_status") == "settled", rate * F.col("deposit_amount"))
-    fees = {"fee_fixed": fixed, "fee_variable": variable, "fees_total": fixed + variable}
-    return cards.withColumn("processor", rules(exact + partial, processors[-1].name)).withColumns(
-        {name: fee.cast("double") for name, fee in fees.items()}
-    )
+    """Add the ``processor`` and its fees: a fixed one on every attempt and a variable one on settled charges."""
+    account = "merchant_account_id"
+    exact = {among(account, each.accounts): each.name for each in processors if each.accounts}
+    partial = {contains_any(account, each.account_fragments): each.name for each in processors if each.account_fragments}
+    processor = rules({**exact, **partial}, processors[-1].name)
+
+    fixed = rules({f"processor = {literal(each.name)}": each.fixed_fee for each in processors})
+    rate = rules({f"processor = {literal(each.name)}": each.rate for each in processors})
+    variable = f"if(transaction_status = 'settled', {rate} * deposit_amount, NULL)"
+    fees = {"fee_fixed": fixed, "fee_variable": variable, "fees_total": f"{fixed} + {variable}"}
+    as_doubles = {name: f"double({fee})" for name, fee in fees.items()}
+    return cards.selectExpr("*", f"{processor} AS processor").selectExpr("*", *aliased(as_doubles))

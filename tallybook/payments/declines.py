@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.functions.clock import first_day
-from tallybook.functions.measures import UNROUNDED, total
-from tallybook.payments.cards import PROCESSORS, Processor, card_deposits, network, with_fees
-from tallybook.session import together
+from tallybook.functions.expressions import literal, named
+from tallybook.functions.measures import UNROUNDED, total, totals
+from tallybook.payments.cards import NETWORK, PROCESSORS, Processor, card_deposits, with_fees
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 
@@ -67,11 +66,11 @@ def enrich_payments(
     processors: Sequence[Processor] = PROCESSORS,
 ) -> DataFrame:
     """The rows of the card-decline table from ``since`` on. ``deposits`` may be a stream."""
-    cards = card_deposits(deposits.where(F.col("deposit_ts") >= since), transactions)
+    cards = card_deposits(deposits.where(f"deposit_ts >= {literal(since)}"), transactions)
     return (
         with_fees(cards, processors)
-        .join(users.select("user_id", F.col("state_code").alias("kyc_state")), "user_id", "left")
-        .withColumns({"network": network(), "deposit_date": F.col("deposit_ts").cast("date")})
+        .join(users.selectExpr("user_id", "state_code AS kyc_state"), "user_id", "left")
+        .selectExpr("*", f"{NETWORK} AS network", "date(deposit_ts) AS deposit_date")
         .selectExpr(*COLUMNS)
     )
 
@@ -100,16 +99,19 @@ def card_declines_both_cutoffs(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     earliest, *later = sorted(set(cutoffs))
-    names = {cutoff: f"card_declines_from_{cutoff:%Y%m%d}" for cutoff in cutoffs}
-    longest = card_declines_table(spark, source, warehouse, earliest, names[earliest])
-    shorter = together(
-        spark, *[partial(warehouse.save, names[cutoff], longest.where(F.col("deposit_date") >= cutoff)) for cutoff in later]
-    )
+    longest = card_declines_table(spark, source, warehouse, earliest, _table_from(earliest))
+    tables = {earliest: longest}
+    for cutoff in later:
+        tables[cutoff] = warehouse.save(_table_from(cutoff), longest.where(f"deposit_date >= {literal(cutoff)}"))
 
-    tables = [rows.withColumn("cutoff", F.lit(cutoff)) for cutoff, rows in zip([earliest, *later], [longest, *shorter])]
-    fees = [total(F.col(name).cast(UNROUNDED)).alias(name) for name in ("fee_fixed", "fee_variable", "fees_total")]
+    labelled = [rows.selectExpr("*", f"{literal(cutoff)} AS cutoff") for cutoff, rows in tables.items()]
+    fees = {name: total(f"CAST({name} AS {UNROUNDED})") for name in ("fee_fixed", "fee_variable", "fees_total")}
     return (
-        reduce(DataFrame.unionByName, tables)
-        .groupBy("cutoff", first_day(F.col("deposit_date"), "month").alias("deposit_month"), "processor")
-        .agg(F.count("*").alias("row_count"), total("deposit_amount").alias("deposit_amount"), *fees)
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("cutoff", *named({"deposit_month": first_day("deposit_date", "month")}), "processor")
+        .agg(*named({"row_count": "count(*)", **totals("deposit_amount"), **fees}))
     )
+
+
+def _table_from(cutoff: date) -> str:
+    return f"card_declines_from_{cutoff:%Y%m%d}"

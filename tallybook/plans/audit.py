@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.classify import is_true
+from tallybook.functions.expressions import is_true
 from tallybook.operators.profile import column_statistics, table_audit
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import Marts, is_expired, monthly_rows
@@ -46,7 +46,7 @@ def mart_audit(
     together(
         spark,
         lambda: snapshots.daily.replace(history),
-        lambda: snapshots.recent.replace(history.where(~is_true(is_expired(run)))),
+        lambda: snapshots.recent.replace(history.where(f"NOT {is_true(is_expired(run))}")),
         lambda: snapshots.monthly.replace(monthly_rows(history)),
     )
     return write_audit(snapshots, "snapshot_audit")

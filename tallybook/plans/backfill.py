@@ -8,13 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CHANNELS, Channel
-from tallybook.functions.filters import has_day
-from tallybook.functions.literals import among
-from tallybook.functions.measures import total
-from tallybook.operators.merge import publish, replace_where
+from tallybook.functions.expressions import among, named
+from tallybook.functions.filters import HAS_DAY
+from tallybook.functions.measures import totals
+from tallybook.operators.merge import replace_where
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.audit import close_run
-from tallybook.plans.marts import Marts, is_expired, monthly_rows
+from tallybook.plans.marts import Marts, is_expired, replace_months
 from tallybook.plans.staging import check_sources, stage
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
@@ -34,7 +34,7 @@ def run_backfill(inputs: Inputs, marts: Marts, run: RunParams, channels: Sequenc
     if any(work.is_done(channel.key) and work.note(channel.key) != run.to_dict() for channel in CHANNELS):
         work.clear()
     staged = [
-        work.keep(channel.key, partial(stage, inputs, run, has_day(), [channel]), note=run.to_dict())
+        work.keep(channel.key, partial(stage, inputs, run, HAS_DAY, [channel]), note=run.to_dict())
         for channel in channels
     ]
 
@@ -42,20 +42,13 @@ def run_backfill(inputs: Inputs, marts: Marts, run: RunParams, channels: Sequenc
     together(
         inputs.spark,
         partial(replace_where, marts.daily, loaded, rows),
-        partial(replace_where, marts.recent, loaded, rows.where(~is_expired(run))),
+        partial(replace_where, marts.recent, loaded, rows.where(f"NOT {is_expired(run)}")),
     )
-    rebuild_monthly(marts)
+    replace_months(marts.monthly, marts.daily.read())
     work.clear()
     close_run(marts)
 
 
-def rebuild_monthly(marts: Marts) -> None:
-    """Recompute the whole monthly mart from the daily mart."""
-    staging = marts.warehouse.table(f"work_{marts.monthly.name}_staging")
-    publish(marts.monthly, staging.replace(monthly_rows(marts.daily.read())), marts.monthly.partitions())
-    staging.drop()
-
-
 def history_backfill(
     spark: SparkSession,
     source: str,
@@ -66,6 +59,5 @@ def history_backfill(
     """Create and fill the marts; return the monthly mart's totals by channel, state, month and in-play flag."""
     marts = Marts.open(warehouse or Warehouse.trial(spark))
     run_backfill(Inputs(spark, source), marts, run, channels)
-    return marts.monthly.read().groupBy("channel", "state_id", "settled_month", "in_play_yn").agg(
-        *[total(name).alias(name) for name in ("gross_handle", "finance_revenue", "trading_revenue")]
-    )
+    money = totals("gross_handle", "finance_revenue", "trading_revenue")
+    return marts.monthly.read().groupBy("channel", "state_id", "settled_month", "in_play_yn").agg(*named(money))

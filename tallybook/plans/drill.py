@@ -6,10 +6,9 @@ from dataclasses import dataclass, field, replace
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybook.functions.literals import among
-from tallybook.functions.measures import total
+from tallybook.functions.expressions import among, named
+from tallybook.functions.measures import totals
 from tallybook.operators.merge import partition_sizes
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import Marts, adopt_history
@@ -68,8 +67,5 @@ def daily_refresh_restart(spark: SparkSession, source: str, run: RunParams = CUT
     for step in (REPLACE_DAYS, ROLL_UP_DETAIL):
         run_until_outage(inputs, marts, run, step)
     run_nightly(inputs, marts, run)
-    return marts.daily.read().groupBy(*CHANNEL_DAY).agg(
-        total("gross_handle").alias("gross_handle"),
-        total("finance_revenue").alias("finance_revenue"),
-        F.count_distinct("event_id").alias("event_count"),
-    )
+    figures = {**totals("gross_handle", "finance_revenue"), "event_count": "count(DISTINCT event_id)"}
+    return marts.daily.read().groupBy(*CHANNEL_DAY).agg(*named(figures))

@@ -2,75 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallybook.channels import CANADA_FEED, CHANNELS, ONLINE, US_FEED, channel_that
 from tallybook.functions import labels, measures
-from tallybook.functions.classify import flag, rules
+from tallybook.functions.classify import rules
+from tallybook.functions.expressions import Columns, aliased, literal, parsed
 from tallybook.functions.text import trim_trailing
-from tallybook.operators.intervals import coverage, valid_at
-from tallybook.operators.joins import lookup, same_names
+from tallybook.operators.intervals import weighted_at
+from tallybook.operators.joins import lookup
 from tallybook.params import ORIGINAL, Conventions, RunParams
 from tallybook.sources.schemas import DETAIL_COLUMNS, INPUTS
 
 MARKET_KEY = ["sport_name", "competition_name", "market_name"]
 PROFILE_KEY = ["user_id", "state_code"]
-FEATURE_KEY = ["feed", "bet_id", "placed_ts", "leg_id"]
+FEATURE_KEY = ["bet_id", "leg_id", "placed_ts", "feed"]
 LEG_AMOUNTS = ["bet_portion", "gross_stake", "free_bet", "ggr", "trading_revenue"]
 
 
+def with_wall_clock(legs: DataFrame, conventions: Conventions = ORIGINAL) -> DataFrame:
+    """Add the reporting zone's days of settlement and event, and the minutes from placement to the event."""
+    return legs.selectExpr("*", *aliased(labels.wall_clock(conventions)))
+
+
 def with_groupings(legs: DataFrame, groupings: DataFrame, conventions: Conventions = ORIGINAL) -> DataFrame:
     """Add the ``curated_`` names of the leg's market; they are null where the lookup lacks it."""
-    return legs.join(groupings.select(*MARKET_KEY, *labels.named(labels.curated(conventions))), MARKET_KEY, "left")
+    return legs.join(groupings.selectExpr(*MARKET_KEY, *aliased(labels.curated(conventions))), MARKET_KEY, "left")
 
 
-def feature_key() -> dict[str, Column]:
-    """The key under which the risk feed knows a leg. Tills number legs 10, 20, 30 where the feed has 1, 2, 3."""
-    number = F.col("leg_id").cast("string")
+def feature_key() -> Columns:
+    """The key under which the risk feed knows a leg. Tills number legs 10, 20, 30 where the feed has 1, 2, 3.
+
+    The bet comes first because a sort-merge join compares its first key fastest.
+    """
     return {
-        "feed": rules([(F.col("channel") == channel.name, channel.risk_feed) for channel in CHANNELS]),
-        **same_names(["bet_id", "placed_ts"]),
-        "leg_id": flag(channel_that(lambda channel: channel.pads_leg_ids), trim_trailing(number, "0"), number),
+        "bet_id": "bet_id",
+        "leg_id": f"if({channel_that('pads_leg_ids')}, {trim_trailing('string(leg_id)', '0')}, string(leg_id))",
+        "placed_ts": "placed_ts",
+        "feed": rules({f"channel = {literal(channel.name)}": channel.risk_feed for channel in CHANNELS}),
     }
 
 
 def current_features(features: DataFrame, run: RunParams) -> DataFrame:
     """The risk features that the marts use: recent ones of the US feed and all of the Canadian feed."""
-    placed, days = F.col("placed_ts"), run.conventions.risk_days
-    is_recent = placed > run.months_ago(run.risk_months) if days is None else placed >= run.days_ago(days)
-    return features.where((F.col("feed") == CANADA_FEED) | ((F.col("feed") == US_FEED) & is_recent))
+    days = run.conventions.risk_days
+    bound = f"> {literal(run.months_ago(run.risk_months))}" if days is None else f">= {literal(run.days_ago(days))}"
+    return features.where(f"feed = {literal(CANADA_FEED)} OR (feed = {literal(US_FEED)} AND placed_ts {bound})")
 
 
 def with_features(legs: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the leg's two margins and three flags. The six like-bet figures become flags before the shuffle."""
-    reduced = features.select(
-        *FEATURE_KEY,
-        "base_margin",
-        "override_margin",
-        F.lit(True).alias("has_features"),
-        F.col("matched_accounts").isNotNull().alias("has_like_bets"),
-        measures.is_flagged().alias("is_flagged"),
-    )
-    # Projected ahead of the join, the key is worked out per source table, where the channel is a constant.
-    keyed = {f"_{name}": value for name, value in feature_key().items() if name in ("feed", "leg_id")}
-    on = {**same_names(["bet_id", "placed_ts"]), "feed": F.col("_feed"), "leg_id": F.col("_leg_id")}
-    return lookup(legs.withColumns(keyed), reduced, on).drop(*keyed)
+    """Add the leg's risk signals, null without features. The like-bet figures shrink to flags before the shuffle."""
+    return lookup(legs, features.selectExpr(*FEATURE_KEY, *aliased(measures.risk_signals())), feature_key())
 
 
 def weighted_by_profiles(legs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the customer's ``liability_group`` at placement, counting a leg once per profile that covers it.
 
-    Instead of repeating the leg, its amounts are multiplied; every measure is linear in them. A leg thus yields one
-    row per distinct group, however many profiles overlap.
+    Where one joined row stands for several profiles, its amounts are multiplied; every measure is linear in them.
     """
-    stretches = coverage(profiles, [*PROFILE_KEY, "liability_group"]).where("depth > 0").drop("opened", "closed")
     kinds = INPUTS[ONLINE.table]
-    scaled = {name: F.expr(f"if(depth > 1, CAST({name} * depth AS {kinds[name]}), {name})") for name in LEG_AMOUNTS}
-    return valid_at(legs, stretches, PROFILE_KEY, "placed_ts").withColumns(scaled).drop("start_ts", "end_ts", "depth")
+    scaled = {name: f"if(depth > 1, CAST({name} * depth AS {kinds[name]}), {name})" for name in LEG_AMOUNTS}
+    return weighted_at(legs, profiles, PROFILE_KEY, "placed_ts").withColumns(parsed(scaled)).drop("depth")
 
 
 def gate_detail(legs: DataFrame, run: RunParams) -> DataFrame:
     """Blank the selection-level columns of legs that were settled too long ago to keep them."""
-    is_fresh = F.col("settled_day_local") >= run.detail_from
-    return legs.withColumns({name: F.when(is_fresh, F.col(name)) for name in DETAIL_COLUMNS})
+    is_fresh = f"settled_day_local >= {literal(run.detail_from)}"
+    return legs.withColumns(parsed({name: f"if({is_fresh}, {name}, NULL)" for name in DETAIL_COLUMNS}))

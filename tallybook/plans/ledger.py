@@ -7,10 +7,8 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallybook.functions.classify import flag
-from tallybook.functions.literals import literal
+from tallybook.functions.expressions import among, literal, parsed
 from tallybook.operators.joins import drop_scope
 from tallybook.operators.merge import finish_rewrite, rewrite
 from tallybook.params import FULL_RUN, INTRADAY_RUN, REPORTING_ZONE
@@ -36,17 +34,16 @@ def stamped(entries: DataFrame, schema: str, tables: Sequence[str], run_type: st
     """
     if finished.tzinfo is None:
         raise ValueError("The finishing time needs a time zone.")
-    wall_time = F.expr(literal(finished.astimezone(ZoneInfo(REPORTING_ZONE)).replace(tzinfo=None, microsecond=0)))
-    refreshed = entries.sparkSession.range(1, numPartitions=1).select(
-        F.lit(schema).alias("schema_name"), F.explode(F.lit(sorted(set(tables)))).alias("table_name")
-    )
-    is_refreshed = (F.col("schema_name") == schema) & F.col("table_name").isin(list(tables))
-    complete = entries.unionByName(drop_scope(refreshed, entries, LEDGER_KEY), allowMissingColumns=True)
-    return complete.withColumns({name: flag(is_refreshed, wall_time, F.col(name)) for name in STAMPED_TIMES[run_type]})
+    wall_time = finished.astimezone(ZoneInfo(REPORTING_ZONE)).replace(tzinfo=None, microsecond=0)
+    keys = ", ".join(f"({literal(schema)}, {literal(table)})" for table in sorted(set(tables)))
+    unlisted = drop_scope(entries.sparkSession.sql(f"VALUES {keys}").toDF(*LEDGER_KEY), entries, LEDGER_KEY)
+    is_refreshed = f"schema_name = {literal(schema)} AND {among('table_name', tables)}"
+    times = {name: f"if({is_refreshed}, {literal(wall_time)}, {name})" for name in STAMPED_TIMES[run_type]}
+    return entries.unionByName(unlisted, allowMissingColumns=True).withColumns(parsed(times))
 
 
 def record_run(ledger: Table, schema: str, tables: Sequence[str], run_type: str, finished: datetime) -> None:
     """Stamp a finished run in the stored ledger."""
     if tables and run_type in STAMPED_TIMES:
         finish_rewrite(ledger)
-        rewrite(ledger, stamped(ledger.read([schema]), schema, tables, run_type, finished), [schema])
+        rewrite(ledger, stamped(ledger.read([schema]), schema, tables, run_type, finished))

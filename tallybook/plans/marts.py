@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallybook.functions.literals import among
+from tallybook.functions.expressions import Sql, among, any_of, literal, named
 from tallybook.functions.measures import mart_totals
-from tallybook.operators.merge import finish_rewrite, partition_sizes, publish, replace_where
+from tallybook.operators.merge import finish_rewrite, is_empty, partition_sizes, publish, replace_where
 from tallybook.params import RunParams
 from tallybook.plans.scope import ChannelDays, listed
 from tallybook.session import together
@@ -25,6 +23,8 @@ from tallybook.sources.work import WorkArea
 # Dashboards filter on the period first and on these next.
 CLUSTER_BY = ("channel", "sport_group")
 
+HOLDS_DETAIL = any_of(f"{name} IS NOT NULL" for name in DETAIL_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Marts:
@@ -54,7 +54,7 @@ class Marts:
 
 def adopt_history(inputs: Inputs, *tables: Table) -> None:
     """Fill those of the day-level ``tables`` that are still empty with the daily mart that earlier runs left."""
-    empty = [table for table in tables if not table.partitions()]
+    empty = [table for table in tables if is_empty(table)]
     if empty:
         history = inputs.checked("daily_mart").table("daily_mart")
         sizes = partition_sizes(empty[0], history)
@@ -63,39 +63,37 @@ def adopt_history(inputs: Inputs, *tables: Table) -> None:
 
 def replace_days(tables: Sequence[Table], scope: ChannelDays, rows: DataFrame | None = None) -> None:
     """Replace the channel-days of ``scope`` by the stored ``rows``. A channel-day without new rows ends up empty."""
-    in_scope = scope.contains()
-    together(tables[0].spark, *[partial(replace_where, table, in_scope, rows, scope.days) for table in tables])
+    together(tables[0].spark, *[partial(replace_where, table, scope.contains(), rows, scope.days) for table in tables])
 
 
-def holds_detail() -> Column:
-    return reduce(or_, [F.col(name).isNotNull() for name in DETAIL_COLUMNS])
+def is_overdue(run: RunParams) -> Sql:
+    """Whether a row's day is too old for selection-level detail."""
+    return f"settled_day_local < {literal(run.detail_from)}"
 
 
-def stale_days(daily: DataFrame, run: RunParams) -> DataFrame:
-    """The days that are too old for selection-level detail but still hold some, with their ``detail_rows``.
+def is_expired(run: RunParams) -> Sql:
+    """Whether a row is too old for the recent mart; null for a row without a settlement time."""
+    return f"(settled_day < {literal(run.recent_from)})"
 
-    The filter reaches the Parquet reader, which skips the files of days that were rolled up before.
-    """
-    overdue = daily.where((F.col("settled_day_local") < run.detail_from) & holds_detail())
-    return overdue.groupBy("settled_day_local").agg(F.count("*").alias("detail_rows"))
+
+def stale_days(daily: DataFrame, run: RunParams) -> DataFrame:
+    """The overdue days that still hold detail. The Parquet reader skips the files of days that were rolled up."""
+    return daily.where(f"{is_overdue(run)} AND {HOLDS_DETAIL}").select("settled_day_local").distinct()
 
 
 def without_detail(daily: DataFrame) -> DataFrame:
     """Daily rows summed over the five detail columns, which stay in the schema as typed nulls."""
-    summed = daily.groupBy(*[name for name in DIMENSIONS if name not in DETAIL_COLUMNS]).agg(*mart_totals())
-    return summed.selectExpr(
-        *[f"CAST(NULL AS {kind}) AS {name}" if name in DETAIL_COLUMNS else name for name, kind in DAILY_MART.items()]
-    )
+    summed = daily.groupBy(*[name for name in DIMENSIONS if name not in DETAIL_COLUMNS]).agg(*named(mart_totals()))
+    return summed.selectExpr("*", *[f"CAST(NULL AS {DAILY_MART[name]}) AS {name}" for name in DETAIL_COLUMNS])
 
 
 def roll_up_detail(daily: Table, run: RunParams, recent: Table | None = None) -> None:
-    """Swap the rows of stale days for their totals in ``daily`` and, if given, in ``recent``.
+    """Swap the rows of stale days for their totals in ``daily`` and then, if given, in ``recent``.
 
     The day list and the totals are stored before either table changes. Once ``daily`` is rolled up it no longer shows
     which days were stale, and ``recent`` would keep their detail or count them twice.
     """
-    targets = [daily, recent] if recent else [daily]
-    for table in targets:
+    for table in filter(None, (daily, recent)):
         finish_rewrite(table)
     work = WorkArea(daily.warehouse, f"{daily.name}_rollup")
     days = listed(work.keep("days", lambda: stale_days(daily.read(), run)), "settled_day_local")
@@ -103,15 +101,10 @@ def roll_up_detail(daily: Table, run: RunParams, recent: Table | None = None) ->
         totals = work.keep("totals", lambda: without_detail(daily.read(days)))
         publish(daily, totals, days)
         if recent:
-            publish(recent, totals.where(~is_expired(run)), days)
+            publish(recent, totals.where(f"NOT {is_expired(run)}"), days)
     work.clear()
 
 
-def is_expired(run: RunParams) -> Column:
-    """Whether a row is too old for the recent mart; null for a row without a settlement time."""
-    return F.col("settled_day") < run.recent_from
-
-
 def purge_expired(recent: Table, run: RunParams) -> None:
     """Delete expired rows. Days that expire whole are dropped without being rewritten."""
     replace_where(recent, is_expired(run))
@@ -119,16 +112,18 @@ def purge_expired(recent: Table, run: RunParams) -> None:
 
 def monthly_rows(daily: DataFrame) -> DataFrame:
     """Daily rows summed to the monthly mart's 22 dimensions. Rows without a month have no place there."""
-    return daily.where(F.col("settled_month").isNotNull()).groupBy(*MONTHLY_DIMENSIONS).agg(*mart_totals())
+    return daily.where("settled_month IS NOT NULL").groupBy(*MONTHLY_DIMENSIONS).agg(*named(mart_totals()))
 
 
-def replace_months(monthly: Table, daily: DataFrame, months: Collection[datetime]) -> None:
-    """Recompute ``months`` from the daily rows, for all channels, and leave the other months unwritten.
+def replace_months(monthly: Table, daily: DataFrame, months: Collection[datetime] | None = None) -> None:
+    """Recompute ``months``, or all months, from the daily rows of all channels; leave the others unwritten.
 
     A scan of two columns first finds the days that hold these months, so only they are read in full.
     """
-    in_months = daily.where(among("settled_month", months))
-    days = [row[0] for row in in_months.select("settled_day_local").distinct().collect()]
+    if months is not None:
+        daily = daily.where(among("settled_month", months))
+        days = [row[0] for row in daily.select("settled_day_local").distinct().collect()]
+        daily = daily.where(among("settled_day_local", days))
     staging = monthly.warehouse.table(f"work_{monthly.name}_staging")
-    publish(monthly, staging.replace(monthly_rows(in_months.where(among("settled_day_local", days)))), months)
+    publish(monthly, staging.replace(monthly_rows(daily)), monthly.partitions() if months is None else months)
     staging.drop()

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CHANNELS, ONLINE
 from tallybook.functions import labels
 from tallybook.functions.classify import flag, rules
 from tallybook.functions.clock import first_day
-from tallybook.functions.filters import is_reportable
-from tallybook.functions.measures import total
-from tallybook.operators.merge import finish_rewrite, publish, upsert
+from tallybook.functions.expressions import literal, named
+from tallybook.functions.filters import IS_REPORTABLE
+from tallybook.functions.measures import leg_totals, totals
+from tallybook.operators.merge import finish_rewrite, is_empty, publish, upsert
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import replace_days
-from tallybook.plans.scope import CHANNEL_DAY, ChannelDays, is_recently_loaded
+from tallybook.plans.scope import CHANNEL_DAY, ChannelDays
 from tallybook.session import materialise
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import LEG, TEXT, TIME
@@ -31,8 +31,11 @@ STATE_TOTALS = {
 
 LEG_KEY = ["bet_id", "leg_id"]
 
-# The greatest version of a leg, compared in this order with nulls least, is its current one.
+# The greatest version of a leg, compared in this order with nulls least, is its current one. As an aggregate, this
+# drops copies and old versions before the shuffle.
 VERSION = ["updated_ts", "bet_status", "bet_result", "settled_day_local", "gross_stake", "ggr"]
+NEWEST_VERSION = f"max(struct({', '.join(VERSION)}))"
+
 CURRENT_LEGS = {**{name: LEG[name] for name in LEG_KEY + VERSION}, "first_loaded_ts": TIME, "load_period": "date"}
 
 
@@ -43,8 +46,8 @@ def merge_by_channel_day(target: Table, rows: DataFrame) -> None:
     """
     finish_rewrite(target)
     scope = ChannelDays.of(rows)
-    known = ChannelDays.of(target.read(scope.days))
-    replace_days([target], scope, rows.withColumn("action", flag(known.contains(), "replaced", "inserted")))
+    action = flag(ChannelDays.of(target.read(scope.days)).contains(), "replaced", "inserted")
+    replace_days([target], scope, rows.selectExpr("*", f"{action} AS action"))
 
 
 def merge_channel_day_totals(
@@ -53,24 +56,16 @@ def merge_channel_day_totals(
     """Merge the refreshed days into a table of totals per channel, day and state, and return that table."""
     inputs = Inputs(spark, source).checked(*[channel.table for channel in CHANNELS])
     target = (warehouse or Warehouse.trial(spark)).table("state_totals", "settled_day_local").create(STATE_TOTALS)
-
-    def per_state(rows: DataFrame, state: Column, stake: str, revenue: str) -> DataFrame:
-        grouped = rows.groupBy(*CHANNEL_DAY, state.alias("state_id"))
-        return materialise(grouped.agg(total(stake).alias("gross_handle"), total(revenue).alias("finance_revenue")))
-
-    if not target.partitions():
-        history = per_state(inputs.table("daily_mart"), F.col("state_id"), "gross_handle", "finance_revenue")
-        publish(target, history.withColumn("action", F.lit("kept")))
+    money = ["gross_handle", "finance_revenue"]
+    if is_empty(target):
+        history = inputs.table("daily_mart").groupBy(*CHANNEL_DAY, "state_id").agg(*named(totals(*money)))
+        publish(target, materialise(history.selectExpr("*", "'kept' AS action")))
 
     legs = inputs.legs()
-    refreshed = legs.where(is_reportable() & ChannelDays.of(legs.where(is_recently_loaded(run))).contains())
-    merge_by_channel_day(target, per_state(refreshed, labels.origin()["state_id"], "gross_stake", "ggr"))
-    return target.read().select(*STATE_TOTALS)
-
-
-def newest_version() -> Column:
-    """An aggregate that picks a leg's current version. Copies and old versions drop out before the shuffle."""
-    return F.max(F.struct(*VERSION))
+    refreshed = legs.where(f"{IS_REPORTABLE} AND {ChannelDays.refreshed(legs, run).contains()}")
+    fresh = refreshed.groupBy(*CHANNEL_DAY, *named(labels.origin(), "state_id")).agg(*named(leg_totals(), *money))
+    merge_by_channel_day(target, materialise(fresh))
+    return target.read().selectExpr(*STATE_TOTALS)
 
 
 def merge_legs(current: Table, legs: DataFrame, period: str = "month") -> None:
@@ -83,13 +78,13 @@ def merge_legs(current: Table, legs: DataFrame, period: str = "month") -> None:
     def newest(versions: DataFrame) -> DataFrame:
         return (
             versions.groupBy(*LEG_KEY)
-            .agg(newest_version().alias("version"), F.min("first_loaded_ts").alias("first_loaded_ts"))
-            .select(*LEG_KEY, "version.*", "first_loaded_ts")
-            .withColumn("load_period", first_day(F.col("updated_ts"), period))
+            .agg(*named({"version": NEWEST_VERSION, "first_loaded_ts": "min(first_loaded_ts)"}))
+            .selectExpr(*LEG_KEY, "version.*", "first_loaded_ts")
+            .selectExpr("*", f"{first_day('updated_ts', period)} AS load_period")
         )
 
     incoming = current.warehouse.table(f"work_{current.name}_incoming")
-    upsert(current, incoming.replace(newest(legs.withColumn("first_loaded_ts", F.col("updated_ts")))), LEG_KEY, newest)
+    upsert(current, incoming.replace(newest(legs.selectExpr("*", "updated_ts AS first_loaded_ts"))), LEG_KEY, newest)
     incoming.drop()
 
 
@@ -99,9 +94,9 @@ def latest_leg_upsert(
     """Merge the look-back's online rows into the table of current versions; return it with what became of each leg."""
     legs = Inputs(spark, source).checked(ONLINE.table).table(ONLINE.table)
     current = (warehouse or Warehouse.trial(spark)).table("current_legs", "load_period", LEG_KEY).create(CURRENT_LEGS)
-    is_earlier = F.col("updated_ts") < run.loaded_from
-    if not current.partitions():
-        merge_legs(current, legs.where(is_earlier))
-    merge_legs(current, legs.where(~is_earlier))
-    action = rules([(is_earlier, "kept"), (F.col("first_loaded_ts") < run.loaded_from, "updated")], "inserted")
-    return current.read().select(*LEG_KEY, *VERSION, action.alias("action"))
+    start = literal(run.loaded_from)
+    if is_empty(current):
+        merge_legs(current, legs.where(f"updated_ts < {start}"))
+    merge_legs(current, legs.where(f"updated_ts >= {start}"))
+    action = rules({f"updated_ts < {start}": "kept", f"first_loaded_ts < {start}": "updated"}, "inserted")
+    return current.read().selectExpr(*LEG_KEY, *VERSION, f"{action} AS action")

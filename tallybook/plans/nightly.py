@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallybook.functions.measures import total
+from tallybook.functions.expressions import literal, named
+from tallybook.functions.measures import totals
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.audit import close_run
 from tallybook.plans.ledger import open_ledger, record_run
 from tallybook.plans.marts import Marts, adopt_history, purge_expired, replace_days, replace_months, roll_up_detail
 from tallybook.plans.scope import ChannelDays, listed, touched_periods
 from tallybook.plans.staging import check_sources, stage
+from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 from tallybook.sources.work import WorkArea
@@ -36,8 +37,8 @@ def run_nightly(inputs: Inputs, marts: Marts, run: RunParams, on_step: Callable[
     """
     check_sources(inputs)
     work = WorkArea(marts.warehouse, "nightly", on_step)
-    if work.is_done(FIX_PERIODS) and work.note(FIX_PERIODS) != run.to_dict():
-        _refresh(inputs, marts, RunParams.from_dict(work.note(FIX_PERIODS)), work)
+    if work.is_done(FIX_PERIODS) and (stopped := RunParams.from_dict(work.note(FIX_PERIODS))) != run:
+        _refresh(inputs, marts, stopped, work)
     _refresh(inputs, marts, run, work)
     close_run(marts)
 
@@ -49,8 +50,11 @@ def _refresh(inputs: Inputs, marts: Marts, run: RunParams, work: WorkArea) -> No
 
     work.once(REPLACE_DAYS, lambda: replace_days([marts.daily, marts.recent], days, staged))
     work.once(ROLL_UP_DETAIL, lambda: roll_up_detail(marts.daily, run, marts.recent))
-    work.once(PURGE_EXPIRED, lambda: purge_expired(marts.recent, run))
-    work.once(REPLACE_MONTHS, lambda: replace_months(marts.monthly, marts.daily.read(), months))
+    together(
+        inputs.spark,
+        partial(work.once, PURGE_EXPIRED, lambda: purge_expired(marts.recent, run)),
+        partial(work.once, REPLACE_MONTHS, lambda: replace_months(marts.monthly, marts.daily.read(), months)),
+    )
 
     names = [table.name for table in marts.tables]
     record_run(open_ledger(marts.warehouse), marts.warehouse.database, names, run.run_type, datetime.now(timezone.utc))
@@ -59,17 +63,14 @@ def _refresh(inputs: Inputs, marts: Marts, run: RunParams, work: WorkArea) -> No
 
 def published_totals(marts: Marts) -> DataFrame:
     """Stakes and revenue per mart, channel and period, as dashboards will now see them."""
-    periods = {"daily": "settled_day", "recent": "settled_day", "monthly": "settled_month"}
+    money = totals("gross_handle", "finance_revenue")
+    periods = {marts.daily: "settled_day", marts.recent: "settled_day", marts.monthly: "settled_month"}
     figures = [
-        table.read().select(F.lit(mart).alias("mart"), "channel", F.col(period).alias("period"), "gross_handle", "finance_revenue")
-        for table, (mart, period) in zip(marts.tables, periods.items())
+        table.read().selectExpr(f"{literal(table.name)} AS mart", "channel", f"{period} AS period", *money)
+        for table, period in periods.items()
     ]
-    return (
-        reduce(DataFrame.unionByName, figures)
-        .where(F.col("period").isNotNull())
-        .groupBy("mart", "channel", "period")
-        .agg(total("gross_handle").alias("gross_handle"), total("finance_revenue").alias("finance_revenue"))
-    )
+    united = reduce(DataFrame.unionByName, figures).where("period IS NOT NULL")
+    return united.groupBy("mart", "channel", "period").agg(*named(money))
 
 
 def daily_refresh_run(

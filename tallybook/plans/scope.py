@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.clock import local_start
-from tallybook.functions.filters import has_day
-from tallybook.functions.literals import among
+from tallybook.functions import labels
+from tallybook.functions.expressions import Sql, among, any_of, literal, named
+from tallybook.functions.filters import HAS_DAY
 from tallybook.params import CUTOVER, RunParams
+from tallybook.plans.enrich import with_wall_clock
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 
@@ -29,49 +28,45 @@ class ChannelDays:
     partitions and row groups, which a join with the list wouldn't.
     """
 
-    by_channel: Mapping[str, frozenset[date]]
+    by_channel: Mapping[str, set[date]]
 
     @classmethod
     def of(cls, rows: DataFrame) -> ChannelDays:
         """The channel-days that occur in ``rows``."""
-        lists = rows.dropna(subset=CHANNEL_DAY).groupBy("channel").agg(F.collect_set("settled_day_local"))
-        return cls({channel: frozenset(days) for channel, days in lists.collect()})
+        by_channel = defaultdict(set)
+        for channel, day in rows.where(HAS_DAY).selectExpr(*CHANNEL_DAY).distinct().collect():
+            by_channel[channel].add(day)
+        return cls(dict(by_channel))
+
+    @classmethod
+    def refreshed(cls, legs: DataFrame, run: RunParams) -> ChannelDays:
+        """The channel-days of the legs, of any status, that were loaded during the run's look-back."""
+        return cls.of(legs.where(is_recently_loaded(run)))
 
     @property
     def days(self) -> set[date]:
         return set().union(*self.by_channel.values())
 
-    def contains(self) -> Column:
+    def contains(self) -> Sql:
         """True on rows whose day is on their own channel's list."""
-        tests = [(F.col("channel") == name) & among("settled_day_local", days) for name, days in self.by_channel.items()]
-        return reduce(or_, tests, F.lit(False))
+        return any_of(
+            f"channel = {literal(channel)} AND {among('settled_day_local', days)}"
+            for channel, days in sorted(self.by_channel.items())
+        )
 
 
-def is_recently_loaded(run: RunParams) -> Column:
-    return F.col(run.conventions.lookback_column) >= run.loaded_from
+def is_recently_loaded(run: RunParams) -> Sql:
+    return f"{run.conventions.lookback_column} >= {literal(run.loaded_from)}"
 
 
 def touched_periods(legs: DataFrame, run: RunParams) -> DataFrame:
-    """Recently loaded legs of any status, counted per channel, day and month. One scan serves both lists."""
-    month = local_start(F.col("settled_ts"), "month", run.conventions.zone)
-    return (
-        legs.where(is_recently_loaded(run) & has_day())
-        .groupBy(*CHANNEL_DAY, month.alias("settled_month"))
-        .agg(F.count("*").alias("updated_rows"))
-    )
-
-
-def day_list(legs: DataFrame, run: RunParams) -> DataFrame:
-    return legs.where(is_recently_loaded(run) & has_day()).groupBy(*CHANNEL_DAY).agg(F.count("*").alias("updated_rows"))
-
-
-def month_list(legs: DataFrame, run: RunParams) -> DataFrame:
-    channels = F.size(F.collect_set("channel")).cast("bigint")
-    return touched_periods(legs, run).groupBy("settled_month").agg(channels.alias("channels"))
+    """The distinct channels, days and months of recently loaded legs. One scan serves the day and the month list."""
+    loaded = with_wall_clock(legs.where(f"{is_recently_loaded(run)} AND {HAS_DAY}"), run.conventions)
+    return loaded.select(*CHANNEL_DAY, *named(labels.calendar(), "settled_month")).distinct()
 
 
 def listed(periods: DataFrame, column: str) -> set:
-    """The days or months in a column of a stored period list, without null."""
+    """The days or months in a column of a period list, without null."""
     return {row[0] for row in periods.select(column).collect()} - {None}
 
 
@@ -79,13 +74,15 @@ def refresh_day_list(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store, per channel, the settlement days touched by rows loaded during the look-back."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    return warehouse.save("refreshed_days", day_list(Inputs(spark, source).legs(), run))
+    loaded = Inputs(spark, source).legs().where(f"{is_recently_loaded(run)} AND {HAS_DAY}")
+    days = loaded.groupBy(*CHANNEL_DAY).agg(*named({"updated_rows": "count(*)"}))
+    return (warehouse or Warehouse.trial(spark)).save("refreshed_days", days)
 
 
 def refresh_month_list(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the reporting months touched by rows loaded during the look-back, with how many channels touch each."""
-    warehouse = warehouse or Warehouse.trial(spark)
-    return warehouse.save("refreshed_months", month_list(Inputs(spark, source).legs(), run))
+    periods = touched_periods(Inputs(spark, source).legs(), run)
+    months = periods.groupBy("settled_month").agg(*named({"channels": "count(DISTINCT channel)"}))
+    return (warehouse or Warehouse.trial(spark)).save("refreshed_months", months)

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CANADA, CHANNELS, ONLINE, RETAIL, Channel
 from tallybook.functions import labels, measures
-from tallybook.functions.filters import is_reportable
+from tallybook.functions.expressions import Sql, aliased, among, literal, named, parsed
+from tallybook.functions.filters import IS_REPORTABLE
 from tallybook.operators.joins import assert_unique
 from tallybook.params import CUTOVER, Conventions, RunParams
 from tallybook.plans import enrich
-from tallybook.plans.scope import ChannelDays, is_recently_loaded
+from tallybook.plans.scope import ChannelDays
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
-from tallybook.sources.schemas import DIMENSIONS
+from tallybook.sources.schemas import DAILY_MART, DIMENSIONS
 from tallybook.sources.warehouse import Warehouse
 
-CONTROL_TOTALS = (
+CONTROL_TOTALS = measures.totals(
     "gross_handle",
     "free_bet_handle",
     "finance_revenue",
@@ -36,70 +36,74 @@ def check_sources(inputs: Inputs, channels: Sequence[Channel] = CHANNELS) -> Non
     tables = [channel.table for channel in channels] + ["market_groupings", "risk_features"]
     if any(channel.has_profiles for channel in channels):
         tables.append("customer_profiles")
-    together(
-        inputs.spark,
-        partial(inputs.checked, *tables),
-        partial(assert_unique, inputs.table("market_groupings"), enrich.MARKET_KEY),
-    )
+    assert_unique(inputs.checked(*tables).table("market_groupings"), enrich.MARKET_KEY)
 
 
-def stage(inputs: Inputs, run: RunParams, scope: Column, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
+def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     """Daily mart rows for the reportable legs of ``channels`` that meet ``scope``.
 
     The channels are united before the risk join, so the largest lookup is read and shuffled once.
     """
-    wanted = is_reportable() & scope
+    wanted = f"{IS_REPORTABLE} AND {scope}"
     if run.conventions.window_days is not None:
-        wanted &= F.col("settled_day_local") >= run.days_ago(run.conventions.window_days)
+        wanted += f" AND settled_day_local >= {literal(run.days_ago(run.conventions.window_days))}"
 
     def legs_of(channel: Channel) -> DataFrame:
         legs = enrich.gate_detail(inputs.legs([channel]).where(wanted), run)
         if channel.has_profiles:
             return enrich.weighted_by_profiles(legs, inputs.table("customer_profiles"))
-        return legs.withColumn("liability_group", F.lit(None).cast("string"))
+        return legs.selectExpr("*", "string(NULL) AS liability_group")
 
-    feeds = sorted({channel.risk_feed for channel in channels})
-    features = enrich.current_features(inputs.table("risk_features"), run).where(F.col("feed").isin(feeds))
+    feeds = among("feed", {channel.risk_feed for channel in channels})
+    features = enrich.current_features(inputs.table("risk_features"), run).where(feeds)
     legs = enrich.with_features(reduce(DataFrame.unionByName, map(legs_of, channels)), features)
     return summarise(enrich.with_groupings(legs, inputs.table("market_groupings"), run.conventions), run.conventions)
 
 
 def summarise(legs: DataFrame, conventions: Conventions) -> DataFrame:
-    """Label enriched legs and total them to one row per combination of the 35 dimensions."""
-    dimensions = {
+    """Label enriched legs and total them to one row per combination of the 35 dimensions.
+
+    The 47 columns are derived in two projections. Spark generates one method for each; a single one would exceed the
+    8,000 bytes up to which the JVM compiles a method, and every leg would pass through the interpreter.
+    """
+    first = {
+        **labels.wall_clock(conventions),
+        **measures.base(),
+        **measures.expected(),
+        **measures.overridden(),
+        **measures.matched(),
+    }
+    second = {
+        **{name: name for name in DAILY_MART},
         **labels.origin(),
         **labels.shop(),
-        **labels.calendar(conventions),
+        **labels.calendar(),
+        **labels.timing(),
         **labels.sport(conventions),
         **labels.market(),
         **labels.display(conventions),
-        **labels.timing(),
         **labels.shape(conventions),
         **labels.bands(conventions),
         **labels.promotion(),
         **labels.liability(),
         **labels.margin_known(),
     }
-    amounts = {**measures.base(), **measures.expected(), **measures.overridden(), **measures.matched()}
-    return (
-        legs.withColumn("minutes_to_off", labels.minutes_to_off(conventions))
-        .select(*labels.named(dimensions, *DIMENSIONS), *labels.named(amounts))
-        .groupBy(*DIMENSIONS)
-        .agg(*measures.mart_totals())
-    )
+    labelled = legs.withColumns(parsed(first)).selectExpr(*aliased(second))
+    return labelled.groupBy(*DIMENSIONS).agg(*named(measures.mart_totals()))
 
 
 def stage_refreshed(inputs: Inputs, run: RunParams, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     """Daily mart rows for the days that the look-back touches. The day list is fixed when this is called."""
-    refreshed = ChannelDays.of(inputs.legs(channels).where(is_recently_loaded(run)))
-    return stage(inputs, run, refreshed.contains(), channels)
+    return stage(inputs, run, ChannelDays.refreshed(inputs.legs(channels), run).contains(), channels)
 
 
 def write_staging(
     inputs: Inputs, warehouse: Warehouse, name: str, run: RunParams, channels: Sequence[Channel]
 ) -> DataFrame:
     """Replace the staging table ``name`` with the refreshed days of ``channels``, and read it back."""
-    _, rows = together(inputs.spark, partial(check_sources, inputs, channels), partial(stage_refreshed, inputs, run, channels))
+    _, rows = together(
+        inputs.spark, lambda: check_sources(inputs, channels), lambda: stage_refreshed(inputs, run, channels)
+    )
     return warehouse.save(name, rows)
 
 
@@ -135,6 +139,4 @@ def staging_union_rows(
 
 
 def _control_totals(staged: DataFrame, split_by: str) -> DataFrame:
-    return staged.groupBy("state_id", "settled_day_local", split_by, "em_populated_yn").agg(
-        *[measures.total(name).alias(name) for name in CONTROL_TOTALS]
-    )
+    return staged.groupBy("state_id", "settled_day_local", split_by, "em_populated_yn").agg(*named(CONTROL_TOTALS))

@@ -6,22 +6,22 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.channels import CHANNELS
-from tallybook.functions.classify import is_true
-from tallybook.operators.merge import append, compact
+from tallybook.functions.expressions import among, is_true, named
+from tallybook.operators.merge import append, compact, is_empty
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import (
+    HOLDS_DETAIL,
     Marts,
     adopt_history,
-    holds_detail,
+    is_overdue,
     purge_expired,
     replace_days,
     replace_months,
     roll_up_detail,
 )
-from tallybook.plans.scope import ChannelDays, is_recently_loaded, listed, touched_periods
+from tallybook.plans.scope import ChannelDays, listed, touched_periods
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import DAILY_MART, MONTHLY_MART
 from tallybook.sources.warehouse import Table, Warehouse
@@ -35,7 +35,7 @@ def purge_refreshed_days(
     """Delete from the daily mart the channel-days that are due to be reloaded, and return what remains."""
     inputs, marts = Inputs(spark, source), Marts.open(warehouse or Warehouse.trial(spark))
     adopt_history(inputs, marts.daily)
-    replace_days([marts.daily], ChannelDays.of(inputs.legs().where(is_recently_loaded(run))))
+    replace_days([marts.daily], ChannelDays.refreshed(inputs.legs(), run))
     return marts.daily.read().selectExpr(*DAILY_MART)
 
 
@@ -43,13 +43,9 @@ def stale_detail_days(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the inherited mart's days that are overdue for a roll-up, with how many of their rows hold detail."""
-    days = (
-        Inputs(spark, source)
-        .table("daily_mart")
-        .where(F.col("settled_day_local") < run.detail_from)
-        .groupBy("settled_day_local")
-        .agg(F.count_if(holds_detail()).alias("detail_rows"), F.count("*").alias("day_rows"))
-    )
+    overdue = Inputs(spark, source).table("daily_mart").where(is_overdue(run))
+    counts = {"detail_rows": f"count_if({HOLDS_DETAIL})", "day_rows": "count(*)"}
+    days = overdue.groupBy("settled_day_local").agg(*named(counts))
     return (warehouse or Warehouse.trial(spark)).save("stale_detail_days", days.where("detail_rows > 0"))
 
 
@@ -83,8 +79,7 @@ def refresh_monthly(monthly: Table, daily: DataFrame, legs: DataFrame, run: RunP
 def append_by_channel(table: Table, rows: DataFrame) -> None:
     """Load rows in one append per channel, so that each channel can be queried as soon as it has arrived."""
     early = [channel.name for channel in CHANNELS[:-1]]
-    loads = [*[F.col("channel") == name for name in early], ~is_true(F.col("channel").isin(early))]
-    for load in loads:
+    for load in [*[among("channel", [name]) for name in early], f"NOT {is_true(among('channel', early))}"]:
         append(table, rows.where(load))
 
 
@@ -94,10 +89,10 @@ def mart_compaction(spark: SparkSession, source: str, warehouse: Warehouse | Non
     An empty mart first receives the inherited history channel by channel, which leaves each day in several files.
     """
     marts = Marts.open(warehouse or Warehouse.trial(spark))
-    if not marts.daily.partitions():
+    if is_empty(marts.daily):
         append_by_channel(marts.daily, Inputs(spark, source).checked("daily_mart").table("daily_mart"))
     outcome = compact(marts.daily)
     log.info("%s: %s", marts.daily.name, outcome)
-    figures = [F.lit(value).cast("bigint").alias(name) for name, value in asdict(outcome).items()]
-    marts.warehouse.save("compaction_report", spark.range(1, numPartitions=1).select(*figures))
+    figures = ", ".join(f"{value}L AS {name}" for name, value in asdict(outcome).items())
+    marts.warehouse.save("compaction_report", spark.sql(f"SELECT {figures}"))
     return marts.daily.read().selectExpr(*DAILY_MART)

@@ -2,95 +2,89 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.channels import CHANNELS
-from tallybook.functions.filters import has_day, is_closed, reporting_outcome
-from tallybook.functions.measures import ratio, total
+from tallybook.channels import CHANNELS, Channel
+from tallybook.functions.classify import flag
+from tallybook.functions.expressions import literal, named
+from tallybook.functions.filters import IS_CLOSED, REPORTING_OUTCOME
+from tallybook.functions.measures import leg_totals, ratio
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 
-FLAG_VALUES = [-1, 0]
-PORTION_TOLERANCE = Decimal("0.0001")
+# What sends a raw leg to the quarantine.
+FAULTS = {
+    "bad_flag": "in_play NOT IN (-1, 0) OR cashed_out NOT IN (-1, 0)",
+    "bad_leg_count": "leg_numbers < 1",
+    "bad_price": "leg_price IS NULL OR leg_price < 1",
+    "missing_settlement": f"{IS_CLOSED} AND (settled_ts IS NULL OR settled_day_local IS NULL)",
+    "negative_stake": "gross_stake < 0",
+    "settled_before_placed": "settled_ts < placed_ts",
+}
+REASONS = f"concat_ws(',', {', '.join(flag(broken, name, None) for name, broken in FAULTS.items())})"
 
-
-def broken_rules() -> Column:
-    """The names of the rules that a raw leg breaks, joined by commas; empty for a good leg."""
-    price, settled = F.col("leg_price"), F.col("settled_ts")
-    faults = {
-        "bad_flag": ~F.col("in_play").isin(FLAG_VALUES) | ~F.col("cashed_out").isin(FLAG_VALUES),
-        "bad_leg_count": F.col("leg_numbers") < 1,
-        "bad_price": price.isNull() | (price < 1),
-        "missing_settlement": is_closed() & (settled.isNull() | ~has_day()),
-        "negative_stake": F.col("gross_stake") < 0,
-        "settled_before_placed": settled < F.col("placed_ts"),
-    }
-    return F.concat_ws(",", *[F.when(broken, name) for name, broken in faults.items()])
+PORTION_TOLERANCE = 0.0001
 
 
 def leg_validation(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Pass each channel's good legs on, quarantine the rest whole with their reasons, and return the quarantine."""
     warehouse = warehouse or Warehouse.trial(spark)
     inputs = Inputs(spark, source).checked(*[channel.table for channel in CHANNELS])
-    reasons = broken_rules()
-    legs = {channel: inputs.table(channel.table) for channel in CHANNELS}
-
-    rejected = reduce(
-        partial(DataFrame.unionByName, allowMissingColumns=True),
-        [rows.select(F.lit(channel.name).alias("channel"), reasons.alias("reasons"), "*") for channel, rows in legs.items()],
-    ).where(F.col("reasons") != "")
-    quarantine, *_ = together(
-        spark,
-        partial(warehouse.save, "legs_quarantine", rejected),
-        *[partial(warehouse.save, f"{channel.table}_accepted", rows.where(reasons == "")) for channel, rows in legs.items()],
-    )
-    by_rule = quarantine.select("channel", F.explode(F.split("reasons", ",")).alias("rule_name"))
-    warehouse.save("legs_quarantine_counts", by_rule.groupBy("channel", "rule_name").agg(F.count("*").alias("legs")))
-    return quarantine.select("channel", "bet_id", "leg_id", "updated_ts", "reasons")
+
+    def accept(channel: Channel) -> None:
+        warehouse.save(f"{channel.table}_accepted", inputs.table(channel.table).where(f"{REASONS} = ''"))
+
+    def rejected(channel: Channel) -> DataFrame:
+        legs = inputs.table(channel.table)
+        return legs.selectExpr(f"{literal(channel.name)} AS channel", "*", f"{REASONS} AS reasons").where("reasons <> ''")
+
+    def quarantine() -> DataFrame:
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        stored = warehouse.save("legs_quarantine", reduce(unite, map(rejected, CHANNELS)))
+        by_rule = stored.selectExpr("channel", "explode(split(reasons, ',')) AS rule_name").groupBy("channel", "rule_name")
+        warehouse.save("legs_quarantine_counts", by_rule.agg(*named(leg_totals(), "legs")))
+        return stored
+
+    quarantined, *_ = together(spark, quarantine, *[partial(accept, channel) for channel in CHANNELS])
+    return quarantined.selectExpr("channel", "bet_id", "leg_id", "updated_ts", "reasons")
 
 
 def reportable_leg_funnel(spark: SparkSession, source: str) -> DataFrame:
     """How many legs and how much stake of each channel reach the marts, and why the others don't."""
-    outcomes = Inputs(spark, source).legs().groupBy("channel", reporting_outcome().alias("outcome"))
-    return outcomes.agg(F.count("*").alias("legs"), total("gross_stake").alias("gross_handle"))
+    outcomes = Inputs(spark, source).legs().groupBy("channel", *named({"outcome": REPORTING_OUTCOME}))
+    return outcomes.agg(*named(leg_totals(), "legs", "gross_handle"))
 
 
 def bet_integrity_check(spark: SparkSession, source: str) -> DataFrame:
-    """Bets whose legs don't add up: doubled legs, a wrong stated number of legs, or portions that don't make one bet."""
-    distinct_legs = F.col("distinct_legs")
-    doubled = F.col("row_count") > distinct_legs
-    miscounted = ~F.col("stated_legs").eqNullSafe(distinct_legs)
-    incomplete = F.abs(F.col("portion_total") - 1) > PORTION_TOLERANCE
+    """Bets whose legs don't add up: doubled legs, a wrong stated number of legs, or portions that don't make a bet."""
+    figures = {
+        "row_count": "count(*)",
+        "distinct_legs": "count(DISTINCT leg_id)",
+        "stated_legs": "max(leg_numbers)",
+        "portions": "sum(bet_portion)",
+    }
+    doubled, miscounted = "row_count > distinct_legs", "stated_legs IS DISTINCT FROM distinct_legs"
     return (
         Inputs(spark, source)
         .legs()
         .groupBy("channel", "bet_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("leg_id").alias("distinct_legs"),
-            F.max("leg_numbers").alias("stated_legs"),
-            F.sum("bet_portion").alias("portion_total"),
-        )
-        .where(doubled | miscounted | incomplete)
-        .withColumn("portion_total", F.col("portion_total").cast("double"))
+        .agg(*named(figures))
+        .where(f"{doubled} OR {miscounted} OR abs(portions - 1) > {PORTION_TOLERANCE}")
+        .selectExpr("* EXCEPT (portions)", "double(portions) AS portion_total")
     )
 
 
 def load_lateness(spark: SparkSession, source: str) -> DataFrame:
     """How many days after settlement legs are loaded or corrected, which tells how long figures keep moving."""
-    days_late = F.datediff(F.col("updated_ts").cast("date"), F.col("settled_ts").cast("date"))
-    channel = Window.partitionBy("channel")
-    share = ratio(F.sum("legs").over(channel.orderBy("days_late")), F.sum("legs").over(channel))
+    share = ratio("sum(legs) OVER (PARTITION BY channel ORDER BY days_late)", "sum(legs) OVER (PARTITION BY channel)")
     return (
         Inputs(spark, source)
         .legs()
-        .where(F.col("settled_ts").isNotNull())
-        .groupBy("channel", days_late.alias("days_late"))
-        .agg(F.count("*").alias("legs"), total("gross_stake").alias("gross_handle"))
-        .withColumn("cumulative_share", share)
+        .where("settled_ts IS NOT NULL")
+        .groupBy("channel", *named({"days_late": "datediff(date(updated_ts), date(settled_ts))"}))
+        .agg(*named(leg_totals(), "legs", "gross_handle"))
+        .selectExpr("*", f"{share} AS cumulative_share")
     )

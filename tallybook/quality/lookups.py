@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import RETAIL
 from tallybook.functions import labels
-from tallybook.functions.classify import is_true, rules
-from tallybook.functions.clock import first_day, ticks
-from tallybook.functions.filters import is_settled
-from tallybook.functions.labels import named
-from tallybook.functions.measures import total
+from tallybook.functions.classify import rules
+from tallybook.functions.clock import first_day
+from tallybook.functions.expressions import Sql, aliased, literal, named
+from tallybook.functions.filters import IS_SETTLED
+from tallybook.functions.measures import leg_totals, total
 from tallybook.operators.joins import drop_scope, keep_scope, lookup
 from tallybook.operators.skew import salted_join
 from tallybook.params import CUTOVER, RunParams
@@ -27,15 +26,11 @@ PADDED_NUMBER = r"^ *[0-9]{1,18} *\z"
 def risk_feature_coverage(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """Per channel and month of placement, how much settled business finds its risk features and has a margin."""
     inputs = Inputs(spark, source)
-    month = first_day(F.col("placed_ts"), "month").alias("placed_month")
+    figures = {"legs": "count(*)", "matched_legs": "count(has_features)", "gross_handle": total("gross_stake")}
     return (
-        with_features(inputs.legs().where(is_settled()), current_features(inputs.table("risk_features"), run))
-        .groupBy("channel", month, *named(labels.margin_known()))
-        .agg(
-            F.count("*").alias("legs"),
-            F.count("has_features").alias("matched_legs"),
-            total("gross_stake").alias("gross_handle"),
-        )
+        with_features(inputs.legs().where(IS_SETTLED), current_features(inputs.table("risk_features"), run))
+        .groupBy("channel", *named({"placed_month": first_day("placed_ts", "month"), **labels.margin_known()}))
+        .agg(*named(figures))
     )
 
 
@@ -47,66 +42,65 @@ def retail_leg_key_collisions(spark: SparkSession, source: str) -> DataFrame:
     inputs = Inputs(spark, source)
     collisions = (
         inputs.legs([RETAIL])
-        .select(*named(feature_key()), F.col("leg_id").alias("number"), "gross_stake")
+        .selectExpr(*aliased(feature_key()), "leg_id AS number", "gross_stake")
         .groupBy(*FEATURE_KEY)
-        .agg(F.array_sort(F.collect_set("number")).alias("numbers"), total("gross_stake").alias("gross_handle"))
-        .where(F.size("numbers") > 1)
+        .agg(*named({"numbers": "sort_array(collect_set(number))", "gross_handle": total("gross_stake")}))
+        .where("size(numbers) > 1")
     )
-    known = inputs.table("risk_features").select(*FEATURE_KEY, F.lit(True).alias("is_known"))
-    return collisions.join(known, FEATURE_KEY, "left").select(
+    known = inputs.table("risk_features").selectExpr(*FEATURE_KEY, "true AS is_known")
+    return collisions.join(known, FEATURE_KEY, "left").selectExpr(
         "bet_id",
         "placed_ts",
-        F.col("leg_id").alias("leg_key"),
-        F.array_join(F.col("numbers").cast("array<string>"), ",").alias("leg_ids"),
+        "leg_id AS leg_key",
+        "array_join(CAST(numbers AS array<string>), ',') AS leg_ids",
         "gross_handle",
-        is_true(F.col("is_known")).alias("has_features"),
+        "is_known IS NOT NULL AS has_features",
     )
 
 
 def explain_unmatched(features: DataFrame, leg_keys: DataFrame) -> DataFrame:
     """The feature rows whose key no leg has, each with the ``outcome`` that says how near it came.
 
-    Only the first join handles both tables whole; the diagnosis runs on the unmatched rows and their bets' legs. Both
-    are cut to ever longer prefixes of the key, and the longest prefix that a row shares with a leg decides.
+    Only the first join handles both tables whole. Each unmatched row then asks its bet's legs three ever closer
+    questions, and the closest that is answered decides: is there such a bet, at this time, with this leg number?
     """
-    strays = materialise(drop_scope(features, leg_keys, FEATURE_KEY))
-    text = F.col("leg_id")
-    number = F.when(text.rlike(PADDED_NUMBER), F.trim(text).try_cast("bigint").cast("string"))
-
-    def prefixes(leg: Column) -> Column:
-        parts = [F.col("feed"), F.col("bet_id").cast("string"), ticks(F.col("placed_ts")).cast("string"), leg]
-        return F.explode(F.array(*[F.array(*parts[:length]) for length in (2, 3, 4)])).alias("prefix")
-
-    nearby = keep_scope(leg_keys, strays, ["feed", "bet_id"])
-    known = nearby.select(prefixes(text)).distinct().withColumn("length", F.size("prefix"))
-    shared = F.max("length")
-    outcome = rules(
-        [
-            (shared.isNull(), "unknown_bet"),
-            (shared == 2, "time_mismatch"),
-            (number.isNull(), "unreadable_leg"),
-            (shared == 4, "repairable_leg"),
-        ],
-        "unknown_leg",
+
+    def questions(leg: Sql) -> Sql:
+        return f"stack(3, 1, '', 2, string(placed_ts), 3, string(placed_ts) || '/' || {leg}) AS (closeness, detail)"
+
+    bet = ["bet_id", "feed"]
+    number = f"if(leg_id RLIKE {literal(PADDED_NUMBER)}, string(try_cast(leg_id AS bigint)), NULL)"
+    strays = materialise(drop_scope(features, leg_keys.distinct(), FEATURE_KEY))
+    answered = keep_scope(leg_keys, strays, bet).selectExpr(*bet, questions("leg_id"), "true AS is_answered").distinct()
+    asked = strays.selectExpr("*", questions(number))
+
+    closest = "max(if(is_answered, closeness, 0))"
+    outcomes = {
+        f"{closest} = 0": "unknown_bet",
+        f"{closest} = 1": "time_mismatch",
+        f"{closest} = 3": "repairable_leg",
+        f"{number} IS NULL": "unreadable_leg",
+    }
+    return (
+        salted_join(asked, answered, [*bet, "closeness", "detail"], spread_by=FEATURE_KEY, how="left")
+        .groupBy(*features.columns)
+        .agg(*named({"outcome": rules(outcomes, "unknown_leg")}))
     )
-    probed = salted_join(strays.select("*", prefixes(number)), known, ["prefix"], spread_by=FEATURE_KEY, how="left")
-    return probed.groupBy(*features.columns).agg(outcome.alias("outcome"))
 
 
 def risk_key_audit(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the risk-feature rows that find no leg, with the reason; return the rows per feed and outcome."""
     inputs = Inputs(spark, source)
     features = inputs.table("risk_features")
-    unmatched = (warehouse or Warehouse.trial(spark)).save(
-        "unmatched_risk_features", explain_unmatched(features, inputs.legs().select(*named(feature_key())))
-    )
+    explained = explain_unmatched(features, inputs.legs().selectExpr(*aliased(feature_key())))
+    unmatched = (warehouse or Warehouse.trial(spark)).save("unmatched_risk_features", explained)
     # Every row first counts as matched; an unmatched one then moves to its own outcome.
     moves = unmatched.selectExpr("feed", "stack(2, outcome, 1, 'matched', -1) AS (outcome, change)")
     return (
         features.selectExpr("feed", "'matched' AS outcome", "1 AS change")
         .unionByName(moves)
         .groupBy("feed", "outcome")
-        .agg(F.sum("change").alias("feature_rows"))
+        .agg(*named({"feature_rows": "sum(change)"}))
         .where("feature_rows > 0")
     )
 
@@ -115,16 +109,8 @@ def ungrouped_markets(spark: SparkSession, source: str) -> DataFrame:
     """Markets that the hand-kept lookup lacks, the stake at issue, and whether only case or spaces are to blame."""
     inputs = Inputs(spark, source)
     groupings = inputs.table("market_groupings")
-    markets = (
-        inputs.legs()
-        .where(is_settled())
-        .groupBy(*MARKET_KEY)
-        .agg(
-            F.count("*").alias("legs"),
-            total("gross_stake").alias("gross_handle"),
-            F.max("settled_day_local").alias("last_day"),
-        )
-    )
-    loose = {name: F.lower(F.trim(name)) for name in MARKET_KEY}
-    similar = groupings.select(*named(loose)).distinct().withColumn("near_match", F.lit(True))
+    figures = named({**leg_totals(), "last_day": "max(settled_day_local)"}, "legs", "gross_handle", "last_day")
+    markets = inputs.legs().where(IS_SETTLED).groupBy(*MARKET_KEY).agg(*figures)
+    loose = {name: f"lower(trim({name}))" for name in MARKET_KEY}
+    similar = groupings.selectExpr(*aliased(loose), "true AS near_match").distinct()
     return lookup(drop_scope(markets, groupings, MARKET_KEY), similar, loose).fillna({"near_match": False})

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.channels import ONLINE
-from tallybook.functions.classify import is_true
 from tallybook.functions.clock import first_day
-from tallybook.functions.filters import has_day, is_reportable
+from tallybook.functions.expressions import is_true, named
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE
 from tallybook.functions.measures import total, total_or_zero
-from tallybook.operators.intervals import coverage, is_usable, valid_at
+from tallybook.operators.intervals import IS_USABLE, coverage, depth_at
 from tallybook.plans.enrich import PROFILE_KEY
 from tallybook.sources.inputs import Inputs
 
@@ -21,37 +20,30 @@ def profile_interval_audit(spark: SparkSession, source: str) -> DataFrame:
     A row overlaps nothing exactly if it forms one stretch of depth 1 by itself, so no two rows are ever compared.
     """
     profiles = Inputs(spark, source).table("customer_profiles")
-    rows = profiles.select(*PROFILE_KEY, is_true(is_usable()).alias("is_usable"))
+    rows = profiles.selectExpr(*PROFILE_KEY, f"{is_true(IS_USABLE)} AS is_usable")
     stretches = coverage(profiles, PROFILE_KEY).selectExpr(
         *PROFILE_KEY, "depth = 0 AS is_gap", "depth = 1 AND opened = 1 AND closed = 1 AS is_alone"
     )
-    return (
-        rows.unionByName(stretches, allowMissingColumns=True)
-        .groupBy(*PROFILE_KEY)
-        .agg(
-            F.count("is_usable").alias("profile_rows"),
-            F.count_if(~F.col("is_usable")).alias("invalid_rows"),
-            (F.count_if("is_usable") - F.count_if("is_alone")).alias("overlapping_rows"),
-            F.count_if("is_gap").alias("gaps"),
-        )
-    )
+    counts = {
+        "profile_rows": "count(is_usable)",
+        "invalid_rows": "count_if(NOT is_usable)",
+        "overlapping_rows": "count_if(is_usable) - count_if(is_alone)",
+        "gaps": "count_if(is_gap)",
+    }
+    return rows.unionByName(stretches, allowMissingColumns=True).groupBy(*PROFILE_KEY).agg(*named(counts))
 
 
 def profile_double_count(spark: SparkSession, source: str) -> DataFrame:
     """Per month, by how much overlapping profiles inflate the online stakes and revenue that the marts report."""
     inputs = Inputs(spark, source)
-    legs = inputs.legs([ONLINE]).where(is_reportable() & has_day())
-    stretches = coverage(inputs.table("customer_profiles"), PROFILE_KEY).where("depth > 0")
-    extra = F.col("depth") - 1
-    return (
-        valid_at(legs, stretches, PROFILE_KEY, "placed_ts")
-        .groupBy(first_day(F.col("settled_day_local"), "month").alias("local_month"))
-        .agg(
-            F.count("*").alias("legs"),
-            F.count_if(extra.isNull()).alias("uncovered_legs"),
-            F.count_if(extra > 0).alias("repeated_legs"),
-            total("gross_stake").alias("true_handle"),
-            total_or_zero(F.col("gross_stake") * extra, extra > 0).alias("extra_handle"),
-            total_or_zero(F.col("ggr") * extra, extra > 0).alias("extra_revenue"),
-        )
-    )
+    legs = inputs.legs([ONLINE]).where(f"{IS_REPORTABLE} AND {HAS_DAY}")
+    figures = {
+        "legs": "count(*)",
+        "uncovered_legs": "count_if(depth = 0)",
+        "repeated_legs": "count_if(depth > 1)",
+        "true_handle": total("gross_stake"),
+        "extra_handle": total_or_zero("gross_stake * (depth - 1)", "depth > 1"),
+        "extra_revenue": total_or_zero("ggr * (depth - 1)", "depth > 1"),
+    }
+    covered = depth_at(legs, inputs.table("customer_profiles"), PROFILE_KEY, "placed_ts")
+    return covered.groupBy(*named({"local_month": first_day("settled_day_local", "month")})).agg(*named(figures))

@@ -7,13 +7,12 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.channels import ONLINE
 from tallybook.functions import labels
 from tallybook.functions.clock import first_day
-from tallybook.functions.filters import has_day, is_reportable, is_settled
-from tallybook.functions.literals import among
+from tallybook.functions.expressions import aliased, among, literal, named
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE, IS_SETTLED
 from tallybook.functions.measures import total
 from tallybook.operators.merge import replace_where
 from tallybook.session import materialise
@@ -23,7 +22,13 @@ from tallybook.sources.warehouse import Table, Warehouse
 # Theta sketches of 2**14 entries are exact up to that many customers and have a standard error of 0.8% beyond.
 # Unlike HyperLogLog's, their estimate depends on the set of customers alone, not on the order of the rows.
 SKETCH_SIZE = 14
-BETTOR_DAYS = {"settled_day_local": "date", "state_id": "string", "legs": "bigint", "sketch": "binary", "local_month": "date"}
+BETTOR_DAYS = {
+    "settled_day_local": "date",
+    "state_id": "string",
+    "legs": "bigint",
+    "sketch": "binary",
+    "local_month": "date",
+}
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
@@ -35,12 +40,12 @@ SKETCHES_PER_MERGE = 1000
 
 def refresh_bettor_days(summaries: Table, legs: DataFrame, days: Collection[date] | None = None) -> None:
     """Store a sketch of each day's and state's customers, for the given ``days`` or for all."""
-    in_scope = has_day() if days is None else among("settled_day_local", days)
+    in_scope = HAS_DAY if days is None else among("settled_day_local", days)
     fresh = (
-        legs.where(is_reportable() & in_scope & F.col("user_id").isNotNull())
-        .groupBy("settled_day_local", *labels.named(labels.origin(), "state_id"))
-        .agg(F.count("*").alias("legs"), F.theta_sketch_agg("user_id", SKETCH_SIZE).alias("sketch"))
-        .withColumn("local_month", first_day(F.col("settled_day_local"), "month"))
+        legs.where(f"{IS_REPORTABLE} AND {in_scope} AND user_id IS NOT NULL")
+        .groupBy("settled_day_local", *named(labels.origin(), "state_id"))
+        .agg(*named({"legs": "count(*)", "sketch": f"theta_sketch_agg(user_id, {SKETCH_SIZE})"}))
+        .selectExpr("*", f"{first_day('settled_day_local', 'month')} AS local_month")
     )
     months = None if days is None else {day.replace(day=1) for day in days}
     replace_where(summaries.create(BETTOR_DAYS), in_scope, materialise(fresh), months)
@@ -49,10 +54,8 @@ def refresh_bettor_days(summaries: Table, legs: DataFrame, days: Collection[date
 def active_bettors(summaries: DataFrame) -> DataFrame:
     """Distinct customers per month and state, per month and per state, from the daily sketches alone."""
     month, state = "local_month", "state_id"
-    bettors = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE))
-    return summaries.groupingSets([[month, state], [month], [state]], month, state).agg(
-        F.sum("legs").alias("legs"), bettors.alias("bettors")
-    )
+    figures = {"legs": "sum(legs)", "bettors": f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_SIZE}))"}
+    return summaries.groupingSets([[month, state], [month], [state]], month, state).agg(*named(figures))
 
 
 def approx_active_bettors(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -64,17 +67,17 @@ def approx_active_bettors(spark: SparkSession, source: str, warehouse: Warehouse
 
 def approx_stake_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and upper quantiles of whole bets' stakes per channel and raw bet type."""
-    estimates = F.percentile_approx("stake", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = f"percentile_approx(stake, array({', '.join(map(literal, QUANTILES.values()))}), {QUANTILE_ACCURACY})"
+    quantiles = {name: f"estimates[{position}]" for position, name in enumerate(QUANTILES)}
     return (
         Inputs(spark, source)
         .legs()
-        .where(is_settled())
+        .where(IS_SETTLED)
         .groupBy("channel", "bet_type", "bet_id")
-        .agg(total("gross_stake").alias("stake"))
+        .agg(*named({"stake": total("gross_stake")}))
         .groupBy("channel", "bet_type")
-        .agg(F.count("*").alias("bets"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[position] for position, name in enumerate(QUANTILES)})
-        .drop("estimates")
+        .agg(*named({"bets": "count(*)", "estimates": estimates}))
+        .selectExpr("channel", "bet_type", "bets", *aliased(quantiles))
     )
 
 
@@ -84,20 +87,19 @@ def approx_heavy_keys(spark: SparkSession, source: str, share: float = 0.0045) -
     One scan feeds a frequent-items sketch per task; only the sketches are shuffled, and they merge in two levels.
     """
     kinds = {"user": "user_id", "event": "event_id"}
-    group = (F.spark_partition_id() / SKETCHES_PER_MERGE).cast("int")
-    sketches = [F.expr(f"approx_top_k_accumulate({key}, {TRACKED_VALUES}) AS {key}") for key in kinds.values()]
-    merged = [F.expr(f"approx_top_k_combine({key}, {TRACKED_VALUES}) AS {key}") for key in kinds.values()]
-    tops = ", ".join(f"'{kind}', approx_top_k_estimate({key}, {math.ceil(2 / share)})" for kind, key in kinds.items())
+    sketches = {key: f"approx_top_k_accumulate({key}, {TRACKED_VALUES})" for key in kinds.values()}
+    merged = {key: f"approx_top_k_combine({key}, {TRACKED_VALUES})" for key in kinds.values()}
+    tops = [f"{literal(kind)}, approx_top_k_estimate({key}, {math.ceil(2 / share)})" for kind, key in kinds.items()]
     return (
         Inputs(spark, source)
         .table(ONLINE.table)
-        .select(*kinds.values(), group.alias("group"))
-        .groupBy("group")
-        .agg(F.count("*").alias("all_rows"), *sketches)
-        .agg(F.sum("all_rows").alias("all_rows"), *merged)
+        .selectExpr(*kinds.values(), f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merger")
+        .groupBy("merger")
+        .agg(*named({"all_rows": "count(*)", **sketches}))
+        .selectExpr(*aliased({"all_rows": "sum(all_rows)", **merged}))
         .where("all_rows > 0")
-        .selectExpr("all_rows", f"stack({len(kinds)}, {tops}) AS (key_kind, top)")
-        .select("all_rows", "key_kind", F.inline("top").alias("key_value", "estimated_rows"))
-        .where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= share * F.col("all_rows")))
+        .selectExpr("all_rows", f"stack({len(tops)}, {', '.join(tops)}) AS (key_kind, top)")
+        .selectExpr("all_rows", "key_kind", "inline(top) AS (key_value, estimated_rows)")
+        .where(f"key_value IS NOT NULL AND estimated_rows >= {share} * all_rows")
         .drop("all_rows")
     )

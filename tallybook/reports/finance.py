@@ -2,87 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CANADA, ONLINE
 from tallybook.functions import labels, measures
 from tallybook.functions.clock import first_day
-from tallybook.functions.filters import has_day, is_reportable, is_settled
-from tallybook.functions.labels import named
+from tallybook.functions.expressions import Columns, literal, named
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE, IS_SETTLED
 from tallybook.functions.measures import leg_totals, report_totals, total, total_or_zero
 from tallybook.params import CUTOVER, RunParams
-from tallybook.plans.enrich import current_features, with_features
+from tallybook.plans.enrich import current_features, with_features, with_wall_clock
 from tallybook.plans.scope import CHANNEL_DAY
 from tallybook.sources.inputs import Inputs
 
 
-def _scored_days(inputs: Inputs, run: RunParams) -> GroupedData:
-    """Settled legs with their risk features, by channel and day."""
+def _scored_days(inputs: Inputs, run: RunParams, figures: Columns) -> DataFrame:
+    """Aggregate ``figures`` over settled legs with their risk features, by channel and day."""
     features = current_features(inputs.table("risk_features"), run)
-    return with_features(inputs.legs().where(is_settled()), features).groupBy(*CHANNEL_DAY)
+    return with_features(inputs.legs().where(IS_SETTLED), features).groupBy(*CHANNEL_DAY).agg(*named(figures))
 
 
 def daily_base_measures(spark: SparkSession, source: str) -> DataFrame:
     """Bets, stakes, free bets and revenue per channel and day, split by free bet and profit boost."""
-    legs = Inputs(spark, source).legs().where(is_reportable() & has_day())
-    return legs.groupBy(*CHANNEL_DAY, *named(labels.promotion())).agg(*report_totals(measures.base()))
+    legs = Inputs(spark, source).legs().where(f"{IS_REPORTABLE} AND {HAS_DAY}")
+    return legs.groupBy(*CHANNEL_DAY, *named(labels.promotion())).agg(*named(report_totals(measures.base())))
 
 
 def expected_revenue(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """Revenue per channel and day that the model's margins expect, adjusted for promotions and not rounded."""
-    sums = [total(amount).alias(name) for name, amount in measures.expected().items()]
-    return _scored_days(Inputs(spark, source), run).agg(*sums)
+    unrounded = {name: total(amount) for name, amount in measures.expected().items()}
+    return _scored_days(Inputs(spark, source), run, unrounded)
 
 
 def override_margin_revenue(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """Stakes per channel and day whose margin was overridden, and the revenue that the override expects."""
-    return _scored_days(Inputs(spark, source), run).agg(*report_totals(measures.overridden()))
+    return _scored_days(Inputs(spark, source), run, report_totals(measures.overridden()))
 
 
 def matched_flagged_stake(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """Stakes per channel and day on which like bets came largely from shrewd or limit-hitting accounts."""
-    return _scored_days(Inputs(spark, source), run).agg(*report_totals(measures.matched()))
+    return _scored_days(Inputs(spark, source), run, report_totals(measures.matched()))
 
 
 def last_90_days_by_state(spark: SparkSession, source: str, run: RunParams = CUTOVER, days: int = 90) -> DataFrame:
     """Weekly online bets, stakes and revenue per platform and state over the last ``days``."""
-    day = F.col("settled_day_local")
-    amounts = measures.base()
+    groups = {**labels.origin(), "week_start": first_day("settled_day_local", "week")}
     return (
         Inputs(spark, source)
         .legs([ONLINE])
-        .where(is_reportable() & (day >= run.days_ago(days)))
-        .groupBy(*named(labels.origin(), "source_id", "state_id"), first_day(day, "week").alias("week_start"))
-        .agg(*report_totals({name: amounts[name] for name in ("bet_count", "gross_handle", "finance_revenue")}))
+        .where(f"{IS_REPORTABLE} AND settled_day_local >= {literal(run.days_ago(days))}")
+        .groupBy(*named(groups, "source_id", "state_id", "week_start"))
+        .agg(*named(report_totals(measures.base()), "bet_count", "gross_handle", "finance_revenue"))
     )
 
 
 def costliest_bets(spark: SparkSession, source: str, top: int = 1000) -> DataFrame:
-    """The ``top`` bets with the worst result for the house, across channels. Only these few are ever sorted together."""
+    """The ``top`` bets with the worst result for the house, across channels.
+
+    Each task keeps its own worst bets, so only these few are ever sorted together.
+    """
     worst_first = ["finance_revenue", "channel", "bet_id"]
-    bets = Inputs(spark, source).legs().where(is_reportable()).groupBy("channel", "bet_id").agg(*leg_totals())
-    place = F.row_number().over(Window.orderBy(*worst_first)).alias("place")
-    return (
-        bets.orderBy(*worst_first).limit(top).select("channel", "bet_id", place, "legs", "gross_handle", "finance_revenue")
-    )
+    bets = Inputs(spark, source).legs().where(IS_REPORTABLE).groupBy("channel", "bet_id").agg(*named(leg_totals()))
+    place = f"row_number() OVER (ORDER BY {', '.join(worst_first)}) AS place"
+    return bets.orderBy(*worst_first).limit(top).selectExpr("channel", "bet_id", place, *leg_totals())
 
 
 def promotion_cost(spark: SparkSession, source: str) -> DataFrame:
-    """Per channel, state and month: business on free bets and boosts, what it cost, and how many customers took part."""
-    boosted = F.col("is_profit_boost")
-    promoted = boosted | (F.col("free_bet") > 0)
-    groups = [*named(labels.origin(), "channel", "state_id"), *named(labels.calendar(), "settled_month")]
+    """Per channel, state and month: business on free bets and boosts, its cost, and how many customers took part."""
+    promoted = "is_profit_boost OR free_bet > 0"
+    figures = {
+        "gross_handle": total_or_zero("gross_stake"),
+        "free_bet_handle": total_or_zero("free_bet"),
+        "boosted_handle": total_or_zero("gross_stake", "is_profit_boost"),
+        "promo_cost": total_or_zero("trading_revenue - ggr", promoted),
+        "promo_customers": f"count(DISTINCT if({promoted}, user_id, NULL))",
+    }
     return (
-        Inputs(spark, source)
-        .legs([ONLINE, CANADA])
-        .where(is_reportable() & F.col("settled_ts").isNotNull())
-        .groupBy(*groups)
-        .agg(
-            total_or_zero("gross_stake").alias("gross_handle"),
-            total_or_zero("free_bet").alias("free_bet_handle"),
-            total_or_zero("gross_stake", boosted).alias("boosted_handle"),
-            total_or_zero(F.col("trading_revenue") - F.col("ggr"), promoted).alias("promo_cost"),
-            F.count_distinct(F.when(promoted, F.col("user_id"))).alias("promo_customers"),
-        )
+        with_wall_clock(Inputs(spark, source).legs([ONLINE, CANADA]))
+        .where(f"{IS_REPORTABLE} AND settled_ts IS NOT NULL")
+        .groupBy(*named({**labels.origin(), **labels.calendar()}, "channel", "state_id", "settled_month"))
+        .agg(*named(figures))
     )

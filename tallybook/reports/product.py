@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import ONLINE, RETAIL
 from tallybook.functions import labels
-from tallybook.functions.filters import is_settled
-from tallybook.functions.labels import named
+from tallybook.functions.expressions import Columns, aliased, literal, named
+from tallybook.functions.filters import IS_SETTLED
 from tallybook.functions.measures import leg_totals
 from tallybook.params import CUTOVER, RunParams
-from tallybook.plans.enrich import gate_detail, with_groupings
+from tallybook.plans.enrich import gate_detail, with_groupings, with_wall_clock
 from tallybook.sources.inputs import Inputs
 
 # A market on part of a game starts with an ordinal and a unit, as in '1st Half Spread'.
-GAME_PERIOD = r"(?i)^([0-9]+(?:st|nd|rd|th)) +(half|quarter|period|inning|set)(?: |\z)"
+GAME_PERIOD = r"(?i)^[0-9]+(?:st|nd|rd|th) +(?:half|quarter|period|inning|set)(?= |\z)"
 
 
-def totals_by(legs: DataFrame, *groups: Column | str) -> DataFrame:
-    """Leg count, stakes and revenue of the settled legs in each group."""
-    return legs.where(is_settled()).groupBy(*groups).agg(*leg_totals())
+def totals_by(legs: DataFrame, groups: Columns, *names: str) -> DataFrame:
+    """Leg count, stakes and revenue of the settled legs, by the chosen ``groups`` or all of them."""
+    return legs.where(IS_SETTLED).groupBy(*named(groups, *names)).agg(*named(leg_totals()))
 
 
 def _curated_legs(inputs: Inputs) -> DataFrame:
@@ -29,54 +28,53 @@ def _curated_legs(inputs: Inputs) -> DataFrame:
 
 def sport_groups(spark: SparkSession, source: str) -> DataFrame:
     """Business by sport group and competition group: curated where the lookup says, else by league rules."""
-    return totals_by(_curated_legs(Inputs(spark, source)), *named(labels.sport(), "sport_group", "competition_group"))
+    return totals_by(_curated_legs(Inputs(spark, source)), labels.sport(), "sport_group", "competition_group")
 
 
 def sport_names(spark: SparkSession, source: str) -> DataFrame:
     """Business behind each raw spelling of a sport, beside the clean name that it is reported under."""
-    raw = F.col("sport_name").alias("raw_sport")
-    return totals_by(_curated_legs(Inputs(spark, source)), raw, *named(labels.sport(), "sport_name"))
+    groups = {"raw_sport": "sport_name", "sport_name": labels.sport()["sport_name"]}
+    return totals_by(_curated_legs(Inputs(spark, source)), groups)
 
 
 def market_groups(spark: SparkSession, source: str) -> DataFrame:
     """Business by channel and market group, with teasers and odds boosts set apart."""
-    return totals_by(_curated_legs(Inputs(spark, source)), "channel", *named(labels.market()))
+    return totals_by(_curated_legs(Inputs(spark, source)), {"channel": "channel", **labels.market()})
 
 
 def time_to_off_bands(spark: SparkSession, source: str) -> DataFrame:
     """Business by how long before its event a leg was placed."""
-    legs = Inputs(spark, source).legs().withColumn("minutes_to_off", labels.minutes_to_off())
-    return totals_by(legs, *named(labels.timing()))
+    return totals_by(with_wall_clock(Inputs(spark, source).legs()), labels.timing())
 
 
 def bet_shape_labels(spark: SparkSession, source: str) -> DataFrame:
     """The product mix: straights, parlays and same-game parlays by length and cash-out."""
-    return totals_by(Inputs(spark, source).legs(), *named(labels.shape()))
+    return totals_by(Inputs(spark, source).legs(), labels.shape())
 
 
 def price_limit_bands(spark: SparkSession, source: str) -> DataFrame:
     """Business by odds, share of the limit used and the customer's stake factor."""
-    return totals_by(Inputs(spark, source).legs(), *named(labels.bands()))
+    return totals_by(Inputs(spark, source).legs(), labels.bands())
 
 
 def shop_labels(spark: SparkSession, source: str) -> DataFrame:
     """Retail business by shop, sales point and whether the customer is monitored."""
-    return totals_by(Inputs(spark, source).legs([RETAIL]), *named(labels.shop()))
+    return totals_by(Inputs(spark, source).legs([RETAIL]), labels.shop())
 
 
 def local_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Business by reporting month, week and day, beside the state's own settlement day and the event's day."""
-    return totals_by(Inputs(spark, source).legs(), "channel", *named(labels.calendar()))
+    return totals_by(with_wall_clock(Inputs(spark, source).legs()), {"channel": "channel", **labels.calendar()})
 
 
 def period_market_handle(spark: SparkSession, source: str) -> DataFrame:
     """Business on halves, quarters and other parts of a game, by raw sport and part."""
-    legs = Inputs(spark, source).legs().where(F.col("market_name").rlike(GAME_PERIOD))
-    ordinal, unit = [F.regexp_extract("market_name", GAME_PERIOD, group) for group in (1, 2)]
-    return totals_by(legs, "sport_name", F.lower(F.concat_ws(" ", ordinal, unit)).alias("game_period"))
+    legs = Inputs(spark, source).legs().where(f"market_name RLIKE {literal(GAME_PERIOD)}")
+    part = f"lower(regexp_replace(regexp_substr(market_name, {literal(GAME_PERIOD)}), ' +', ' '))"
+    return totals_by(legs, {"sport_name": "sport_name", "game_period": part})
 
 
 def display_names_detail_gate(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """Each settled online leg with its names as dashboards show them, and its detail while that is still kept."""
-    legs = gate_detail(Inputs(spark, source).legs([ONLINE]).where(is_settled()), run)
-    return legs.select("bet_id", "leg_id", "settled_day_local", *named(labels.display()))
+    legs = gate_detail(Inputs(spark, source).table(ONLINE.table).where(IS_SETTLED), run)
+    return legs.selectExpr("bet_id", "leg_id", "settled_day_local", *aliased(labels.display()))

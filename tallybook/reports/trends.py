@@ -2,82 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.measures import ratio, total, total_or_zero
+from tallybook.functions.expressions import Sql, aliased, literal, named
+from tallybook.functions.measures import ratio, total, total_or_zero, totals
 from tallybook.functions.vocabulary import IN_PLAY
 from tallybook.sources.inputs import Inputs
 
 
 def monthly_hold_trend(spark: SparkSession, source: str) -> DataFrame:
     """Monthly stakes and hold per channel and sport group, against the month and the year before."""
-    series = ["channel", "sport_group"]
-    year = F.year("settled_month")
-    by_month = Window.partitionBy(*series).orderBy(year * 12 + F.month("settled_month"))
-    year_to_date = Window.partitionBy(*series, year).orderBy("settled_month")
+    by_month = "PARTITION BY channel, sport_group ORDER BY year(settled_month) * 12 + month(settled_month)"
+    year_to_date = "PARTITION BY channel, sport_group, year(settled_month) ORDER BY settled_month"
 
-    def handle_before(months: int) -> Column:
-        return F.max("gross_handle").over(by_month.rangeBetween(-months, -months))
+    def handle_before(months: int) -> Sql:
+        return f"max(handle) OVER ({by_month} RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING)"
 
+    figures = {
+        "gross_handle": "handle",
+        "finance_revenue": "double(revenue)",
+        "hold": ratio("revenue", "handle"),
+        "prior_month_handle": handle_before(1),
+        "prior_year_handle": handle_before(12),
+        "year_to_date_revenue": f"double(sum(revenue) OVER ({year_to_date}))",
+    }
     return (
         Inputs(spark, source)
         .table("daily_mart")
-        .where(F.col("settled_month").isNotNull())
-        .groupBy(*series, "settled_month")
-        .agg(total("gross_handle").alias("gross_handle"), F.sum("finance_revenue").alias("revenue"))
-        .select(
-            *series,
-            "settled_month",
-            "gross_handle",
-            F.col("revenue").cast("double").alias("finance_revenue"),
-            ratio(F.col("revenue"), F.col("gross_handle")).alias("hold"),
-            handle_before(1).alias("prior_month_handle"),
-            handle_before(12).alias("prior_year_handle"),
-            F.sum("revenue").over(year_to_date).cast("double").alias("year_to_date_revenue"),
-        )
+        .where("settled_month IS NOT NULL")
+        .groupBy("channel", "sport_group", "settled_month")
+        .agg(*named({"handle": total("gross_handle"), "revenue": "sum(finance_revenue)"}))
+        .selectExpr("channel", "sport_group", "settled_month", *aliased(figures))
     )
 
 
 def actual_vs_expected_margin(spark: SparkSession, source: str) -> DataFrame:
     """Achieved against expected margin of scored business by channel, sport group and bet type, with subtotals."""
     levels = ["channel", "sport_group", "bet_type"]
-    figures = ["gross_handle", "trading_revenue", "exp_handle", "exp_revenue"]
-    depth = sum((1 - F.grouping(level) for level in levels), F.lit(0))
+    amounts = ["gross_handle", "trading_revenue", "exp_handle", "exp_revenue"]
+    depth = " + ".join(f"(1 - grouping({level}))" for level in levels)
+    margins = {
+        "actual_margin": ratio("trading_revenue", "gross_handle"),
+        "expected_margin": ratio("exp_revenue", "exp_handle"),
+    }
     return (
         Inputs(spark, source)
         .table("daily_mart")
-        .where(F.col("em_populated_yn") == "Y")
+        .where("em_populated_yn = 'Y'")
         .groupBy(*levels)
-        .agg(*[F.sum(name).alias(name) for name in figures])
+        .agg(*named({name: f"sum({name})" for name in amounts}))
         .rollup(*levels)
-        .agg(depth.alias("depth"), *[total_or_zero(name).alias(name) for name in figures])
-        .select(
-            "depth",
-            *levels,
-            *figures,
-            ratio(F.col("trading_revenue"), F.col("gross_handle")).alias("actual_margin"),
-            ratio(F.col("exp_revenue"), F.col("exp_handle")).alias("expected_margin"),
-        )
+        .agg(*named({"depth": depth, **{name: total_or_zero(name) for name in amounts}}))
+        .selectExpr("depth", *levels, *amounts, *aliased(margins))
     )
 
 
 def top_events_by_week(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     """Each week's ``top`` events by stakes across channels, with their in-play and flagged money."""
-    event = ["event_name", "event_date"]
     figures = {
-        "gross_handle": total("gross_handle"),
-        "finance_revenue": total("finance_revenue"),
-        "in_play_handle": total_or_zero("gross_handle", F.col("in_play_yn") == IN_PLAY),
-        "matched_flagged_stake": total("matched_flagged_stake"),
+        **totals("gross_handle", "finance_revenue"),
+        "in_play_handle": total_or_zero("gross_handle", f"in_play_yn = {literal(IN_PLAY)}"),
+        **totals("matched_flagged_stake"),
     }
-    biggest_first = Window.partitionBy("settled_week").orderBy(F.desc("gross_handle"), "event_date", "event_name")
+    place = "row_number() OVER (PARTITION BY settled_week ORDER BY gross_handle DESC, event_date, event_name) AS place"
     return (
         Inputs(spark, source)
         .table("daily_mart")
-        .dropna(subset=["settled_week", *event])
-        .groupBy("settled_week", *event)
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select("settled_week", F.row_number().over(biggest_first).alias("place"), *event, *figures)
-        .where(F.col("place") <= top)
+        .where("settled_week IS NOT NULL AND event_name IS NOT NULL AND event_date IS NOT NULL")
+        .groupBy("settled_week", "event_name", "event_date")
+        .agg(*named(figures))
+        .selectExpr("settled_week", place, "event_name", "event_date", *figures)
+        .where(f"place <= {top}")
     )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import ONLINE
 from tallybook.functions import labels
-from tallybook.functions.filters import is_real_account, is_reportable
+from tallybook.functions.expressions import aliased, literal, named
+from tallybook.functions.filters import IS_REAL_ACCOUNT, IS_REPORTABLE
 from tallybook.functions.measures import total, total_or_zero
 from tallybook.functions.vocabulary import UNREVIEWED
 from tallybook.operators.encounters import Encounters
@@ -18,60 +17,48 @@ from tallybook.operators.graph import connected_components
 from tallybook.operators.intervals import valid_at
 from tallybook.operators.skew import salted_join
 from tallybook.params import CUTOVER, RunParams
-from tallybook.payments.cards import COMPLETED, once_each
+from tallybook.payments.cards import IS_COMPLETED, once_each
 from tallybook.plans.enrich import PROFILE_KEY, with_features
 from tallybook.session import materialise, together
 from tallybook.sources.inputs import Inputs
 
-NEAR_LIMIT = Decimal("0.8")
+IS_NEAR_LIMIT = "percent_max_bet > 0.8"
 LINK_TOLERANCE = timedelta(seconds=60)
 
 
-def is_near_limit() -> Column:
-    return F.col("percent_max_bet") > NEAR_LIMIT
-
-
 def liability_at_placement(spark: SparkSession, source: str) -> DataFrame:
     """Each online leg with the risk category that its customer had when placing it, once per covering profile."""
     inputs = Inputs(spark, source)
-    return valid_at(inputs.legs([ONLINE]), inputs.table("customer_profiles"), PROFILE_KEY, "placed_ts").select(
-        "bet_id",
-        "leg_id",
-        "user_id",
-        "placed_ts",
-        "gross_stake",
-        F.col("start_ts").alias("profile_start_ts"),
-        *labels.named(labels.liability()),
-    )
+    leg = ["bet_id", "leg_id", "user_id", "placed_ts", "gross_stake"]
+    covered = valid_at(inputs.legs([ONLINE]), inputs.table("customer_profiles"), PROFILE_KEY, "placed_ts")
+    return covered.selectExpr(*leg, "start_ts AS profile_start_ts", *aliased(labels.liability()))
 
 
 def customer_risk_summary(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """One row per online customer: results against expectation, limit use, deposits and current category.
 
-    Every source is reduced to one row per customer before the joins, so a pooled account weighs no more than any other.
+    Every source shrinks to one row per customer before these are joined, so a pooled account weighs like any other.
     """
     inputs = Inputs(spark, source)
-    legs = inputs.legs([ONLINE]).where(is_reportable() & F.col("user_id").isNotNull())
-    results = (
-        with_features(legs, inputs.table("risk_features"))
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("bet_id").alias("bets"),
-            total_or_zero("gross_stake").alias("gross_handle"),
-            total_or_zero("ggr").alias("finance_revenue"),
-            total_or_zero("gross_stake", is_near_limit()).alias("near_limit_handle"),
-            total_or_zero(F.col("gross_stake") * F.col("base_margin")).alias("base_exp_revenue"),
-        )
-    )
-    completed = inputs.table("deposits").where(F.col("payment_status") == COMPLETED)
+    legs = inputs.legs([ONLINE]).where(f"{IS_REPORTABLE} AND user_id IS NOT NULL")
+    figures = {
+        "bets": "count(DISTINCT bet_id)",
+        "gross_handle": total_or_zero("gross_stake"),
+        "finance_revenue": total_or_zero("ggr"),
+        "near_limit_handle": total_or_zero("gross_stake", IS_NEAR_LIMIT),
+        "base_exp_revenue": total_or_zero("gross_stake * base_margin"),
+    }
+    results = with_features(legs, inputs.table("risk_features")).groupBy("user_id").agg(*named(figures))
     deposits = (
-        once_each(completed, "user_id", "deposit_amount").groupBy("user_id").agg(total("deposit_amount").alias("deposited"))
+        once_each(inputs.table("deposits").where(IS_COMPLETED), "user_id", "deposit_amount")
+        .groupBy("user_id")
+        .agg(*named({"deposited": total("deposit_amount")}))
     )
     categories = (
         inputs.table("customer_profiles")
-        .where((F.col("start_ts") <= run.as_of) & (F.col("end_ts") > run.as_of))
+        .where(f"start_ts <= {literal(run.as_of)} AND {literal(run.as_of)} < end_ts")
         .groupBy("user_id")
-        .agg(F.max(F.struct("start_ts", "liability_group"))["liability_group"].alias("current_group"))
+        .agg(*named({"current_group": "max(struct(start_ts, liability_group)).liability_group"}))
     )
     return (
         results.join(deposits, "user_id", "left")
@@ -88,19 +75,15 @@ def linked_account_groups(spark: SparkSession, source: str) -> DataFrame:
     singles = (
         Inputs(spark, source)
         .legs([ONLINE])
-        .where((F.col("leg_numbers") == 1) & is_near_limit() & is_real_account())
+        .where(f"leg_numbers = 1 AND {IS_NEAR_LIMIT} AND {IS_REAL_ACCOUNT}")
         .where("user_id IS NOT NULL AND selection_id IS NOT NULL")
         .selectExpr("user_id AS actor", "selection_id AS place", "placed_ts AS moment")
     )
     encounters = Encounters(singles, LINK_TOLERANCE)
     members, partners = together(
         spark,
-        lambda: materialise(connected_components(encounters.spanning_edges())),
-        lambda: materialise(encounters.partner_counts()),
-    )
-    rings = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return (
-        salted_join(members, rings, ["component"], spread_by=["node"])
-        .join(partners, F.col("node") == F.col("actor"))
-        .selectExpr("node AS user_id", "group_id", "group_size", "partners AS direct_links")
+        lambda: materialise(connected_components(encounters.spanning_edges())).toDF("user_id", "ring"),
+        lambda: materialise(encounters.partner_counts()).toDF("user_id", "direct_links"),
     )
+    rings = members.groupBy("ring").agg(*named({"group_id": "min(user_id)", "group_size": "count(*)"}))
+    return salted_join(members, rings, ["ring"], spread_by=["user_id"]).drop("ring").join(partners, "user_id")

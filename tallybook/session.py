@@ -18,17 +18,30 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A nightly run generates several hundred classes; the default cache of 100 would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job ships code of its own, and a class loader per session keeps streams from reusing compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine, Hadoop starts a chmod process for every file and its checksum file. Parquet has its own checksums.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them; any session will do."""
-    builder = SparkSession.builder.appName("tallybook").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and _is_local(master) else {}
+    builder = SparkSession.builder.appName("tallybook").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -37,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallybook-")
     if not context.getCheckpointDir():

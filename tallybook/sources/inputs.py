@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CHANNELS, Channel
-from tallybook.functions.literals import literal
+from tallybook.functions.expressions import aliased, is_true, literal
 from tallybook.session import together
 from tallybook.sources.schemas import ACCOUNT_FIELDS, INPUTS, LEG, SHOP_FIELDS, ddl, require_schema
 
@@ -52,11 +52,15 @@ def conform(legs: DataFrame, channel: Channel) -> DataFrame:
     The source's flags, in which only -1 means yes, become Booleans, and what a channel lacks becomes a typed null.
     A shop's promotions count as free bets and its revenue doubles as trading revenue.
     """
-    shape = {**LEG, **ACCOUNT_FIELDS, **SHOP_FIELDS}
-    values = {name: name if name in INPUTS[channel.table] else f"CAST(NULL AS {kind})" for name, kind in shape.items()}
-    values.update(in_play="in_play <=> -1", cashed_out="cashed_out <=> -1")
-    values.update(is_profit_boost=f"{values['is_profit_boost']} <=> true")
+    optional = {**ACCOUNT_FIELDS, **SHOP_FIELDS}
+    values = {name: f"CAST(NULL AS {kind})" for name, kind in optional.items() if name not in INPUTS[channel.table]}
+    values.update(
+        channel=literal(channel.name),
+        in_play=is_true("in_play = -1"),
+        cashed_out=is_true("cashed_out = -1"),
+        is_profit_boost=is_true(values.get("is_profit_boost", "is_profit_boost")),
+    )
     if channel.has_shops:
         values.update(free_bet="coalesce(promo_redeemed, 0)", trading_revenue="ggr")
-    columns = {"channel": literal(channel.name), **values}
-    return legs.selectExpr(*[f"{value} AS {name}" for name, value in columns.items()])
+    replaced = [name for name in INPUTS[channel.table] if name in values or name not in {**LEG, **optional}]
+    return legs.selectExpr(f"* EXCEPT ({', '.join(replaced)})", *aliased(values))

@@ -13,13 +13,17 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.literals import among, literal, quoted
+from tallybook.functions.expressions import among, literal, quoted
 from tallybook.session import shared_folder
 from tallybook.sources.schemas import Schema, ddl
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Options of partitioned tables. The writer allocates a page-sized buffer for every page of every column, which at the
+# default of 1 MB outweighs the rest of the work on a small partition.
+PARTITIONED = {"partitionOverwriteMode": "dynamic", "parquet.page.size": str(128 * 1024)}
+
 
 class Warehouse:
     """A catalog database, created if absent, that receives a job's tables and files."""
@@ -77,8 +81,13 @@ class Table:
     def location(self) -> str:
         return f"{self.warehouse.location}/{self.name}"
 
+    def is_stored(self) -> bool:
+        """Whether the catalog knows the table or an earlier session left its folder."""
+        return self._is_registered() or self._has_folder()
+
     def exists(self) -> bool:
-        if self.spark.catalog.tableExists(self.identifier):
+        """Whether the table can be read; files that an earlier session left are registered on the way."""
+        if self._is_registered():
             return True
         if not self._has_folder():
             return False
@@ -93,11 +102,12 @@ class Table:
 
     def create(self, schema: Schema) -> Table:
         """Create the table, empty, unless it exists."""
-        if not self.spark.catalog.tableExists(self.identifier):
+        if not self._is_registered():
             left_behind = self._has_folder()
             statement = f"CREATE TABLE {self.identifier} ({ddl(schema)}) USING parquet"
             if self.partition_by:
-                statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(self.partition_by)})"
+                options = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in PARTITIONED.items())
+                statement += f" OPTIONS ({options}) PARTITIONED BY ({quoted(self.partition_by)})"
             if left_behind:
                 statement += f" LOCATION {literal(self.location)}"
             self.spark.sql(statement)
@@ -177,10 +187,13 @@ class Table:
 
     def _keeps_files(self) -> bool:
         """Whether the catalog leaves the files alone on a drop, so that their rows must be overwritten instead."""
-        if self.spark.catalog.tableExists(self.identifier):
+        if self._is_registered():
             return self._described()["Type"] == "EXTERNAL"
         return self._has_folder()
 
+    def _is_registered(self) -> bool:
+        return self.spark.catalog.tableExists(self.identifier)
+
     def _has_folder(self) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)

@@ -5,38 +5,41 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.literals import literal
+from tallybook.functions.expressions import literal
 from tallybook.sources.warehouse import Table, Warehouse
 
-PROGRESS = {"step": "string", "note": "string"}
+PROGRESS = {"note": "string", "step": "string"}
 
 log = logging.getLogger(__name__)
 
 
 class WorkArea:
-    """Remembers in a table which steps of ``job`` are complete, so that a restart skips them.
+    """Remembers which steps of ``job`` are complete, so that a restart skips them.
 
-    A step is recorded only after its writes have succeeded. One run of a job may use a warehouse at a time.
+    Progress is a table with one partition per step, added once the step's writes have succeeded. Steps may run side by
+    side, but only one run of a job may use a warehouse at a time.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, on_step: Callable[[str], None] | None = None):
         self._warehouse = warehouse
         self._job = job
         self._on_step = on_step
-        self._progress = self._table("progress")
-        recorded = self._progress.read().collect() if self._progress.exists() else []
-        self._notes = {row.step: json.loads(row.note) for row in recorded}
+        self._recording = Lock()
+        self._progress = warehouse.table(f"work_{job}_progress", "step")
+        self._done = set(self._progress.create(PROGRESS).partitions()) if self._progress.is_stored() else set()
 
     def is_done(self, step: str) -> bool:
-        return step in self._notes
+        return step in self._done
 
     def note(self, step: str) -> Any:
-        """What was recorded with a completed step."""
-        return self._notes[step]
+        """What was recorded with a completed step, if anything."""
+        recorded = self._progress.read([step]).first()
+        return json.loads(recorded.note) if recorded else None
 
     def rows(self, step: str) -> DataFrame:
         """The rows that a completed step kept."""
@@ -51,10 +54,7 @@ class WorkArea:
         if self._on_step:
             self._on_step(step)
         action()
-        self._progress.create(PROGRESS)
-        values = f"{literal(step)}, {literal(json.dumps(note))}"
-        self._warehouse.spark.sql(f"INSERT INTO {self._progress.identifier} VALUES ({values})")
-        self._notes[step] = note
+        self._record(step, note)
 
     def keep(
         self,
@@ -73,9 +73,18 @@ class WorkArea:
     def clear(self) -> None:
         """End the run. Progress goes first, so that no later run trusts a work table that is gone."""
         self._progress.drop()
-        for step in self._notes:
+        for step in self._done:
             self._table(step).drop()
-        self._notes = {}
+        self._done = set()
+
+    def _record(self, step: str, note: Any) -> None:
+        with self._recording:
+            table, partition = self._progress.create(PROGRESS).identifier, f"PARTITION (step = {literal(step)})"
+            if note:
+                self._warehouse.spark.sql(f"INSERT OVERWRITE {table} {partition} VALUES (?)", args=[json.dumps(note)])
+            else:
+                self._warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
+            self._done.add(step)
 
     def _table(self, step: str) -> Table:
         return self._warehouse.table(f"work_{self._job}_{step}")

@@ -1,109 +1,93 @@
-"""Streams of deposits. Each ``start_`` function takes the landing folder, the static inputs and its target table."""
+"""Streams of deposits."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.functions.classify import flag
 from tallybook.functions.clock import first_day
-from tallybook.functions.literals import literal
+from tallybook.functions.expressions import any_of, literal, named
 from tallybook.functions.measures import ratio
 from tallybook.operators.merge import finish_rewrite, rewrite
 from tallybook.operators.timeline import merge_spans
-from tallybook.payments.cards import CARD_METHOD, COMPLETED, DECLINED, card_deposits
+from tallybook.payments.cards import BY_CARD, HAS_FAILED, IS_COMPLETED, card_deposits
 from tallybook.payments.declines import STANDARD_CUTOFF, enrich_payments
-from tallybook.session import materialise
-from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import TIME
 from tallybook.sources.warehouse import Table
-from tallybook.streaming.endpoints import Landing, append_to, apply_to, mirror_in
+from tallybook.streaming.endpoints import Feed, append_to, apply_to, mirror_in
 
 BURST_GAP = timedelta(minutes=30)
 BURST_COUNTS = {"attempts": "bigint", "failures": "bigint", "completed_amount": "decimal(28,2)"}
 BURSTS = {"user_id": "bigint", "first_ts": TIME, "last_ts": TIME, **BURST_COUNTS, "batch_id": "bigint", "period": "date"}
 
 
-def _new_card_deposits(landing: Landing) -> DataFrame:
-    """Each card deposit at its first delivery. The state store holds nothing but the ids."""
-    return landing.table("deposits").where(F.col("payment_method") == CARD_METHOD).dropDuplicates(["deposit_id"])
+def _first_deliveries(feed: Feed, wanted: str) -> DataFrame:
+    """Each wanted deposit when it first arrives. The state store holds nothing but the ids."""
+    return feed.table("deposits").where(wanted).dropDuplicates(["deposit_id"])
 
 
-def start_card_fees(
-    landing: Landing, static: Inputs, target: Table, every: str | None = None, since: date = STANDARD_CUTOFF
-) -> StreamingQuery:
+def start_card_fees(feed: Feed, target: Table, since: date = STANDARD_CUTOFF) -> StreamingQuery:
     """Append each card deposit once, with its processor, its fees and the customer's verified state."""
-    lookups = static.table("gateway_transactions"), static.table("verified_users")
-    fees = enrich_payments(_new_card_deposits(landing), *lookups, since).select(
+    lookups = feed.static.table("gateway_transactions"), feed.static.table("verified_users")
+    fees = enrich_payments(_first_deliveries(feed, BY_CARD), *lookups, since).selectExpr(
         "deposit_id", "deposit_date", "processor", "fee_fixed", "fee_variable", "fees_total", "kyc_state"
     )
-    return append_to(target, fees, every)
+    return append_to(target, fees, feed.every)
 
 
-def start_decline_rates(landing: Landing, static: Inputs, target: Table, every: str | None = None) -> StreamingQuery:
+def start_decline_rates(feed: Feed, target: Table) -> StreamingQuery:
     """Keep each merchant account's card decline rate over 24-hour windows that start every 6 hours."""
-    rates = (
-        card_deposits(_new_card_deposits(landing), static.table("gateway_transactions"))
+    counts = {"attempts": "count(*)", "declines": "count_if(is_declined)"}
+    rate = f"{ratio('declines', 'attempts')} AS decline_rate"
+    windows = (
+        card_deposits(_first_deliveries(feed, BY_CARD), feed.static.table("gateway_transactions"))
         .groupBy(F.window("deposit_ts", "24 hours", "6 hours"), "merchant_account_id")
-        .agg(F.count("*").alias("attempts"), F.count_if(F.col("transaction_status").isin(DECLINED)).alias("declines"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            "merchant_account_id",
-            "attempts",
-            "declines",
-            ratio(F.col("declines"), F.col("attempts")).alias("decline_rate"),
-        )
+        .agg(*named(counts))
+        .selectExpr("window.start AS window_start", "merchant_account_id", *counts, rate)
     )
-    return mirror_in(target, rates, every)
+    return mirror_in(target, windows, feed.every)
 
 
-def start_deposit_bursts(
-    landing: Landing, static: Inputs, target: Table, every: str | None = None, period: str = "month"
-) -> StreamingQuery:
+def start_deposit_bursts(feed: Feed, target: Table, period: str = "month") -> StreamingQuery:
     """Keep each customer's bursts: runs of deposit attempts at most 30 minutes apart.
 
     The table is stored by the ``period`` in which a burst starts. Choose 'day' where a month is too much to rewrite.
     """
     bursts = target.warehouse.table(target.name, "period", ["user_id"]).create(BURSTS)
-    deposits = landing.table("deposits").where(F.col("user_id").isNotNull()).dropDuplicates(["deposit_id"])
-    needed = deposits.select("user_id", "deposit_ts", "payment_status", "deposit_amount")
-    return apply_to(bursts, needed, partial(extend_bursts, period=period), every)
+    attempts = _first_deliveries(feed, "user_id IS NOT NULL").selectExpr(
+        "user_id",
+        "deposit_ts AS first_ts",
+        "deposit_ts AS last_ts",
+        "1 AS attempts",
+        f"if({HAS_FAILED}, 1, 0) AS failures",
+        f"if({IS_COMPLETED}, coalesce(deposit_amount, 0), 0) AS completed_amount",
+    )
+    return apply_to(bursts, attempts, partial(extend_bursts, period=period), feed.every)
 
 
-def extend_bursts(bursts: Table, deposits: DataFrame, batch_id: int, period: str = "month") -> None:
-    """Merge one batch of new deposits into the stored bursts. A late deposit may unite two of them.
+def extend_bursts(bursts: Table, attempts: DataFrame, batch_id: int, period: str = "month") -> None:
+    """Merge a batch of new attempts, each a burst of one, into the stored bursts. A late one may unite two of them.
 
     Only partitions with a burst near the batch's times are rewritten. Their rows carry the batch's number, by which a
     repeated batch is recognised and skipped.
     """
-    status = F.col("payment_status")
-    arrived = materialise(
-        deposits.select(
-            "user_id",
-            F.col("deposit_ts").alias("first_ts"),
-            F.col("deposit_ts").alias("last_ts"),
-            F.lit(1).alias("attempts"),
-            flag(status == "failed", 1, 0).alias("failures"),
-            F.coalesce(F.when(status == COMPLETED, F.col("deposit_amount")), F.lit(0)).alias("completed_amount"),
-        )
-    )
-    starts_in = first_day(F.col("first_ts"), period)
-    ranges = arrived.groupBy(starts_in).agg(F.min("first_ts") - BURST_GAP, F.max("last_ts") + BURST_GAP).collect()
-    if not ranges:
-        return
-
     finish_rewrite(bursts)
-    near = [F.expr(f"last_ts >= {literal(start)} AND first_ts <= {literal(end)}") for _, start, end in ranges]
-    neighbours = dict(bursts.read().where(reduce(or_, near)).groupBy("period").agg(F.max("batch_id")).collect())
-    if batch_id in neighbours.values():
-        return
-
-    touched = {*neighbours, *[row[0] for row in ranges]}
-    spans = bursts.read(touched).select(*arrived.columns).unionByName(arrived)
-    merged = merge_spans(spans, ["user_id"], "first_ts", "last_ts", BURST_GAP, list(BURST_COUNTS))
-    rewrite(bursts, merged.withColumns({"batch_id": F.lit(batch_id), "period": starts_in}), touched)
+    incoming = bursts.warehouse.table(f"work_{bursts.name}_incoming")
+    arrived = incoming.replace(attempts)
+    starts_in = first_day("first_ts", period)
+    ranges = arrived.groupBy(F.expr(starts_in)).agg(F.min("first_ts"), F.max("last_ts")).collect()
+    is_near = any_of(
+        f"last_ts >= {literal(start - BURST_GAP)} AND first_ts <= {literal(end + BURST_GAP)}" for _, start, end in ranges
+    )
+    neighbours = dict(bursts.read().where(is_near).groupBy("period").agg(F.max("batch_id")).collect())
+
+    if ranges and batch_id not in neighbours.values():
+        touched = {*neighbours, *[row[0] for row in ranges]}
+        spans = bursts.read(touched).selectExpr(*arrived.columns).unionByName(arrived)
+        merged = merge_spans(spans, ["user_id"], "first_ts", "last_ts", BURST_GAP, list(BURST_COUNTS))
+        rewrite(bursts, merged.selectExpr("*", f"{batch_id}L AS batch_id", f"{starts_in} AS period"), neighbours)
+    incoming.drop()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybook.sources.inputs import Inputs
@@ -16,11 +16,17 @@ from tallybook.sources.warehouse import Table, Warehouse
 BYTES_PER_BATCH = 64 * 2**30
 
 
-class Landing(Inputs):
-    """Input tables as streams of the Parquet files that arrive in ``<folder>/<table>/``."""
+class Feed(Inputs):
+    """Input tables as streams of the Parquet files that arrive in ``<landing>/<table>/``.
 
-    def __init__(self, spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH):
-        super().__init__(spark, folder)
+    ``static`` supplies the lookups. With an interval such as '1 minute' in ``every``, a stream runs until it is
+    stopped; without one it handles what has arrived and ends, which suits a scheduler.
+    """
+
+    def __init__(self, landing: str, static: Inputs, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH):
+        super().__init__(static.spark, landing)
+        self.static = static
+        self.every = every
         self._bytes_per_batch = bytes_per_batch
 
     def path(self, name: str) -> str:

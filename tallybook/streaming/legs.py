@@ -1,64 +1,60 @@
-"""Streams of bet legs. Each ``start_`` function takes the landing folder, the static inputs and its target table."""
+"""Streams of bet legs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.channels import ONLINE
 from tallybook.functions import labels
-from tallybook.functions.clock import local_day
-from tallybook.functions.filters import has_day, is_reportable, is_settled
-from tallybook.functions.labels import named
-from tallybook.functions.measures import leg_totals, total
-from tallybook.params import CUTOVER, REPORTING_ZONE, RunParams
-from tallybook.plans.enrich import feature_key, with_groupings
-from tallybook.plans.merges import LEG_KEY, newest_version
+from tallybook.functions.expressions import aliased, literal, named
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE, IS_SETTLED
+from tallybook.functions.measures import leg_totals, risk_signals
+from tallybook.operators.joins import keep_scope
+from tallybook.params import CUTOVER, RunParams
+from tallybook.plans.enrich import feature_key, with_groupings, with_wall_clock
+from tallybook.plans.merges import LEG_KEY, NEWEST_VERSION
 from tallybook.plans.scope import CHANNEL_DAY
-from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Table
-from tallybook.streaming.endpoints import Landing, append_to, apply_to, mirror_in
+from tallybook.streaming.endpoints import Feed, append_to, apply_to, mirror_in
 
 
-def start_refresh_scope(
-    landing: Landing, static: Inputs, target: Table, every: str | None = None, run: RunParams = CUTOVER
-) -> StreamingQuery:
+def start_refresh_scope(feed: Feed, target: Table, run: RunParams = CUTOVER) -> StreamingQuery:
     """Keep, per channel and settlement day, when it last changed and whether ``run`` has to rebuild it."""
     days = (
-        landing.legs()
-        .where(has_day())
+        feed.legs()
+        .where(HAS_DAY)
         .groupBy(*CHANNEL_DAY)
-        .agg(F.count("*").alias("row_count"), F.max("updated_ts").alias("last_updated_ts"))
-        .withColumn("needs_refresh", F.col("last_updated_ts") >= run.loaded_from)
+        .agg(*named({"row_count": "count(*)", "last_updated_ts": "max(updated_ts)"}))
+        .selectExpr("*", f"last_updated_ts >= {literal(run.loaded_from)} AS needs_refresh")
     )
-    return mirror_in(target, days, every)
+    return mirror_in(target, days, feed.every)
 
 
-def start_daily_totals(landing: Landing, static: Inputs, target: Table, every: str | None = None) -> StreamingQuery:
+def start_daily_totals(feed: Feed, target: Table) -> StreamingQuery:
     """Keep online legs, stakes and revenue per reporting day, state and market group."""
-    legs = landing.legs([ONLINE]).where(is_reportable() & F.col("settled_ts").isNotNull())
-    day = local_day(F.col("settled_ts"), REPORTING_ZONE).alias("settled_day")
-    groups = [day, *named(labels.origin(), "state_id"), *named(labels.market())]
-    return mirror_in(target, with_groupings(legs, static.table("market_groupings")).groupBy(*groups).agg(*leg_totals()), every)
+    legs = with_wall_clock(feed.legs([ONLINE]).where(f"{IS_REPORTABLE} AND settled_ts IS NOT NULL"))
+    groups = {"settled_day": "settled_on", "state_id": labels.origin()["state_id"], **labels.market()}
+    grouped = with_groupings(legs, feed.static.table("market_groupings")).groupBy(*named(groups))
+    return mirror_in(target, grouped.agg(*named(leg_totals())), feed.every)
 
 
-def start_leg_risk_match(landing: Landing, static: Inputs, target: Table, every: str | None = None) -> StreamingQuery:
+def start_leg_risk_match(feed: Feed, target: Table) -> StreamingQuery:
     """Append each online leg with its margin once both the leg and its risk features have arrived."""
-    key = feature_key()["leg_id"].alias("leg_key")
     kept = ["bet_id", "leg_id", "placed_ts", "updated_ts", "gross_stake"]
+    legs = feed.legs([ONLINE]).selectExpr(*kept, f"{feature_key()['leg_id']} AS leg_key")
     margins = (
-        landing.table("risk_features")
-        .where(F.col("feed") == ONLINE.risk_feed)
-        .selectExpr("bet_id", "placed_ts", "leg_id AS leg_key", "coalesce(override_margin, base_margin) AS margin")
+        feed.table("risk_features")
+        .where(f"feed = {literal(ONLINE.risk_feed)}")
+        .selectExpr("bet_id", "placed_ts", "leg_id AS leg_key", *aliased(risk_signals(), "margin"))
     )
-    pairs = landing.legs([ONLINE]).select(*kept, key).join(margins, ["bet_id", "placed_ts", "leg_key"])
-    return append_to(target, pairs.select(*kept, "margin"), every)
+    pairs = legs.join(margins, ["bet_id", "leg_key", "placed_ts"])
+    return append_to(target, pairs.selectExpr(*kept, "margin"), feed.every)
 
 
-def start_corrected_totals(landing: Landing, static: Inputs, target: Table, every: str | None = None) -> StreamingQuery:
+def start_corrected_totals(feed: Feed, target: Table) -> StreamingQuery:
     """Keep daily online totals in which only each leg's current version counts."""
-    return apply_to(target, landing.table(ONLINE.table), correct_totals, every)
+    return apply_to(target, feed.table(ONLINE.table), correct_totals, feed.every)
 
 
 def correct_totals(totals: Table, legs: DataFrame, batch_id: int) -> None:
@@ -69,31 +65,29 @@ def correct_totals(totals: Table, legs: DataFrame, batch_id: int) -> None:
     a repeated batch gives the same result.
     """
     warehouse = totals.warehouse
-    newest = legs.groupBy(*LEG_KEY).agg(newest_version().alias("version"))
-    arrived = warehouse.save(f"work_{totals.name}_arrived", newest).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    incoming = warehouse.table(f"work_{totals.name}_incoming")
+    arrived = incoming.replace(legs.groupBy(*LEG_KEY).agg(*named({"version": NEWEST_VERSION})))
     kinds = dict(arrived.dtypes)
-    versions = warehouse.table(f"{totals.name}_versions", "batch_id").create({**kinds, "displaced": kinds["version"]})
+    versions = warehouse.table(f"{totals.name}_versions", "batch_id")
+    versions.create({**kinds, "displaced": kinds["version"], "batch_id": "bigint"})
 
     # The range lets the reader skip the files of batches that only hold older or newer bets.
-    lowest, highest = arrived.agg(F.min("bet_id"), F.max("bet_id")).first()
-    earlier = versions.read().where((F.col("batch_id") < batch_id) & F.col("bet_id").between(lowest, highest))
-    previous = earlier.join(arrived, LEG_KEY, "left_semi").groupBy(*LEG_KEY).agg(F.max("version").alias("displaced"))
-    versions.overwrite_partitions(arrived.join(previous, LEG_KEY, "left").where("displaced IS NULL OR version > displaced"))
+    lowest, highest = map(literal, arrived.selectExpr("min(bet_id)", "max(bet_id)").first())
+    earlier = versions.read().where(f"batch_id < {batch_id} AND bet_id BETWEEN {lowest} AND {highest}")
+    previous = keep_scope(earlier, arrived, LEG_KEY).groupBy(*LEG_KEY).agg(*named({"displaced": "max(version)"}))
+    winners = arrived.join(previous, LEG_KEY, "left").where("displaced IS NULL OR version > displaced")
+    versions.overwrite_partitions(winners.selectExpr("*", f"{batch_id}L AS batch_id"))
 
-    sign = F.col("sign")
     by_day = (
         versions.read([batch_id])
         .selectExpr("batch_id", "stack(2, 1, version, -1, displaced) AS (sign, leg)")
-        .select("batch_id", "sign", "leg.*")
-        .where(is_settled() & has_day())
+        .selectExpr("batch_id", "sign", "leg.*")
+        .where(f"{IS_SETTLED} AND {HAS_DAY}")
         .groupBy("batch_id", "settled_day_local")
-        .agg(F.sum(sign).alias("legs"), *[F.sum(sign * F.col(name)).alias(name) for name in ("gross_stake", "ggr")])
+        .agg(*named({"legs": "sum(sign)", "gross_stake": "sum(sign * gross_stake)", "ggr": "sum(sign * ggr)"}))
     )
     changes = warehouse.table(f"{totals.name}_changes", "batch_id").create(dict(by_day.dtypes))
     changes.overwrite_partitions(by_day)
-    totals.replace(
-        changes.read()
-        .groupBy("settled_day_local")
-        .agg(F.sum("legs").alias("legs"), total("gross_stake").alias("gross_handle"), total("ggr").alias("finance_revenue"))
-        .where("legs > 0")
-    )
+    netted = changes.read().groupBy("settled_day_local").agg(*named({**leg_totals(), "legs": "sum(legs)"}))
+    totals.replace(netted.where("legs > 0"))
+    incoming.drop()

@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.channels import CHANNELS, ONLINE
@@ -19,32 +18,33 @@ from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Table, Warehouse
 from tallybook.streaming import deposits, legs
-from tallybook.streaming.endpoints import Landing
+from tallybook.streaming.endpoints import Feed
 
 DELIVERIES = 3
 
-Start = Callable[[Landing, Inputs, Table], StreamingQuery]
+Start = Callable[[Feed, Table], StreamingQuery]
 
 
 def replay(inputs: Inputs, streamed: Sequence[str], start: Start, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed the ``streamed`` tables to a stream in a trial warehouse, and return its table once all rows are in."""
     spark, warehouse = inputs.spark, Warehouse.trial(inputs.spark)
-    landing, target = Landing(spark, warehouse.folder("landing")), warehouse.table("replayed")
+    feed, target = Feed(warehouse.folder("landing"), inputs), warehouse.table("replayed")
 
     def deliver(name: str, delivery: int) -> None:
-        turn = F.pmod(F.col("_metadata.row_index"), F.lit(deliveries))
-        inputs.table(name).where(turn == delivery).write.mode("append").parquet(landing.path(name))
+        its_turn = f"pmod(_metadata.row_index, {deliveries}) = {delivery}"
+        inputs.table(name).where(its_turn).write.mode("append").parquet(feed.path(name))
 
     for delivery in range(deliveries):
         together(spark, *[partial(deliver, name, delivery) for name in streamed])
-        start(landing, inputs, target).awaitTermination()
+        start(feed, target).awaitTermination()
     spark.catalog.refreshTable(target.identifier)
     return target.read()
 
 
 def stream_refresh_scope(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """The live list of channel-days and whether they need rebuilding, after all legs have arrived."""
-    return replay(Inputs(spark, source), [channel.table for channel in CHANNELS], partial(legs.start_refresh_scope, run=run))
+    tables = [channel.table for channel in CHANNELS]
+    return replay(Inputs(spark, source), tables, partial(legs.start_refresh_scope, run=run))
 
 
 def stream_daily_totals(spark: SparkSession, source: str) -> DataFrame:
@@ -74,6 +74,6 @@ def stream_decline_rate_windows(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_deposit_bursts(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's bursts of deposit attempts, after all deposits have arrived."""
-    return replay(Inputs(spark, source), ["deposits"], deposits.start_deposit_bursts).select(
-        "user_id", "first_ts", "last_ts", "attempts", "failures", F.col("completed_amount").cast("double")
+    return replay(Inputs(spark, source), ["deposits"], deposits.start_deposit_bursts).selectExpr(
+        "user_id", "first_ts", "last_ts", "attempts", "failures", "double(completed_amount) AS completed_amount"
     )

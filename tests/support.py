@@ -20,7 +20,7 @@ def local_session(scratch: Path, cores: int = 8, **settings: str) -> SparkSessio
         f"local[{cores}]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
