@@ -13,7 +13,8 @@ from tallybook.functions.expressions import Sql, literal
 TICK = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)
 DAY = timedelta(days=1)
-UNTIL_1970 = datetime(1970, 1, 1) - datetime.min
+UNIX_EPOCH = datetime(1970, 1, 1)
+UNTIL_1970 = UNIX_EPOCH - datetime.min
 
 
 def ticks(moment: Sql, zone: str = "UTC") -> Sql:
@@ -22,11 +23,14 @@ def ticks(moment: Sql, zone: str = "UTC") -> Sql:
     Ticks are never negative, so integer division rounds them down. The zone is applied with ``from_utc_timestamp``,
     which looks it up once; ``convert_timezone`` does so for every row and takes several times as long.
     """
-    utc = f"(({moment} - {literal(datetime.min)}) div {literal(TICK)})"
     if zone == "UTC":
-        return utc
-    epoch = UNTIL_1970 // TICK
-    return f"(unix_micros(from_utc_timestamp(timestamp_micros({utc} - {epoch}), {literal(zone)})) + {epoch})"
+        return _ticks_since(datetime.min, moment)
+    shifted = f"from_utc_timestamp(timestamp_micros({_ticks_since(UNIX_EPOCH, moment)}), {literal(zone)})"
+    return f"(unix_micros({shifted}) + {UNTIL_1970 // TICK})"
+
+
+def _ticks_since(origin: datetime, moment: Sql) -> Sql:
+    return f"(({moment} - {literal(origin)}) div {literal(TICK)})"
 
 
 def slot(moment: Sql, length: timedelta, zone: str = "UTC") -> Sql:

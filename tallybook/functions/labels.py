@@ -28,12 +28,19 @@ def shop() -> Columns:
         f"{unit} = {literal(raw)} AND state_code = {literal(state)}": name
         for (raw, state), name in words.STATE_SHOPS.items()
     }
-    labels = {
-        "shop_name": first_of(rules(by_state), decode(unit, words.SHOP_SPELLINGS), title_case(unit)),
-        "retail_channel": title_case("shop_channel"),
-        "monitored_yn": flag("mc_code IS NOT NULL", "Monitored", words.OTHER),
+    return {
+        "shop_name": _in_shops(first_of(rules(by_state), decode(unit, words.SHOP_SPELLINGS), title_case(unit))),
+        "retail_channel": _in_shops(title_case("shop_channel")),
     }
-    return {name: f"if({channel_that('has_shops')}, {label}, '')" for name, label in labels.items()}
+
+
+def monitoring() -> Columns:
+    """Whether a shop's customer is monitored; empty text in the other channels."""
+    return {"monitored_yn": _in_shops(flag("mc_code IS NOT NULL", "Monitored", words.OTHER))}
+
+
+def _in_shops(label: Sql) -> Sql:
+    return f"if({channel_that('has_shops')}, {label}, '')"
 
 
 def wall_clock(conventions: Conventions = ORIGINAL) -> Columns:

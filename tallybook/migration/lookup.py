@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.functions.classify import rules
 from tallybook.functions.expressions import aliased, named
 from tallybook.migration.mapping import TARGET_FIELDS, dotted, mapped_columns, mapped_tables
-from tallybook.session import materialise, together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 
@@ -79,18 +78,13 @@ def resolve(names: DataFrame, identifier_map: DataFrame) -> DataFrame:
 
 
 def identifier_lookup(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Resolve every request, storing the new names in one table and the failures, with their reason, in another."""
+    """Store one row per request and new name, and read them back. Failures get a row too, and go to a report."""
     warehouse = warehouse or Warehouse.trial(spark)
-    inputs = Inputs(spark, source).checked(*SOURCES)
-    answers = materialise(resolve(*map(inputs.table, SOURCES)))
-    rows = answers.selectExpr("* EXCEPT (targets)", "explode_outer(targets) AS target")
-    failures = rows.where(f"NOT {IS_RESOLVED}").selectExpr("*", f"{REASON} AS reason")
-    resolved, failed = together(
-        spark,
-        lambda: warehouse.save("resolved_names", rows.where(IS_RESOLVED)),
-        lambda: warehouse.save("failed_requests", failures),
-    )
-    return resolved.unionByName(failed.drop("reason")).selectExpr("request_id", "target", "dotted_name", "status_code")
+    answers = resolve(*map(Inputs(spark, source).checked(*SOURCES).table, SOURCES))
+    stored = warehouse.save("resolved_names", answers.selectExpr("* EXCEPT (targets)", "explode_outer(targets) AS target"))
+    failures = stored.where(f"NOT {IS_RESOLVED}").selectExpr("* EXCEPT (target)", f"{REASON} AS reason")
+    warehouse.save("failed_requests", failures)
+    return stored.selectExpr("request_id", "target", "dotted_name", "status_code")
 
 
 def table_mapping_coverage(spark: SparkSession, source: str) -> DataFrame:

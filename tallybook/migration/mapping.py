@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.expressions import Sql, aliased, literal
+from tallybook.functions.expressions import Sql, aliased, literal, named
+from tallybook.operators.skew import salted_join
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
@@ -76,3 +77,12 @@ def flatten_identifier_map(spark: SparkSession, source: str, warehouse: Warehous
         lambda: warehouse.save("unreadable_schemas", unreadable),
     )
     return flat
+
+
+def mapping_target_collisions(spark: SparkSession, source: str) -> DataFrame:
+    """The old columns that share their new name with another, ignoring case, as the new catalog does."""
+    target = f"lower(concat_ws('.', {', '.join(TARGET_FIELDS)})) AS target"
+    old_name = ["src_schema", "src_table", "src_column"]
+    columns = mapped_columns(Inputs(spark, source).table("identifier_map")).where("is_complete").selectExpr(target, *old_name)
+    shared = columns.groupBy("target").agg(*named({"claimants": "count(*)"})).where("claimants > 1")
+    return salted_join(columns, shared, ["target"], spread_by=old_name)

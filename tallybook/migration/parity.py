@@ -7,15 +7,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import ONLINE
+from tallybook.functions import labels
 from tallybook.functions.clock import first_day, local_day
-from tallybook.functions.expressions import Columns, aliased, literal, named
+from tallybook.functions.expressions import Columns, Sql, aliased, literal, named
 from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE, IS_SETTLED
 from tallybook.functions.labels import college_league
-from tallybook.functions.measures import total_or_zero
+from tallybook.functions.measures import leg_totals, total_or_zero, totals
+from tallybook.functions.text import title_case
 from tallybook.operators.compare import DIFFERS, MATCH, NEW_ONLY, OLD_ONLY, reconcile
 from tallybook.operators.profile import aggregate_rows
 from tallybook.params import CONVERTED, CUTOVER, ORIGINAL, RunParams
-from tallybook.plans.scope import CHANNEL_DAY, is_recently_loaded
+from tallybook.plans.scope import CHANNEL_DAY, ChannelDays, is_recently_loaded
 from tallybook.plans.staging import check_sources, stage_refreshed
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
@@ -124,3 +126,52 @@ def lookback_missed_days(spark: SparkSession, source: str, run: RunParams = CUTO
     }
     days = Inputs(spark, source).legs().where(HAS_DAY).groupBy(*CHANNEL_DAY).agg(*named(figures))
     return days.where("updated_legs > 0 AND settled_legs = 0").drop("settled_legs")
+
+
+def merge_scope_leftovers(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
+    """The figures that the converted merge leaves in the daily mart although their legs are no longer reportable.
+
+    That merge replaces only channel-days with new rows, so it never clears a day whose bets were all reopened.
+    """
+    inputs = Inputs(spark, source)
+    legs = inputs.legs()
+    refreshed = ChannelDays.refreshed(legs, run).contains()
+    refilled = ChannelDays.of(legs.where(f"{refreshed} AND {IS_REPORTABLE}")).contains()
+    figures = {"mart_rows": "count(*)", **totals("gross_handle", "finance_revenue")}
+    return inputs.table("daily_mart").where(f"{refreshed} AND NOT {refilled}").groupBy(*CHANNEL_DAY).agg(*named(figures))
+
+
+def time_to_off_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The settled business that moves to another time-to-off band under the converted rules, by old and new band.
+
+    The original counts minute boundaries on New York's clock; the conversion counts elapsed minutes in UTC.
+    """
+    legs = Inputs(spark, source).legs().where(IS_SETTLED)
+    for band, rules in {"old_band": ORIGINAL, "new_band": CONVERTED}.items():
+        timed = legs.selectExpr("*", *aliased(labels.wall_clock(rules), "minutes_to_off"))
+        legs = timed.selectExpr("* EXCEPT (minutes_to_off)", f"{labels.timing()['time_to_off']} AS {band}")
+    return legs.groupBy("old_band", "new_band").agg(*named(leg_totals())).where(_per_group("old_band <> new_band"))
+
+
+def title_case_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The names on settled legs whose title case depends on whether punctuation starts a word, as engines differ on it.
+
+    A dashboard that filters on such a name under one spelling finds nothing under the other.
+    """
+    columns = ["competition_name", "event_name", "market_name", "business_unit_name"]
+    stacked = f"stack({len(columns)}, {', '.join(f'{literal(name)}, {name}' for name in columns)})"
+    spellings = {"after_spaces": title_case("raw_name"), "after_punctuation": title_case("raw_name", True)}
+    return (
+        Inputs(spark, source)
+        .legs()
+        .where(IS_SETTLED)
+        .selectExpr(f"{stacked} AS (column_name, raw_name)")
+        .groupBy("column_name", "raw_name")
+        .agg(*named({**spellings, "legs": "count(*)"}))
+        .where(_per_group("after_spaces <> after_punctuation"))
+    )
+
+
+def _per_group(condition: Sql) -> Sql:
+    """Tie a costly test of group keys to the group's count, or Spark would push it down and run it on every leg."""
+    return f"if(legs > 0, {condition}, false)"

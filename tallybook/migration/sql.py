@@ -3,9 +3,10 @@
 The mapping statements assume well-formed JSON without repeated names; malformed documents have tests of their own.
 """
 
-from tallybook.plans.sql import REFRESHED_DAYS, REFRESHED_LEGS, staged_rows
+from tallybook.functions.sql import MINUTES_TO_OFF, time_to_off
+from tallybook.plans.sql import MONEY_TOTALS, REFRESHED_DAYS, REFRESHED_LEGS, staged_rows
 from tallybook.sources.schemas import DIMENSIONS, INPUTS, MEASURES
-from tallybook.sources.sql import LEGS, new_york
+from tallybook.sources.sql import LEG_TOTALS, LEGS, new_york, title
 
 MAPPING = """
 map_tables AS (SELECT src_schema, t.key AS src_table, t.value AS members FROM identifier_map, json_each(mapping_json) t),
@@ -179,3 +180,38 @@ SELECT channel, settled_day_local, count(*) AS day_legs, count(*) FILTER (update
 FROM legs WHERE settled_day_local IS NOT NULL
 GROUP BY ALL HAVING updated_legs > 0 AND coalesce(max(settled_ts) < '2025-11-01', true)
 """
+
+MERGE_SCOPE_LEFTOVERS = f"""
+WITH {LEGS}, {REFRESHED_DAYS}
+SELECT channel, settled_day_local, count(*) AS mart_rows, {MONEY_TOTALS}
+FROM daily_mart
+SEMI JOIN (FROM refreshed_days EXCEPT SELECT channel, settled_day_local FROM reportable) USING (channel, settled_day_local)
+GROUP BY ALL
+"""
+
+TIME_TO_OFF_DRIFT = f"""
+WITH {LEGS}
+SELECT {time_to_off("boundaries")} AS old_band, {time_to_off("elapsed")} AS new_band, {LEG_TOTALS}
+FROM (SELECT *, {MINUTES_TO_OFF} AS boundaries, date_sub('minute', placed_ts, event_start_ts) AS elapsed FROM settled l)
+WHERE old_band <> new_band GROUP BY 1, 2
+"""
+
+TITLE_CASE_DRIFT = rf"""
+WITH {LEGS},
+names AS (
+    UNPIVOT (SELECT competition_name, event_name, market_name, business_unit_name FROM settled)
+    ON COLUMNS(*) INTO NAME column_name VALUE raw_name
+)
+SELECT column_name, raw_name, {title("raw_name")} AS after_spaces,
+    array_to_string(list_transform(regexp_extract_all(lower(raw_name), '(?s)[\pL\pN]+|.'), lambda w: upper(w[1]) || w[2:]), '')
+        AS after_punctuation,
+    uses AS legs
+FROM (SELECT column_name, raw_name, count(*) AS uses FROM names GROUP BY ALL) WHERE after_spaces <> after_punctuation
+"""
+
+MAPPING_TARGET_COLLISIONS = f"""
+WITH {MAPPING}
+SELECT lower(new_column) AS target, src_schema, src_table, src_column,
+    count(*) OVER (PARTITION BY lower(new_column)) AS claimants
+FROM map_columns WHERE new_column IS NOT NULL QUALIFY claimants > 1
+"""

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybook.functions.classify import flag
 from tallybook.functions.expressions import Sql, among, is_true, named
@@ -82,10 +81,16 @@ def finish_rewrite(table: Table) -> None:
         work.clear()
 
 
-def is_empty(table: Table) -> bool:
-    """Whether the table holds no rows, and none are waiting to be put back by ``finish_rewrite``."""
+def fill_if_empty(table: Table, fill: Callable[[], None]) -> None:
+    """Give an empty table its first content. What an unfinished attempt left doesn't count as content."""
     finish_rewrite(table)
-    return not table.partitions()
+    work = WorkArea(table.warehouse, f"{table.name}_fill")
+    if work.is_done("begun"):
+        table.drop_partitions(table.partitions())
+    if not table.partitions():
+        work.once("begun", lambda: None)
+        fill()
+        work.clear()
 
 
 def replace_where(
@@ -123,7 +128,8 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable
     ``combine`` reduces stored and new rows to one row per key. A scan of the key columns finds the partitions to
     rewrite; the others aren't read any further.
     """
-    if is_empty(table):
+    finish_rewrite(table)
+    if not table.partitions():
         publish(table, rows)
         return
     holders = keep_scope(table.read(), rows, keys).select(table.partition_by)
@@ -181,9 +187,10 @@ def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_file: int) -
         return rows.repartition(tasks, table.partition_by).sortWithinPartitions(*order)
 
     is_large = is_true(among(table.partition_by, large))
-    # A hash of the whole row ends the range key, so that one dominant cluster is split as well.
+    # A row's position in its stored file ends the range key, so that even a cluster of identical rows is split.
+    numbered = rows.where(is_large).selectExpr("*", "monotonically_increasing_id() AS _position")
     ranges = math.ceil(sum(large.values()) / rows_per_file)
-    split = rows.where(is_large).repartitionByRange(ranges, *order, F.xxhash64(*rows.columns))
+    split = numbered.repartitionByRange(ranges, *order, "_position").drop("_position")
     whole = rows.where(f"NOT {is_large}").repartition(tasks, table.partition_by)
     return whole.unionByName(split).sortWithinPartitions(*order)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallybook.functions.expressions import Sql, among, any_of, literal, named
 from tallybook.functions.measures import mart_totals
-from tallybook.operators.merge import finish_rewrite, is_empty, partition_sizes, publish, replace_where
+from tallybook.operators.merge import fill_if_empty, finish_rewrite, publish, replace_where
 from tallybook.params import RunParams
 from tallybook.plans.scope import ChannelDays, listed
 from tallybook.session import together
@@ -54,11 +54,11 @@ class Marts:
 
 def adopt_history(inputs: Inputs, *tables: Table) -> None:
     """Fill those of the day-level ``tables`` that are still empty with the daily mart that earlier runs left."""
-    empty = [table for table in tables if is_empty(table)]
-    if empty:
-        history = inputs.checked("daily_mart").table("daily_mart")
-        sizes = partition_sizes(empty[0], history)
-        together(inputs.spark, *[partial(publish, table, history, sizes=sizes) for table in empty])
+
+    def adopt(table: Table) -> None:
+        fill_if_empty(table, lambda: publish(table, inputs.checked("daily_mart").table("daily_mart")))
+
+    together(inputs.spark, *[partial(adopt, table) for table in tables])
 
 
 def replace_days(tables: Sequence[Table], scope: ChannelDays, rows: DataFrame | None = None) -> None:

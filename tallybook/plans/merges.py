@@ -11,7 +11,7 @@ from tallybook.functions.clock import first_day
 from tallybook.functions.expressions import literal, named
 from tallybook.functions.filters import IS_REPORTABLE
 from tallybook.functions.measures import leg_totals, totals
-from tallybook.operators.merge import finish_rewrite, is_empty, publish, upsert
+from tallybook.operators.merge import fill_if_empty, finish_rewrite, publish, upsert
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import replace_days
 from tallybook.plans.scope import CHANNEL_DAY, ChannelDays
@@ -57,10 +57,12 @@ def merge_channel_day_totals(
     inputs = Inputs(spark, source).checked(*[channel.table for channel in CHANNELS])
     target = (warehouse or Warehouse.trial(spark)).table("state_totals", "settled_day_local").create(STATE_TOTALS)
     money = ["gross_handle", "finance_revenue"]
-    if is_empty(target):
+
+    def start_from_history() -> None:
         history = inputs.table("daily_mart").groupBy(*CHANNEL_DAY, "state_id").agg(*named(totals(*money)))
         publish(target, materialise(history.selectExpr("*", "'kept' AS action")))
 
+    fill_if_empty(target, start_from_history)
     legs = inputs.legs()
     refreshed = legs.where(f"{IS_REPORTABLE} AND {ChannelDays.refreshed(legs, run).contains()}")
     fresh = refreshed.groupBy(*CHANNEL_DAY, *named(labels.origin(), "state_id")).agg(*named(leg_totals(), *money))
@@ -95,8 +97,7 @@ def latest_leg_upsert(
     legs = Inputs(spark, source).checked(ONLINE.table).table(ONLINE.table)
     current = (warehouse or Warehouse.trial(spark)).table("current_legs", "load_period", LEG_KEY).create(CURRENT_LEGS)
     start = literal(run.loaded_from)
-    if is_empty(current):
-        merge_legs(current, legs.where(f"updated_ts < {start}"))
+    fill_if_empty(current, lambda: merge_legs(current, legs.where(f"updated_ts < {start}")))
     merge_legs(current, legs.where(f"updated_ts >= {start}"))
     action = rules({f"updated_ts < {start}": "kept", f"first_loaded_ts < {start}": "updated"}, "inserted")
     return current.read().selectExpr(*LEG_KEY, *VERSION, f"{action} AS action")

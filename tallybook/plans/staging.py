@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CANADA, CHANNELS, ONLINE, RETAIL, Channel
 from tallybook.functions import labels, measures
-from tallybook.functions.expressions import Sql, aliased, among, literal, named, parsed
+from tallybook.functions.expressions import Sql, aliased, among, literal, named
 from tallybook.functions.filters import IS_REPORTABLE
 from tallybook.operators.joins import assert_unique
 from tallybook.params import CUTOVER, Conventions, RunParams
@@ -17,9 +17,25 @@ from tallybook.plans import enrich
 from tallybook.plans.scope import ChannelDays
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
-from tallybook.sources.schemas import DAILY_MART, DIMENSIONS
+from tallybook.sources.schemas import DAILY_MART, DETAIL_COLUMNS, DIMENSIONS
 from tallybook.sources.warehouse import Warehouse
 
+# What the naming rules read from a leg.
+RAW_KEYS = (
+    "channel",
+    "source_system",
+    "state_code",
+    "business_unit_name",
+    "shop_channel",
+    "settled_on",
+    "settled_day_local",
+    "event_on",
+    "event_name",
+    "price_type_code",
+    *enrich.MARKET_KEY,
+    *DETAIL_COLUMNS,
+)
+
 CONTROL_TOTALS = measures.totals(
     "gross_handle",
     "free_bet_handle",
@@ -57,38 +73,41 @@ def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel
     feeds = among("feed", {channel.risk_feed for channel in channels})
     features = enrich.current_features(inputs.table("risk_features"), run).where(feeds)
     legs = enrich.with_features(reduce(DataFrame.unionByName, map(legs_of, channels)), features)
-    return summarise(enrich.with_groupings(legs, inputs.table("market_groupings"), run.conventions), run.conventions)
+    return named_totals(banded_totals(legs, run.conventions), inputs.table("market_groupings"), run.conventions)
+
+
+def banded_totals(legs: DataFrame, conventions: Conventions) -> DataFrame:
+    """Unrounded totals of enriched legs by their bands and flags and their still raw names."""
+    bands = {
+        **labels.monitoring(),
+        **labels.timing(),
+        **labels.shape(conventions),
+        **labels.bands(conventions),
+        **labels.promotion(),
+        **labels.liability(),
+        **labels.margin_known(),
+    }
+    amounts = {**measures.base(), **measures.expected(), **measures.overridden(), **measures.matched()}
+    sums = {name: f"sum({amount})" for name, amount in amounts.items()}
+    return enrich.with_wall_clock(legs, conventions).groupBy(*RAW_KEYS, *named(bands)).agg(*named(sums))
 
 
-def summarise(legs: DataFrame, conventions: Conventions) -> DataFrame:
-    """Label enriched legs and total them to one row per combination of the 35 dimensions.
+def named_totals(totals: DataFrame, groupings: DataFrame, conventions: Conventions) -> DataFrame:
+    """Mart rows from ``banded_totals``: names are cleaned, rows that now look alike are merged, and sums are rounded.
 
-    The 47 columns are derived in two projections. Spark generates one method for each; a single one would exceed the
-    8,000 bytes up to which the JVM compiles a method, and every leg would pass through the interpreter.
+    Working on totals, the costly text functions run once per group rather than once per leg. The split also keeps
+    each generated method under the 8,000 bytes beyond which the JVM no longer compiles it.
     """
-    first = {
-        **labels.wall_clock(conventions),
-        **measures.base(),
-        **measures.expected(),
-        **measures.overridden(),
-        **measures.matched(),
-    }
-    second = {
+    columns = {
         **{name: name for name in DAILY_MART},
         **labels.origin(),
         **labels.shop(),
         **labels.calendar(),
-        **labels.timing(),
         **labels.sport(conventions),
         **labels.market(),
         **labels.display(conventions),
-        **labels.shape(conventions),
-        **labels.bands(conventions),
-        **labels.promotion(),
-        **labels.liability(),
-        **labels.margin_known(),
     }
-    labelled = legs.withColumns(parsed(first)).selectExpr(*aliased(second))
+    labelled = enrich.with_groupings(totals, groupings, conventions).selectExpr(*aliased(columns))
     return labelled.groupBy(*DIMENSIONS).agg(*named(measures.mart_totals()))
 
 

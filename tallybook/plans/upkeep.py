@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CHANNELS
 from tallybook.functions.expressions import among, is_true, named
-from tallybook.operators.merge import append, compact, is_empty
+from tallybook.operators.merge import append, compact, fill_if_empty
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import (
     HOLDS_DETAIL,
@@ -88,9 +88,8 @@ def mart_compaction(spark: SparkSession, source: str, warehouse: Warehouse | Non
 
     An empty mart first receives the inherited history channel by channel, which leaves each day in several files.
     """
-    marts = Marts.open(warehouse or Warehouse.trial(spark))
-    if is_empty(marts.daily):
-        append_by_channel(marts.daily, Inputs(spark, source).checked("daily_mart").table("daily_mart"))
+    inputs, marts = Inputs(spark, source), Marts.open(warehouse or Warehouse.trial(spark))
+    fill_if_empty(marts.daily, lambda: append_by_channel(marts.daily, inputs.checked("daily_mart").table("daily_mart")))
     outcome = compact(marts.daily)
     log.info("%s: %s", marts.daily.name, outcome)
     figures = ", ".join(f"{value}L AS {name}" for name, value in asdict(outcome).items())

@@ -1,6 +1,7 @@
 """What the input checks must return on the cutover date, in DuckDB's SQL. The tests compare the checks with it."""
 
 from tallybook.functions.sql import EM_POPULATED
+from tallybook.sources.schemas import DIMENSIONS
 from tallybook.sources.sql import JOIN_FEATURES, JOIN_GROUPING, LEGS, ON_FEATURES, ON_PROFILE
 
 LEG_VALIDATION = f"""
@@ -121,3 +122,13 @@ SELECT *, EXISTS (
         AND lower(trim(g.market_name, ' ')) = lower(trim(m.market_name, ' '))) AS near_match
 FROM missing m
 """
+
+MART_GRAIN_CHECK = f"""
+SELECT channel, settled_day_local, count(*) FILTER (position = 2) AS repeated_combinations, count(*) AS surplus_rows,
+    sum(gross_handle)::DOUBLE AS surplus_handle
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {", ".join(DIMENSIONS)} ORDER BY gross_handle DESC) AS position
+    FROM daily_mart
+)
+WHERE position > 1 GROUP BY ALL
+"""

@@ -59,7 +59,7 @@ def price_limit_bands(spark: SparkSession, source: str) -> DataFrame:
 
 def shop_labels(spark: SparkSession, source: str) -> DataFrame:
     """Retail business by shop, sales point and whether the customer is monitored."""
-    return totals_by(Inputs(spark, source).legs([RETAIL]), labels.shop())
+    return totals_by(Inputs(spark, source).legs([RETAIL]), {**labels.shop(), **labels.monitoring()})
 
 
 def local_calendar(spark: SparkSession, source: str) -> DataFrame:

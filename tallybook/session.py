@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A nightly run generates several hundred classes; the default cache of 100 would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job ships code of its own, and a class loader per session keeps streams from reusing compiled classes.

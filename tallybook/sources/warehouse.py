@@ -128,16 +128,10 @@ class Table:
         return [None if value == NULL_PARTITION else value for value in values]
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and schema, and read them back."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        if self.partition_by:
-            self.drop()
-            self.create(dict(rows.dtypes)).append(rows)
-        elif self._keeps_files():
-            writer.saveAsTable(self.identifier, path=self.location)
-        else:
-            writer.saveAsTable(self.identifier)
-        return self.read()
+        """Make ``rows`` the whole content and the schema of an unpartitioned table, and read them back."""
+        place = {"path": self.location} if self._keeps_files() else {}
+        rows.write.saveAsTable(self.identifier, format="parquet", mode="overwrite", **place)
+        return self.spark.table(self.identifier)
 
     def append(self, rows: DataFrame) -> None:
         self._in_table_order(rows).write.insertInto(self.identifier, overwrite=False)

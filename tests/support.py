@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.session import build_session
 from tallybook.sources.schemas import INPUTS
+from tallybook.sources.warehouse import Table, Warehouse
 
 
 def local_session(scratch: Path, cores: int = 8, **settings: str) -> SparkSession:
@@ -20,7 +23,6 @@ def local_session(scratch: Path, cores: int = 8, **settings: str) -> SparkSessio
         f"local[{cores}]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -79,3 +81,22 @@ def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-8)
     return got == wanted
+
+
+def data_files(table: Table) -> dict[str, set[str]]:
+    """The names of a partitioned table's Parquet files on disk, by partition value."""
+    folders = [path for path in local_path(table.location).iterdir() if "=" in path.name]
+    return {path.name.partition("=")[2]: {file.name for file in path.glob("*.parquet")} for path in folders}
+
+
+def local_path(location: str) -> Path:
+    return Path(urlparse(location).path)
+
+
+def table_names(warehouse: Warehouse) -> set[str]:
+    return {row.tableName for row in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()}
+
+
+def as_new_session_sees(warehouse: Warehouse) -> Warehouse:
+    """The same folder under a catalog entry that knows none of its tables."""
+    return Warehouse(warehouse.spark, f"reopened_{uuid.uuid4().hex}", warehouse.location)
