@@ -6,7 +6,8 @@ from tallybook.sources.sql import new_york, title
 def league(like: str = "ILIKE") -> str:
     college = f"(l.competition_name {like} '%ncaa%' OR l.competition_name {like} '%college%')"
     return f"""CASE
-        WHEN l.sport_name || '/' || l.competition_name IN ('baseball/mlb', 'basketball/nba', 'football/nfl', 'hockey/nhl')
+        WHEN l.sport_name || '/' || l.competition_name
+            IN ('baseball/mlb', 'basketball/nba', 'football/nfl', 'hockey/nhl')
             THEN upper(l.competition_name)
         WHEN l.sport_name IN ('basketball', 'football') AND {college} THEN 'NCAA' || upper(l.sport_name[1]) END"""
 
@@ -74,7 +75,9 @@ PRICE_GROUP = band(
     """'1.00 - 1.50', '1.51 - 1.90', '1.91 - 2.10', '2.11 - 3.33', '3.34 - 7.00', '7.01 - 15.00', '15.01 - 51.00',
     '51.01 +'""",
 )
-PERCENT_MAX = band("percent_max_bet", "0.1, 0.3, 0.8, 1", "'0% - 10%', '11% - 30%', '31% - 80%', '81% - 100%', '> 100%'")
+PERCENT_MAX = band(
+    "percent_max_bet", "0.1, 0.3, 0.8, 1", "'0% - 10%', '11% - 30%', '31% - 80%', '81% - 100%', '> 100%'"
+)
 ADJUSTED_FACTOR = band("stake_factor", "0.1, 0.3, 1", "'0.01 - 0.10', '0.11 - 0.30', '0.31 - 0.99', '1.01 +'")
 STAKE_FACTOR_GROUP = f"if(coalesce(stake_factor, 1) = 1, '1.00', {ADJUSTED_FACTOR})"
 FREE_BET = "if(free_bet > 0, 'Free Bet', 'Cash Bet')"

@@ -45,7 +45,8 @@ def parse_names(names: DataFrame) -> DataFrame:
     """
     schema, table, column = [f"if(size(pieces) IN (2, 3), get(pieces, {position}), NULL)" for position in range(3)]
     parts = {"src_schema": schema, "src_table": table, "src_column": f"nullif({column}, '')"}
-    return names.selectExpr("*", r"split(dotted_name, r'\.') AS pieces").selectExpr("* EXCEPT (pieces)", *aliased(parts))
+    split = names.selectExpr("*", r"split(dotted_name, r'\.') AS pieces")
+    return split.selectExpr("* EXCEPT (pieces)", *aliased(parts))
 
 
 def resolve(names: DataFrame, identifier_map: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def identifier_lookup(spark: SparkSession, source: str, warehouse: Warehouse | N
     """Store one row per request and new name, and read them back. Failures get a row too, and go to a report."""
     warehouse = warehouse or Warehouse.trial(spark)
     answers = resolve(*map(Inputs(spark, source).checked(*SOURCES).table, SOURCES))
-    stored = warehouse.save("resolved_names", answers.selectExpr("* EXCEPT (targets)", "explode_outer(targets) AS target"))
+    per_target = answers.selectExpr("* EXCEPT (targets)", "explode_outer(targets) AS target")
+    stored = warehouse.save("resolved_names", per_target)
     failures = stored.where(f"NOT {IS_RESOLVED}").selectExpr("* EXCEPT (target)", f"{REASON} AS reason")
     warehouse.save("failed_requests", failures)
     return stored.selectExpr("request_id", "target", "dotted_name", "status_code")

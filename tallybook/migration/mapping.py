@@ -59,10 +59,11 @@ def mapped_tables(identifier_map: DataFrame) -> DataFrame:
 def mapped_columns(identifier_map: DataFrame) -> DataFrame:
     """One row per old column: its target fields, null where missing, and whether it ``is_complete``."""
     fields = {name: f"nullif(target.{name}, '')" for name in TARGET_FIELDS}
+    fields["is_complete"] = f"{dotted('target', TARGET_FIELDS)} IS NOT NULL"
     return (
         mapped_tables(identifier_map)
         .selectExpr("src_schema", "src_table", "inline(columns) AS (src_column, target)")
-        .selectExpr("* EXCEPT (target)", *aliased(fields), f"{dotted('target', TARGET_FIELDS)} IS NOT NULL AS is_complete")
+        .selectExpr("* EXCEPT (target)", *aliased(fields))
     )
 
 
@@ -83,6 +84,7 @@ def mapping_target_collisions(spark: SparkSession, source: str) -> DataFrame:
     """The old columns that share their new name with another, ignoring case, as the new catalog does."""
     target = f"lower(concat_ws('.', {', '.join(TARGET_FIELDS)})) AS target"
     old_name = ["src_schema", "src_table", "src_column"]
-    columns = mapped_columns(Inputs(spark, source).table("identifier_map")).where("is_complete").selectExpr(target, *old_name)
+    complete = mapped_columns(Inputs(spark, source).table("identifier_map")).where("is_complete")
+    columns = complete.selectExpr(target, *old_name)
     shared = columns.groupBy("target").agg(*named({"claimants": "count(*)"})).where("claimants > 1")
     return salted_join(columns, shared, ["target"], spread_by=old_name)

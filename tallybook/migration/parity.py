@@ -138,7 +138,8 @@ def merge_scope_leftovers(spark: SparkSession, source: str, run: RunParams = CUT
     refreshed = ChannelDays.refreshed(legs, run).contains()
     refilled = ChannelDays.of(legs.where(f"{refreshed} AND {IS_REPORTABLE}")).contains()
     figures = {"mart_rows": "count(*)", **totals("gross_handle", "finance_revenue")}
-    return inputs.table("daily_mart").where(f"{refreshed} AND NOT {refilled}").groupBy(*CHANNEL_DAY).agg(*named(figures))
+    left_over = inputs.table("daily_mart").where(f"{refreshed} AND NOT {refilled}")
+    return left_over.groupBy(*CHANNEL_DAY).agg(*named(figures))
 
 
 def time_to_off_drift(spark: SparkSession, source: str) -> DataFrame:

@@ -9,10 +9,12 @@ from tallybook.sources.schemas import DIMENSIONS, INPUTS, MEASURES
 from tallybook.sources.sql import LEG_TOTALS, LEGS, new_york, title
 
 MAPPING = """
-map_tables AS (SELECT src_schema, t.key AS src_table, t.value AS members FROM identifier_map, json_each(mapping_json) t),
+map_tables AS (SELECT src_schema, t.key AS src_table, t.value AS members
+    FROM identifier_map, json_each(mapping_json) t),
 map_columns AS (
     SELECT src_schema, src_table, c.key AS src_column,
-        nullif(c.value ->> 'delta_catalog', '') AS delta_catalog, nullif(c.value ->> 'delta_schema', '') AS delta_schema,
+        nullif(c.value ->> 'delta_catalog', '') AS delta_catalog,
+        nullif(c.value ->> 'delta_schema', '') AS delta_schema,
         nullif(c.value ->> 'delta_table', '') AS delta_table, nullif(c.value ->> 'delta_column', '') AS delta_column,
         delta_catalog || '.' || delta_schema || '.' || delta_table AS new_table,
         new_table || '.' || delta_column AS new_column
@@ -34,7 +36,8 @@ answers AS (
         CASE WHEN NOT well_formed THEN 1 WHEN mapping_json IS NULL THEN 2 WHEN members IS NULL THEN 3
              WHEN asked.src_column IS NULL THEN if(new_tables IS NULL, 6, 0)
              WHEN map_columns.src_column IS NULL THEN 4 WHEN new_column IS NULL THEN 5 ELSE 0 END AS status_code,
-        CASE WHEN status_code > 0 THEN [NULL] WHEN asked.src_column IS NULL THEN new_tables ELSE [new_column] END AS targets
+        CASE WHEN status_code > 0 THEN [NULL] WHEN asked.src_column IS NULL THEN new_tables
+            ELSE [new_column] END AS targets
     FROM asked
     LEFT JOIN identifier_map USING (src_schema)
     LEFT JOIN map_tables USING (src_schema, src_table)
@@ -74,7 +77,9 @@ SELECT file_name, count(*) AS requests, count(DISTINCT dotted_name) FILTER (stat
 FROM answers GROUP BY ALL
 """
 
-COLUMN_COUNTS = ", ".join(f"{{'src_column': '{name}', 'non_null_count': count({name})}}" for name in INPUTS["legs_online"])
+COLUMN_COUNTS = ", ".join(
+    f"{{'src_column': '{name}', 'non_null_count': count({name})}}" for name in INPUTS["legs_online"]
+)
 
 APPLY_COLUMN_MAP = f"""
 WITH {MAPPING},
@@ -115,14 +120,16 @@ FROM legs_retail
 PARALLEL_RUN_RECONCILE = f"""
 WITH {LEGS},
 original AS (
-    SELECT channel, {new_york("settled_ts")}::DATE AS settled_day, count(*) AS n, sum(gross_stake) AS stake, sum(ggr) AS ggr
+    SELECT channel, {new_york("settled_ts")}::DATE AS settled_day, count(*) AS n, sum(gross_stake) AS stake,
+        sum(ggr) AS ggr
     FROM reportable WHERE settled_ts IS NOT NULL GROUP BY ALL
 ),
 converted AS (
     SELECT channel, settled_ts::DATE AS settled_day, count(*) AS n, sum(gross_stake) AS stake, sum(ggr) AS ggr
     FROM reportable WHERE settled_ts IS NOT NULL GROUP BY ALL
 )
-SELECT channel, settled_day, o.n AS old_legs, c.n AS new_legs, o.stake::DOUBLE AS old_handle, c.stake::DOUBLE AS new_handle,
+SELECT channel, settled_day, o.n AS old_legs, c.n AS new_legs, o.stake::DOUBLE AS old_handle,
+    c.stake::DOUBLE AS new_handle,
     o.ggr::DOUBLE AS old_revenue, c.ggr::DOUBLE AS new_revenue,
     CASE WHEN c.n IS NULL THEN 'old_only' WHEN o.n IS NULL THEN 'new_only'
          WHEN o.n = c.n AND o.stake = c.stake AND o.ggr = c.ggr THEN 'match' ELSE 'differs' END AS verdict
@@ -185,7 +192,8 @@ MERGE_SCOPE_LEFTOVERS = f"""
 WITH {LEGS}, {REFRESHED_DAYS}
 SELECT channel, settled_day_local, count(*) AS mart_rows, {MONEY_TOTALS}
 FROM daily_mart
-SEMI JOIN (FROM refreshed_days EXCEPT SELECT channel, settled_day_local FROM reportable) USING (channel, settled_day_local)
+SEMI JOIN (FROM refreshed_days EXCEPT SELECT channel, settled_day_local FROM reportable)
+    USING (channel, settled_day_local)
 GROUP BY ALL
 """
 
@@ -203,7 +211,8 @@ names AS (
     ON COLUMNS(*) INTO NAME column_name VALUE raw_name
 )
 SELECT column_name, raw_name, {title("raw_name")} AS after_spaces,
-    array_to_string(list_transform(regexp_extract_all(lower(raw_name), '(?s)[\pL\pN]+|.'), lambda w: upper(w[1]) || w[2:]), '')
+    array_to_string(
+        list_transform(regexp_extract_all(lower(raw_name), '(?s)[\pL\pN]+|.'), lambda w: upper(w[1]) || w[2:]), '')
         AS after_punctuation,
     uses AS legs
 FROM (SELECT column_name, raw_name, count(*) AS uses FROM names GROUP BY ALL) WHERE after_spaces <> after_punctuation

@@ -96,7 +96,7 @@ def legs_conformed_union(spark: SparkSession, source: str, warehouse: Warehouse
 
 
 def legs_export_reload(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Carry the retail legs through CSV files into a typed table, prove that it equals them, and return its main columns."""
+    """Carry the retail legs through CSV into a typed table, prove that nothing changed, and return its main columns."""
     warehouse = warehouse or Warehouse.trial(spark)
     legs, schema = Inputs(spark, source).checked(RETAIL.table).table(RETAIL.table), INPUTS[RETAIL.table]
     transfer = warehouse.folder(f"transfers/{uuid.uuid4().hex}")

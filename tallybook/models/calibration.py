@@ -58,7 +58,7 @@ def _likelihood_sums(outcomes: DataFrame, searches: dict[str, _Search]) -> list[
 
 
 def fit_logistic_lines(outcomes: DataFrame) -> DataFrame:
-    """Maximum-likelihood ``intercept`` and ``slope`` per channel, from rows of ``channel``, ``x``, ``legs`` and ``wins``.
+    """Maximum-likelihood ``intercept`` and ``slope`` per ``channel``, from counts of ``legs`` and ``wins`` by ``x``.
 
     All channels advance in the same pass, and a pass returns six sums per channel. The coefficients are null unless
     wins and losses overlap in ``x``, since no single finite best exists otherwise.

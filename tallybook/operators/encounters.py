@@ -37,7 +37,8 @@ class Encounters:
 
         A slot's actors are tied to the least of them, who is tied to the least of the next slot if the two slots meet.
         """
-        slots = self._visits.groupBy(*SCENE).agg(*named({"b": "min(actor)", "first": "min(first)", "last": "max(last)"}))
+        extremes = {"b": "min(actor)", "first": "min(first)", "last": "max(last)"}
+        slots = self._visits.groupBy(*SCENE).agg(*named(extremes))
         inside = self._join(self._visits.selectExpr(*SCENE, "actor AS a"), slots, SCENE, ["a"])
         following = slots.selectExpr("place", "slot - 1 AS slot", "b AS a", "first AS next_first")
         across = slots.join(following, SCENE).where(f"next_first - last <= {self._reach}")

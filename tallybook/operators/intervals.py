@@ -81,7 +81,8 @@ def _busy(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, row
     census = rows.selectExpr(*keys, f"{at} AS moment", "true AS is_row").union(
         periods.selectExpr(*keys, "start_ts", "false")
     )
-    load = f"greatest(count_if(is_row) / {rows_per_part}, least(count_if(is_row), count_if(NOT is_row)) / {SHORT_HISTORY})"
+    row_count, period_count = "count_if(is_row)", "count_if(NOT is_row)"
+    load = f"greatest({row_count} / {rows_per_part}, least({row_count}, {period_count}) / {SHORT_HISTORY})"
     return time_slices(census, keys, ticks("moment"), load)
 
 

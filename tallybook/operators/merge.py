@@ -57,8 +57,12 @@ def publish(
 ) -> None:
     """Overwrite the partitions that occur in ``rows``, and drop those of ``partitions`` that don't.
 
-    ``rows`` must be stored outside the table, so that publishing can simply be repeated after a failure.
+    An unpartitioned table is replaced whole. ``rows`` must be stored outside the table, so that publishing can simply
+    be repeated after a failure.
     """
+    if not table.partition_by:
+        table.replace(rows)
+        return
     sizes = partition_sizes(table, rows) if sizes is None else sizes
     if sizes:
         table.overwrite_partitions(_in_files(table, rows, sizes, rows_per_file))

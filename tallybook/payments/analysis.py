@@ -28,6 +28,7 @@ def _attempts(inputs: Inputs, *columns: str) -> DataFrame:
 
 def decline_rates_by_issuer(spark: SparkSession, source: str, since: date = STANDARD_CUTOFF) -> DataFrame:
     """How often each issuing bank declines deposits on each card network, and the answer it most often gives."""
+    answers = {"network": NETWORK, "code": "if(is_declined, response_code, NULL)"}
     declines = "sum(if(is_declined, deposits, 0))"
     figures = {
         "attempts": "sum(deposits)",
@@ -39,7 +40,7 @@ def decline_rates_by_issuer(spark: SparkSession, source: str, since: date = STAN
     return (
         _attempts(Inputs(spark, source), "deposit_ts", "deposit_amount")
         .where(f"deposit_ts >= {literal(since)}")
-        .groupBy("issuing_bank", "is_declined", *named({"network": NETWORK, "code": "if(is_declined, response_code, NULL)"}))
+        .groupBy("issuing_bank", "is_declined", *named(answers))
         .agg(*named({"deposits": "count(*)", "amount": "sum(deposit_amount)"}))
         .groupBy("issuing_bank", "network")
         .agg(*named(figures))
@@ -81,8 +82,13 @@ def betting_after_deposit(spark: SparkSession, source: str) -> DataFrame:
         span=BETTING_WINDOW,
         amounts={"legs": "1", "stake": "gross_stake"},
     )
-    figures = {"attempts": "count(*)", "followed_by_bet": "count_if(legs > 0)", "following_handle": total_or_zero("stake")}
-    return followed.groupBy(*named({"deposit_month": first_day("deposit_ts", "month")}), "is_declined").agg(*named(figures))
+    figures = {
+        "attempts": "count(*)",
+        "followed_by_bet": "count_if(legs > 0)",
+        "following_handle": total_or_zero("stake"),
+    }
+    groups = {"deposit_month": first_day("deposit_ts", "month"), "is_declined": "is_declined"}
+    return followed.groupBy(*named(groups)).agg(*named(figures))
 
 
 def deposit_gateway_reconcile(spark: SparkSession, source: str) -> DataFrame:
@@ -104,5 +110,7 @@ def deposit_gateway_reconcile(spark: SparkSession, source: str) -> DataFrame:
         .selectExpr("deposit_id", "transaction_id", f"{rules(issues)} AS issue", "deposit_amount", "requested_amount")
         .where("issue IS NOT NULL")
     )
-    unclaimed = charges.where("is_shared IS NULL").selectExpr("transaction_id", "'no_deposit' AS issue", "requested_amount")
+    unclaimed = charges.where("is_shared IS NULL").selectExpr(
+        "transaction_id", "'no_deposit' AS issue", "requested_amount"
+    )
     return broken.unionByName(unclaimed, allowMissingColumns=True)

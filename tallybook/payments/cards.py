@@ -34,14 +34,14 @@ class Processor:
     fixed_fee: Decimal | None = None
     rate: Decimal | None = None
     accounts: Sequence[str] = ()
-    account_fragments: Sequence[str] = ()
+    fragments: Sequence[str] = ()
 
 
 # The last processor takes every account that no other claims.
 PROCESSORS = (
     Processor("Teak", Decimal("0.06"), Decimal("0.0015"), accounts=("book_tf", "skill_tf")),
     Processor("Cedar", accounts=("book_bank",)),
-    Processor("Willow", Decimal("0.05"), Decimal("0.001"), accounts=("book_east",), account_fragments=("wp",)),
+    Processor("Willow", Decimal("0.05"), Decimal("0.001"), accounts=("book_east",), fragments=("wp",)),
     Processor("Alder", Decimal("0.01"), Decimal("0.0001")),
 )
 
@@ -66,7 +66,7 @@ def with_fees(cards: DataFrame, processors: Sequence[Processor] = PROCESSORS) ->
     """Add the ``processor`` and its fees: a fixed one on every attempt and a variable one on settled charges."""
     account = "merchant_account_id"
     exact = {among(account, each.accounts): each.name for each in processors if each.accounts}
-    partial = {contains_any(account, each.account_fragments): each.name for each in processors if each.account_fragments}
+    partial = {contains_any(account, each.fragments): each.name for each in processors if each.fragments}
     processor = rules({**exact, **partial}, processors[-1].name)
 
     fixed = rules({f"processor = {literal(each.name)}": each.fixed_fee for each in processors})

@@ -37,7 +37,8 @@ FROM cards WHERE deposit_ts >= '2023-01-01'
 CARD_DECLINES_BOTH_CUTOFFS = f"""
 WITH {CARDS}
 SELECT cutoff, date_trunc('month', deposit_ts)::DATE AS deposit_month, processor, count(*) AS row_count,
-    sum(deposit_amount)::DOUBLE AS deposit_amount, sum(fixed)::DOUBLE AS fee_fixed, sum(variable)::DOUBLE AS fee_variable,
+    sum(deposit_amount)::DOUBLE AS deposit_amount, sum(fixed)::DOUBLE AS fee_fixed,
+    sum(variable)::DOUBLE AS fee_variable,
     sum(fixed + variable)::DOUBLE AS fees_total
 FROM (SELECT *, unnest([DATE '2022-07-01', DATE '2023-01-01']) AS cutoff FROM cards)
 WHERE deposit_ts >= cutoff GROUP BY ALL
@@ -50,7 +51,8 @@ counted AS (
     FROM attempts WHERE deposit_ts >= '2023-01-01'
 )
 SELECT issuing_bank, network, count(*) AS attempts, count(*) FILTER (is_declined) AS declines,
-    avg(is_declined::INT) AS decline_rate, coalesce(sum(deposit_amount) FILTER (is_declined), 0)::DOUBLE AS declined_amount,
+    avg(is_declined::INT) AS decline_rate,
+    coalesce(sum(deposit_amount) FILTER (is_declined), 0)::DOUBLE AS declined_amount,
     first(response_code ORDER BY alike DESC, response_code) FILTER (is_declined AND response_code IS NOT NULL)
         AS top_response_code
 FROM counted GROUP BY ALL
@@ -73,7 +75,8 @@ SELECT date_trunc('month', deposit_ts)::DATE AS deposit_month, is_declined, coun
     count(DISTINCT deposit_id) FILTER (bet_id IS NOT NULL) AS followed_by_bet,
     coalesce(sum(gross_stake), 0)::DOUBLE AS following_handle
 FROM attempts a
-LEFT JOIN legs_online l ON l.user_id = a.user_id AND placed_ts >= deposit_ts AND placed_ts < deposit_ts + INTERVAL 24 HOUR
+LEFT JOIN legs_online l ON l.user_id = a.user_id AND placed_ts >= deposit_ts AND placed_ts < deposit_ts
+    + INTERVAL 24 HOUR
 WHERE a.user_id IS NOT NULL GROUP BY ALL
 """
 
@@ -83,7 +86,8 @@ SELECT deposit_id, transaction_id,
          WHEN transaction_id IS NULL THEN 'no_transaction'
          WHEN count(*) OVER (PARTITION BY transaction_id) > 1 THEN 'shared_transaction'
          WHEN deposit_amount IS DISTINCT FROM requested_amount THEN 'amount_differs'
-         WHEN coalesce(payment_status = 'completed', false) <> coalesce(transaction_status IN ('settled', 'settling'), false)
+         WHEN coalesce(payment_status = 'completed', false)
+             <> coalesce(transaction_status IN ('settled', 'settling'), false)
             THEN 'status_differs' END AS issue,
     deposit_amount, requested_amount
 FROM (SELECT DISTINCT * FROM deposits WHERE payment_method = 'card_gateway')

@@ -23,8 +23,8 @@ STAMPED_TIMES = {INTRADAY_RUN: ["intra_update_ts"], FULL_RUN: ["intra_update_ts"
 
 
 def open_ledger(warehouse: Warehouse) -> Table:
-    """The ledger, stored by schema so that a run never rewrites the entries of other teams."""
-    return warehouse.table("run_ledger", "schema_name").create(LEDGER)
+    """The warehouse's ledger, with one row per table; created empty if absent."""
+    return warehouse.table("run_ledger").create(LEDGER)
 
 
 def stamped(entries: DataFrame, schema: str, tables: Sequence[str], run_type: str, finished: datetime) -> DataFrame:
@@ -46,4 +46,4 @@ def record_run(ledger: Table, schema: str, tables: Sequence[str], run_type: str,
     """Stamp a finished run in the stored ledger."""
     if tables and run_type in STAMPED_TIMES:
         finish_rewrite(ledger)
-        rewrite(ledger, stamped(ledger.read([schema]), schema, tables, run_type, finished))
+        rewrite(ledger, stamped(ledger.read(), schema, tables, run_type, finished))

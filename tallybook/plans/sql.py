@@ -27,7 +27,9 @@ def staged_rows(legs: str, converted: bool = False) -> str:
         "shop_name": f"if({retail}, {rule.SHOP_NAME}, '')",
         "retail_channel": f"if({retail}, {title('shop_channel')}, '')",
         "monitored_yn": f"if({retail}, {rule.MONITORED}, '')",
-        **{f"settled_{unit}": f"date_trunc('{unit}', {local('settled_ts')})::TIMESTAMP" for unit in ("month", "week", "day")},
+        "settled_month": f"date_trunc('month', {local('settled_ts')})::TIMESTAMP",
+        "settled_week": f"date_trunc('week', {local('settled_ts')})::TIMESTAMP",
+        "settled_day": f"{local('settled_ts')}::DATE::TIMESTAMP",
         "settled_day_local": "settled_day_local",
         "sport_group": rule.sport_group(like),
         "sport_name": rule.SPORT_NAME,
@@ -50,7 +52,8 @@ def staged_rows(legs: str, converted: bool = False) -> str:
         "free_bet_yn": rule.FREE_BET,
         "profit_boost_yn": rule.PROFIT_BOOST,
         "stake_factor_group": rule.STAKE_FACTOR_GROUP,
-        "liability_group": "if(channel = 'US Online' AND source_system = 'v2', coalesce(p.liability_group, 'Unreviewed'), '')",
+        "liability_group": """if(channel = 'US Online' AND source_system = 'v2',
+            coalesce(p.liability_group, 'Unreviewed'), '')""",
         "em_populated_yn": rule.EM_POPULATED,
         "bet_count": "bet_portion",
         "gross_handle": "gross_stake",
@@ -92,7 +95,8 @@ def monthly_of(daily: str) -> str:
 
 
 def control_totals(channel: str, split_by: str) -> str:
-    figures = "gross_handle free_bet_handle finance_revenue trading_revenue exp_handle override_handle matched_all_stake"
+    figures = """gross_handle free_bet_handle finance_revenue trading_revenue
+        exp_handle override_handle matched_all_stake"""
     return f"""
     SELECT state_id, settled_day_local, {split_by}, em_populated_yn,
         {", ".join(f"sum({name})::DOUBLE AS {name}" for name in figures.split())}

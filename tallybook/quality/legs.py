@@ -39,12 +39,14 @@ def leg_validation(spark: SparkSession, source: str, warehouse: Warehouse | None
 
     def rejected(channel: Channel) -> DataFrame:
         legs = inputs.table(channel.table)
-        return legs.selectExpr(f"{literal(channel.name)} AS channel", "*", f"{REASONS} AS reasons").where("reasons <> ''")
+        judged = legs.selectExpr(f"{literal(channel.name)} AS channel", "*", f"{REASONS} AS reasons")
+        return judged.where("reasons <> ''")
 
     def quarantine() -> DataFrame:
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
         stored = warehouse.save("legs_quarantine", reduce(unite, map(rejected, CHANNELS)))
-        by_rule = stored.selectExpr("channel", "explode(split(reasons, ',')) AS rule_name").groupBy("channel", "rule_name")
+        broken = stored.selectExpr("channel", "explode(split(reasons, ',')) AS rule_name")
+        by_rule = broken.groupBy("channel", "rule_name")
         warehouse.save("legs_quarantine_counts", by_rule.agg(*named(leg_totals(), "legs")))
         return stored
 

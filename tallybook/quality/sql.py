@@ -41,7 +41,8 @@ LOAD_LATENESS = f"""
 WITH {LEGS},
 late AS (SELECT channel, gross_stake, (updated_ts::DATE - settled_ts::DATE)::INT AS days_late FROM legs)
 SELECT channel, days_late, count(*) AS legs, sum(gross_stake)::DOUBLE AS gross_handle, max(share) AS cumulative_share
-FROM (SELECT *, cume_dist() OVER (PARTITION BY channel ORDER BY days_late) AS share FROM late WHERE days_late IS NOT NULL)
+FROM (SELECT *, cume_dist() OVER (PARTITION BY channel ORDER BY days_late) AS share
+    FROM late WHERE days_late IS NOT NULL)
 GROUP BY ALL
 """
 

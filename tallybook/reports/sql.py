@@ -48,8 +48,10 @@ FROM settled l WHERE channel = 'US Retail' GROUP BY 1, 2, 3
 
 LOCAL_CALENDAR = f"""
 WITH {LEGS}
-SELECT channel, date_trunc('month', wall)::TIMESTAMP AS settled_month, date_trunc('week', wall)::TIMESTAMP AS settled_week,
-    wall::DATE::TIMESTAMP AS settled_day, settled_day_local, {new_york("event_start_ts")}::DATE::TIMESTAMP AS event_date,
+SELECT channel, date_trunc('month', wall)::TIMESTAMP AS settled_month,
+    date_trunc('week', wall)::TIMESTAMP AS settled_week,
+    wall::DATE::TIMESTAMP AS settled_day, settled_day_local,
+    {new_york("event_start_ts")}::DATE::TIMESTAMP AS event_date,
     {LEG_TOTALS}
 FROM (SELECT *, {new_york("settled_ts")} AS wall FROM settled) GROUP BY ALL
 """
@@ -118,7 +120,8 @@ FROM reportable GROUP BY channel, bet_id QUALIFY place <= 1000
 
 PROMOTION_COST = f"""
 WITH {LEGS}
-SELECT channel, upper(state_code) AS state_id, date_trunc('month', {new_york("settled_ts")})::TIMESTAMP AS settled_month,
+SELECT channel, upper(state_code) AS state_id,
+    date_trunc('month', {new_york("settled_ts")})::TIMESTAMP AS settled_month,
     sum(gross_stake)::DOUBLE AS gross_handle, coalesce(sum(free_bet), 0)::DOUBLE AS free_bet_handle,
     coalesce(sum(gross_stake) FILTER (is_profit_boost), 0)::DOUBLE AS boosted_handle,
     coalesce(sum(trading_revenue - ggr) FILTER (is_profit_boost OR free_bet > 0), 0)::DOUBLE AS promo_cost,
@@ -142,7 +145,8 @@ GROUP BY channel, sport_group, m.settled_month, m.handle, m.revenue
 """
 
 ACTUAL_VS_EXPECTED_MARGIN = """
-SELECT *, trading_revenue / nullif(gross_handle, 0) AS actual_margin, exp_revenue / nullif(exp_handle, 0) AS expected_margin
+SELECT *, trading_revenue / nullif(gross_handle, 0) AS actual_margin,
+    exp_revenue / nullif(exp_handle, 0) AS expected_margin
 FROM (
     SELECT (3 - bit_count(grouping(channel, sport_group, bet_type)))::INT AS depth, channel, sport_group, bet_type,
         sum(gross_handle)::DOUBLE AS gross_handle, coalesce(sum(trading_revenue), 0)::DOUBLE AS trading_revenue,
@@ -153,7 +157,8 @@ FROM (
 
 TOP_EVENTS_BY_WEEK = """
 SELECT settled_week,
-    (row_number() OVER (PARTITION BY settled_week ORDER BY sum(gross_handle) DESC, event_date, event_name))::INT AS place,
+    (row_number() OVER (PARTITION BY settled_week ORDER BY sum(gross_handle) DESC, event_date,
+    event_name))::INT AS place,
     event_name, event_date, sum(gross_handle)::DOUBLE AS gross_handle, sum(finance_revenue)::DOUBLE AS finance_revenue,
     sum(if(in_play_yn = 'In-Play', gross_handle, 0))::DOUBLE AS in_play_handle,
     sum(matched_flagged_stake)::DOUBLE AS matched_flagged_stake

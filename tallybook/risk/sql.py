@@ -12,7 +12,8 @@ CUSTOMER_RISK_SUMMARY = f"""
 WITH {LEGS},
 results AS (
     SELECT user_id, count(DISTINCT l.bet_id) AS bets, sum(gross_stake)::DOUBLE AS gross_handle,
-        sum(ggr)::DOUBLE AS finance_revenue, sum(if(percent_max_bet > 0.8, gross_stake, 0))::DOUBLE AS near_limit_handle,
+        sum(ggr)::DOUBLE AS finance_revenue,
+        sum(if(percent_max_bet > 0.8, gross_stake, 0))::DOUBLE AS near_limit_handle,
         sum(gross_stake::DECIMAL(20, 2) * coalesce(base_margin, 0))::DOUBLE AS base_exp_revenue
     FROM reportable l LEFT JOIN risk_features r ON {ON_FEATURES}
     WHERE channel = 'US Online' AND user_id IS NOT NULL GROUP BY ALL
@@ -37,7 +38,8 @@ WITH RECURSIVE singles AS (
 links AS (
     SELECT DISTINCT a.user_id, b.user_id AS partner
     FROM singles a JOIN singles b USING (selection_id)
-    WHERE a.user_id <> b.user_id AND b.placed_ts BETWEEN a.placed_ts - INTERVAL 60 SECOND AND a.placed_ts + INTERVAL 60 SECOND
+    WHERE a.user_id <> b.user_id
+        AND b.placed_ts BETWEEN a.placed_ts - INTERVAL 60 SECOND AND a.placed_ts + INTERVAL 60 SECOND
 ),
 reachable AS (
     SELECT user_id, user_id AS member FROM links

@@ -22,7 +22,14 @@ from tallybook.streaming.endpoints import Feed, append_to, apply_to, mirror_in
 
 BURST_GAP = timedelta(minutes=30)
 BURST_COUNTS = {"attempts": "bigint", "failures": "bigint", "completed_amount": "decimal(28,2)"}
-BURSTS = {"user_id": "bigint", "first_ts": TIME, "last_ts": TIME, **BURST_COUNTS, "batch_id": "bigint", "period": "date"}
+BURSTS = {
+    "user_id": "bigint",
+    "first_ts": TIME,
+    "last_ts": TIME,
+    **BURST_COUNTS,
+    "batch_id": "bigint",
+    "period": "date",
+}
 
 
 def _first_deliveries(feed: Feed, wanted: str) -> DataFrame:
@@ -81,7 +88,8 @@ def extend_bursts(bursts: Table, attempts: DataFrame, batch_id: int, period: str
     starts_in = first_day("first_ts", period)
     ranges = arrived.groupBy(F.expr(starts_in)).agg(F.min("first_ts"), F.max("last_ts")).collect()
     is_near = any_of(
-        f"last_ts >= {literal(start - BURST_GAP)} AND first_ts <= {literal(end + BURST_GAP)}" for _, start, end in ranges
+        f"last_ts >= {literal(start - BURST_GAP)} AND first_ts <= {literal(end + BURST_GAP)}"
+        for _, start, end in ranges
     )
     neighbours = dict(bursts.read().where(is_near).groupBy("period").agg(F.max("batch_id")).collect())
 

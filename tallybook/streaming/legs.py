@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.channels import ONLINE
 from tallybook.functions import labels
 from tallybook.functions.expressions import aliased, literal, named
-from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE, IS_SETTLED
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE
 from tallybook.functions.measures import leg_totals, risk_signals
-from tallybook.operators.joins import keep_scope
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.enrich import feature_key, with_groupings, with_wall_clock
-from tallybook.plans.merges import LEG_KEY, NEWEST_VERSION
 from tallybook.plans.scope import CHANNEL_DAY
 from tallybook.sources.warehouse import Table
+from tallybook.streaming.corrections import correct_totals
 from tallybook.streaming.endpoints import Feed, append_to, apply_to, mirror_in
 
 
@@ -55,39 +53,3 @@ def start_leg_risk_match(feed: Feed, target: Table) -> StreamingQuery:
 def start_corrected_totals(feed: Feed, target: Table) -> StreamingQuery:
     """Keep daily online totals in which only each leg's current version counts."""
     return apply_to(target, feed.table(ONLINE.table), correct_totals, feed.every)
-
-
-def correct_totals(totals: Table, legs: DataFrame, batch_id: int) -> None:
-    """Apply one batch of legs to the daily ``totals``: a newer version takes back what the older one added.
-
-    Two tables beside the totals hold, per batch, the versions that became current and what they changed per day. A
-    batch reads only what earlier batches wrote and writes only its own partition. So history is never rewritten, and
-    a repeated batch gives the same result.
-    """
-    warehouse = totals.warehouse
-    incoming = warehouse.table(f"work_{totals.name}_incoming")
-    arrived = incoming.replace(legs.groupBy(*LEG_KEY).agg(*named({"version": NEWEST_VERSION})))
-    kinds = dict(arrived.dtypes)
-    versions = warehouse.table(f"{totals.name}_versions", "batch_id")
-    versions.create({**kinds, "displaced": kinds["version"], "batch_id": "bigint"})
-
-    # The range lets the reader skip the files of batches that only hold older or newer bets.
-    lowest, highest = map(literal, arrived.selectExpr("min(bet_id)", "max(bet_id)").first())
-    earlier = versions.read().where(f"batch_id < {batch_id} AND bet_id BETWEEN {lowest} AND {highest}")
-    previous = keep_scope(earlier, arrived, LEG_KEY).groupBy(*LEG_KEY).agg(*named({"displaced": "max(version)"}))
-    winners = arrived.join(previous, LEG_KEY, "left").where("displaced IS NULL OR version > displaced")
-    versions.overwrite_partitions(winners.selectExpr("*", f"{batch_id}L AS batch_id"))
-
-    by_day = (
-        versions.read([batch_id])
-        .selectExpr("batch_id", "stack(2, 1, version, -1, displaced) AS (sign, leg)")
-        .selectExpr("batch_id", "sign", "leg.*")
-        .where(f"{IS_SETTLED} AND {HAS_DAY}")
-        .groupBy("batch_id", "settled_day_local")
-        .agg(*named({"legs": "sum(sign)", "gross_stake": "sum(sign * gross_stake)", "ggr": "sum(sign * ggr)"}))
-    )
-    changes = warehouse.table(f"{totals.name}_changes", "batch_id").create(dict(by_day.dtypes))
-    changes.overwrite_partitions(by_day)
-    netted = changes.read().groupBy("settled_day_local").agg(*named({**leg_totals(), "legs": "sum(legs)"}))
-    totals.replace(netted.where("legs > 0"))
-    incoming.drop()

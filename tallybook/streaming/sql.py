@@ -32,7 +32,8 @@ FROM legs l JOIN risk_features r ON {ON_FEATURES} WHERE channel = 'US Online'
 """
 
 STREAM_CARD_FEES = f"""
-WITH {CARDS} SELECT deposit_id, deposit_date, processor, {FEES}, kyc_state FROM attempts WHERE deposit_ts >= '2023-01-01'
+WITH {CARDS} SELECT deposit_id, deposit_date, processor, {FEES}, kyc_state
+FROM attempts WHERE deposit_ts >= '2023-01-01'
 """
 
 STREAM_DECLINE_RATE_WINDOWS = f"""
@@ -44,7 +45,8 @@ FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM attempts) GROUP BY ALL
 
 STREAM_DEPOSIT_BURSTS = """
 WITH marked AS (
-    SELECT *, if(deposit_ts <= lag(deposit_ts) OVER (PARTITION BY user_id ORDER BY deposit_ts) + INTERVAL 30 MINUTE, 0, 1)
+    SELECT *, if(deposit_ts <= lag(deposit_ts) OVER (PARTITION BY user_id ORDER BY deposit_ts) + INTERVAL 30 MINUTE,
+        0, 1)
         AS opens
     FROM (SELECT DISTINCT * FROM deposits WHERE user_id IS NOT NULL)
 )

@@ -35,7 +35,8 @@ def test_run_settings_reach_the_job(spark, tables, tmp_path):
 
 
 def test_a_job_writes_the_named_table_of_the_named_database(spark, warehouse, tables):
-    source = tables(deposits=[deposit(1, "2024-01-01"), deposit(2, "2025-01-01")], gateway_transactions=map(charge, (1, 2)))
+    deposits = [deposit(1, "2024-01-01"), deposit(2, "2025-01-01")]
+    source = tables(deposits=deposits, gateway_transactions=map(charge, (1, 2)))
     target = ["--database", warehouse.database, "--table", "cards"]
     main(["card_declines_table", "--source", source, "--since", "2025-01-01", *target], spark)
     assert_same_rows(warehouse.table("cards").read().select("deposit_id"), [(2,)])

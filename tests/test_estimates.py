@@ -46,7 +46,8 @@ def test_active_bettors_are_within_five_percent(spark, source):
 
 def test_full_sketches_ignore_repeats_and_a_day_can_be_refreshed_alone(spark, warehouse, tables):
     days = Inputs(spark, tables(legs_online=[leg(1, "2025-10-01"), leg(2, "2025-10-02")])).legs([ONLINE])
-    crowd = days.selectExpr("* EXCEPT (user_id)", "explode(sequence(bet_id * 50000, bet_id * 50000 + 99999)) AS user_id")
+    customers = "explode(sequence(bet_id * 50000, bet_id * 50000 + 99999)) AS user_id"
+    crowd = days.selectExpr("* EXCEPT (user_id)", customers)
     summaries = warehouse.table("bettor_days", "local_month")
 
     def month_after(legs, refreshed=None) -> tuple:
@@ -78,7 +79,8 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, source):
     exact = {row[:2]: row[2] for row in run_sql(source, sql.EXACT_KEY_ROWS)[1]}
     estimated = {row[:2]: row[2] for row in rows_of(estimates.approx_heavy_keys(spark, source))}
     assert estimated.keys() >= {key for key, count in exact.items() if count >= 0.005 * rows} != set()
-    assert all(exact[key] >= 0.004 * rows and abs(count - exact[key]) <= 0.001 * rows for key, count in estimated.items())
+    for key, count in estimated.items():
+        assert exact[key] >= 0.004 * rows and abs(count - exact[key]) <= 0.001 * rows
 
 
 def test_column_statistics_are_exact_or_close_and_stored(spark, warehouse):

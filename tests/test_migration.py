@@ -20,7 +20,11 @@ def target(*fields: str | None) -> dict:
 
 
 SHOP = {
-    "orders": {"id": target("c", "s", "t", "key"), "note": target("c", "s", "u", ""), "é x": target("c", "s", "t", "e")},
+    "orders": {
+        "id": target("c", "s", "t", "key"),
+        "note": target("c", "s", "u", ""),
+        "é x": target("c", "s", "t", "e"),
+    },
     "unmapped": {"id": target("c", None, "t", "key")},
     "empty": {},
 }
@@ -114,7 +118,9 @@ def test_a_moved_table_keeps_values_and_order_under_awkward_names(spark, warehou
     assert_same_rows(moved, rows)
 
 
-@pytest.mark.parametrize(("settled", "outcome"), [("2025-11-02 17:00", (1, 0, True)), ("2025-11-02 02:00", (2, 2, False))])
+@pytest.mark.parametrize(
+    ("settled", "outcome"), [("2025-11-02 17:00", (1, 0, True)), ("2025-11-02 02:00", (2, 2, False))]
+)
 def test_a_parallel_run_passes_only_if_every_day_matches(spark, warehouse, tables, settled, outcome):
     parallel_run_reconcile(spark, tables(legs_online=[leg(settled_ts=settled)]), warehouse)
     assert_same_rows(warehouse.table("parallel_run_outcome").read(), [outcome])
@@ -128,4 +134,5 @@ def test_mart_versions_are_compared_per_combination(spark, warehouse):
     counts = compare_mart_versions(frame(spark, DAILY_MART, old), frame(spark, DAILY_MART, new), warehouse)
     assert_same_rows(counts.drop("settled_month"), [("US Online", 1, 1, 1, 1)])
     changed = warehouse.table("mart_versions_mismatches").read().where("verdict = 'differs'")
-    assert_same_rows(changed.select("differences", "old_free_bet_handle", "new_free_bet_handle"), [("free_bet_handle", None, 0)])
+    sides = changed.select("differences", "old_free_bet_handle", "new_free_bet_handle")
+    assert_same_rows(sides, [("free_bet_handle", None, 0)])

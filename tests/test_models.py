@@ -70,7 +70,7 @@ def test_unseen_and_missing_values_get_a_probability_whatever_the_past(spark, ta
     source = tables(
         deposits=[
             *[deposit(n) for n in range(len(past))],
-            *[deposit(n, "2025-01-01", deposit_amount=amount) for n, amount in ((100, None), (101, None), (102, -5))] * 2,
+            *[deposit(100 + n, "2025-01-01", deposit_amount=amount) for n, amount in enumerate([None, None, -5])] * 2,
         ],
         gateway_transactions=[
             *[charge(n, transaction_status=status) for n, status in enumerate(past)],
@@ -87,7 +87,7 @@ def test_unseen_and_missing_values_get_a_probability_whatever_the_past(spark, ta
 def test_a_leg_of_nulls_gets_a_finite_margin(spark, tables):
     blank = dict.fromkeys(["sport_name", "bet_type", "price_type_code", "leg_numbers", "in_play", "leg_price"])
     source = tables(
-        legs_online=[*[leg(n, placed_ts="2025-01-01", leg_numbers=n) for n in range(1, 5)], leg(9, **blank), leg(9, **blank)],
+        legs_online=[*[leg(n, placed_ts="2025-01-01", leg_numbers=n) for n in range(1, 5)], *[leg(9, **blank)] * 2],
         risk_features=[features(n, placed_ts="2025-01-01", base_margin=n / 20) for n in range(1, 5)],
     )
     first, second = margin_fill_model(spark, source).collect()
@@ -117,7 +117,11 @@ def singles(*outcomes: tuple[float, int, int]) -> list[dict]:
 
 def test_fair_prices_fit_exactly_and_separated_outcomes_do_not_fit(spark, tables):
     source = tables(
-        legs_online=[*singles((2, 5, 5), (4, 2, 6), (1.25, 4, 1), (1, 0, 3)), leg(cashed_out=-1), leg(bet_result="void")],
+        legs_online=[
+            *singles((2, 5, 5), (4, 2, 6), (1.25, 4, 1), (1, 0, 3)),
+            leg(cashed_out=-1),
+            leg(bet_result="void"),
+        ],
         legs_retail=singles((2, 3, 0), (3, 1, 1), (4, 0, 3)),
         legs_canada=singles((2, 0, 1), (3, 0, 1)),
     )

@@ -111,7 +111,8 @@ def test_the_next_night_completes_a_stopped_run_first(inputs, marts, source):
     assert run_until_outage(inputs, marts, CUTOVER, REPLACE_DAYS)
     run_nightly(inputs, marts, replace(CUTOVER, as_of=date(2025, 11, 8)))
 
-    totals = marts.daily.read().groupBy("channel", "settled_day_local").sum("gross_handle").toDF("channel", "day", "total")
+    totals = marts.daily.read().groupBy("channel", "settled_day_local").sum("gross_handle")
+    totals = totals.toDF("channel", "day", "total")
     statement = "SELECT channel, settled_day_local AS day, sum(gross_handle) AS total FROM daily GROUP BY ALL"
     assert_matches_sql(totals, source, f"WITH {sql.MARTS_AFTER_RUN} {statement}")
     assert_same_rows(marts.recent.read([date(2025, 10, 21)]).select("event_id", "bet_count"), [(None, 2)])
@@ -124,20 +125,21 @@ def test_the_backfill_takes_channels_in_any_order_and_twice(inputs, warehouse, s
 
     daily = f"({sql.BACKFILLED_DAILY})"
     assert_matches_sql(marts.daily.read().selectExpr(*DAILY_MART), source, f"FROM {daily}")
-    assert_matches_sql(marts.recent.read().selectExpr(*DAILY_MART), source, f"FROM {daily} WHERE settled_day >= '2024-08-01'")
+    recent = f"FROM {daily} WHERE settled_day >= '2024-08-01'"
+    assert_matches_sql(marts.recent.read().selectExpr(*DAILY_MART), source, recent)
     assert_matches_sql(marts.monthly.read().selectExpr(*MONTHLY_MART), source, sql.monthly_of(daily))
 
 
 def test_the_ledger_holds_wall_time_and_ignores_other_run_types(warehouse):
     ledger = open_ledger(warehouse)
-    record_run(ledger, "other team", ["daily"], FULL_RUN, datetime(2025, 1, 1, 5, tzinfo=timezone.utc))
+    record_run(ledger, "", ["daily"], FULL_RUN, datetime(2025, 1, 1, 5, tzinfo=timezone.utc))
     record_run(ledger, "ours", ["daily", "monthly"], FULL_RUN, datetime(2025, 11, 2, 5, 30, 15, 700_000, timezone.utc))
     record_run(ledger, "ours", ["daily"], INTRADAY_RUN, datetime(2025, 11, 4, 9, tzinfo=timezone.utc))
     record_run(ledger, "ours", ["daily", "new"], "Test", datetime(2025, 11, 5, tzinfo=timezone.utc))
     assert_same_rows(
         ledger.read().selectExpr("schema_name", "table_name", "string(intra_update_ts)", "string(update_ts)"),
         [
-            ("other team", "daily", "2025-01-01 00:00:00", "2025-01-01 00:00:00"),
+            ("", "daily", "2025-01-01 00:00:00", "2025-01-01 00:00:00"),
             ("ours", "daily", "2025-11-04 04:00:00", "2025-11-02 01:30:15"),
             ("ours", "monthly", "2025-11-02 01:30:15", "2025-11-02 01:30:15"),
         ],
@@ -145,7 +147,8 @@ def test_the_ledger_holds_wall_time_and_ignores_other_run_types(warehouse):
 
 
 def test_merging_totals_again_changes_no_total(spark, warehouse, source):
-    assert_matches_sql(merge_channel_day_totals(spark, source, warehouse=warehouse), source, sql.MERGE_CHANNEL_DAY_TOTALS)
+    merged = merge_channel_day_totals(spark, source, warehouse=warehouse)
+    assert_matches_sql(merged, source, sql.MERGE_CHANNEL_DAY_TOTALS)
     again = merge_channel_day_totals(spark, source, warehouse=warehouse).drop("action")
     assert_matches_sql(again, source, f"SELECT * EXCLUDE action FROM ({sql.MERGE_CHANNEL_DAY_TOTALS})")
 

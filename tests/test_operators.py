@@ -121,7 +121,8 @@ def test_coverage(spark, rows_per_part):
         starts, ends = zip(*spans)
         edges = sorted({*starts, *ends})
         for start, end in zip(edges, edges[1:]):
-            expected.append((key, start, end, sum(a <= start < b for a, b in spans), starts.count(start), ends.count(end)))
+            depth = sum(opens <= start < closes for opens, closes in spans)
+            expected.append((key, start, end, depth, starts.count(start), ends.count(end)))
     assert_same_rows(coverage(frame(spark, PERIODS, periods), ["key"], rows_per_part), expected)
 
 
@@ -142,7 +143,8 @@ def test_next_within(spark):
     probes, events, tolerance = some_events(8, 150), some_events(9, 150), timedelta(minutes=20)
 
     def expected(number: int, key: int | None, at: datetime) -> tuple:
-        later = [(moment, n) for n, other, moment in events if key is not None and other == key and at < moment <= at + tolerance]
+        own = [(moment, n) for n, other, moment in events if key is not None and other == key]
+        later = [(moment, n) for moment, n in own if at < moment <= at + tolerance]
         return number, min(later)[1] if later else None
 
     actual = next_within(frame(spark, EVENTS, probes), frame(spark, EVENTS, events), "key", "at", tolerance, ["id"])
@@ -163,7 +165,8 @@ def test_components_of_a_chain_a_star_and_pairs(spark):
     chain = random.Random(10).sample(range(1000), 60)
     edges = [*zip(chain, chain[1:]), *[(2000, 2001 + n) for n in range(50)], (-1, -2), (-2, -1), (5000, 5001)]
     members = defaultdict(set)
-    for node, component in connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, [*edges, (7000, 7000)])).collect():
+    with_a_loop = frame(spark, {"a": "bigint", "b": "bigint"}, [*edges, (7000, 7000)])
+    for node, component in connected_components(with_a_loop).collect():
         members[component].add(node)
     assert set(map(frozenset, members.values())) == groups_of(edges)
 
@@ -178,7 +181,12 @@ def test_encounters(spark, rows_per_part):
         return actor, place, NIGHT_OF_CLOCK_CHANGE + offset
 
     events = [some_event() for _ in range(260)] * 2
-    links = {(a, b) for a, here, now in events for b, there, then in events if a != b and here == there and abs(now - then) <= tolerance}
+    links = {
+        (a, b)
+        for a, here, now in events
+        for b, there, then in events
+        if a != b and here == there and abs(now - then) <= tolerance
+    }
     schema = {"actor": "bigint", "place": "bigint", "moment": "timestamp_ntz"}
     encounters = Encounters(frame(spark, schema, events), tolerance, rows_per_part)
 

@@ -21,7 +21,8 @@ def test_processor_network_and_fees(spark, tables):
         charge(4, merchant_account_id=None, card_type=None),
         charge(5, instrument_type="bank_account"),
     ]
-    source = tables(deposits=[deposit(n, user_id=n) for n in range(1, 7)], gateway_transactions=charges, verified_users=[(1, "NJ")])
+    deposits = [deposit(n, user_id=n) for n in range(1, 7)]
+    source = tables(deposits=deposits, gateway_transactions=charges, verified_users=[(1, "NJ")])
     figures = ["deposit_id", "processor", "network", "fee_fixed", "fee_variable", "fees_total", "kyc_state"]
     assert_same_rows(
         card_declines_table(spark, source).select(*figures),
@@ -61,7 +62,8 @@ def test_a_recovery_is_strictly_later_and_at_most_an_hour_later(spark, tables):
         deposit(14, "2024-05-01 12:00:02", user_id=3, payment_method="wallet"),
     ]
     charges = [charge(n, transaction_status="gateway_rejected") for n in range(4)]
-    recoveries = decline_retry_recovery(spark, tables(deposits=(declined + completed) * 2, gateway_transactions=charges))
+    source = tables(deposits=(declined + completed) * 2, gateway_transactions=charges)
+    recoveries = decline_retry_recovery(spark, source)
     assert_same_rows(
         recoveries.select("deposit_id", "recovery_deposit_id", "seconds_to_recovery"),
         [(0, None, None), (1, None, None), (2, 13, 3600), (3, 14, 1)],
@@ -79,7 +81,8 @@ def test_each_break_gets_the_first_issue_that_applies(spark, tables):
         deposit(6, payment_status=None),
         deposit(7, payment_method="wallet"),
     ]
-    breaks = deposit_gateway_reconcile(spark, tables(deposits=deposits, gateway_transactions=map(charge, (1, 3, 5, 6, 7))))
+    source = tables(deposits=deposits, gateway_transactions=map(charge, (1, 3, 5, 6, 7)))
+    breaks = deposit_gateway_reconcile(spark, source)
     assert_same_rows(
         breaks.select("deposit_id", "transaction_id", "issue"),
         [

@@ -53,7 +53,8 @@ def test_staging_generates_no_method_too_large_for_the_jvm_to_compile(explain):
 
 def test_a_report_reads_only_the_columns_it_needs(explain):
     needed = {"bet_status", "bet_result", "placed_ts", "event_start_ts", "in_play", "gross_stake", "ggr"}
-    read = [set(re.findall(r"(\w+):", scan.partition("struct<")[2])) for scan in scans(explain(product.time_to_off_bands), "legs_")]
+    plan = explain(product.time_to_off_bands)
+    read = [set(re.findall(r"(\w+):", scan.partition("struct<")[2])) for scan in scans(plan, "legs_")]
     assert read == [needed] * 3
 
 

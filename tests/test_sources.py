@@ -49,7 +49,11 @@ def test_any_text_survives_csv(spark, warehouse, tmp_path):
     chance = random.Random(1)
     texts = [None, "", "x" * 5000, *pieces, *["".join(chance.choices(pieces, k=4)) for _ in range(500)]]
     schema = {"first": "string", "at": "timestamp_ntz", "price": "decimal(18,6)", "flag": "boolean", "last": "string"}
-    values = [("2025-03-09 02:30:00.000001", "-0.000001", True), (None, None, None), ("1999-12-31", "999999999999.5", False)]
+    values = [
+        ("2025-03-09 02:30:00.000001", "-0.000001", True),
+        ("1999-12-31", "999999999999.5", False),
+        (None, None, None),
+    ]
     rows = frame(spark, schema, [(text, *others, text) for text in texts for others in values] * 2)
 
     export_csv(rows, str(tmp_path / "export"))
@@ -63,5 +67,6 @@ def test_unreadable_records_go_to_the_quarantine(spark, warehouse, tmp_path):
     broken = ["two,b", "3", "4,d,extra"]
     Path(tmp_path, "export.csv").write_text("\n".join(["id,name", "1,a", *broken, "5,e", ""]))
     schema, quarantine = {"id": "int", "name": "string"}, str(tmp_path / "quarantine")
-    assert_same_rows(load_csv(str(tmp_path / "export.csv"), schema, warehouse.table("loaded"), quarantine), [(1, "a"), (5, "e")])
+    loaded = load_csv(str(tmp_path / "export.csv"), schema, warehouse.table("loaded"), quarantine)
+    assert_same_rows(loaded, [(1, "a"), (5, "e")])
     assert_same_rows(spark.read.json(quarantine).select(UNREADABLE), [(record,) for record in broken])

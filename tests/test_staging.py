@@ -52,7 +52,11 @@ CASES = {
     "unscored": ({}, None, {"em_populated_yn": "N", "exp_revenue": 0, "free_bet_handle": None}),
     "half a cent": ({}, {"base_margin": 0.0455}, {"exp_revenue": Decimal("0.46")}),
     "minus half a cent": ({}, {"base_margin": -0.0455}, {"exp_revenue": Decimal("-0.46")}),
-    "override alone": ({}, {"override_margin": 0.2}, {"em_populated_yn": "Y", "exp_handle": 0, "override_exp_revenue": 2}),
+    "override alone": (
+        {},
+        {"override_margin": 0.2},
+        {"em_populated_yn": "Y", "exp_handle": 0, "override_exp_revenue": 2},
+    ),
     "override wins": ({}, {**SCORED, "override_margin": 0.2}, {"exp_revenue": 2}),
     "boosted": (BOOST, SCORED, {"exp_revenue": Decimal("-3.5")}),
     "boosted free bet": ({**BOOST, "free_bet": 10}, SCORED, {"finance_exp_revenue": 1, "free_bet_yn": "Free Bet"}),
@@ -61,15 +65,27 @@ CASES = {
     "share on the threshold": ({}, {**LIKE_BETS, "limit_accounts": 1}, {"matched_flagged_stake": 0}),
     "share over the threshold": ({}, {**LIKE_BETS, "flagged_vol": 45.01}, {"matched_flagged_stake": 10}),
     "no like volume": ({}, {**LIKE_BETS, "matched_vol": 0, "limit_accounts": 9}, {"matched_flagged_stake": 0}),
-    "unknown like accounts": ({}, {"matched_vol": 10, "limit_vol": 9}, {"matched_flagged_stake": 10, "matched_all_stake": 0}),
+    "unknown like accounts": (
+        {},
+        {"matched_vol": 10, "limit_vol": 9},
+        {"matched_flagged_stake": 10, "matched_all_stake": 0},
+    ),
     "padded feature key": ({}, {**SCORED, "leg_id": "01"}, {"em_populated_yn": "N"}),
     "wrong feed": ({}, {**SCORED, "feed": "ca"}, {"em_populated_yn": "N"}),
     "features too old": ({"placed_ts": "2024-10-04"}, {**SCORED, "placed_ts": "2024-10-04"}, {"em_populated_yn": "N"}),
-    "features just in time": ({"placed_ts": "2024-10-04 01:00"}, {**SCORED, "placed_ts": "2024-10-04 01:00"}, {"exp_handle": 10}),
+    "features just in time": (
+        {"placed_ts": "2024-10-04 01:00"},
+        {**SCORED, "placed_ts": "2024-10-04 01:00"},
+        {"exp_handle": 10},
+    ),
     "profile starts at placement": ({"user_id": 2}, None, {"liability_group": "VIP"}),
     "profile ends at placement": ({"user_id": 3}, None, {"liability_group": "Unreviewed"}),
     "two profiles": ({"user_id": 4}, None, {"liability_group": "Watch", "gross_handle": 20, "bet_count": 2}),
-    "two profiles on the old platform": ({"user_id": 4, "source_system": "v1"}, None, {"liability_group": "", "bet_count": 2}),
+    "two profiles on the old platform": (
+        {"user_id": 4, "source_system": "v1"},
+        None,
+        {"liability_group": "", "bet_count": 2},
+    ),
 }
 
 CONVERTED_CASES = {
@@ -116,7 +132,10 @@ def source(tmp_path_factory) -> str:
             (3, "nj", "2024-01-01", "2025-10-01 12:00", "VIP"),
             (4, "nj", "2019-01-01", "2199-12-31", "Watch"),
             (4, "nj", "2019-01-01", "2199-12-31", "Watch"),
-            *[(5, "nj", f"2025-09-{1 + n % 20:02}", f"2025-09-{5 + n % 23:02}", ["VIP", None][n % 2]) for n in range(140)],
+            *[
+                (5, "nj", f"2025-09-{1 + n % 20:02}", f"2025-09-{5 + n % 23:02}", ["VIP", None][n % 2])
+                for n in range(140)
+            ],
         ],
     )
 

@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import INPUTS
-from tallybook.streaming import deposits, legs
+from tallybook.streaming import corrections, deposits, legs
 from tallybook.streaming.endpoints import Feed
-from tests.builders import arrow_table, charge, deposit, features, leg
+from tests.builders import arrow_table, charge, deposit, features, frame, leg
 from tests.support import assert_same_rows, data_files
 
 
@@ -54,7 +54,8 @@ def fail_once_after(monkeypatch, module, name: str) -> None:
 def test_corrections_take_back_older_versions_and_a_repeated_batch_counts_once(run, monkeypatch):
     start = legs.start_corrected_totals
     first = [leg(1, "2025-11-01"), leg(1, "2025-11-01"), leg(2, "2025-11-02"), leg(3, "2025-11-02")]
-    assert_same_rows(run(start, legs_online=first), [(date(2025, 11, 1), 1, 10.0, 10.0), (date(2025, 11, 2), 2, 20.0, 20.0)])
+    totals = run(start, legs_online=first)
+    assert_same_rows(totals, [(date(2025, 11, 1), 1, 10.0, 10.0), (date(2025, 11, 2), 2, 20.0, 20.0)])
 
     reopened, resettled = leg(1, "2025-11-01", bet_status="r"), leg(2, "2025-11-03", ggr=-4)
     outdated = leg(3, "2025-10-01", gross_stake=99)
@@ -64,6 +65,17 @@ def test_corrections_take_back_older_versions_and_a_repeated_batch_counts_once(r
     assert_same_rows(run(start), [(date(2025, 11, 2), 1, 10.0, 10.0), (date(2025, 11, 3), 1, 10.0, -4.0)])
 
 
+def test_folded_history_still_answers_corrections(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(corrections, "BATCHES_PER_FOLD", 2)
+    totals = warehouse.table("totals")
+    batches = [[leg(1, "2025-11-01")], [leg(1, "2025-11-02"), leg(2, "2025-11-02")], [], [leg(1, "2025-11-03")]]
+    for batch_id in (0, 1, 2, 2, 3):
+        corrections.correct_totals(totals, frame(spark, INPUTS["legs_online"], batches[batch_id]), batch_id)
+    assert_same_rows(totals.read(), [(date(2025, 11, day), 1, 10.0, 10.0) for day in (2, 3)])
+    assert warehouse.table("totals_versions").partitions() == ["1", "3"]
+    assert warehouse.table("totals_balances").partitions() == ["2", "3"]
+
+
 def test_a_late_deposit_unites_two_bursts_and_a_repeated_batch_counts_once(run, warehouse, monkeypatch):
     start, figures = deposits.start_deposit_bursts, ["first_ts", "last_ts", "attempts", "failures", "completed_amount"]
     old, before, after = datetime(2023, 1, 5), datetime(2024, 5, 31, 23, 30), datetime(2024, 6, 1, 0, 30)
