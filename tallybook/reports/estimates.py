@@ -86,20 +86,19 @@ def approx_heavy_keys(spark: SparkSession, source: str, share: float = 0.0045) -
 
     One scan feeds a frequent-items sketch per task; only the sketches are shuffled, and they merge in two levels.
     """
-    kinds = {"user": "user_id", "event": "event_id"}
-    sketches = {key: f"approx_top_k_accumulate({key}, {TRACKED_VALUES})" for key in kinds.values()}
-    merged = {key: f"approx_top_k_combine({key}, {TRACKED_VALUES})" for key in kinds.values()}
-    tops = [f"{literal(kind)}, approx_top_k_estimate({key}, {math.ceil(2 / share)})" for kind, key in kinds.items()]
+    sketched = {"all_rows": "count(*)", "sketch": f"approx_top_k_accumulate(key_value, {TRACKED_VALUES})"}
+    merged = {"all_rows": "sum(all_rows)", "sketch": f"approx_top_k_combine(sketch, {TRACKED_VALUES})"}
+    commonest = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (key_value, estimated_rows)"
     return (
         Inputs(spark, source)
         .table(ONLINE.table)
-        .selectExpr(*kinds.values(), f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merger")
-        .groupBy("merger")
-        .agg(*named({"all_rows": "count(*)", **sketches}))
-        .selectExpr(*aliased({"all_rows": "sum(all_rows)", **merged}))
-        .where("all_rows > 0")
-        .selectExpr("all_rows", f"stack({len(tops)}, {', '.join(tops)}) AS (key_kind, top)")
-        .selectExpr("all_rows", "key_kind", "inline(top) AS (key_value, estimated_rows)")
+        .selectExpr("stack(2, 'user', user_id, 'event', event_id) AS (key_kind, key_value)")
+        .selectExpr("*", f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merger")
+        .groupBy("key_kind", "merger")
+        .agg(*named(sketched))
+        .groupBy("key_kind")
+        .agg(*named(merged))
+        .selectExpr("all_rows", "key_kind", commonest)
         .where(f"key_value IS NOT NULL AND estimated_rows >= {share} * all_rows")
         .drop("all_rows")
     )

@@ -83,6 +83,10 @@ def test_heavy_keys_are_all_found_and_light_ones_left_out(spark, source):
         assert exact[key] >= 0.004 * rows and abs(count - exact[key]) <= 0.001 * rows
 
 
+def test_an_empty_table_has_no_heavy_keys(spark, tables):
+    assert estimates.approx_heavy_keys(spark, tables()).collect() == []
+
+
 def test_column_statistics_are_exact_or_close_and_stored(spark, warehouse):
     source = sample_tables("sf0.01")
     counts = ", ".join(f"[count(*), count(*) - count({name}), count(DISTINCT {name})]" for name in DAILY_MART)
