@@ -52,21 +52,20 @@ STATE_SHOPS = {("zest! casino", "md"): "Zest! Casino Maryland"}
 EVENT_JOINERS = ("at", "v")
 
 # Bands as inclusive upper edges, each followed by the label for larger values.
-HOUR, DAY = 60, 24 * 60
 MINUTES_TO_OFF = {
     30: "0m - 30m",
-    1 * HOUR: "30m - 1h",
-    2 * HOUR: "1h - 2h",
-    4 * HOUR: "2h - 4h",
-    8 * HOUR: "4h - 8h",
-    12 * HOUR: "8h - 12h",
-    1 * DAY: "12h - 24h",
-    2 * DAY: "24h - 48h",
-    3 * DAY: "48h - 72h",
-    7 * DAY: "3d - 1w",
-    14 * DAY: "1w - 2w",
-    30 * DAY: "2w - 1m",
-    91 * DAY: "1m - 3m",
+    60: "30m - 1h",
+    120: "1h - 2h",
+    240: "2h - 4h",
+    480: "4h - 8h",
+    720: "8h - 12h",
+    1440: "12h - 24h",
+    2880: "24h - 48h",
+    4320: "48h - 72h",
+    10080: "3d - 1w",
+    20160: "1w - 2w",
+    43200: "2w - 1m",
+    131040: "1m - 3m",
 }
 MINUTES_TO_OFF_ABOVE = "3m +"
 

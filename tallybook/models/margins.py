@@ -43,7 +43,7 @@ def margin_features() -> Columns:
 
 def margin_pipeline(rows: float) -> Pipeline:
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(margin_features()), outputCol="features")
-    ridge = LinearRegression(weightCol="weight", regParam=SHRINKAGE / rows, standardization=False, solver="normal")
+    ridge = LinearRegression(weightCol="weight", regParam=SHRINKAGE / rows, solver="normal")
     return Pipeline(stages=[hasher, ridge])
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.expressions import Columns, Sql, quoted
+from tallybook.functions.expressions import Columns, Sql, aliased
 
 
 class DuplicateKey(ValueError):
@@ -23,10 +23,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Columns, where: Sql = "true",
 
     ``on`` maps each key column of the table to an expression over ``rows``; ``where`` further restricts the matches.
     """
-    hidden = {key: f"_lookup_{key}" for key in on}
-    equal = [f"({value}) {'<=>' if null_safe else '='} {hidden[key]}" for key, value in on.items()]
-    keyed = table.selectExpr(*[f"{quoted(name)} AS {quoted(hidden.get(name, name))}" for name in table.columns])
-    return rows.join(keyed, F.expr(" AND ".join([*equal, f"({where})"])), "left").drop(*hidden.values())
+    # As columns, derived keys are computed once per row; in the join condition, at every comparison of a sort.
+    derived = {f"_own_{key}": value for key, value in on.items() if not value.isidentifier()}
+    own = {key: value if value.isidentifier() else f"_own_{key}" for key, value in on.items()}
+    other = {key: f"_other_{key}" for key in on}
+    equal = [f"{own[key]} {'<=>' if null_safe else '='} {other[key]}" for key in on]
+    keyed = table.toDF(*[other.get(name, name) for name in table.columns])
+    joined = rows.selectExpr("*", *aliased(derived)).join(keyed, F.expr(" AND ".join([*equal, f"({where})"])), "left")
+    return joined.drop(*derived, *other.values())
 
 
 def same_names(keys: Sequence[str]) -> Columns:

@@ -69,11 +69,21 @@ def publish(
     table.drop_partitions(_as_text(partitions) - _as_text(sizes))
 
 
-def rewrite(table: Table, rows: DataFrame, partitions: Collection = (), sizes: Sizes | None = None) -> None:
-    """Like ``publish``, for ``rows`` that are computed from the table itself."""
+def rewrite(
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection = (),
+    sizes: Sizes | None = None,
+    stored: DataFrame | None = None,
+) -> None:
+    """Like ``publish``, for ``rows`` that are computed from the table itself and so have to be staged.
+
+    Rows for other partitions that are ``stored`` elsewhere already go into the same write without being copied.
+    """
     work = _rewrite_area(table)
     may_empty = list(_as_text(partitions) - _as_text(sizes or ()))
-    publish(table, work.keep("rows", lambda: rows, note=may_empty), may_empty, sizes)
+    staged = work.keep("rows", lambda: rows, note=may_empty)
+    publish(table, staged if stored is None else staged.unionByName(stored), may_empty, sizes)
     work.clear()
 
 
@@ -121,7 +131,9 @@ def replace_where(
     mixed = changed & counts["kept"].keys()
     sizes = {part: counts["kept"].get(part, 0) + counts["added"].get(part, 0) for part in {*mixed, *counts["added"]}}
     if mixed:
-        rewrite(table, table.read(mixed).where(f"NOT {is_true(scope)}").unionByName(rows), changed, sizes)
+        in_mixed = is_true(among(table.partition_by, mixed))
+        merged = table.read(mixed).where(f"NOT {is_true(scope)}").unionByName(rows.where(in_mixed))
+        rewrite(table, merged, changed, sizes, stored=rows.where(f"NOT {in_mixed}"))
     else:
         publish(table, rows, changed, sizes)
 

@@ -46,13 +46,16 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_part: int = ROWS_PER_PART,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits busy keys of ``rows`` by the hash of the ``spread_by`` columns.
 
     Use it when ``other`` is an aggregate on ``keys``: Spark then reuses that partitioning and no longer splits skewed
-    partitions by itself. Only the busy keys' rows of ``other`` are copied.
+    partitions by itself. Only the busy keys' rows of ``other`` are copied. Keys are counted in ``census``, if that is
+    cheaper to read than ``rows``.
     """
-    busy = busy_keys(rows.groupBy(*keys).agg(*named({"_load": f"count(*) / {rows_per_part}"})))
+    census = rows if census is None else census
+    busy = busy_keys(census.groupBy(*keys).agg(*named({"_load": f"count(*) / {rows_per_part}"})))
     if busy is None:
         return rows.join(other, list(keys), how)
     parts = "coalesce(_parts, 1)"

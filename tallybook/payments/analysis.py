@@ -106,7 +106,7 @@ def deposit_gateway_reconcile(spark: SparkSession, source: str) -> DataFrame:
         f"{is_true(IS_COMPLETED)} <> {is_true(IS_CHARGED)}": "status_differs",
     }
     broken = (
-        salted_join(deposits, charges, [key], spread_by=["deposit_id"], how="left")
+        salted_join(deposits, charges, [key], spread_by=["deposit_id"], how="left", census=by_card)
         .selectExpr("deposit_id", "transaction_id", f"{rules(issues)} AS issue", "deposit_amount", "requested_amount")
         .where("issue IS NOT NULL")
     )

@@ -10,36 +10,47 @@ from tallybook.functions.expressions import Columns, aliased, literal, named
 from tallybook.functions.filters import IS_SETTLED
 from tallybook.functions.measures import leg_totals
 from tallybook.params import CUTOVER, RunParams
-from tallybook.plans.enrich import gate_detail, with_groupings, with_wall_clock
+from tallybook.plans.enrich import MARKET_KEY, gate_detail, with_groupings, with_wall_clock
 from tallybook.sources.inputs import Inputs
 
 # A market on part of a game starts with an ordinal and a unit, as in '1st Half Spread'.
 GAME_PERIOD = r"(?i)^[0-9]+(?:st|nd|rd|th) +(?:half|quarter|period|inning|set)(?= |\z)"
 
 
-def totals_by(legs: DataFrame, groups: Columns, *names: str) -> DataFrame:
-    """Leg count, stakes and revenue of the settled legs, by the chosen ``groups`` or all of them."""
-    return legs.where(IS_SETTLED).groupBy(*named(groups, *names)).agg(*named(leg_totals()))
+def totals_by(legs: DataFrame, groups: Columns) -> DataFrame:
+    """Leg count, stakes and revenue of the settled legs in each group."""
+    return legs.where(IS_SETTLED).groupBy(*named(groups)).agg(*named(leg_totals()))
 
 
-def _curated_legs(inputs: Inputs) -> DataFrame:
-    return with_groupings(inputs.legs(), inputs.table("market_groupings"))
+def _by_raw_names(legs: DataFrame, *columns: str) -> DataFrame:
+    """Exact totals of the settled legs by raw text, so that lookups and text rules then run on totals, not on legs."""
+    exact = {"legs": "count(*)", "gross_stake": "sum(gross_stake)", "ggr": "sum(ggr)"}
+    return legs.where(IS_SETTLED).groupBy(*columns).agg(*named(exact))
+
+
+def _by_market(inputs: Inputs, *columns: str) -> DataFrame:
+    return with_groupings(_by_raw_names(inputs.legs(), *MARKET_KEY, *columns), inputs.table("market_groupings"))
+
+
+def _regrouped(totals: DataFrame, groups: Columns, *names: str) -> DataFrame:
+    return totals.groupBy(*named(groups, *names)).agg(*named({**leg_totals(), "legs": "sum(legs)"}))
 
 
 def sport_groups(spark: SparkSession, source: str) -> DataFrame:
     """Business by sport group and competition group: curated where the lookup says, else by league rules."""
-    return totals_by(_curated_legs(Inputs(spark, source)), labels.sport(), "sport_group", "competition_group")
+    return _regrouped(_by_market(Inputs(spark, source)), labels.sport(), "sport_group", "competition_group")
 
 
 def sport_names(spark: SparkSession, source: str) -> DataFrame:
     """Business behind each raw spelling of a sport, beside the clean name that it is reported under."""
     groups = {"raw_sport": "sport_name", "sport_name": labels.sport()["sport_name"]}
-    return totals_by(_curated_legs(Inputs(spark, source)), groups)
+    return _regrouped(_by_market(Inputs(spark, source)), groups)
 
 
 def market_groups(spark: SparkSession, source: str) -> DataFrame:
     """Business by channel and market group, with teasers and odds boosts set apart."""
-    return totals_by(_curated_legs(Inputs(spark, source)), {"channel": "channel", **labels.market()})
+    markets = _by_market(Inputs(spark, source), "channel", "price_type_code")
+    return _regrouped(markets, {"channel": "channel", **labels.market()})
 
 
 def time_to_off_bands(spark: SparkSession, source: str) -> DataFrame:
@@ -59,7 +70,9 @@ def price_limit_bands(spark: SparkSession, source: str) -> DataFrame:
 
 def shop_labels(spark: SparkSession, source: str) -> DataFrame:
     """Retail business by shop, sales point and whether the customer is monitored."""
-    return totals_by(Inputs(spark, source).legs([RETAIL]), {**labels.shop(), **labels.monitoring()})
+    legs = Inputs(spark, source).legs([RETAIL]).selectExpr("*", *aliased(labels.monitoring()))
+    shops = _by_raw_names(legs, "channel", "state_code", "business_unit_name", "shop_channel", "monitored_yn")
+    return _regrouped(shops, {**labels.shop(), "monitored_yn": "monitored_yn"})
 
 
 def local_calendar(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +84,8 @@ def period_market_handle(spark: SparkSession, source: str) -> DataFrame:
     """Business on halves, quarters and other parts of a game, by raw sport and part."""
     legs = Inputs(spark, source).legs().where(f"market_name RLIKE {literal(GAME_PERIOD)}")
     part = f"lower(regexp_replace(regexp_substr(market_name, {literal(GAME_PERIOD)}), ' +', ' '))"
-    return totals_by(legs, {"sport_name": "sport_name", "game_period": part})
+    markets = _by_raw_names(legs, "sport_name", "market_name")
+    return _regrouped(markets, {"sport_name": "sport_name", "game_period": part})
 
 
 def display_names_detail_gate(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:

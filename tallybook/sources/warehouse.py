@@ -5,6 +5,7 @@ Rows only ever leave a table through Spark's own table commands; nothing here de
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # default of 1 MB outweighs the rest of the work on a small partition.
 PARTITIONED = {"partitionOverwriteMode": "dynamic", "parquet.page.size": str(128 * 1024)}
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A catalog database, created if absent, that receives a job's tables and files."""
@@ -43,6 +46,7 @@ class Warehouse:
     def trial(cls, spark: SparkSession) -> Warehouse:
         """A new, empty database in the shared scratch folder, for a run that mustn't touch published tables."""
         database = f"trial_{uuid.uuid4().hex}"
+        log.info("Writing to the trial database %s", database)
         return cls(spark, database, f"{shared_folder(spark)}/{database}")
 
     def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
