@@ -1,8 +1,8 @@
 """Deleting, replacing, upserting and compacting rows of partitioned Parquet tables.
 
 Parquet tables can only be overwritten by partition, and Spark's overwrite isn't atomic. So whenever a partition's new
-content depends on its old content, that content is staged in a work table first. Every operator here starts by
-finishing an overwrite that was cut short, and leaves partitions that it doesn't change unwritten.
+content depends on its old content, that content is staged in a work table first. Every operator that reads the table
+starts by finishing an overwrite that was cut short. Partitions that don't change are left unwritten.
 
 Only lists of partition values reach the coordinating process; their length is that of the table's partition list.
 """
@@ -23,7 +23,12 @@ from tallybook.operators.joins import keep_scope
 from tallybook.sources.warehouse import Table
 from tallybook.sources.work import WorkArea
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 2_000_000
+
+# So that one dominant partition can't hold up a write, no task gets more than this share of it, as long as files keep
+# the smallest acceptable share of their full size.
+LARGEST_TASK_SHARE = 1 / 8
+SMALLEST_FILE_SHARE = 1 / 20
 
 Sizes = Mapping[Any, int]
 
@@ -81,6 +86,8 @@ def rewrite(
     Rows for other partitions that are ``stored`` elsewhere already go into the same write without being copied.
     """
     work = _rewrite_area(table)
+    if work.is_done("rows"):
+        raise RuntimeError(f"An earlier rewrite of {table.name} must be finished before its rows are read.")
     may_empty = list(_as_text(partitions) - _as_text(sizes or ()))
     staged = work.keep("rows", lambda: rows, note=may_empty)
     publish(table, staged if stored is None else staged.unionByName(stored), may_empty, sizes)
@@ -96,15 +103,18 @@ def finish_rewrite(table: Table) -> None:
 
 
 def fill_if_empty(table: Table, fill: Callable[[], None]) -> None:
-    """Give an empty table its first content. What an unfinished attempt left doesn't count as content."""
+    """Give an empty table its first content. Rows beside an unfinished attempt are neither trusted nor deleted."""
     finish_rewrite(table)
     work = WorkArea(table.warehouse, f"{table.name}_fill")
-    if work.is_done("begun"):
-        table.drop_partitions(table.partitions())
     if not table.partitions():
         work.once("begun", lambda: None)
         fill()
         work.clear()
+    elif work.is_done("begun"):
+        raise RuntimeError(
+            f"The first load of {table.name} didn't finish. Drop that table to start over, "
+            f"or drop {work.progress_table} to keep its rows."
+        )
 
 
 def replace_where(
@@ -155,7 +165,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
-    """Rewrite the partitions that have too many files, or oversized ones, into few clustered files.
+    """Rewrite the partitions that consist of small files, or of oversized ones, into few clustered files.
 
     The rows are copied aside and counted per partition before any old file is replaced.
     """
@@ -187,25 +197,25 @@ def _file_census(table: Table) -> list:
 
 
 def _is_untidy(rows: int, files: int, largest: int, rows_per_file: int) -> bool:
-    """Range boundaries come from a sample, so a large partition is allowed some slack in file count and size."""
-    allowed = 1 if rows <= rows_per_file else 2 * math.ceil(rows / rows_per_file)
-    return files > allowed or largest > 2 * rows_per_file
+    """Range boundaries come from a sample, so files may miss their intended size by a factor of two."""
+    fragmented = files > 1 and rows / files < SMALLEST_FILE_SHARE * rows_per_file / 2
+    return fragmented or largest > 2 * rows_per_file
 
 
 def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_file: int) -> DataFrame:
     """Arrange rows so that a small partition becomes one sorted file and a large one is split evenly over tasks."""
-    order = [table.partition_by, *table.cluster_by]
-    large = {partition: size for partition, size in sizes.items() if size > rows_per_file}
-    small_rows = sum(sizes.values()) - sum(large.values())
+    order, total = [table.partition_by, *table.cluster_by], sum(sizes.values())
+    rows_per_task = min(rows_per_file, max(LARGEST_TASK_SHARE * total, SMALLEST_FILE_SHARE * rows_per_file))
+    large = {partition: size for partition, size in sizes.items() if size > rows_per_task}
     cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(math.ceil(small_rows / rows_per_file), min(len(sizes), cores))
+    tasks = max(math.ceil((total - sum(large.values())) / rows_per_task), min(len(sizes), cores))
     if not large:
         return rows.repartition(tasks, table.partition_by).sortWithinPartitions(*order)
 
     is_large = is_true(among(table.partition_by, large))
     # A row's position in its stored file ends the range key, so that even a cluster of identical rows is split.
     numbered = rows.where(is_large).selectExpr("*", "monotonically_increasing_id() AS _position")
-    ranges = math.ceil(sum(large.values()) / rows_per_file)
+    ranges = math.ceil(sum(large.values()) / rows_per_task)
     split = numbered.repartitionByRange(ranges, *order, "_position").drop("_position")
     whole = rows.where(f"NOT {is_large}").repartition(tasks, table.partition_by)
     return whole.unionByName(split).sortWithinPartitions(*order)

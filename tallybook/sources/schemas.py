@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from tallybook.functions.expressions import quoted
+
 Schema = Mapping[str, str]
 
 TEXT = "string"
@@ -206,7 +208,7 @@ class SchemaMismatch(ValueError):
 
 
 def ddl(schema: Schema) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
 def require_schema(table: str, stored: Schema, declared: Schema) -> None:

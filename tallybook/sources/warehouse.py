@@ -6,6 +6,7 @@ Rows only ever leave a table through Spark's own table commands; nothing here de
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from tallybook.sources.schemas import Schema, ddl
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+OWNER_MARK = "_tallybook"
 
 # Options of partitioned tables. The writer allocates a page-sized buffer for every page of every column, which at the
 # default of 1 MB outweighs the rest of the work on a small partition.
@@ -29,7 +31,11 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """A catalog database, created if absent, that receives a job's tables and files."""
+    """A catalog database, created if absent, that receives a job's tables and files.
+
+    A session without a metastore forgets its tables when it ends. They are registered again on first use, but only in
+    a folder that was empty when a warehouse first opened it; other people's files are never taken for a table.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
@@ -38,6 +44,9 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
         described = dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())
         self.location = described["Location"].rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._owns_folder = self._claim_folder()
         if spark.conf.get(LISTING_TASKS, None) is None:
             # Left alone, Spark starts one task per stored day each time it lists a table.
             spark.conf.set(LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, 8)))
@@ -50,6 +59,8 @@ class Warehouse:
         return cls(spark, database, f"{shared_folder(spark)}/{database}")
 
     def table(self, name: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> Table:
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            raise ValueError(f"{name!r} isn't a table name: use a letter, then letters, digits and underscores.")
         return Table(self, name.lower(), partition_by, tuple(cluster_by))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -60,13 +71,21 @@ class Warehouse:
         """A place beside the tables for exports, models and stream checkpoints."""
         return f"{self.location}/_files/{name}"
 
+    def has_own_folder(self, name: str) -> bool:
+        """Whether a warehouse has stored the table ``name`` here, in this session or an earlier one."""
+        return self._owns_folder and self._files.exists(self._path(self.location, name))
+
+    def _claim_folder(self) -> bool:
+        root, mark = self._path(self.location), self._path(self.location, OWNER_MARK)
+        if self._files.exists(mark):
+            return True
+        is_empty = not self._files.exists(root) or len(self._files.listStatus(root)) == 0
+        return is_empty and self._files.mkdirs(mark)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a warehouse, optionally partitioned by one column with few values, such as a day.
-
-    A session without a metastore forgets its tables when it ends. Their files are registered again on first use.
-    """
+    """A table of a warehouse, optionally partitioned by one column with few values, such as a day."""
 
     warehouse: Warehouse
     name: str
@@ -133,8 +152,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and the schema of an unpartitioned table, and read them back."""
-        place = {"path": self.location} if self._keeps_files() else {}
-        rows.write.saveAsTable(self.identifier, format="parquet", mode="overwrite", **place)
+        schema = dict(rows.dtypes)
+        if self._is_registered() and self.read().dtypes != rows.dtypes:
+            self.drop()
+        rows.write.insertInto(self.create(schema).identifier, overwrite=True)
         return self.spark.table(self.identifier)
 
     def append(self, rows: DataFrame) -> None:
@@ -165,8 +186,10 @@ class Table:
     def drop(self) -> None:
         if not self.exists():
             return
-        if self._keeps_files():
-            self._no_rows().write.mode("overwrite").parquet(self.location)
+        if self._keeps_files() and self.partition_by:
+            self.drop_partitions(self.partitions())
+        elif self._keeps_files():
+            self.replace(self._no_rows())
         self.spark.sql(f"DROP TABLE {self.identifier}")
 
     def analyze(self) -> None:
@@ -185,13 +208,10 @@ class Table:
 
     def _keeps_files(self) -> bool:
         """Whether the catalog leaves the files alone on a drop, so that their rows must be overwritten instead."""
-        if self._is_registered():
-            return self._described()["Type"] == "EXTERNAL"
-        return self._has_folder()
+        return self._described()["Type"] == "EXTERNAL"
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
     def _has_folder(self) -> bool:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        return self.warehouse.has_own_folder(self.name)

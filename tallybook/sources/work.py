@@ -14,6 +14,7 @@ from tallybook.functions.expressions import literal
 from tallybook.sources.warehouse import Table, Warehouse
 
 PROGRESS = {"note": "string", "step": "string"}
+ENDED = "ended"
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,12 @@ class WorkArea:
         self._recording = Lock()
         self._progress = warehouse.table(f"work_{job}_progress", "step")
         self._done = set(self._progress.create(PROGRESS).partitions()) if self._progress.is_stored() else set()
+        if self.is_done(ENDED):
+            self.clear()
+
+    @property
+    def progress_table(self) -> str:
+        return self._progress.name
 
     def is_done(self, step: str) -> bool:
         return step in self._done
@@ -71,10 +78,13 @@ class WorkArea:
         return self.rows(step)
 
     def clear(self) -> None:
-        """End the run. Progress goes first, so that no later run trusts a work table that is gone."""
-        self._progress.drop()
-        for step in self._done:
+        """End the run. The end is recorded first and forgotten last, so no later run trusts half-cleared work."""
+        self._record(ENDED, None)
+        steps = self._done - {ENDED}
+        for step in steps:
             self._table(step).drop()
+        self._progress.drop_partitions(steps)
+        self._progress.drop()
         self._done = set()
 
     def _record(self, step: str, note: Any) -> None:

@@ -6,11 +6,12 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallybook.operators import merge
 from tallybook.operators.compare import TotalsDiffer
 from tallybook.plans.drill import FailingTable, Outage
-from tallybook.sources.warehouse import NULL_PARTITION, Table
+from tallybook.sources.warehouse import NULL_PARTITION, Table, Warehouse
 from tallybook.sources.work import WorkArea
 from tests.builders import frame
 from tests.support import as_new_session_sees, assert_same_rows, data_files, local_path, table_names
@@ -82,7 +83,26 @@ def test_a_table_made_elsewhere_is_not_overwritten_whole(spark, warehouse):
     assert_same_rows(table.read(), ROWS)
 
 
-def test_an_unfinished_first_fill_starts_over(spark, warehouse):
+def test_other_peoples_folders_are_never_taken_for_tables(spark, tmp_path):
+    (tmp_path / "sales").mkdir()
+    (tmp_path / "sales" / "notes.txt").write_text("mine")
+    warehouse = Warehouse(spark, "shared_folder", str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="LOCATION_ALREADY_EXISTS"):
+        warehouse.save("sales", frame(spark, SALES, ROWS))
+    with pytest.raises(ValueError, match="table name"):
+        warehouse.table("../sales")
+    assert (tmp_path / "sales" / "notes.txt").read_text() == "mine"
+
+
+def test_saving_replaces_rows_and_schema(spark, warehouse):
+    warehouse.save("report", frame(spark, SALES, ROWS))
+    assert_same_rows(warehouse.save("report", frame(spark, SALES, NEW)), NEW)
+    for place in (warehouse, as_new_session_sees(warehouse)):
+        saved = place.save("report", frame(spark, {place.database: "int"}, [(1,)]))
+        assert saved.columns == [place.database] and saved.count() == 1
+
+
+def test_an_unfinished_first_fill_is_neither_trusted_nor_deleted(spark, warehouse):
     table = open_sales(warehouse)
 
     def fill(fail: bool) -> None:
@@ -93,7 +113,12 @@ def test_an_unfinished_first_fill_starts_over(spark, warehouse):
 
     with pytest.raises(Outage):
         merge.fill_if_empty(table, lambda: fill(fail=True))
-    merge.fill_if_empty(table, lambda: fill(fail=False))
+    with pytest.raises(RuntimeError, match="didn't finish"):
+        merge.fill_if_empty(table, lambda: fill(fail=False))
+    assert_same_rows(table.read(), ROWS[:3])
+
+    table.drop()
+    merge.fill_if_empty(table.create(SALES), lambda: fill(fail=False))
     merge.fill_if_empty(table, lambda: fill(fail=True))
     assert_same_rows(table.read(), ROWS)
 
@@ -106,7 +131,8 @@ def test_compaction_merges_small_files_and_splits_a_dominant_day(spark, sales):
     outcome = merge.compact(sales, rows_per_file=200)
     after = data_files(sales)
     assert_same_rows(sales.read(), [*ROWS, ("c", 7, MON), ("a", 8, MON), *crowd])
-    assert (outcome.partitions, outcome.files_before, outcome.files_after) == (2, 6, 9)
+    assert (outcome.partitions, outcome.files_before, outcome.files_after) == (2, 6, 12)
+    assert (len(after[str(MON)]), len(after[str(THU)])) == (1, 8)
     assert after[str(WED)] == before[str(WED)]
     for path in local_path(sales.location).glob("*/*.parquet"):
         channels = [name or "" for name in pq.ParquetFile(path).read()["channel"].to_pylist()]
