@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, whose options are the job's own parameters, and ``stream``."""
+"""The command line: a command per job, whose options are the job's own parameters, plus ``marts`` and ``stream``."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tallybook.channels import CHANNELS, Channel
-from tallybook.jobs import JOBS, STREAMS
+from tallybook.jobs import JOBS, MART_CHORES, STREAMS
 from tallybook.params import FULL_RUN, INTRADAY_RUN, RunParams
+from tallybook.plans.marts import Marts
 from tallybook.session import build_session
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
@@ -33,19 +34,26 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybook", description="Sportsbook reporting jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add_command(name: str, description: str) -> argparse.ArgumentParser:
+    def add_command(name: str, description: str, reads_inputs: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", required=True, help="folder of the input tables, or catalog:<database>")
+        if reads_inputs:
+            command.add_argument("--source", required=True, help="folder of the input tables, or catalog:<database>")
         command.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
         return command
 
     for job in JOBS:
         _add_job_options(add_command(job.__name__, inspect.getdoc(job)), job)
 
+    marts = add_command("marts", "Audit, profile or compact the published marts.", reads_inputs=False)
+    marts.add_argument("chore", choices=MART_CHORES)
+    _add_warehouse_options(marts, required=True)
+    marts.set_defaults(handle=_run_chore)
+
     stream = add_command("stream", "Keep a table up to date from the files that arrive in a landing folder.")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder with one subfolder of Parquet files per table")
     stream.add_argument("--every", help="interval such as '1 minute'; without it, handle what has arrived and stop")
+    _add_run_options(stream)
     _add_warehouse_options(stream, required=True)
     stream.set_defaults(handle=_run_stream)
     return parser
@@ -57,13 +65,17 @@ def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) ->
     command.add_argument("--location", help="folder of that database, if it has to be created")
 
 
+def _add_run_options(command: argparse.ArgumentParser) -> None:
+    today = datetime.now(timezone.utc).date()
+    command.add_argument("--run-date", type=date.fromisoformat, default=today, help="today in UTC by default")
+    command.add_argument("--lookback-days", type=int, default=RunParams.lookback_days)
+    command.add_argument("--run-type", default=FULL_RUN, help=f"'{FULL_RUN}' (default) or '{INTRADAY_RUN}'")
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
     if "run" in parameters:
-        today = datetime.now(timezone.utc).date()
-        command.add_argument("--run-date", type=date.fromisoformat, default=today, help="today in UTC by default")
-        command.add_argument("--lookback-days", type=int, default=RunParams.lookback_days)
-        command.add_argument("--run-type", default=FULL_RUN, help=f"'{FULL_RUN}' (default) or '{INTRADAY_RUN}'")
+        _add_run_options(command)
     if "warehouse" in parameters:
         _add_warehouse_options(command, required=False)
     for name, parameter in parameters.items():
@@ -92,7 +104,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(options.job).parameters
     values = {name: getattr(options, name) for name in parameters if name not in SHARED_PARAMETERS}
     if "run" in parameters:
-        values["run"] = RunParams(options.run_date, options.lookback_days, run_type=options.run_type)
+        values["run"] = _run_params(options)
     if "warehouse" in parameters and options.database:
         values["warehouse"] = Warehouse(spark, options.database, options.location)
     result = options.job(spark, options.source, **values)
@@ -102,7 +114,18 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _run_chore(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = MART_CHORES[options.chore](Marts.open(Warehouse(spark, options.database, options.location)))
+    report.show(report.count(), truncate=False)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = Feed(options.landing, Inputs(spark, options.source), options.every)
     target = Warehouse(spark, options.database, options.location).table(options.table)
-    STREAMS[options.table](feed, target).awaitTermination()
+    start = STREAMS[options.table]
+    settings = {"run": _run_params(options)} if "run" in inspect.signature(start).parameters else {}
+    start(feed, target, **settings).awaitTermination()
+
+
+def _run_params(options: argparse.Namespace) -> RunParams:
+    return RunParams(options.run_date, options.lookback_days, run_type=options.run_type)

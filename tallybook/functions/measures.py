@@ -5,8 +5,10 @@ Every amount is a decimal, so totals are exact and don't depend on the order in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from tallybook.channels import channel_that
-from tallybook.functions.expressions import Columns, Sql, any_of, is_true
+from tallybook.functions.expressions import Columns, Sql, any_of, is_true, quoted
 from tallybook.sources.schemas import MEASURES
 
 # A leg is flagged when one of these shares of the like bets is exceeded: part, whole, threshold.
@@ -80,9 +82,14 @@ def matched() -> Columns:
     }
 
 
-def mart_totals() -> Columns:
+def once_per_profile(amount: Sql) -> Sql:
+    """The marts count a leg once for every customer profile that covers it, and at least once."""
+    return f"if(profiles > 1, {_unrounded(amount)} * CAST(profiles AS decimal(9,0)), {_unrounded(amount)})"
+
+
+def mart_totals(counted: Callable[[str], Sql] = quoted) -> Columns:
     """Exact sums of the twelve measure columns, in the marts' types. The cast rounds halves away from zero."""
-    return {name: f"CAST(sum({name}) AS {kind})" for name, kind in MEASURES.items()}
+    return {name: f"CAST(sum({counted(name)}) AS {kind})" for name, kind in MEASURES.items()}
 
 
 def report_totals(amounts: Columns) -> Columns:

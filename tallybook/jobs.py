@@ -26,7 +26,6 @@ JOBS = (
     upkeep.stale_detail_days,
     upkeep.daily_detail_rollup,
     upkeep.recent_retention_swap,
-    upkeep.mart_compaction,
     merges.merge_channel_day_totals,
     merges.latest_leg_upsert,
     audit.mart_audit,
@@ -103,6 +102,9 @@ JOBS = (
     replay.stream_deposit_bursts,
 )
 
+# Chores on marts that are already published.
+MART_CHORES = {"audit": audit.write_audit, "statistics": audit.profile_marts, "compact": upkeep.compact_marts}
+
 # Live streams, by the name of the table that each keeps.
 STREAMS = {
     "refresh_scope": leg_streams.start_refresh_scope,

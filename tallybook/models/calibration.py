@@ -18,8 +18,12 @@ MAX_STEPS = 200
 
 @dataclass
 class _Search:
-    """Newton's method for one channel's intercept and slope. A step that lowers the likelihood is halved."""
+    """Newton's method for one channel's intercept and slope. A step that lowers the likelihood is halved.
 
+    ``x`` is measured from its ``centre``, which keeps the equations solvable when all prices lie close together.
+    """
+
+    centre: float
     trial: np.ndarray = field(default_factory=lambda: np.zeros(2))
     best: np.ndarray = field(default_factory=lambda: np.zeros(2))
     best_likelihood: float = -np.inf
@@ -36,13 +40,14 @@ class _Search:
 
 
 def _coefficients(searches: dict[str, _Search]) -> Columns:
-    """Each row's trial coefficients by its channel. Held in a map, they change without changing the generated code."""
+    """Each row's centre and trial coefficients. Held in a map, they change without changing the generated code."""
+    values = {channel: (search.centre, *search.trial) for channel, search in searches.items()}
 
     def by_channel(position: int) -> str:
-        pairs = [f"{literal(channel)}, {float(search.trial[position])!r}D" for channel, search in searches.items()]
-        return f"double(map({', '.join(pairs)})[channel])" if pairs else "double(NULL)"
+        pairs = [f"{literal(channel)}, {float(each[position])!r}D" for channel, each in values.items()]
+        return f"map({', '.join(pairs)})[channel]" if pairs else "double(NULL)"
 
-    return {"intercept": by_channel(0), "slope": by_channel(1)}
+    return {name: by_channel(position) for position, name in enumerate(["centre", "level", "slope"])}
 
 
 def _likelihood_sums(outcomes: DataFrame, searches: dict[str, _Search]) -> list[Row]:
@@ -50,11 +55,17 @@ def _likelihood_sums(outcomes: DataFrame, searches: dict[str, _Search]) -> list[
     residual, weight = "(wins - legs / (1 + exp(-z)))", "legs / ((1 + exp(-z)) * (1 + exp(z)))"
     sums = {
         "likelihood": "sum(wins * z - legs * (greatest(z, 0) + log1p(exp(-abs(z)))))",
-        **{f"g{power}": f"sum({residual} * pow(x, {power}))" for power in range(2)},
-        **{f"h{power}": f"sum({weight} * pow(x, {power}))" for power in range(3)},
+        **{f"g{power}": f"sum({residual} * pow(x - centre, {power}))" for power in range(2)},
+        **{f"h{power}": f"sum({weight} * pow(x - centre, {power}))" for power in range(3)},
     }
-    z = "{intercept} + {slope} * x AS z".format(**_coefficients(searches))
-    return outcomes.where(among("channel", searches)).selectExpr("*", z).groupBy("channel").agg(*named(sums)).collect()
+    return (
+        outcomes.where(among("channel", searches))
+        .selectExpr("*", *aliased(_coefficients(searches)))
+        .selectExpr("*", "level + slope * (x - centre) AS z")
+        .groupBy("channel")
+        .agg(*named(sums))
+        .collect()
+    )
 
 
 def fit_logistic_lines(outcomes: DataFrame) -> DataFrame:
@@ -65,14 +76,20 @@ def fit_logistic_lines(outcomes: DataFrame) -> DataFrame:
     """
     outcomes = materialise(outcomes)
     won, lost = "if(wins > 0, x, NULL)", "if(wins < legs, x, NULL)"
-    overlaps = f"min({won}) < max({lost}) AND min({lost}) < max({won})"
-    channels = outcomes.groupBy("channel").agg(*named({"legs": "sum(legs)", "wins": "sum(wins)", "overlaps": overlaps}))
-    searches = {row.channel: _Search() for row in channels.where("overlaps").collect()}
+    figures = {
+        "legs": "sum(legs)",
+        "wins": "sum(wins)",
+        "mean_x": "sum(legs * x) / sum(legs)",
+        "overlaps": f"min({won}) < max({lost}) AND min({lost}) < max({won})",
+    }
+    channels = outcomes.groupBy("channel").agg(*named(figures))
+    searches = {row.channel: _Search(row.mean_x) for row in channels.where("overlaps").collect()}
 
     for _ in range(MAX_STEPS):
         unsettled = {channel: search for channel, search in searches.items() if not search.converged}
         if not unsettled:
-            return channels.selectExpr("channel", "legs", "wins", *aliased(_coefficients(searches)))
+            fitted = channels.selectExpr("*", *aliased(_coefficients(searches)))
+            return fitted.selectExpr("channel", "legs", "wins", "level - slope * centre AS intercept", "slope")
         for sums in _likelihood_sums(outcomes, unsettled):
             unsettled[sums.channel].advance(sums)
     raise RuntimeError(f"The fit didn't converge in {MAX_STEPS} steps.")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.expressions import is_true
+from tallybook.functions.expressions import is_true, literal
 from tallybook.operators.profile import column_statistics, table_audit
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import Marts, is_expired, monthly_rows
@@ -31,6 +31,14 @@ def write_statistics(table: Table) -> DataFrame:
     return table.warehouse.save(f"{table.name}_statistics", column_statistics(table.read()))
 
 
+def profile_marts(marts: Marts) -> DataFrame:
+    """Store the column statistics of the three marts, and return them together."""
+    stored = together(marts.warehouse.spark, *[partial(write_statistics, table) for table in marts.tables])
+    names = [f"{literal(table.name)} AS table_name" for table in marts.tables]
+    labelled = [rows.selectExpr(name, "*") for name, rows in zip(names, stored)]
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def close_run(marts: Marts) -> None:
     """What follows every load: fresh optimizer statistics and the audit."""
     together(marts.warehouse.spark, partial(write_audit, marts), *[table.analyze for table in marts.tables])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallybook.channels import CANADA_FEED, CHANNELS, ONLINE, US_FEED, channel_that
+from tallybook.channels import CANADA_FEED, CHANNELS, US_FEED, channel_that
 from tallybook.functions import labels, measures
 from tallybook.functions.classify import rules
 from tallybook.functions.expressions import Columns, aliased, literal, parsed
@@ -12,12 +12,11 @@ from tallybook.functions.text import trim_trailing
 from tallybook.operators.intervals import weighted_at
 from tallybook.operators.joins import lookup
 from tallybook.params import ORIGINAL, Conventions, RunParams
-from tallybook.sources.schemas import DETAIL_COLUMNS, INPUTS
+from tallybook.sources.schemas import DETAIL_COLUMNS
 
 MARKET_KEY = ["sport_name", "competition_name", "market_name"]
 PROFILE_KEY = ["user_id", "state_code"]
 FEATURE_KEY = ["bet_id", "leg_id", "placed_ts", "feed"]
-LEG_AMOUNTS = ["bet_portion", "gross_stake", "free_bet", "ggr", "trading_revenue"]
 
 
 def with_wall_clock(legs: DataFrame, conventions: Conventions = ORIGINAL) -> DataFrame:
@@ -55,14 +54,9 @@ def with_features(legs: DataFrame, features: DataFrame) -> DataFrame:
     return lookup(legs, features.selectExpr(*FEATURE_KEY, *aliased(measures.risk_signals())), feature_key())
 
 
-def weighted_by_profiles(legs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the customer's ``liability_group`` at placement, counting a leg once per profile that covers it.
-
-    Where one joined row stands for several profiles, its amounts are multiplied; every measure is linear in them.
-    """
-    kinds = INPUTS[ONLINE.table]
-    scaled = {name: f"if(depth > 1, CAST({name} * depth AS {kinds[name]}), {name})" for name in LEG_AMOUNTS}
-    return weighted_at(legs, profiles, PROFILE_KEY, "placed_ts").withColumns(parsed(scaled)).drop("depth")
+def with_profiles(legs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the customer's ``liability_group`` at placement, and the number of covering ``profiles`` a row stands for."""
+    return weighted_at(legs, profiles, PROFILE_KEY, "placed_ts").withColumnRenamed("depth", "profiles")
 
 
 def gate_detail(legs: DataFrame, run: RunParams) -> DataFrame:

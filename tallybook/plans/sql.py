@@ -171,8 +171,6 @@ SELECT settled_day_local, count(*) FILTER {HOLDS_DETAIL} AS detail_rows, count(*
 FROM daily_mart WHERE settled_day_local < '2025-10-21' GROUP BY ALL HAVING detail_rows > 0
 """
 
-MART_COMPACTION = "SELECT * FROM daily_mart"
-
 MART_AUDIT = f"""
 SELECT 'daily' AS table_name, count(*) AS row_count,
     min(settled_day_local) AS min_date, max(settled_day_local) AS max_date

@@ -67,8 +67,8 @@ def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel
     def legs_of(channel: Channel) -> DataFrame:
         legs = enrich.gate_detail(inputs.legs([channel]).where(wanted), run)
         if channel.has_profiles:
-            return enrich.weighted_by_profiles(legs, inputs.table("customer_profiles"))
-        return legs.selectExpr("*", "string(NULL) AS liability_group")
+            return enrich.with_profiles(legs, inputs.table("customer_profiles"))
+        return legs.selectExpr("*", "string(NULL) AS liability_group", "bigint(NULL) AS profiles")
 
     feeds = among("feed", {channel.risk_feed for channel in channels})
     features = enrich.current_features(inputs.table("risk_features"), run).where(feeds)
@@ -89,7 +89,7 @@ def banded_totals(legs: DataFrame, conventions: Conventions) -> DataFrame:
     }
     amounts = {**measures.base(), **measures.expected(), **measures.overridden(), **measures.matched()}
     sums = {name: f"sum({amount})" for name, amount in amounts.items()}
-    return enrich.with_wall_clock(legs, conventions).groupBy(*RAW_KEYS, *named(bands)).agg(*named(sums))
+    return enrich.with_wall_clock(legs, conventions).groupBy(*RAW_KEYS, "profiles", *named(bands)).agg(*named(sums))
 
 
 def named_totals(totals: DataFrame, groupings: DataFrame, conventions: Conventions) -> DataFrame:
@@ -107,8 +107,8 @@ def named_totals(totals: DataFrame, groupings: DataFrame, conventions: Conventio
         **labels.market(),
         **labels.display(conventions),
     }
-    labelled = enrich.with_groupings(totals, groupings, conventions).selectExpr(*aliased(columns))
-    return labelled.groupBy(*DIMENSIONS).agg(*named(measures.mart_totals()))
+    labelled = enrich.with_groupings(totals, groupings, conventions).selectExpr("profiles", *aliased(columns))
+    return labelled.groupBy(*DIMENSIONS).agg(*named(measures.mart_totals(measures.once_per_profile)))
 
 
 def stage_refreshed(inputs: Inputs, run: RunParams, channels: Sequence[Channel] = CHANNELS) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import asdict
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.channels import CHANNELS
-from tallybook.functions.expressions import among, is_true, named
-from tallybook.operators.merge import append, compact, fill_if_empty
+from tallybook.functions.expressions import named
+from tallybook.operators.merge import compact
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import (
     HOLDS_DETAIL,
@@ -22,12 +22,11 @@ from tallybook.plans.marts import (
     roll_up_detail,
 )
 from tallybook.plans.scope import ChannelDays, listed, touched_periods
+from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import DAILY_MART, MONTHLY_MART
 from tallybook.sources.warehouse import Table, Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def purge_refreshed_days(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
@@ -76,22 +75,9 @@ def refresh_monthly(monthly: Table, daily: DataFrame, legs: DataFrame, run: RunP
     return monthly.read().selectExpr(*MONTHLY_MART)
 
 
-def append_by_channel(table: Table, rows: DataFrame) -> None:
-    """Load rows in one append per channel, so that each channel can be queried as soon as it has arrived."""
-    early = [channel.name for channel in CHANNELS[:-1]]
-    for load in [*[among("channel", [name]) for name in early], f"NOT {is_true(among('channel', early))}"]:
-        append(table, rows.where(load))
-
-
-def mart_compaction(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Compact and cluster the daily mart, store a report on its files, and return the mart.
-
-    An empty mart first receives the inherited history channel by channel, which leaves each day in several files.
-    """
-    inputs, marts = Inputs(spark, source), Marts.open(warehouse or Warehouse.trial(spark))
-    fill_if_empty(marts.daily, lambda: append_by_channel(marts.daily, inputs.checked("daily_mart").table("daily_mart")))
-    outcome = compact(marts.daily)
-    log.info("%s: %s", marts.daily.name, outcome)
-    figures = ", ".join(f"{value}L AS {name}" for name, value in asdict(outcome).items())
-    marts.warehouse.save("compaction_report", spark.sql(f"SELECT {figures}"))
-    return marts.daily.read().selectExpr(*DAILY_MART)
+def compact_marts(marts: Marts) -> DataFrame:
+    """Compact and cluster the three marts; store and return each one's file counts before and after."""
+    outcomes = together(marts.warehouse.spark, *[partial(compact, table) for table in marts.tables])
+    rows = [{"table_name": table.name, **asdict(outcome)} for table, outcome in zip(marts.tables, outcomes)]
+    report = marts.warehouse.spark.createDataFrame(pa.Table.from_pylist(rows))
+    return marts.warehouse.save("compaction_report", report)

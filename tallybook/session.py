@@ -18,11 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state grows with the data because late rows always count, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +27,13 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Stream state grows with the data because late rows always count, so at scale it belongs on disk, not on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore"
+CLUSTER_SETTINGS = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On one machine, Hadoop starts a chmod process for every file and its checksum file. Parquet has its own checksums.
 LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -41,8 +43,8 @@ LOCAL_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them; any session will do."""
-    local = LOCAL_SETTINGS if master and _is_local(master) else {}
-    builder = SparkSession.builder.appName("tallybook").config(map={**SETTINGS, **local, **(settings or {})})
+    by_size = LOCAL_SETTINGS if master and _is_local(master) else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("tallybook").config(map={**SETTINGS, **by_size, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

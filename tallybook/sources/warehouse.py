@@ -5,6 +5,7 @@ Rows only ever leave a table through Spark's own table commands; nothing here de
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
@@ -163,9 +164,7 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave all others unwritten."""
-        options = self._described().get("Storage Properties", "").lower()
-        session_mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower()
-        if "partitionoverwritemode=dynamic" not in options and session_mode != "dynamic":
+        if not self._overwrites_by_partition():
             raise ValueError(
                 f"Overwriting would empty all of {self.identifier}: "
                 "set spark.sql.sources.partitionOverwriteMode to dynamic for tables made elsewhere."
@@ -203,12 +202,16 @@ class Table:
         columns = [f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.read().dtypes]
         return self.spark.range(0).selectExpr(*columns)
 
-    def _described(self) -> dict[str, str]:
-        return {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.identifier}").collect()}
+    def _overwrites_by_partition(self) -> bool:
+        """The table's own overwrite mode counts; without one, the session's does."""
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()[0][0])
+        options = {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
+        mode = options.get("partitionoverwritemode") or self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        return mode.lower() == "dynamic"
 
     def _keeps_files(self) -> bool:
         """Whether the catalog leaves the files alone on a drop, so that their rows must be overwritten instead."""
-        return self._described()["Type"] == "EXTERNAL"
+        return self.spark.catalog.getTable(self.identifier).tableType == "EXTERNAL"
 
     def _is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)

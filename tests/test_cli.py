@@ -9,9 +9,11 @@ import pytest
 
 from tallybook.channels import CANADA, RETAIL
 from tallybook.cli import build_parser, main
-from tallybook.jobs import JOBS
+from tallybook.jobs import JOBS, MART_CHORES
+from tallybook.operators.merge import append
+from tallybook.plans.marts import Marts
 from tallybook.sources.schemas import INPUTS
-from tests.builders import arrow_table, charge, deposit, leg
+from tests.builders import arrow_table, charge, deposit, frame, leg, mart_row
 from tests.support import assert_same_rows
 
 
@@ -42,6 +44,21 @@ def test_a_job_writes_the_named_table_of_the_named_database(spark, warehouse, ta
     assert_same_rows(warehouse.table("cards").read().select("deposit_id"), [(2,)])
 
 
+def test_chores_report_on_the_published_marts(spark, warehouse):
+    daily = Marts.open(warehouse).daily
+    for _ in range(2):
+        append(daily, frame(spark, INPUTS["daily_mart"], [mart_row("2025-06-01"), mart_row(None)]))
+    for chore in MART_CHORES:
+        main(["marts", chore, "--database", warehouse.database], spark)
+
+    def report(name: str, condition: str = "table_name = 'daily'"):
+        return warehouse.table(name).read().where(condition)
+
+    assert_same_rows(report("mart_audit"), [("daily", 4, date(2025, 6, 1), date(2025, 6, 1))])
+    assert_same_rows(report("daily_statistics", "column_name = 'settled_day_local'"), [("settled_day_local", 4, 2, 1)])
+    assert_same_rows(report("compaction_report").select("files_before", "files_after"), [(4, 2)])
+
+
 def test_a_stream_handles_what_has_arrived_and_ends(spark, warehouse, tables, tmp_path):
     (tmp_path / "deposits").mkdir()
     pq.write_table(arrow_table(INPUTS["deposits"], [deposit(1)]), tmp_path / "deposits" / "first.parquet")

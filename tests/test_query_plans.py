@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
+from tallybook.channels import CHANNELS, ONLINE
 from tallybook.params import CUTOVER
 from tallybook.plans.staging import stage_refreshed
 from tallybook.reports import finance, product, trends
@@ -17,21 +19,21 @@ LARGEST_COMPILED_METHOD = 8000
 
 @pytest.fixture
 def explain(spark, capsys):
-    """The plan of a job as it would be for tables too large to broadcast, with nothing cut short."""
+    """The plan of a job, by default as it would be for tables too large to broadcast, with nothing cut short."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.maxMetadataStringLength", "100000")
 
-    def plan_of(job, mode: str = "simple") -> str:
+    def plan_of(job, mode: str = "simple", broadcast_up_to: str = "-1") -> str:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
         job(session, sample_tables("sf0.001")).explain(mode)
         return capsys.readouterr().out
 
     return plan_of
 
 
-def staging(spark, source):
-    return stage_refreshed(Inputs(spark, source), CUTOVER)
+def staging(spark, source, channels=CHANNELS):
+    return stage_refreshed(Inputs(spark, source), CUTOVER, channels)
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -46,8 +48,10 @@ def test_staging_reads_each_table_once_and_pushes_the_day_list_down(explain):
     assert not re.search("Cartesian|NestedLoop|Python|SortAggregate|BroadcastExchange", plan)
 
 
-def test_staging_generates_no_method_too_large_for_the_jvm_to_compile(explain):
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", explain(staging, "codegen"))]
+@pytest.mark.parametrize(("channels", "broadcast_up_to"), [(CHANNELS, "-1"), ([ONLINE], "10m")])
+def test_staging_generates_no_method_too_large_for_the_jvm_to_compile(explain, channels, broadcast_up_to):
+    code = explain(partial(staging, channels=channels), "codegen", broadcast_up_to)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
     assert sizes and all(0 < size < LARGEST_COMPILED_METHOD for size in sizes), sizes
 
 

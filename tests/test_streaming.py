@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallybook.session import CLUSTER_SETTINGS
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import INPUTS
 from tallybook.streaming import corrections, deposits, legs
@@ -18,6 +19,15 @@ from tests.builders import arrow_table, charge, deposit, features, frame, leg
 from tests.support import assert_same_rows, data_files
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session that keeps stream state the way a cluster does."""
+    session = spark.newSession()
+    for key, value in CLUSTER_SETTINGS.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture
 def feed(spark, tables, tmp_path) -> Feed:
     return Feed(str(tmp_path), Inputs(spark, tables(gateway_transactions=[charge(1), charge(2)])))
