@@ -54,9 +54,11 @@ class Marts:
 
 def adopt_history(inputs: Inputs, *tables: Table) -> None:
     """Fill those of the day-level ``tables`` that are still empty with the daily mart that earlier runs left."""
+    if not all(table.partitions() for table in tables):
+        inputs.checked("daily_mart")
 
     def adopt(table: Table) -> None:
-        fill_if_empty(table, lambda: publish(table, inputs.checked("daily_mart").table("daily_mart")))
+        fill_if_empty(table, lambda: publish(table, inputs.table("daily_mart")))
 
     together(inputs.spark, *[partial(adopt, table) for table in tables])
 
