@@ -51,7 +51,7 @@ class ChannelDays:
         """True on rows whose day is on their own channel's list."""
         return any_of(
             f"channel = {literal(channel)} AND {among('settled_day_local', days)}"
-            for channel, days in sorted(self.by_channel.items())
+            for channel, days in sorted(self.by_channel.items(), key=lambda entry: str(entry[0]))
         )
 
 

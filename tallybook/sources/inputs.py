@@ -24,10 +24,14 @@ class Inputs:
         self._folder = source.rstrip("/")
         self._database = source.removeprefix("catalog:") if source.startswith("catalog:") else None
 
+    def path(self, name: str) -> str | None:
+        """Where a table's Parquet files lie; None for a catalog table."""
+        return None if self._database else f"{self._folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         if self._database:
             return self.spark.table(f"{self._database}.{name}").select(*INPUTS[name])
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(f"{self._folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
 
     def legs(self, channels: Iterable[Channel] = CHANNELS) -> DataFrame:
         """The legs of ``channels`` in one shape."""
@@ -42,7 +46,7 @@ class Inputs:
         if self._database:
             stored = self.spark.table(f"{self._database}.{name}")
         else:
-            stored = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+            stored = self.spark.read.parquet(self.path(name))
         require_schema(name, dict(stored.dtypes), INPUTS[name])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.clock import first_day
-from tallybook.functions.expressions import any_of, literal, named
+from tallybook.functions.expressions import Sql, any_of, literal, named
 from tallybook.functions.measures import ratio
 from tallybook.operators.merge import finish_rewrite, rewrite
 from tallybook.operators.timeline import merge_spans
@@ -32,7 +32,7 @@ BURSTS = {
 }
 
 
-def _first_deliveries(feed: Feed, wanted: str) -> DataFrame:
+def _first_deliveries(feed: Feed, wanted: Sql) -> DataFrame:
     """Each wanted deposit when it first arrives. The state store holds nothing but the ids."""
     return feed.table("deposits").where(wanted).dropDuplicates(["deposit_id"])
 

@@ -32,8 +32,11 @@ class Feed(Inputs):
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
+    def batch_limit(self, name: str) -> dict[str, int]:
+        return {"maxBytesPerTrigger": self._bytes_per_batch}
+
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", self._bytes_per_batch)
+        reader = self.spark.readStream.schema(ddl(INPUTS[name])).options(**self.batch_limit(name))
         return reader.parquet(self.path(name))
 
 

@@ -1,11 +1,12 @@
 """Replaying stored tables through the streams, to try a stream on real history before it goes live.
 
-Every row is delivered. Consecutive rows go to different deliveries, so copies, corrections and late rows all arrive
-apart, and the stream is stopped and resumed from its checkpoint between deliveries.
+Every row passes through the stream, in several batches. The stream is stopped after the first and resumed from its
+checkpoint, as it would be for a deployment.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -20,24 +21,53 @@ from tallybook.sources.warehouse import Table, Warehouse
 from tallybook.streaming import deposits, legs
 from tallybook.streaming.endpoints import Feed
 
-DELIVERIES = 3
+BATCHES = 3
+MOST_FILES_PER_BATCH = 500
 
-Start = Callable[[Feed, Table], StreamingQuery]
+# A stream with this interval handles one batch at once and then idles.
+NOT_AGAIN = "36500 days"
 
 
-def replay(inputs: Inputs, streamed: Sequence[str], start: Start, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed the ``streamed`` tables to a stream in a trial warehouse, and return its table once all rows are in."""
-    spark, warehouse = inputs.spark, Warehouse.trial(inputs.spark)
-    feed, target = Feed(warehouse.folder("landing"), inputs), warehouse.table("replayed")
+class HistoryFeed(Feed):
+    """Stored tables as streams. A table with enough files is streamed where it lies; any other is first cut up."""
+
+    def __init__(self, landing: str, history: Inputs, streamed: Sequence[str], batches: int = BATCHES):
+        super().__init__(landing, history)
+        self._batches = batches
+        self._sources = dict(zip(streamed, together(self.spark, *[partial(self._prepare, name) for name in streamed])))
+
+    def path(self, name: str) -> str:
+        return self._sources[name][0]
 
-    def deliver(name: str, delivery: int) -> None:
-        its_turn = f"pmod(_metadata.row_index, {deliveries}) = {delivery}"
-        inputs.table(name).where(its_turn).write.mode("append").parquet(feed.path(name))
+    def batch_limit(self, name: str) -> dict[str, int]:
+        even_share = max(round(self._sources[name][1] / self._batches), 1)
+        return {"maxFilesPerTrigger": min(even_share, MOST_FILES_PER_BATCH)}
 
-    for delivery in range(deliveries):
-        together(spark, *[partial(deliver, name, delivery) for name in streamed])
-        start(feed, target).awaitTermination()
-    spark.catalog.refreshTable(target.identifier)
+    def _prepare(self, name: str) -> tuple[str, int]:
+        """The folder to stream a table from, and how many files it holds."""
+        table = self.static.table(name)
+        files, rows = table.groupBy("_metadata.file_path").count().selectExpr("count(*)", "sum(count)").first()
+        if files >= self._batches and self.static.path(name):
+            return self.static.path(name), files
+        folder = super().path(name)
+        table.write.option("maxRecordsPerFile", math.ceil((rows or 0) / self._batches)).parquet(folder)
+        return folder, len(self.spark.read.schema(table.schema).parquet(folder).inputFiles())
+
+
+def replay(history: Inputs, streamed: Sequence[str], start: Callable[[Feed, Table], StreamingQuery]) -> DataFrame:
+    """Feed the ``streamed`` tables to a stream in a trial warehouse, and return its table once all rows are in."""
+    warehouse = Warehouse.trial(history.spark)
+    feed, target = HistoryFeed(warehouse.folder("landing"), history, streamed), warehouse.table("replayed")
+
+    feed.every = NOT_AGAIN
+    first = start(feed, target)
+    while not first.lastProgress and not first.awaitTermination(0.05):
+        pass
+    first.stop()
+
+    feed.every = None
+    start(feed, target).awaitTermination()
+    history.spark.catalog.refreshTable(target.identifier)
     return target.read()
 
 

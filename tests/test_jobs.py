@@ -1,17 +1,25 @@
-"""Every job that SQL can state, against its DuckDB statement on the sample tables."""
+"""Every job that SQL can state, against its DuckDB statement on the sample tables and on awkward ones."""
 
 from __future__ import annotations
 
 import importlib
+import inspect
 from collections.abc import Callable
 
 import pytest
 
 from tallybook.jobs import JOBS
+from tests.awkward import awkward_rows
+from tests.builders import write_tables
 from tests.support import assert_matches_sql, sample_tables
 
 ESTIMATES = {"mart_statistics", "approx_active_bettors", "approx_stake_quantiles", "approx_heavy_keys"}
 EXACT_JOBS = [job for job in JOBS if job.__name__ not in ESTIMATES and ".models." not in job.__module__]
+READ_ONLY_JOBS = [
+    job
+    for job in EXACT_JOBS
+    if "warehouse" not in inspect.signature(job).parameters and not job.__module__.endswith(("drill", "replay"))
+]
 
 
 def statement_for(job: Callable) -> str:
@@ -23,3 +31,13 @@ def statement_for(job: Callable) -> str:
 def test_job_matches_its_sql(spark, job):
     source = sample_tables("sf0.001")
     assert_matches_sql(job(spark, source), source, statement_for(job))
+
+
+@pytest.fixture(scope="module")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=2))
+
+
+@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=lambda job: job.__name__)
+def test_report_matches_its_sql_on_awkward_rows(spark, awkward_tables, job):
+    assert_matches_sql(job(spark, awkward_tables), awkward_tables, statement_for(job))

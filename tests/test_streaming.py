@@ -14,7 +14,8 @@ from tallybook.session import CLUSTER_SETTINGS
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import INPUTS
 from tallybook.streaming import corrections, deposits, legs
-from tallybook.streaming.endpoints import Feed
+from tallybook.streaming.endpoints import Feed, append_to
+from tallybook.streaming.replay import replay
 from tests.builders import arrow_table, charge, deposit, features, frame, leg
 from tests.support import assert_same_rows, data_files
 
@@ -112,3 +113,17 @@ def test_a_deposit_counts_once_however_late_its_copy_or_itself(run):
     recent, years_older = deposit(1, "2025-11-01"), deposit(2, "2023-01-01")
     run(deposits.start_card_fees, deposits=[recent, recent])
     assert_same_rows(run(deposits.start_card_fees, deposits=[recent, years_older]).select("deposit_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_stops_after_one_batch_and_resumes_with_the_rest(spark, tmp_path, files):
+    history = frame(spark, INPUTS["legs_online"], map(leg, range(12))).coalesce(1)
+    history.write.option("maxRecordsPerFile", 12 // files).parquet(str(tmp_path / "legs_online.parquet"))
+    runs = []
+
+    def start(feed, target):
+        runs.append(append_to(target, feed.table("legs_online"), feed.every))
+        return runs[-1]
+
+    assert_same_rows(replay(Inputs(spark, str(tmp_path)), ["legs_online"], start), history)
+    assert [[batch.batchId for batch in run.recentProgress] for run in runs] == [[0], [1, 2]]
