@@ -23,14 +23,15 @@ def literal(value: Value) -> Sql:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would fill in ${...} from its settings, even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value}'"
     if isinstance(value, date):
         return f"DATE '{value}'"
     if isinstance(value, timedelta):
         return f"INTERVAL '{value.total_seconds():.6f}' SECOND"
-    return str(value)
+    return str(value) if isinstance(value, int) else format(Decimal(str(value)), "f")
 
 
 def among(value: Sql, listed: Collection[Value]) -> Sql:

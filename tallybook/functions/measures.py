@@ -22,6 +22,9 @@ FLAG_THRESHOLDS = (
 # Wide enough for a stake times a margin to stay exact, and coarse enough to shed floating-point noise.
 UNROUNDED = "decimal(28,10)"
 
+# For sums that are never rounded to cents, and so must keep all that a quotient has to give.
+FULL_PRECISION = "decimal(36,16)"
+
 
 def share_exceeds(part: Sql, whole: Sql, threshold: float) -> Sql:
     """``part / whole > threshold`` without dividing, so a share on the threshold is never rounded over it."""
@@ -52,8 +55,8 @@ def base() -> Columns:
     }
 
 
-def expected() -> Columns:
-    """Stakes and revenue by the expected margin; zero for legs that the model didn't score.
+def expected(kind: str = UNROUNDED) -> Columns:
+    """Stakes and revenue by the expected margin, as decimals of type ``kind``; zero for legs without a model margin.
 
     The house expects to pay out ``1 - margin`` of a stake. A boost raises that payout by the ratio of the two prices.
     Finance also counts that a winning free bet doesn't return its stake, except in shops, which record no price for
@@ -63,9 +66,9 @@ def expected() -> Columns:
     boosted_payout = f"try_divide({payout} * price_actual, price_unboosted)"
     win_chance = f"try_divide({payout}, coalesce(price_unboosted, price_actual))"
 
-    boosted, plain = _unrounded(f"gross_stake * (1 - {boosted_payout})"), _unrounded("gross_stake * margin")
+    boosted, plain = f"CAST(gross_stake * (1 - {boosted_payout}) AS {kind})", f"CAST(gross_stake * margin AS {kind})"
     revenue = f"if(is_profit_boost, {boosted}, {plain})"
-    unreturned = f"if(free_bet > 0 AND NOT {channel_that('has_shops')}, {_unrounded(f'free_bet * {win_chance}')}, 0)"
+    unreturned = f"if(free_bet > 0 AND NOT {channel_that('has_shops')}, CAST(free_bet * {win_chance} AS {kind}), 0)"
     amounts = {"exp_handle": "gross_stake", "exp_revenue": revenue, "finance_exp_revenue": f"{revenue} + {unreturned}"}
     return _only_where("base_margin IS NOT NULL", amounts)
 

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.session import materialise
+from tallybook.session import write_and_reload
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     job survive lost executors. Both sides of every join are freshly shuffled, so Spark can split a hub's partition.
     """
     merges = []
-    links = materialise(_both_ways(edges.where("a <> b")))
+    links = write_and_reload(_both_ways(edges.where("a <> b")))
     for seed in count():
         if links.isEmpty():
             break
         own, other = f"xxhash64(a, {seed})", f"xxhash64(b, {seed})"
         lowest = F.expr(f"if(min({other}) < {own}, min_by(b, {other}), a)")
-        merged = materialise(links.groupBy("a").agg(lowest).toDF("node", "component"))
+        merged = write_and_reload(links.groupBy("a").agg(lowest).toDF("node", "component"))
         merges.append(merged)
         redrawn = (
             links.where("a < b")
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(merged.toDF("b", "new_b"), "b")
             .selectExpr("new_a AS a", "new_b AS b")
         )
-        links = materialise(_both_ways(redrawn.where("a <> b")))
+        links = write_and_reload(_both_ways(redrawn.where("a <> b")))
 
     # Follow the merges from the last, smallest one back to the first.
     labels = links.toDF("node", "component")

@@ -15,6 +15,7 @@ from tallybook.operators.merge import replace_where
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.audit import close_run
 from tallybook.plans.marts import Marts, is_expired, replace_months
+from tallybook.plans.nightly import require_no_stopped_run
 from tallybook.plans.staging import check_sources, stage
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
@@ -29,6 +30,7 @@ def run_backfill(inputs: Inputs, marts: Marts, run: RunParams, channels: Sequenc
     are published together, so that each day is written once rather than once per channel.
     """
     channels = list(dict.fromkeys(channels))
+    require_no_stopped_run(marts)
     check_sources(inputs, channels)
     work = WorkArea(marts.warehouse, "backfill")
     if any(work.is_done(channel.key) and work.note(channel.key) != run.to_dict() for channel in CHANNELS):

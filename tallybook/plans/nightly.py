@@ -21,6 +21,8 @@ from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 from tallybook.sources.work import WorkArea
 
+JOB = "nightly"
+
 FIX_PERIODS = "fix_periods"
 STAGE_CHANNELS = "stage_channels"
 REPLACE_DAYS = "replace_days"
@@ -36,13 +38,19 @@ def run_nightly(inputs: Inputs, marts: Marts, run: RunParams, on_step: Callable[
     ``on_step`` is told the name of each step as it starts.
     """
     check_sources(inputs)
-    work = WorkArea(marts.warehouse, "nightly", on_step)
+    work = WorkArea(marts.warehouse, JOB, on_step)
     if work.is_done(FIX_PERIODS) and (stopped := RunParams.from_dict(work.note(FIX_PERIODS))) != run:
         _refresh(inputs, marts, stopped, work)
     _refresh(inputs, marts, run, work)
     close_run(marts)
 
 
+def require_no_stopped_run(marts: Marts) -> None:
+    """Refuse to change marts that a stopped nightly run will still overwrite with the rows it has staged."""
+    if WorkArea(marts.warehouse, JOB).is_done(FIX_PERIODS):
+        raise RuntimeError(f"A nightly run on {marts.warehouse.database} is unfinished. Run it again first.")
+
+
 def _refresh(inputs: Inputs, marts: Marts, run: RunParams, work: WorkArea) -> None:
     periods = work.keep(FIX_PERIODS, lambda: touched_periods(inputs.legs(), run), note=run.to_dict())
     days, months = ChannelDays.of(periods), listed(periods, "settled_month")

@@ -21,6 +21,7 @@ from tallybook.plans.marts import (
     replace_months,
     roll_up_detail,
 )
+from tallybook.plans.nightly import require_no_stopped_run
 from tallybook.plans.scope import ChannelDays, listed, touched_periods
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
@@ -28,11 +29,17 @@ from tallybook.sources.schemas import DAILY_MART, MONTHLY_MART
 from tallybook.sources.warehouse import Table, Warehouse
 
 
+def _idle_marts(spark: SparkSession, warehouse: Warehouse | None) -> Marts:
+    marts = Marts.open(warehouse or Warehouse.trial(spark))
+    require_no_stopped_run(marts)
+    return marts
+
+
 def purge_refreshed_days(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Delete from the daily mart the channel-days that are due to be reloaded, and return what remains."""
-    inputs, marts = Inputs(spark, source), Marts.open(warehouse or Warehouse.trial(spark))
+    inputs, marts = Inputs(spark, source), _idle_marts(spark, warehouse)
     adopt_history(inputs, marts.daily)
     replace_days([marts.daily], ChannelDays.refreshed(inputs.legs(), run))
     return marts.daily.read().selectExpr(*DAILY_MART)
@@ -51,10 +58,13 @@ def stale_detail_days(
 def daily_detail_rollup(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Swap the daily mart's overdue selection-level rows for their totals, and return the mart."""
-    marts = Marts.open(warehouse or Warehouse.trial(spark))
+    """Swap the daily mart's overdue selection-level rows for their totals, and return the mart.
+
+    A recent mart that is in use follows suit, because no later run could tell that these days were stale.
+    """
+    marts = _idle_marts(spark, warehouse)
     adopt_history(Inputs(spark, source), marts.daily)
-    roll_up_detail(marts.daily, run)
+    roll_up_detail(marts.daily, run, marts.recent if marts.recent.partitions() else None)
     return marts.daily.read().selectExpr(*DAILY_MART)
 
 
@@ -62,7 +72,7 @@ def recent_retention_swap(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Roll up both day-level marts, cut the recent mart to its retention window, and return the recent mart."""
-    marts = Marts.open(warehouse or Warehouse.trial(spark))
+    marts = _idle_marts(spark, warehouse)
     adopt_history(Inputs(spark, source), marts.daily, marts.recent)
     roll_up_detail(marts.daily, run, marts.recent)
     purge_expired(marts.recent, run)

@@ -30,7 +30,7 @@ def daily_base_measures(spark: SparkSession, source: str) -> DataFrame:
 
 def expected_revenue(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """Revenue per channel and day that the model's margins expect, adjusted for promotions and not rounded."""
-    unrounded = {name: total(amount) for name, amount in measures.expected().items()}
+    unrounded = {name: total(amount) for name, amount in measures.expected(measures.FULL_PRECISION).items()}
     return _scored_days(Inputs(spark, source), run, unrounded)
 
 

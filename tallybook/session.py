@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -74,6 +75,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reload(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for loops. Spark knows the true size of Parquet files, whereas a checkpoint keeps the
+    estimate of its plan, which joins multiply from pass to pass until planning stalls on the number itself.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/passes/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

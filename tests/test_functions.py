@@ -30,7 +30,7 @@ def evaluate(spark):
 
 def test_literals_come_back_unchanged(spark):
     values = ["it's", "back\\slash", "a\nb", "", "é", None, -7, Decimal("3.33"), date(2024, 2, 29)]
-    values += [datetime(2025, 3, 9, 2, 30, 0, 5), timedelta(minutes=90)]
+    values += [datetime(2025, 3, 9, 2, 30, 0, 5), timedelta(minutes=90), Decimal("1E-7"), "${spark.master}"]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 

@@ -109,6 +109,8 @@ def test_a_restart_uses_the_staged_rows_even_if_the_sources_have_changed(spark,
 
 def test_the_next_night_completes_a_stopped_run_first(inputs, marts, source):
     assert run_until_outage(inputs, marts, CUTOVER, REPLACE_DAYS)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        run_backfill(inputs, marts, CUTOVER)
     run_nightly(inputs, marts, replace(CUTOVER, as_of=date(2025, 11, 8)))
 
     totals = marts.daily.read().groupBy("channel", "settled_day_local").sum("gross_handle")

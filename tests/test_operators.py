@@ -161,8 +161,8 @@ def test_spans_unite_up_to_and_including_the_gap(spark):
     )
 
 
-def test_components_of_a_chain_a_star_and_pairs(spark):
-    chain = random.Random(10).sample(range(1000), 60)
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
+    chain = random.Random(10).sample(range(10_000, 20_000), 3000)
     edges = [*zip(chain, chain[1:]), *[(2000, 2001 + n) for n in range(50)], (-1, -2), (-2, -1), (5000, 5001)]
     members = defaultdict(set)
     with_a_loop = frame(spark, {"a": "bigint", "b": "bigint"}, [*edges, (7000, 7000)])
