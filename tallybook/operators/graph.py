@@ -7,7 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.session import write_and_reload
+from tallybook.session import Scratch, store_result
+
+# Two passes under one order of the nodes finish any star; under a new order each time, a star only halves.
+PASSES_PER_ORDER = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,29 +21,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of passes. Each pass is stored, which keeps plans short and lets the
     job survive lost executors. Both sides of every join are freshly shuffled, so Spark can split a hub's partition.
     """
-    merges = []
-    links = write_and_reload(_both_ways(edges.where("a <> b")))
-    for seed in count():
-        if links.isEmpty():
-            break
-        own, other = f"xxhash64(a, {seed})", f"xxhash64(b, {seed})"
-        lowest = F.expr(f"if(min({other}) < {own}, min_by(b, {other}), a)")
-        merged = write_and_reload(links.groupBy("a").agg(lowest).toDF("node", "component"))
-        merges.append(merged)
-        redrawn = (
-            links.where("a < b")
-            .join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
-        links = write_and_reload(_both_ways(redrawn.where("a <> b")))
-
-    # Follow the merges from the last, smallest one back to the first.
-    labels = links.toDF("node", "component")
-    for merged in reversed(merges):
-        onward = merged.join(labels.toDF("component", "final"), "component", "left")
-        labels = onward.selectExpr("node", "coalesce(final, component) AS component")
-    return labels
+    with Scratch(edges.sparkSession) as scratch:
+        merges = []
+        links = scratch.store(_both_ways(edges.where("a <> b")))
+        for number in count():
+            if links.isEmpty():
+                break
+            own, other = (f"xxhash64({end}, {number // PASSES_PER_ORDER})" for end in "ab")
+            lowest = F.expr(f"if(min({other}) < {own}, min_by(b, {other}), a)")
+            merged = scratch.store(links.groupBy("a").agg(lowest).toDF("node", "component"))
+            merges.append(merged)
+            redrawn = (
+                links.where("a < b")
+                .join(merged.toDF("a", "new_a"), "a")
+                .join(merged.toDF("b", "new_b"), "b")
+                .selectExpr("new_a AS a", "new_b AS b")
+            )
+            links = scratch.store(_both_ways(redrawn.where("a <> b")))
+
+        # Follow the merges from the last, smallest one back to the first.
+        labels = merges.pop() if merges else links.toDF("node", "component")
+        for merged in reversed(merges):
+            onward = merged.join(labels.toDF("component", "final"), "component", "left")
+            labels = onward.selectExpr("node", "coalesce(final, component) AS component")
+        return store_result(labels)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def linked_account_groups(spark: SparkSession, source: str) -> DataFrame:
     encounters = Encounters(singles, LINK_TOLERANCE)
     members, partners = together(
         spark,
-        lambda: materialise(connected_components(encounters.spanning_edges())).toDF("user_id", "ring"),
+        lambda: connected_components(encounters.spanning_edges()).toDF("user_id", "ring"),
         lambda: materialise(encounters.partner_counts()).toDF("user_id", "direct_links"),
     )
     rings = members.groupBy("ring").agg(*named({"group_id": "min(user_id)", "group_size": "count(*)"}))

@@ -75,11 +75,36 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_reload(rows: DataFrame) -> DataFrame:
-    """Like ``materialise``, for loops. Spark knows the true size of Parquet files, whereas a checkpoint keeps the
+class Scratch:
+    """Parquet tables for a job's intermediate results, in a new folder below the shared one.
+
+    Unlike ``materialise`` they suit loops: Spark knows the true size of Parquet files, whereas a checkpoint keeps the
     estimate of its plan, which joins multiply from pass to pass until planning stalls on the number itself.
+    Leaving the ``with`` block removes the folder, so a result that is read later must be stored outside it.
     """
-    folder = f"{shared_folder(rows.sparkSession)}/passes/{uuid.uuid4().hex}"
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/passes/{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _write_and_reload(rows, self._folder)
+
+
+def store_result(rows: DataFrame) -> DataFrame:
+    """Store rows that outlive their job's ``Scratch``, because the DataFrame that it returns reads them."""
+    return _write_and_reload(rows, f"{shared_folder(rows.sparkSession)}/results")
+
+
+def _write_and_reload(rows: DataFrame, parent: str) -> DataFrame:
+    folder = f"{parent}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
