@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,11 @@ START = "\ud800"
 CODE_POINTS = 0x110000
 
 PREDICTION = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
-SHARPNESS_GRID = np.geomspace(0.01, 100, 81)
+SHARPNESS_GRID = np.geomspace(0.01, 100, 41)
+DOUBT_GRID = np.geomspace(1e-4, 0.5, 16)
+
+# Whole texts are seldom misjudged. Excerpts of these lengths show the calibration at what evidence errors begin.
+EXCERPT_LENGTHS = (2, 4, 8, 16, 32)
 
 
 @dataclass(frozen=True)
@@ -74,11 +79,12 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One model per language, the ``sharpness`` of the scores, and each language's highest accepted cross-entropy."""
+    """One model per language, the two parameters of the scores, and each language's highest accepted cross-entropy."""
 
     order: int
     models: Mapping[str, CharacterModel]
     sharpness: float = 1.0
+    doubt: float = 0.0
     ceilings: Mapping[str, float] = field(default_factory=dict)
 
     def predict(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -113,7 +119,7 @@ class LanguageIdentifier:
         entropies = self.cross_entropies(texts) if self.models else np.zeros((len(texts), 1))
         known = np.array([bool(self.models) and any(map(str.isalpha, text)) for text in texts], np.bool_)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        scores = np.exp(_log_chances(entropies, np.array(list(map(len, texts))), self.sharpness).max(axis=1)) * known
+        scores = _chances(entropies, np.array(list(map(len, texts))), self.sharpness, self.doubt).max(axis=1) * known
         ceilings = np.array([self.ceilings.get(language, np.inf) for language in languages])
         columns = [
             pa.array([languages[at] if ok else UNDETERMINED for at, ok in zip(best, known)], pa.string()),
@@ -136,7 +142,7 @@ def train_language_identifier(
 
     Rows with a null language or without a letter teach nothing. Spark counts the n-grams; the ``max_ngrams`` most
     frequent ones bound the size of the models. Models of four fifths of the examples are tried on the other fifth,
-    which sets the sharpness of scores and ceilings that reject about ``false_rejections`` of a language's own texts.
+    which calibrates the scores and sets ceilings that reject about ``false_rejections`` of a language's own texts.
     The final models use all examples.
     """
     with Scratch(docs.sparkSession) as scratch:
@@ -150,8 +156,8 @@ def train_language_identifier(
 
 
 def normalise(text: bytes) -> str:
-    """Lower case, with one space between words."""
-    return b" ".join(text.split()).decode(errors="replace").lower()
+    """Case-folded, with one space between words."""
+    return b" ".join(text.split()).decode(errors="replace").casefold()
 
 
 _GRAM_COUNTS = "lang string, gram binary, n bigint, n_shown bigint"
@@ -197,32 +203,44 @@ def _calibrate(trial: LanguageIdentifier, unseen: DataFrame, false_rejections: f
     languages = list(trial.models)
 
     @F.arrow_udf("array<double>")
-    def length_and_entropies(texts: pa.Array) -> pa.Array:
-        slices = [list(map(normalise, raw)) for raw in in_slices(utf8(texts))]
-        rows = [[len(text), *row] for texts in slices for text, row in zip(texts, trial.cross_entropies(texts))]
+    def measure(texts: pa.Array) -> pa.Array:
+        """The length and cross-entropies of each whole text, then those of an excerpt."""
+        rows = []
+        for raw in in_slices(utf8(texts)):
+            trials = [version for text in map(normalise, raw) for version in (text, _excerpt(text))]
+            measured = np.column_stack([list(map(len, trials)), trial.cross_entropies(trials)])
+            rows.extend(measured.reshape(len(raw), 2 * (1 + len(languages))))
         return pa.array(rows, pa.list_(pa.float64()))
 
-    rows = sorted(unseen.where(F.col("lang").isin(languages)).select("lang", length_and_entropies("text")).collect())
+    rows = sorted(unseen.where(F.col("lang").isin(languages)).select("lang", measure("text")).collect())
     if not rows:
         return trial
-    truth, measured = np.array([languages.index(row[0]) for row in rows]), np.array([row[1] for row in rows])
+    truth = np.repeat([languages.index(row[0]) for row in rows], 2)
+    measured = np.reshape([row[1] for row in rows], (len(truth), -1))
     lengths, entropies = measured[:, 0], measured[:, 1:]
 
-    # One example's worth of doubt is spread over all languages, so that flawless trials don't yield certainty.
-    targets = (len(rows) * np.eye(len(languages))[truth] + 1 / len(languages)) / (len(rows) + 1)
-    sharpness = max(SHARPNESS_GRID, key=lambda value: (targets * _log_chances(entropies, lengths, value)).sum())
+    def likelihood(parameters: tuple[float, float]) -> float:
+        return np.log(_chances(entropies, lengths, *parameters)[np.arange(len(truth)), truth]).sum()
 
+    sharpness, doubt = map(float, max(product(SHARPNESS_GRID, DOUBT_GRID), key=likelihood))
     ceilings = {}
     for column, language in enumerate(languages):
-        own = np.append(np.sort(entropies[truth == column, column]), np.inf)
+        own = np.append(entropies[::2][truth[::2] == column, column], np.inf)
         ceilings[language] = float(np.quantile(own, 1 - false_rejections, method="inverted_cdf"))
-    return replace(trial, sharpness=float(sharpness), ceilings=ceilings)
+    return replace(trial, sharpness=sharpness, doubt=doubt, ceilings=ceilings)
+
+
+def _excerpt(text: str) -> str:
+    return text[len(text) // 2 :][: EXCERPT_LENGTHS[len(text) % len(EXCERPT_LENGTHS)]]
 
 
-def _log_chances(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    """A softmax over languages. The noise in a mean falls with the root of the length, so gaps weigh by that root."""
-    logits = -sharpness * np.sqrt(lengths)[:, None] * entropies
-    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+def _chances(entropies: np.ndarray, lengths: np.ndarray, sharpness: float, doubt: float) -> np.ndarray:
+    """A softmax over languages, with the share ``doubt`` spread evenly for texts that are mislabelled or mixed.
+
+    The noise in a mean falls with the root of the length, so gaps in cross-entropy weigh by that root.
+    """
+    weights = np.exp(-sharpness * np.sqrt(lengths)[:, None] * (entropies - entropies.min(axis=1, keepdims=True)))
+    return (1 - doubt) * weights / weights.sum(axis=1, keepdims=True) + doubt / entropies.shape[1]
 
 
 def _distinct_grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -147,7 +147,7 @@ def _grow(features: Features, bad: np.ndarray, covered: np.ndarray, max_conditio
     rule = []
     while len(rule) < max_conditions and 0 < bad[covered].sum() < covered.sum():
         cuts = [cut for name, values in features.items() for cut in _best_cuts(name, values[covered], bad[covered])]
-        gain, condition = max(cuts, key=lambda cut: cut[0], default=(0, None))
+        gain, _, condition = max(cuts, key=lambda cut: cut[:2], default=(0, 0, None))
         if gain <= 0:
             break
         rule.append(condition)
@@ -155,8 +155,10 @@ def _grow(features: Features, bad: np.ndarray, covered: np.ndarray, max_conditio
     return tuple(rule)
 
 
-def _best_cuts(feature: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[float, Condition]]:
-    """The best lower and upper bound on one feature, each with its FOIL information gain."""
+def _best_cuts(feature: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[float, float, Condition]]:
+    """The best lower and upper bound on one feature, each after its FOIL information gain and, to settle ties, the
+    width of the gap that it lies in.
+    """
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return []
@@ -164,8 +166,8 @@ def _best_cuts(feature: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[
     cuts = []
     for above, hits, covered in ((True, bad.sum() - bad_below, len(bad) - all_below), (False, bad_below, all_below)):
         gains = hits * np.log2(np.maximum(hits, 1) / covered / bad.mean())
-        best = gains.argmax()
-        cuts.append((gains[best], Condition(feature, above, _round_between(levels[best], levels[best + 1]))))
+        low, high = levels[gains.argmax() :][:2]
+        cuts.append((gains.max(), (high - low) / np.ptp(levels), Condition(feature, above, _round_between(low, high))))
     return cuts
 
 

@@ -46,9 +46,9 @@ def identifier(spark):
 @pytest.mark.parametrize("order", [1, 4])
 def test_cross_entropy_equals_the_textbook_recursion(spark, order):
     rng = random.Random(order)
-    training = [prose(rng, 12, "de") for _ in range(15)]
+    training = [prose(rng, 12, "de").casefold() for _ in range(15)]
     identifier = train_language_identifier(table(spark, [(at, text, "de") for at, text in enumerate(training)]), order)
-    texts = [training[0], prose(rng, 8, "de"), prose(rng, 4, "ru"), "e"]
+    texts = [training[0], prose(rng, 8, "de").casefold(), prose(rng, 4, "ru"), "e"]
     expected = [textbook_cross_entropy(training, text, order) for text in texts]
     np.testing.assert_allclose(identifier.cross_entropies(texts)[:, 0], expected)
 
