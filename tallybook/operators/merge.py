@@ -14,12 +14,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallybook.functions.classify import flag
-from tallybook.functions.expressions import Sql, among, is_true, named
+from tallybook.functions.expressions import Sql, among, is_true
 from tallybook.operators.compare import TotalsDiffer
 from tallybook.operators.joins import keep_scope
+from tallybook.sources.schemas import TEXT, ddl
 from tallybook.sources.warehouse import Table
 from tallybook.sources.work import WorkArea
 
@@ -30,6 +32,8 @@ ROWS_PER_FILE = 2_000_000
 LARGEST_TASK_SHARE = 1 / 8
 SMALLEST_FILE_SHARE = 1 / 20
 
+COMPACTED = {"part": TEXT, "signature": TEXT}
+
 Sizes = Mapping[Any, int]
 
 
@@ -50,16 +54,10 @@ def append(table: Table, rows: DataFrame) -> None:
     """Add the stored ``rows`` to the table, in as few files per partition as their number allows."""
     sizes = partition_sizes(table, rows)
     if sizes:
-        table.append(_in_files(table, rows, sizes, ROWS_PER_FILE))
+        table.append(_in_files(table, rows, sizes, _task_size(sizes)))
 
 
-def publish(
-    table: Table,
-    rows: DataFrame,
-    partitions: Collection = (),
-    sizes: Sizes | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> None:
+def publish(table: Table, rows: DataFrame, partitions: Collection = (), sizes: Sizes | None = None) -> None:
     """Overwrite the partitions that occur in ``rows``, and drop those of ``partitions`` that don't.
 
     An unpartitioned table is replaced whole. ``rows`` must be stored outside the table, so that publishing can simply
@@ -70,7 +68,7 @@ def publish(
         return
     sizes = partition_sizes(table, rows) if sizes is None else sizes
     if sizes:
-        table.overwrite_partitions(_in_files(table, rows, sizes, rows_per_file))
+        table.overwrite_partitions(_in_files(table, rows, sizes, _task_size(sizes)))
     table.drop_partitions(_as_text(partitions) - _as_text(sizes))
 
 
@@ -165,13 +163,15 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], combine: Callable
 
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
-    """Rewrite the partitions that consist of small files, or of oversized ones, into few clustered files.
+    """Rewrite into clustered files of about ``rows_per_file`` every partition that has changed since it was compacted.
 
-    The rows are copied aside and counted per partition before any old file is replaced.
+    The rows are copied aside and counted per partition before any old file is replaced. The table ``<name>_compacted``
+    remembers the files that the last compaction left.
     """
     finish_rewrite(table)
-    before = _file_census(table)
-    sizes = {part[0]: part.rows for part in before if _is_untidy(part.rows, part.files, part.largest, rows_per_file)}
+    record = table.warehouse.table(f"{table.name}_compacted").create(COMPACTED)
+    changed = {part for part, _ in table.signatures().items() - set(record.read().collect())}
+    files_before, sizes = len(table.read().inputFiles()), partition_sizes(table, table.read(changed))
     if sizes:
         work = _rewrite_area(table)
 
@@ -180,32 +180,20 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
                 raise TotalsDiffer(f"The copy of {table.name} is incomplete; the table is unchanged.")
 
         copied = work.keep("rows", lambda: table.read(sizes), verify=verify)
-        publish(table, copied, sizes=sizes, rows_per_file=rows_per_file)
+        table.overwrite_partitions(_in_files(table, copied, sizes, rows_per_file))
         work.clear()
-    return Compaction(
-        partitions=len(sizes),
-        rows=sum(sizes.values()),
-        files_before=sum(part.files for part in before),
-        files_after=len(table.read().inputFiles()),
-    )
-
-
-def _file_census(table: Table) -> list:
-    files = table.read().groupBy(table.partition_by, "_metadata.file_name").count()
-    figures = {"rows": "sum(count)", "files": "count(*)", "largest": "max(count)"}
-    return files.groupBy(table.partition_by).agg(*named(figures)).collect()
+        left = pa.Table.from_pylist([dict(zip(COMPACTED, entry)) for entry in table.signatures().items()])
+        record.replace(table.spark.createDataFrame(left, ddl(COMPACTED)))
+    return Compaction(len(sizes), sum(sizes.values()), files_before, len(table.read().inputFiles()))
 
 
-def _is_untidy(rows: int, files: int, largest: int, rows_per_file: int) -> bool:
-    """Range boundaries come from a sample, so files may miss their intended size by a factor of two."""
-    fragmented = files > 1 and rows / files < SMALLEST_FILE_SHARE * rows_per_file / 2
-    return fragmented or largest > 2 * rows_per_file
+def _task_size(sizes: Sizes) -> float:
+    return min(ROWS_PER_FILE, max(LARGEST_TASK_SHARE * sum(sizes.values()), SMALLEST_FILE_SHARE * ROWS_PER_FILE))
 
 
-def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_file: int) -> DataFrame:
+def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float) -> DataFrame:
     """Arrange rows so that a small partition becomes one sorted file and a large one is split evenly over tasks."""
     order, total = [table.partition_by, *table.cluster_by], sum(sizes.values())
-    rows_per_task = min(rows_per_file, max(LARGEST_TASK_SHARE * total, SMALLEST_FILE_SHARE * rows_per_file))
     large = {partition: size for partition, size in sizes.items() if size > rows_per_task}
     cores = table.spark.sparkContext.defaultParallelism
     tasks = max(math.ceil((total - sum(large.values())) / rows_per_task), min(len(sizes), cores))

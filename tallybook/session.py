@@ -38,6 +38,8 @@ CLUSTER_SETTINGS = {
 # On one machine, Hadoop starts a chmod process for every file and its checksum file. Parquet has its own checksums.
 LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    # Left alone, Spark starts one task per stored day each time it lists a table.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 

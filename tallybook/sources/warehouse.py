@@ -5,11 +5,13 @@ Rows only ever leave a table through Spark's own table commands; nothing here de
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -20,7 +22,6 @@ from tallybook.functions.expressions import among, literal, quoted
 from tallybook.session import shared_folder
 from tallybook.sources.schemas import Schema, ddl
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 OWNER_MARK = "_tallybook"
 
@@ -48,9 +49,6 @@ class Warehouse:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._owns_folder = self._claim_folder()
-        if spark.conf.get(LISTING_TASKS, None) is None:
-            # Left alone, Spark starts one task per stored day each time it lists a table.
-            spark.conf.set(LISTING_TASKS, str(max(spark.sparkContext.defaultParallelism, 8)))
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Warehouse:
@@ -148,8 +146,15 @@ class Table:
     def partitions(self) -> list[str | None]:
         """The partition values that the catalog knows, as text. No file is read."""
         specs = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        values = [unquote(spec[0].partition("=")[2]) for spec in specs]
-        return [None if value == NULL_PARTITION else value for value in values]
+        return [_partition_value(spec[0]) for spec in specs]
+
+    def signatures(self) -> dict[str | None, str]:
+        """A digest of each partition's file names, which any write to the partition changes. No file is read."""
+        names = defaultdict(list)
+        for address in sorted(self.read().inputFiles()):
+            *_, folder, name = address.split("/")
+            names[_partition_value(unquote(folder))].append(name)
+        return {part: hashlib.sha256("/".join(own).encode()).hexdigest()[:16] for part, own in names.items()}
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content and the schema of an unpartitioned table, and read them back."""
@@ -192,8 +197,33 @@ class Table:
         self.spark.sql(f"DROP TABLE {self.identifier}")
 
     def analyze(self) -> None:
-        """Refresh the size and row count from which the optimizer plans queries on this table."""
-        self.spark.sql(f"ANALYZE TABLE {self.identifier} COMPUTE STATISTICS")
+        """Scan the table for the statistics from which the optimizer plans queries on it."""
+        self.spark.sql(f"ANALYZE TABLE {self.identifier} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+    def set_statistics(self, rows: int, size: int, columns: Mapping[str, Mapping]) -> None:
+        """Record known statistics where ``analyze`` would, without its scan. Spark has no SQL command for this.
+
+        Each column has the fields of Spark's ``CatalogColumnStat``.
+        """
+        jvm, state = self.spark._jvm, self.spark._jsparkSession.sessionState()
+        jackson = jvm.com.fasterxml.jackson
+        reader = jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
+        reader.enable(jackson.databind.DeserializationFeature.USE_LONG_FOR_INTS)
+        document = json.dumps({"sizeInBytes": size, "rowCount": rows, "colStats": columns})
+        kind = jvm.org.apache.spark.sql.catalyst.catalog.CatalogStatistics._java_lang_class
+        name = state.sqlParser().parseTableIdentifier(self.identifier)
+        state.catalog().alterTableStats(name, jvm.scala.Some(reader.readValue(document, kind)))
+
+    def statistics(self) -> tuple[int | None, dict[str, dict[str, str | None]]]:
+        """What the catalog tells the optimizer: the number of rows, and each column's figures as text."""
+        columns = {}
+        for name in self.read().columns:
+            described = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} {quoted(name)}").collect()
+            columns[name] = {key: None if value == "NULL" else value for key, value in described}
+        return self._described().get("statistics", {}).get("num_rows"), columns
+
+    def _described(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()[0][0])
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.read().columns))
@@ -204,8 +234,7 @@ class Table:
 
     def _overwrites_by_partition(self) -> bool:
         """The table's own overwrite mode counts; without one, the session's does."""
-        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()[0][0])
-        options = {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
+        options = {key.lower(): value for key, value in self._described().get("storage_properties", {}).items()}
         mode = options.get("partitionoverwritemode") or self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         return mode.lower() == "dynamic"
 
@@ -218,3 +247,8 @@ class Table:
 
     def _has_folder(self) -> bool:
         return self.warehouse.has_own_folder(self.name)
+
+
+def _partition_value(spec: str) -> str | None:
+    value = unquote(spec.partition("=")[2])
+    return None if value == NULL_PARTITION else value

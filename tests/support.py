@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.session import build_session
@@ -36,6 +38,8 @@ def local_session(scratch: Path, cores: int = 8, **settings: str) -> SparkSessio
 
 
 def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -89,6 +93,24 @@ def data_files(table: Table) -> dict[str, set[str]]:
     return {path.name.partition("=")[2]: {file.name for file in path.glob("*.parquet")} for path in folders}
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, so that any job that opens one of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
+def files_of(table: Table, *partitions: str) -> list[Path]:
+    return [path for part in partitions for path in local_path(table.location).glob(f"*={part}/*.parquet")]
+
+
 def local_path(location: str) -> Path:
     return Path(urlparse(location).path)
 

@@ -14,7 +14,15 @@ from tallybook.plans.drill import FailingTable, Outage
 from tallybook.sources.warehouse import NULL_PARTITION, Table, Warehouse
 from tallybook.sources.work import WorkArea
 from tests.builders import frame
-from tests.support import as_new_session_sees, assert_same_rows, data_files, local_path, table_names
+from tests.support import (
+    as_new_session_sees,
+    assert_same_rows,
+    data_files,
+    files_of,
+    local_path,
+    table_names,
+    unreadable,
+)
 
 SALES = {"channel": "string", "amount": "int", "day": "date"}
 MON, TUE, WED, THU = [date(2025, 6, day) for day in (2, 3, 4, 5)]
@@ -126,14 +134,12 @@ def test_an_unfinished_first_fill_is_neither_trusted_nor_deleted(spark, warehous
 def test_compaction_merges_small_files_and_splits_a_dominant_day(spark, sales):
     crowd = [("b" if n % 10 == 0 else "a", 0, THU) for n in range(1000)]
     merge.append(sales, frame(spark, SALES, [("c", 7, MON), ("a", 8, MON), *crowd]))
-    before = data_files(sales)
 
     outcome = merge.compact(sales, rows_per_file=200)
     after = data_files(sales)
     assert_same_rows(sales.read(), [*ROWS, ("c", 7, MON), ("a", 8, MON), *crowd])
-    assert (outcome.partitions, outcome.files_before, outcome.files_after) == (2, 6, 12)
-    assert (len(after[str(MON)]), len(after[str(THU)])) == (1, 8)
-    assert after[str(WED)] == before[str(WED)]
+    assert (outcome.partitions, outcome.files_before, outcome.files_after) == (5, 6, 9)
+    assert (len(after[str(MON)]), len(after[str(THU)])) == (1, 5)
     for path in local_path(sales.location).glob("*/*.parquet"):
         channels = [name or "" for name in pq.ParquetFile(path).read()["channel"].to_pylist()]
         assert channels == sorted(channels) and len(channels) <= 400
@@ -142,6 +148,24 @@ def test_compaction_merges_small_files_and_splits_a_dominant_day(spark, sales):
     assert data_files(sales) == after
 
 
+def test_compaction_clusters_partitions_of_any_size_and_then_only_those_that_change(spark, warehouse):
+    sales = open_sales(warehouse)
+
+    def unsorted(day: date, rows: int, files: int):
+        columns = "string(id % 7) AS channel", "int(id) AS amount", f"DATE '{day}' AS day"
+        return spark.range(rows * files, numPartitions=files).selectExpr(*columns)
+
+    sales.append(unsorted(MON, 51_000, 6).union(unsorted(TUE, 1000, 1)))
+    assert merge.compact(sales) == merge.Compaction(partitions=2, rows=307_000, files_before=7, files_after=2)
+    for path in local_path(sales.location).glob("*/*.parquet"):
+        channels = pq.ParquetFile(path).read()["channel"].to_pylist()
+        assert channels == sorted(channels)
+
+    sales.append(unsorted(TUE, 1, 1))
+    with unreadable(files_of(sales, str(MON))):
+        assert merge.compact(open_sales(as_new_session_sees(warehouse))) == merge.Compaction(1, 1001, 3, 2)
+
+
 def test_compaction_keeps_the_old_files_if_its_copy_is_short(spark, sales, monkeypatch):
     merge.append(sales, frame(spark, SALES, NEW))
     before, replace = data_files(sales), Table.replace
