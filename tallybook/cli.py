@@ -44,8 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         _add_job_options(add_command(job.__name__, inspect.getdoc(job)), job)
 
-    marts = add_command("marts", "Audit, profile or compact the published marts.", reads_inputs=False)
+    marts = add_command("marts", "Audit, profile, compact, maintain or tie out the published marts.", reads_inputs=False)
     marts.add_argument("chore", choices=MART_CHORES)
+    _add_run_options(marts)
     _add_warehouse_options(marts, required=True)
     marts.set_defaults(handle=_run_chore)
 
@@ -115,7 +116,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_chore(spark: SparkSession, options: argparse.Namespace) -> None:
-    report = MART_CHORES[options.chore](Marts.open(Warehouse(spark, options.database, options.location)))
+    chore = MART_CHORES[options.chore]
+    report = chore(Marts.open(Warehouse(spark, options.database, options.location)), **_run_if_taken(chore, options))
     report.show(report.count(), truncate=False)
 
 
@@ -123,8 +125,11 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feed = Feed(options.landing, Inputs(spark, options.source), options.every)
     target = Warehouse(spark, options.database, options.location).table(options.table)
     start = STREAMS[options.table]
-    settings = {"run": _run_params(options)} if "run" in inspect.signature(start).parameters else {}
-    start(feed, target, **settings).awaitTermination()
+    start(feed, target, **_run_if_taken(start, options)).awaitTermination()
+
+
+def _run_if_taken(function: Callable, options: argparse.Namespace) -> dict[str, RunParams]:
+    return {"run": _run_params(options)} if "run" in inspect.signature(function).parameters else {}
 
 
 def _run_params(options: argparse.Namespace) -> RunParams:

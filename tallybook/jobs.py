@@ -4,7 +4,7 @@ from tallybook.migration import lookup, mapping, parity, transfer
 from tallybook.models import calibration, margins, sharps
 from tallybook.models.declines import card_decline_model
 from tallybook.payments import analysis, declines
-from tallybook.plans import audit, backfill, drill, merges, nightly, scope, staging, upkeep
+from tallybook.plans import audit, backfill, drill, merges, nightly, scope, staging, tie_out, upkeep
 from tallybook.quality import legs, lookups, marts, profiles
 from tallybook.reports import estimates, finance, product, trends
 from tallybook.risk import customers
@@ -14,7 +14,9 @@ from tallybook.streaming import replay
 
 JOBS = (
     nightly.daily_refresh_run,
+    nightly.daily_refresh_next_day,
     drill.daily_refresh_restart,
+    tie_out.mart_tie_out,
     backfill.history_backfill,
     scope.refresh_day_list,
     scope.refresh_month_list,
@@ -103,7 +105,13 @@ JOBS = (
 )
 
 # Chores on marts that are already published.
-MART_CHORES = {"audit": audit.write_audit, "statistics": audit.profile_marts, "compact": upkeep.compact_marts}
+MART_CHORES = {
+    "audit": audit.write_audit,
+    "statistics": audit.profile_marts,
+    "compact": upkeep.compact_marts,
+    "maintain": upkeep.maintain_marts,
+    "tie-out": tie_out.tie_out,
+}
 
 # Live streams, by the name of the table that each keeps.
 STREAMS = {

@@ -7,12 +7,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.expressions import Columns, aliased, literal, quoted
+from tallybook.functions.expressions import Columns, Sql, aliased, literal, quoted
 
 # 2**12 sketch registers estimate a distinct count with a standard error of 1.6%.
 SKETCH_PRECISION = 12
 
 
+def distinct_sketch(column: Sql) -> Sql:
+    """An aggregate from which the number of distinct non-null values can be estimated, alone or merged with others."""
+    return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_PRECISION})"
+
+
 def aggregate_rows(rows: DataFrame, results: Iterable[Columns]) -> DataFrame:
     """One output row per set of aggregate expressions in ``results``, all from a single scan of ``rows``."""
     structs = ", ".join(f"struct({', '.join(aliased(result))})" for result in results)
@@ -24,12 +29,11 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 
     def statistics(name: str) -> Columns:
         column = quoted(name)
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_PRECISION})"
         return {
             "column_name": literal(name),
             "row_count": "count(*)",
             "null_count": f"count(*) - count({column})",
-            "distinct_estimate": f"hll_sketch_estimate({sketch})",
+            "distinct_estimate": f"hll_sketch_estimate({distinct_sketch(column)})",
         }
 
     return aggregate_rows(rows, map(statistics, rows.columns))

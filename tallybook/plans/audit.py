@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.expressions import is_true, literal
+from tallybook.functions.expressions import aliased, is_true, literal
 from tallybook.operators.profile import column_statistics, table_audit
+from tallybook.operators.summaries import Summaries
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.marts import Marts, is_expired, monthly_rows
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Table, Warehouse
 
+AUDIT_OF_SUMMARIES = {
+    "row_count": "coalesce(sum(rows), 0)",
+    "min_date": "date(min(min_time))",
+    "max_date": "date(max(max_time))",
+}
+HOLDS_TIMES = "data_type IN ('date', 'timestamp_ntz')"
+
 
 def write_audit(marts: Marts, name: str = "mart_audit") -> DataFrame:
     """Store the row count and the first and last date of each mart, as read from the stored tables."""
@@ -40,8 +49,35 @@ def profile_marts(marts: Marts) -> DataFrame:
 
 
 def close_run(marts: Marts) -> None:
-    """What follows every load: fresh optimizer statistics and the audit."""
-    together(marts.warehouse.spark, partial(write_audit, marts), *[table.analyze for table in marts.tables])
+    """What follows every load: fresh optimizer statistics and the audit. Only partitions that changed are read."""
+    together(marts.warehouse.spark, *[Summaries(table).update_catalog for table in marts.tables])
+    audits = [
+        Summaries(table)
+        .read()
+        .where(f"column_name = {literal(table.partition_by)}")
+        .selectExpr(f"{literal(table.name)} AS table_name", *aliased(AUDIT_OF_SUMMARIES))
+        for table in marts.tables
+    ]
+    marts.warehouse.save("mart_audit", reduce(DataFrame.union, audits))
+
+
+def planner_statistics(marts: Marts) -> DataFrame:
+    """What the catalog tells the optimizer about each column of each mart."""
+    rows, spark = [], marts.warehouse.spark
+    for table, (count, columns) in zip(marts.tables, together(spark, *[table.statistics for table in marts.tables])):
+        rows += [{"mart": table.name, "row_count": count, **figures} for figures in columns.values()]
+    texts = ("mart", "col_name", "data_type", "num_nulls", "distinct_count", "min", "max")
+    listed = pa.Table.from_pylist(rows, pa.schema({"row_count": pa.int64(), **dict.fromkeys(texts, pa.string())}))
+    none_if_empty = "if(row_count = 0, 0, NULL)"
+    return spark.createDataFrame(listed).selectExpr(
+        "mart",
+        "col_name AS column_name",
+        "row_count",
+        f"coalesce(bigint(num_nulls), {none_if_empty}) AS null_count",
+        f"coalesce(bigint(distinct_count), {none_if_empty}) AS distinct_estimate",
+        *[f"double(if(data_type LIKE 'decimal%', {end}, NULL)) AS {end}_number" for end in ("min", "max")],
+        *[f"CAST(if({HOLDS_TIMES}, {end}, NULL) AS timestamp_ntz) AS {end}_time" for end in ("min", "max")],
+    )
 
 
 def mart_audit(

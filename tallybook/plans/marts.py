@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tallybook.functions.expressions import Sql, among, any_of, literal, named
 from tallybook.functions.measures import mart_totals
 from tallybook.operators.merge import fill_if_empty, finish_rewrite, publish, replace_where
+from tallybook.operators.summaries import Summaries
 from tallybook.params import RunParams
 from tallybook.plans.scope import ChannelDays, listed
 from tallybook.session import together
@@ -78,9 +79,16 @@ def is_expired(run: RunParams) -> Sql:
     return f"(settled_day < {literal(run.recent_from)})"
 
 
-def stale_days(daily: DataFrame, run: RunParams) -> DataFrame:
-    """The overdue days that still hold detail. The Parquet reader skips the files of days that were rolled up."""
-    return daily.where(f"{is_overdue(run)} AND {HOLDS_DETAIL}").select("settled_day_local").distinct()
+def stale_days(daily: Table, run: RunParams) -> DataFrame:
+    """The overdue days that still hold detail. Days whose summary shows none aren't opened."""
+    suspects = Summaries(daily).candidates(f"{among('column_name', DETAIL_COLUMNS)} AND nulls < rows")
+    return daily.read(suspects).where(f"{is_overdue(run)} AND {HOLDS_DETAIL}").select("settled_day_local").distinct()
+
+
+def days_of_months(mart: Table, months: Collection[datetime]) -> set[str | None]:
+    """The partitions that may hold rows of ``months``. A row's month needn't be near its local day."""
+    spans_one = any_of(f"{literal(month)} BETWEEN min_time AND max_time" for month in months)
+    return Summaries(mart).candidates(f"column_name = 'settled_month' AND {spans_one}")
 
 
 def without_detail(daily: DataFrame) -> DataFrame:
@@ -89,27 +97,30 @@ def without_detail(daily: DataFrame) -> DataFrame:
     return summed.selectExpr("*", *[f"CAST(NULL AS {DAILY_MART[name]}) AS {name}" for name in DETAIL_COLUMNS])
 
 
-def roll_up_detail(daily: Table, run: RunParams, recent: Table | None = None) -> None:
+def roll_up_detail(daily: Table, run: RunParams, recent: Table | None = None, keep_undated: bool = False) -> None:
     """Swap the rows of stale days for their totals in ``daily`` and then, if given, in ``recent``.
 
     The day list and the totals are stored before either table changes. Once ``daily`` is rolled up it no longer shows
     which days were stale, and ``recent`` would keep their detail or count them twice.
+    Totals without a settlement time go into ``recent`` only with ``keep_undated``.
     """
     for table in filter(None, (daily, recent)):
         finish_rewrite(table)
     work = WorkArea(daily.warehouse, f"{daily.name}_rollup")
-    days = listed(work.keep("days", lambda: stale_days(daily.read(), run)), "settled_day_local")
+    days = listed(work.keep("days", lambda: stale_days(daily, run)), "settled_day_local")
     if days:
         totals = work.keep("totals", lambda: without_detail(daily.read(days)))
         publish(daily, totals, days)
         if recent:
-            publish(recent, totals.where(f"NOT {is_expired(run)}"), days)
+            publish(recent, totals.where(f"coalesce(NOT {is_expired(run)}, {keep_undated})"), days)
     work.clear()
 
 
 def purge_expired(recent: Table, run: RunParams) -> None:
-    """Delete expired rows. Days that expire whole are dropped without being rewritten."""
-    replace_where(recent, is_expired(run))
+    """Delete expired rows. Days whose summary shows none aren't opened, and days that expire whole are just dropped."""
+    finish_rewrite(recent)
+    expiring = Summaries(recent).candidates(f"column_name = 'settled_day' AND min_time < {literal(run.recent_from)}")
+    replace_where(recent, is_expired(run), partitions=expiring)
 
 
 def monthly_rows(daily: DataFrame) -> DataFrame:
@@ -118,14 +129,9 @@ def monthly_rows(daily: DataFrame) -> DataFrame:
 
 
 def replace_months(monthly: Table, daily: DataFrame, months: Collection[datetime] | None = None) -> None:
-    """Recompute ``months``, or all months, from the daily rows of all channels; leave the others unwritten.
-
-    A scan of two columns first finds the days that hold these months, so only they are read in full.
-    """
+    """Recompute ``months``, or all months, from the daily rows of all channels; leave the others unwritten."""
     if months is not None:
         daily = daily.where(among("settled_month", months))
-        days = [row[0] for row in daily.select("settled_day_local").distinct().collect()]
-        daily = daily.where(among("settled_day_local", days))
     staging = monthly.warehouse.table(f"work_{monthly.name}_staging")
     publish(monthly, staging.replace(monthly_rows(daily)), monthly.partitions() if months is None else months)
     staging.drop()

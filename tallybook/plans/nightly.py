@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from dataclasses import replace
+from datetime import datetime, time, timezone
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,16 @@ from tallybook.functions.measures import totals
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.audit import close_run
 from tallybook.plans.ledger import open_ledger, record_run
-from tallybook.plans.marts import Marts, adopt_history, purge_expired, replace_days, replace_months, roll_up_detail
-from tallybook.plans.scope import ChannelDays, listed, touched_periods
+from tallybook.plans.marts import (
+    Marts,
+    adopt_history,
+    days_of_months,
+    purge_expired,
+    replace_days,
+    replace_months,
+    roll_up_detail,
+)
+from tallybook.plans.scope import ChannelDays, listed, recent_loads, touched_periods
 from tallybook.plans.staging import check_sources, stage
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
@@ -22,6 +31,7 @@ from tallybook.sources.warehouse import Warehouse
 from tallybook.sources.work import WorkArea
 
 JOB = "nightly"
+STARTS_AT_UTC = time(9)
 
 FIX_PERIODS = "fix_periods"
 STAGE_CHANNELS = "stage_channels"
@@ -52,16 +62,22 @@ def require_no_stopped_run(marts: Marts) -> None:
 
 
 def _refresh(inputs: Inputs, marts: Marts, run: RunParams, work: WorkArea) -> None:
-    periods = work.keep(FIX_PERIODS, lambda: touched_periods(inputs.legs(), run), note=run.to_dict())
+    loads = recent_loads(inputs, run)
+    periods = work.keep(FIX_PERIODS, lambda: touched_periods(loads.legs(), run), note=run.to_dict())
     days, months = ChannelDays.of(periods), listed(periods, "settled_month")
     staged = work.keep(STAGE_CHANNELS, lambda: stage(inputs, run, days.contains()))
 
     work.once(REPLACE_DAYS, lambda: replace_days([marts.daily, marts.recent], days, staged))
-    work.once(ROLL_UP_DETAIL, lambda: roll_up_detail(marts.daily, run, marts.recent))
+    # A rerun finds nothing to roll up and leaves the staged rows in recent, so the roll-up must lose none of them.
+    work.once(ROLL_UP_DETAIL, lambda: roll_up_detail(marts.daily, run, marts.recent, keep_undated=True))
+
+    def refresh_months() -> None:
+        replace_months(marts.monthly, marts.daily.read(days_of_months(marts.daily, months)), months)
+
     together(
         inputs.spark,
         partial(work.once, PURGE_EXPIRED, lambda: purge_expired(marts.recent, run)),
-        partial(work.once, REPLACE_MONTHS, lambda: replace_months(marts.monthly, marts.daily.read(), months)),
+        partial(work.once, REPLACE_MONTHS, refresh_months),
     )
 
     names = [table.name for table in marts.tables]
@@ -69,16 +85,20 @@ def _refresh(inputs: Inputs, marts: Marts, run: RunParams, work: WorkArea) -> No
     work.clear()
 
 
-def published_totals(marts: Marts) -> DataFrame:
-    """Stakes and revenue per mart, channel and period, as dashboards will now see them."""
+def published_totals(marts: Marts, count_events: bool = False) -> DataFrame:
+    """Stakes and revenue per mart, channel and period, as dashboards will now see them.
+
+    On request, also the ``event_count`` of the events that are still held in detail.
+    """
     money = totals("gross_handle", "finance_revenue")
-    periods = {marts.daily: "settled_day", marts.recent: "settled_day", marts.monthly: "settled_month"}
+    by_day, by_month = ("settled_day AS period", "event_id"), ("settled_month AS period", "string(NULL) AS event_id")
     figures = [
-        table.read().selectExpr(f"{literal(table.name)} AS mart", "channel", f"{period} AS period", *money)
-        for table, period in periods.items()
+        table.read().selectExpr(f"{literal(table.name)} AS mart", "channel", *columns, *money)
+        for table, columns in zip(marts.tables, (by_day, by_day, by_month))
     ]
     united = reduce(DataFrame.unionByName, figures).where("period IS NOT NULL")
-    return united.groupBy("mart", "channel", "period").agg(*named(money))
+    events = {"event_count": "count(DISTINCT event_id)"} if count_events else {}
+    return united.groupBy("mart", "channel", "period").agg(*named({**money, **events}))
 
 
 def daily_refresh_run(
@@ -89,3 +109,26 @@ def daily_refresh_run(
     adopt_history(inputs, marts.daily, marts.recent)
     run_nightly(inputs, marts, run)
     return published_totals(marts)
+
+
+def daily_refresh_next_day(
+    spark: SparkSession,
+    source: str,
+    run: RunParams = CUTOVER,
+    warehouse: Warehouse | None = None,
+    catch_up_days: int = 14,
+) -> DataFrame:
+    """Catch up on the night before, with the legs as they stood then, and do tonight's run on top of it.
+
+    Returns the published totals after each night.
+    """
+    inputs, marts = Inputs(spark, source), Marts.open(warehouse or Warehouse.trial(spark))
+    adopt_history(inputs, marts.daily, marts.recent)
+    catch_up = replace(run, as_of=run.days_ago(1), lookback_days=catch_up_days)
+    as_they_stood = inputs.loaded(before=datetime.combine(catch_up.as_of, STARTS_AT_UTC))
+    published = []
+    for sources, night in ((as_they_stood, catch_up), (inputs, run)):
+        run_nightly(sources, marts, night)
+        figures = published_totals(marts, count_events=True).selectExpr(f"{literal(night.as_of)} AS run_date", "*")
+        published.append(marts.warehouse.save(f"published_{night.as_of:%Y%m%d}", figures))
+    return reduce(DataFrame.union, published)

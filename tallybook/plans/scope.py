@@ -59,6 +59,11 @@ def is_recently_loaded(run: RunParams) -> Sql:
     return f"{run.conventions.lookback_column} >= {literal(run.loaded_from)}"
 
 
+def recent_loads(inputs: Inputs, run: RunParams) -> Inputs:
+    """Inputs that hold all legs of the look-back, and as few others as the way they are stored allows."""
+    return inputs.loaded(since=run.loaded_from) if run.conventions.lookback_column == "updated_ts" else inputs
+
+
 def touched_periods(legs: DataFrame, run: RunParams) -> DataFrame:
     """The distinct channels, days and months of recently loaded legs. One scan serves the day and the month list."""
     loaded = with_wall_clock(legs.where(f"{is_recently_loaded(run)} AND {HAS_DAY}"), run.conventions)
@@ -74,7 +79,7 @@ def refresh_day_list(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store, per channel, the settlement days touched by rows loaded during the look-back."""
-    loaded = Inputs(spark, source).legs().where(f"{is_recently_loaded(run)} AND {HAS_DAY}")
+    loaded = recent_loads(Inputs(spark, source), run).legs().where(f"{is_recently_loaded(run)} AND {HAS_DAY}")
     days = loaded.groupBy(*CHANNEL_DAY).agg(*named({"updated_rows": "count(*)"}))
     return (warehouse or Warehouse.trial(spark)).save("refreshed_days", days)
 
@@ -83,6 +88,6 @@ def refresh_month_list(
     spark: SparkSession, source: str, run: RunParams = CUTOVER, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the reporting months touched by rows loaded during the look-back, with how many channels touch each."""
-    periods = touched_periods(Inputs(spark, source).legs(), run)
+    periods = touched_periods(recent_loads(Inputs(spark, source), run).legs(), run)
     months = periods.groupBy("settled_month").agg(*named({"channels": "count(DISTINCT channel)"}))
     return (warehouse or Warehouse.trial(spark)).save("refreshed_months", months)

@@ -15,11 +15,11 @@ REFRESHED_MONTHS = f"refreshed_months AS (SELECT DISTINCT {SETTLED_MONTH} FROM {
 REFRESHED_LEGS = "(FROM reportable SEMI JOIN refreshed_days USING (channel, settled_day_local))"
 
 
-def staged_rows(legs: str, converted: bool = False) -> str:
+def staged_rows(legs: str, converted: bool = False, detail_from: str = "2025-10-21") -> str:
     """All 47 mart columns for the given legs, under the original rules or the converted ones."""
     local = (lambda timestamp: timestamp) if converted else new_york
     like = "LIKE" if converted else "ILIKE"
-    retail, fresh = "channel = 'US Retail'", "settled_day_local >= '2025-10-21'"
+    retail, fresh = "channel = 'US Retail'", f"settled_day_local >= '{detail_from}'"
     columns = {
         "source_id": "upper(source_system)",
         "state_id": "upper(l.state_code)",
@@ -122,7 +122,7 @@ SELECT daily_mart.* FROM daily_mart ANTI JOIN refreshed_days USING (channel, set
 REPLACED = f"replaced AS (({PURGE_REFRESHED_DAYS}) UNION ALL BY NAME ({STAGING_UNION_ROWS}))"
 
 
-def rolled_up(daily: str) -> str:
+def rolled_up(daily: str, keep_undated: bool = False) -> str:
     """The tables ``daily`` and ``recent`` after rolling up and purging the given rows."""
     blanked = [f"NULL::{DAILY_MART[name]} AS {name}" if name in DETAIL_COLUMNS else name for name in DIMENSIONS]
     return f"""
@@ -132,7 +132,7 @@ def rolled_up(daily: str) -> str:
     daily AS (FROM untouched UNION ALL FROM totals),
     recent AS (
         FROM untouched WHERE settled_day IS NULL OR settled_day >= '2024-08-01'
-        UNION ALL FROM totals WHERE settled_day >= '2024-08-01'
+        UNION ALL FROM totals WHERE coalesce(settled_day >= '2024-08-01', {keep_undated})
     )"""
 
 
@@ -140,7 +140,7 @@ DAILY_DETAIL_ROLLUP = f"WITH {rolled_up('daily_mart')} FROM daily"
 RECENT_RETENTION_SWAP = f"WITH {rolled_up('daily_mart')} FROM recent"
 
 MARTS_AFTER_RUN = f"""
-{LEGS}, {REFRESHED_MONTHS}, {REPLACED}, {rolled_up("replaced")},
+{LEGS}, {REFRESHED_MONTHS}, {REPLACED}, {rolled_up("replaced", keep_undated=True)},
 monthly AS (FROM ({monthly_of("daily")}) WHERE settled_month IN (FROM refreshed_months))"""
 
 DAILY_REFRESH_RUN = f"""
@@ -154,6 +154,65 @@ FROM (
 WHERE period IS NOT NULL GROUP BY ALL
 """
 
+
+def night(number: int, run_date: str, legs: str, loaded_from: str, detail_from: str) -> str:
+    """``daily_<number>`` (not rolled up), ``monthly_<number>`` and ``published_<number>`` from the night before's."""
+    loaded = f"{legs.format('legs')} WHERE updated_ts >= '{loaded_from}' AND settled_day_local IS NOT NULL"
+    in_scope = f"(FROM {legs.format('reportable')} SEMI JOIN days_{number} USING (channel, settled_day_local))"
+    return f"""
+    days_{number} AS (SELECT DISTINCT channel, settled_day_local FROM {loaded}),
+    months_{number} AS (SELECT DISTINCT {SETTLED_MONTH} AS settled_month FROM {loaded}),
+    daily_{number} AS (
+        SELECT d.* FROM daily_{number - 1} d ANTI JOIN days_{number} USING (channel, settled_day_local)
+        UNION ALL BY NAME ({staged_rows(in_scope, detail_from=detail_from)})
+    ),
+    monthly_{number} AS (
+        SELECT m.* FROM monthly_{number - 1} m ANTI JOIN months_{number} USING (settled_month)
+        UNION ALL SELECT d.* FROM daily_{number} d SEMI JOIN months_{number} USING (settled_month)
+    ),
+    published_{number} AS (
+        SELECT DATE '{run_date}' AS run_date, mart, channel, period, {MONEY_TOTALS},
+            count(DISTINCT event_id) FILTER (mart <> 'monthly' AND (settled_day_local < '{detail_from}') IS NOT TRUE)
+                AS event_count
+        FROM (
+            SELECT 'daily' AS mart, settled_day AS period, * FROM daily_{number}
+            UNION ALL SELECT 'recent', settled_day, * FROM daily_{number} WHERE settled_day >= '2024-08-01'
+            UNION ALL SELECT 'monthly', settled_month, * FROM monthly_{number}
+        )
+        WHERE period IS NOT NULL GROUP BY ALL
+    )"""
+
+
+DAILY_REFRESH_NEXT_DAY = f"""
+WITH {LEGS}, daily_0 AS (FROM daily_mart), monthly_0 AS (FROM daily_mart LIMIT 0),
+{night(1, "2025-11-03", "(FROM {} WHERE updated_ts < '2025-11-03 09:00')", "2025-10-20", "2025-10-20")},
+{night(2, "2025-11-04", "{}", "2025-11-01", "2025-10-21")}
+FROM published_1 UNION ALL FROM published_2
+"""
+
+MART_TIE_OUT = f"""
+WITH {MARTS_AFTER_RUN},
+of_daily AS (
+    SELECT mart, channel, settled_month, true AS in_daily, sum(gross_handle) AS handle, sum(finance_revenue) AS revenue
+    FROM (SELECT 'monthly' AS mart, * FROM daily UNION ALL SELECT 'recent', * FROM daily WHERE settled_day >= '2024-08-01')
+    GROUP BY ALL
+),
+of_marts AS (
+    SELECT mart, channel, settled_month, true AS in_mart, sum(gross_handle) AS handle, sum(finance_revenue) AS revenue
+    FROM (
+        SELECT 'monthly' AS mart, * FROM monthly
+        UNION ALL BY NAME SELECT 'monthly' AS mart, * FROM daily_mart WHERE settled_month NOT IN (FROM refreshed_months)
+        UNION ALL BY NAME SELECT 'recent' AS mart, * FROM recent WHERE settled_day >= '2024-08-01'
+    )
+    GROUP BY ALL
+)
+SELECT mart, channel, settled_month, d.handle::DOUBLE AS daily_handle, m.handle::DOUBLE AS mart_handle,
+    d.revenue::DOUBLE AS daily_revenue, m.revenue::DOUBLE AS mart_revenue,
+    CASE WHEN in_mart IS NULL THEN 'daily_only' WHEN in_daily IS NULL THEN 'mart_only'
+        WHEN d.handle = m.handle AND d.revenue = m.revenue THEN 'match' ELSE 'differs' END AS verdict
+FROM of_daily d FULL JOIN of_marts m USING (mart, channel, settled_month) WHERE settled_month IS NOT NULL
+"""
+
 DAILY_REFRESH_RESTART = f"""
 WITH {REPLACED}, {rolled_up("replaced")}
 SELECT channel, settled_day_local, {MONEY_TOTALS}, count(DISTINCT event_id) AS event_count FROM daily GROUP BY ALL

@@ -14,7 +14,7 @@ from tallybook.functions.filters import IS_REPORTABLE
 from tallybook.operators.joins import assert_unique
 from tallybook.params import CUTOVER, Conventions, RunParams
 from tallybook.plans import enrich
-from tallybook.plans.scope import ChannelDays
+from tallybook.plans.scope import ChannelDays, recent_loads
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import DAILY_MART, DETAIL_COLUMNS, DIMENSIONS
@@ -113,7 +113,8 @@ def named_totals(totals: DataFrame, groupings: DataFrame, conventions: Conventio
 
 def stage_refreshed(inputs: Inputs, run: RunParams, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     """Daily mart rows for the days that the look-back touches. The day list is fixed when this is called."""
-    return stage(inputs, run, ChannelDays.refreshed(inputs.legs(channels), run).contains(), channels)
+    days = ChannelDays.refreshed(recent_loads(inputs, run).legs(channels), run)
+    return stage(inputs, run, days.contains(), channels)
 
 
 def write_staging(

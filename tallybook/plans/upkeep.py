@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.functions.expressions import named
+from tallybook.functions.expressions import literal, named
 from tallybook.operators.merge import compact
+from tallybook.operators.profile import aggregate_rows
 from tallybook.params import CUTOVER, RunParams
+from tallybook.plans.audit import close_run, planner_statistics
 from tallybook.plans.marts import (
     HOLDS_DETAIL,
     Marts,
@@ -25,7 +27,7 @@ from tallybook.plans.nightly import require_no_stopped_run
 from tallybook.plans.scope import ChannelDays, listed, touched_periods
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
-from tallybook.sources.schemas import DAILY_MART, MONTHLY_MART
+from tallybook.sources.schemas import DAILY_MART, MEASURES, MONTHLY_MART
 from tallybook.sources.warehouse import Table, Warehouse
 
 
@@ -91,3 +93,20 @@ def compact_marts(marts: Marts) -> DataFrame:
     rows = [{"table_name": table.name, **asdict(outcome)} for table, outcome in zip(marts.tables, outcomes)]
     report = marts.warehouse.spark.createDataFrame(pa.Table.from_pylist(rows))
     return marts.warehouse.save("compaction_report", report)
+
+
+def maintain_marts(marts: Marts) -> DataFrame:
+    """Compact and cluster the three marts, then renew the optimizer's statistics and the audit.
+
+    Returns the catalog's statistics of every column, with the ``total`` of each measure as read back.
+    """
+    require_no_stopped_run(marts)
+    compact_marts(marts)
+    close_run(marts)
+
+    def totals(table: Table) -> DataFrame:
+        sums = [{"column_name": literal(name), "total": f"double(sum({name}))"} for name in MEASURES]
+        return aggregate_rows(table.read(), sums).selectExpr(f"{literal(table.name)} AS mart", "*")
+
+    read_back = reduce(DataFrame.union, map(totals, marts.tables))
+    return planner_statistics(marts).join(read_back, ["mart", "column_name"], "left")

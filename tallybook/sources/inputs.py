@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,10 @@ from tallybook.functions.expressions import aliased, is_true, literal
 from tallybook.session import together
 from tallybook.sources.schemas import ACCOUNT_FIELDS, INPUTS, LEG, SHOP_FIELDS, ddl, require_schema
 
+# Parquet readers skip no data by a timestamp without a zone. A legs table that is partitioned by this column, the UTC
+# date of ``updated_ts``, lets a run find the recent loads without reading the older ones.
+LOAD_DATE = "load_date"
+
 
 class Inputs:
     """The input tables of a job.
@@ -23,6 +29,14 @@ class Inputs:
         self.spark = spark
         self._folder = source.rstrip("/")
         self._database = source.removeprefix("catalog:") if source.startswith("catalog:") else None
+        self._since: date | None = None
+        self._before: datetime | None = None
+
+    def loaded(self, since: date | None = None, before: datetime | None = None) -> Inputs:
+        """The same inputs with only the legs that were loaded from the day ``since`` on, or ``before`` a time."""
+        view = copy.copy(self)
+        view._since, view._before = since or self._since, before or self._before
+        return view
 
     def path(self, name: str) -> str | None:
         """Where a table's Parquet files lie; None for a catalog table."""
@@ -30,8 +44,16 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if self._database:
-            return self.spark.table(f"{self._database}.{name}").select(*INPUTS[name])
-        return self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
+            rows = self.spark.table(f"{self._database}.{name}")
+        else:
+            rows = self.spark.read.schema(ddl(INPUTS[name])).parquet(self.path(name))
+        stored = rows.columns
+        for column in (LOAD_DATE, "updated_ts") if "updated_ts" in INPUTS[name] else ():
+            if self._since and column in stored:
+                rows = rows.where(f"{column} >= {literal(self._since)}")
+            if self._before and column in stored:
+                rows = rows.where(f"{column} < {literal(self._before)}")
+        return rows if stored == list(INPUTS[name]) else rows.selectExpr(*INPUTS[name])
 
     def legs(self, channels: Iterable[Channel] = CHANNELS) -> DataFrame:
         """The legs of ``channels`` in one shape."""

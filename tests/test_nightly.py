@@ -22,7 +22,8 @@ from tests.builders import frame, leg, mart_row, write_tables
 from tests.support import as_new_session_sees, assert_matches_sql, assert_same_rows, data_files, table_names
 
 JUST_LOADED = "2025-11-03 08:00:00"
-PUBLISHED = {"daily", "recent", "monthly", "run_ledger", "mart_audit"}
+MARTS = ("daily", "recent", "monthly")
+PUBLISHED = {*MARTS, *[f"{name}_summaries" for name in MARTS], "run_ledger", "mart_audit"}
 
 
 @pytest.fixture(scope="module")
