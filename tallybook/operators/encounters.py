@@ -9,18 +9,22 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallybook.functions.clock import TICK, slot, ticks
-from tallybook.functions.expressions import is_true, named
-from tallybook.operators.skew import salted_join
+from tallybook.functions.expressions import Sql, named
+from tallybook.operators.skew import salted_join, time_slices
+from tallybook.operators.timeline import running_totals
 from tallybook.session import materialise
 
 SCENE = ["place", "slot"]
-IS_NEAR = is_true("at <= until OR at >= since")
 
 # Parts are small here because each row of a crowd may be joined to many others.
 VISITS_PER_PART = 1000
 
+# The sweep joins nothing, so its parts take this many marks for each visit of a join's part.
+MARKS_PER_VISIT = 20
+
 
 class Encounters:
     """The encounters among ``events`` with columns ``actor``, ``place`` and ``moment``."""
@@ -47,59 +51,78 @@ class Encounters:
     def partner_counts(self) -> DataFrame:
         """The exact number of distinct ``partners`` of each actor who has any.
 
-        The crowd around every event is counted by a sweep, without naming its members. An actor's largest crowd stays
-        a count. Only the smaller ones are listed, to find those who weren't in the largest. A rush of many actors at
-        one place therefore costs time linear in its size.
+        An actor's events at a place that are at most two tolerances apart form a stay, and two actors meet if their
+        stays come within one tolerance. The stays around each stay are counted by a sweep, without naming them. An
+        actor's most crowded stay remains a count. Only the others are listed, to find who wasn't at that one. A rush on
+        one place therefore costs time linear in its size, however often each actor takes part. Actors with the very
+        same stays are worked out once, as one actor whose ``weight`` is their number.
         """
-        presence = materialise(self._presence())
-        moments = self._visits.selectExpr(*SCENE, "actor", "explode(array_distinct(array(first, last))) AS at")
-        crowded = materialise(self._join(moments, self._crowds(presence, moments), [*SCENE, "at"], ["actor"]))
-        largest = crowded.groupBy("actor").agg(*named({"home": "max(struct(others, place, slot, at))"}))
-
-        away = self._join(crowded, largest, ["actor"], [*SCENE, "at"]).where("place <> home.place OR at <> home.at")
-        met = (
-            self._join(presence, away, SCENE, ["partner"])
-            .where(f"{IS_NEAR} AND partner <> actor")
-            .selectExpr("actor", "partner", "home.place", "home.slot", "home.at")
-            .distinct()
-        )
-        met_only_away = met.join(presence, [*SCENE, "partner"], "left").where(f"NOT {IS_NEAR}")
-        counts = largest.selectExpr("actor", "home.others").union(met_only_away.selectExpr("actor", "1"))
-        return counts.groupBy("actor").agg(*named({"partners": "sum(others)"}))
-
-    def _presence(self) -> DataFrame:
-        """Per place and slot, each ``partner`` within reach of its ticks up to ``until`` or from ``since`` on."""
-        reached = f"""stack(3,
-            slot - 1, bigint(NULL), first - {self._reach},
-            slot, last + {self._reach}, bigint(NULL),
-            slot + 1, last + {self._reach}, bigint(NULL)) AS (slot, until, since)"""
+        stays = materialise(self._stays())
+        fingerprints = {f"print_{seed}": f"bit_xor(xxhash64({seed}, place, first, last))" for seed in (1, 2)}
+        actors = materialise(stays.groupBy("actor").agg(*named(fingerprints)))
+        alike = materialise(actors.groupBy(*fingerprints).agg(*named({"model": "min(actor)", "weight": "count(*)"})))
+        models = alike.selectExpr("model AS actor", "weight")
+        counts = self._company(materialise(self._crowds(materialise(stays.join(models, "actor")))))
+        shared = alike.join(counts.toDF("model", "company").where("company > 1"), "model")
+        return actors.join(shared, list(fingerprints)).selectExpr("actor", "company - 1 AS partners")
+
+    def _stays(self) -> DataFrame:
+        """Each stay's ``first`` and ``last`` tick, and when its actor ``left`` that place before."""
+        in_order = "OVER (PARTITION BY actor, place ORDER BY first)"
         return (
-            self._visits.selectExpr("place", "actor AS partner", reached)
-            .groupBy(*SCENE, "partner")
-            .agg(*named({"until": "max(until)", "since": "min(since)"}))
+            self._visits.selectExpr("*", f"lag(last) {in_order} AS left")
+            .selectExpr("*", f"count_if(first - left > {2 * self._reach}) {in_order} AS stay")
+            .groupBy("actor", "place", "stay")
+            .agg(*named({"left": "min_by(left, first)", "first": "min(first)", "last": "max(last)"}))
+            .drop("stay")
         )
 
-    @staticmethod
-    def _crowds(presence: DataFrame, moments: DataFrame) -> DataFrame:
-        """How many ``others`` are within reach at each of the ``moments`` that has company.
-
-        The window holds one row per distinct tick of one slot at one place.
-        """
-        throughout = is_true("since <= until")
-        comings_and_goings = f"""stack(3,
-            if(until IS NULL, NULL, 0L), 1,
-            if({throughout}, NULL, until + 1), -1,
-            if({throughout}, NULL, since), 1) AS (at, change)"""
-        return (
-            presence.selectExpr(*SCENE, comings_and_goings)
-            .where("at IS NOT NULL")
-            .union(moments.selectExpr(*SCENE, "at", "0"))
-            .groupBy(*SCENE, "at")
-            .agg(*named({"net": "sum(change)", "is_moment": "bool_or(change = 0)"}))
-            .selectExpr("*", "sum(net) OVER (PARTITION BY place, slot ORDER BY at) - 1 AS others")
-            .where("is_moment AND others > 0")
-            .drop("net", "is_moment")
-        )
+    def _crowds(self, stays: DataFrame) -> DataFrame:
+        """Add the ``crowd`` of stays within reach, itself included: those begun by its end less those over before it."""
+        changes = stays.selectExpr("place", "stack(2, first, weight, 0L, last, 0L, weight) AS (_at, begun, ended)")
+        summed = changes.groupBy("place", "_at").agg(*named({"begun": "sum(begun)", "ended": "sum(ended)"}))
+        ends = f"stack(2, true, last + {self._reach}, false, first - {self._reach} - 1) AS (is_end, _at)"
+        readings = stays.selectExpr("*", ends)
+        census = changes.select("place", "_at").union(readings.select("place", "_at"))
+        busy = time_slices(census, ["place"], "_at", f"count(*) / {MARKS_PER_VISIT * self._rows_per_part}")
+        marks = summed.unionByName(readings, allowMissingColumns=True)
+        swept = running_totals(marks, ["place"], ["begun", "ended"], busy, salt="if(is_end IS NULL, 0, hash(actor))")
+        crowd = {"crowd": "sum(if(is_end, running_begun, -running_ended))"}
+        return swept.where("is_end IS NOT NULL").groupBy(*stays.columns).agg(*named(crowd))
+
+    def _company(self, stays: DataFrame) -> DataFrame:
+        """Per actor, the weight of all distinct actors within reach of its stays, itself included."""
+        homes = materialise(stays.groupBy("actor").agg(*named({"home": "max(struct(crowd, place, first, last))"})))
+        partners = stays.selectExpr("actor AS partner", "weight", "place", "left", "first", "last")
+
+        # The crowd counts a partner once per stay, so each one who left and came back within reach is taken off.
+        long_homes = self._by_slot(homes.where("home.first < home.last"), "home")
+        earliest = long_homes.groupBy(*SCENE).agg(*named({"earliest": f"min(home.first) - {self._reach}"}))
+        returns = partners.where("left IS NOT NULL").selectExpr("*", f"{self._slot('first')} AS slot")
+        quick = self._join(returns, earliest, SCENE, ["partner"]).where("left >= earliest")
+        twice = self._join(long_homes, quick, SCENE, ["actor"]).where(self._is_near("home", "first", "left"))
+
+        own = stays.selectExpr("actor", "struct(crowd, place, first, last) AS own").where("crowd > weight")
+        away = self._by_slot(own.join(homes, "actor").where("own <> home"), "own")
+        present = partners.selectExpr("*", f"explode(sequence({self._slot('first')}, {self._slot('last')})) AS slot")
+        met = self._join(present, away, SCENE, ["partner"]).where(self._is_near("own", "first", "last"))
+        listed = met.selectExpr("actor", "partner AS met", "weight AS company", "home").distinct()
+        also_at_home = f"met = partner AND home.place = place AND {self._is_near('home', 'first', 'last')}"
+        only_away = listed.join(partners, F.expr(also_at_home), "left_anti").select("actor", "company")
+
+        parts = only_away.union(homes.selectExpr("actor", "home.crowd")).union(twice.selectExpr("actor", "-weight"))
+        return parts.groupBy("actor").sum("company")
+
+    def _is_near(self, stay: str, first: Sql, last: Sql) -> Sql:
+        return f"{first} <= {stay}.last + {self._reach} AND {last} >= {stay}.first - {self._reach}"
+
+    def _by_slot(self, rows: DataFrame, stay: str) -> DataFrame:
+        """A copy of each row for every slot within reach of its ``stay``."""
+        first, last = self._slot(f"{stay}.first - {self._reach}"), self._slot(f"{stay}.last + {self._reach}")
+        return rows.selectExpr("*", f"{stay}.place", f"explode(sequence({first}, {last})) AS slot")
+
+    def _slot(self, tick: Sql) -> Sql:
+        return f"({tick}) div {self._reach}"
 
     def _join(self, rows: DataFrame, other: DataFrame, keys: list[str], spread_by: list[str]) -> DataFrame:
         return salted_join(rows, other, keys, spread_by, rows_per_part=self._rows_per_part)

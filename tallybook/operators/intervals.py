@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallybook.functions.clock import ticks
-from tallybook.functions.expressions import named
+from tallybook.functions.expressions import Sql, named
 from tallybook.operators.joins import lookup, same_names
-from tallybook.operators.skew import ROWS_PER_PART, SLICING, slice_at, time_slices, with_busy
+from tallybook.operators.skew import ROWS_PER_PART, TimeSlices, time_slices
 from tallybook.operators.timeline import running_totals
 
 IS_USABLE = "start_ts < end_ts"
@@ -19,19 +19,29 @@ SHORT_HISTORY = 64
 
 
 def valid_at(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    rows_per_part: int = ROWS_PER_PART,
+    spread_by: Sql = "*",
 ) -> DataFrame:
     """Left-join each row to every period of its key that covers the timestamp ``at``.
 
     A key with many rows or a long history is joined in time slices. That spreads its rows over many tasks and
-    compares each row only with the periods near it.
+    compares each row only with the periods near it. Rows that share one timestamp are spread by the ``spread_by`` columns.
     """
     periods = periods.where(IS_USABLE)
-    return _join(rows, periods, keys, at, _busy(rows, periods, keys, at, rows_per_part))
+    return _join(rows, periods, keys, at, _busy(rows, periods, keys, at, rows_per_part), spread_by)
 
 
 def weighted_at(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    rows_per_part: int = ROWS_PER_PART,
+    spread_by: Sql = "*",
 ) -> DataFrame:
     """Like ``valid_at``, for callers that go on to add rows up: a joined row stands for ``depth`` like periods.
 
@@ -42,20 +52,25 @@ def weighted_at(
     busy = _busy(rows, periods, keys, at, rows_per_part)
     weighted = periods.selectExpr("*", "1L AS depth")
     if busy is not None:
-        routed = with_busy(weighted, busy, keys)
+        routed = busy.locate(weighted, {})
         alike = [name for name in periods.columns if name not in ("start_ts", "end_ts")]
-        flattened = coverage(routed.where("_parts IS NOT NULL"), alike, rows_per_part).where("depth > 0")
-        weighted = routed.where("_parts IS NULL").select(weighted.columns).union(flattened.select(weighted.columns))
-    return _join(rows, weighted, keys, at, busy).drop("start_ts", "end_ts")
+        flattened = coverage(routed.where("_is_busy"), alike, rows_per_part).where("depth > 0")
+        weighted = routed.where("NOT _is_busy").select(weighted.columns).union(flattened.select(weighted.columns))
+    return _join(rows, weighted, keys, at, busy, spread_by).drop("start_ts", "end_ts")
 
 
 def depth_at(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    rows_per_part: int = ROWS_PER_PART,
+    spread_by: Sql = "*",
 ) -> DataFrame:
     """Each row once, with ``depth``: the number of periods of its key that cover the timestamp ``at``."""
     busy = _busy(rows, periods.where(IS_USABLE), keys, at, rows_per_part)
     stretches = coverage(periods, keys, rows_per_part).where("depth > 0").drop("opened", "closed")
-    return _join(rows, stretches, keys, at, busy).drop("start_ts", "end_ts").fillna({"depth": 0})
+    return _join(rows, stretches, keys, at, busy, spread_by).drop("start_ts", "end_ts").fillna({"depth": 0})
 
 
 def coverage(periods: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
@@ -77,7 +92,7 @@ def coverage(periods: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_
     return swept.where("next IS NOT NULL").selectExpr(*keys, *stretch)
 
 
-def _busy(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int) -> DataFrame | None:
+def _busy(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, rows_per_part: int) -> TimeSlices | None:
     census = rows.selectExpr(*keys, f"{at} AS moment", "true AS is_row").union(
         periods.selectExpr(*keys, "start_ts", "false")
     )
@@ -86,10 +101,13 @@ def _busy(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, row
     return time_slices(census, keys, ticks("moment"), load)
 
 
-def _join(rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, busy: DataFrame | None) -> DataFrame:
+def _join(
+    rows: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, busy: TimeSlices | None, spread_by: Sql
+) -> DataFrame:
     if busy is not None:
-        covered = f"explode(sequence({slice_at(ticks('start_ts'))}, {slice_at(ticks('end_ts'))}))"
-        rows = with_busy(rows, busy, keys).selectExpr("*", f"{slice_at(ticks(at))} AS _slice").drop(*SLICING)
-        periods = with_busy(periods, busy, keys).selectExpr("*", f"{covered} AS _slice").drop(*SLICING)
+        rows = busy.assign(rows.selectExpr("*", f"xxhash64({spread_by}) AS _salt"), ticks(at), "_salt")
+        rows = rows.drop("_salt", "_is_busy")
+        ends = busy.locate(periods, {"_from": ticks("start_ts"), "_to": ticks("end_ts")})
+        periods = ends.selectExpr(*periods.columns, "explode(sequence(bigint(_from), _to)) AS _slice")
         keys = [*keys, "_slice"]
     return lookup(rows, periods, same_names(keys), where=f"start_ts <= {at} AND {at} < end_ts").drop("_slice")

@@ -1,17 +1,27 @@
 """Lookups and key-list filters.
 
-None of these joins carries a broadcast hint: Spark broadcasts a side that it finds to be under its size threshold,
-and otherwise shuffles both and splits skewed partitions.
+No table carries a broadcast hint: Spark broadcasts a side that it finds to be under its size threshold, and otherwise
+shuffles both and splits skewed partitions. Only a bit set of bounded size is always broadcast.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
+from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.expressions import Columns, Sql, aliased
+from tallybook.functions.expressions import Columns, Sql, aliased, any_of, literal
+
+# A bit set has at most this many rows of 64 bits for each key.
+BIT_SET_ROWS = 1 << 20
+
+# Keys are counted in this many even stretches, from which at most so many ranges are made.
+STRETCHES = 1 << 14
+MAX_RANGES = 64
 
 
 class DuplicateKey(ValueError):
@@ -48,6 +58,50 @@ def drop_scope(rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(scope.selectExpr(*keys), list(keys), "left_anti")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: Sql) -> DataFrame:
+    """The rows whose value of each of ``keys`` occurs in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    A key is one or more expressions that mean the same on both sides. Each wanted value sets one bit by its hash.
+    Put it before a join: with tens of millions of wanted values it lets more through, but it never loses a match.
+    """
+
+    def row_of(number: Sql | int, hashed: Sql) -> Sql:
+        return f"{number} * {BIT_SET_ROWS} + pmod(shiftright({hashed}, 6), {BIT_SET_ROWS})"
+
+    def bit_of(hashed: Sql) -> Sql:
+        return f"shiftleft(1L, int({hashed} & 63))"
+
+    hashes = [f"xxhash64({key})" for key in keys]
+    values = wanted.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (number, hashed)")
+    bits = values.groupBy(F.expr(row_of("number", "hashed"))).agg(F.expr(f"bit_or({bit_of('hashed')})"))
+    for number, hashed in enumerate(hashes):
+        is_set = F.expr(f"_row = {row_of(number, hashed)} AND _bits & {bit_of(hashed)} <> 0")
+        rows = rows.join(F.broadcast(bits.toDF("_row", "_bits")), is_set, "left_semi")
+    return rows
+
+
+def key_ranges(wanted: DataFrame, key: str) -> Sql:
+    """A condition on the integer or text column ``key`` that holds for all its values in ``wanted``.
+
+    It is a few ranges that leave out the widest gaps between them. On a table that is stored in the order of the key,
+    the Parquet reader then skips the rest, even if one wanted value lies far from the others.
+    """
+    lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return "false"
+    if isinstance(lowest, str):
+        common = len(commonprefix([lowest.encode(), highest.encode()]))
+        number = f"bigint(conv(hex(rpad(substring(binary({key}), {common + 1}, 7), 7, X'00')), 16, 10))"
+        lowest, highest = (int.from_bytes(end.encode()[common:][:7].ljust(7, b"\0")) for end in (lowest, highest))
+    else:
+        number = key
+    stretch = F.expr(f"{number} div {(highest - lowest) // STRETCHES + 1}")
+    filled = sorted(wanted.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    cuts = sorted(heapq.nlargest(MAX_RANGES - 1, range(1, len(filled)), lambda at: filled[at][0] - filled[at - 1][0]))
+    ends = [(filled[start][1], filled[stop - 1][2]) for start, stop in pairwise([0, *cuts, len(filled)])]
+    return any_of(f"{key} >= {literal(first)} AND {key} <= {literal(last)}" for first, last in ends)
+
+
 def assert_unique(table: DataFrame, keys: Sequence[str]) -> None:
     """Fail if a key repeats, since a lookup in such a table would silently multiply rows."""
     repeated = table.groupBy(*keys).count().where("count > 1").first()

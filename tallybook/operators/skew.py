@@ -6,12 +6,14 @@ aren't on it take the plain route, with the same result, and without busy keys t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.expressions import Sql, named
+from tallybook.functions.expressions import Columns, Sql, named, parsed
 from tallybook.operators.joins import lookup, same_names
 
 ROWS_PER_PART = 20_000
@@ -20,7 +22,9 @@ MAX_PARTS = 65_536
 # Bounds the list that is collected and broadcast. A key that misses it holds under a ten-thousandth of the rows.
 MAX_BUSY_KEYS = 10_000
 
-SLICING = ("_parts", "_first", "_last")
+# Bounds the slices of all busy keys together, which are broadcast too. Beyond it, every slice grows alike.
+MAX_SLICES = 1 << 22
+QUANTILES_PER_SLICE = 4
 
 
 def busy_keys(loads: DataFrame) -> DataFrame | None:
@@ -65,12 +69,49 @@ def salted_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def time_slices(census: DataFrame, keys: Sequence[str], at: Sql, load: Sql) -> DataFrame | None:
-    """The keys whose aggregate ``load`` is over 1, each with the range of its ticks ``at`` to cut into slices."""
-    return busy_keys(census.groupBy(*keys).agg(*named({"_load": load, "_first": f"min({at})", "_last": f"max({at})"})))
+@dataclass(frozen=True)
+class TimeSlices:
+    """The busy ``keys``, each with the sorted ticks that bound its slices. The ``longest`` list has that many."""
 
+    keys: Sequence[str]
+    bounds: DataFrame
+    longest: int
 
-def slice_at(at: Sql) -> Sql:
-    """The slice that holds a tick, on rows joined to ``time_slices``. An ordinary key has the single slice 0."""
-    width = "((_last - _first) div _parts + 1)"
-    return f"if(_parts IS NULL, 0, greatest(0, least(({at} - _first) div {width}, _parts - 1)))"
+    def locate(self, rows: DataFrame, ticks: Columns) -> DataFrame:
+        """Add ``_is_busy`` and, for each of ``ticks``, the first slice that may hold it. Ordinary keys have slice 0.
+
+        A tick that very many rows share is a bound several times over and so has slices to itself, which run up to the
+        first slice of the tick after it. The search is a binary one, unrolled so that it stays in generated code.
+        """
+        wanted = {f"{name}_tick": tick for name, tick in ticks.items()}
+        located = with_busy(rows, self.bounds, self.keys).withColumns(parsed(wanted | dict.fromkeys(ticks, "0")))
+        for step in (1 << power for power in reversed(range(self.longest.bit_length()))):
+            passed = {name: f"{name} + if(get(_bounds, {name} + {step - 1}) < {name}_tick, {step}, 0)" for name in ticks}
+            located = located.withColumns(parsed(passed))
+        return located.withColumn("_is_busy", F.expr("_bounds IS NOT NULL")).drop("_bounds", *wanted)
+
+    def assign(self, rows: DataFrame, at: Sql, salt: Sql) -> DataFrame:
+        """Add ``_is_busy`` and the ``_slice`` of the tick ``at``. Among several that share the tick, ``salt`` chooses."""
+        located = self.locate(rows, {"_slice": at, "_last_slice": f"{at} + 1"})
+        return located.withColumn("_slice", F.expr(f"_slice + pmod({salt}, _last_slice - _slice + 1)")).drop("_last_slice")
+
+
+def time_slices(census: DataFrame, keys: Sequence[str], at: Sql, load: Sql) -> TimeSlices | None:
+    """Cut the keys whose aggregate ``load`` is over 1 into that many slices with equally many rows; None if none is.
+
+    The bounds are quantiles of the key's ticks ``at``, so a burst gets as many slices as its rows call for.
+    """
+    busy = busy_keys(census.groupBy(*keys).agg(*named({"_load": load})))
+    if busy is None:
+        return None
+    most, total = busy.selectExpr("max(_parts)", "sum(_parts)").first()
+    shrink = min(MAX_SLICES / total, 1)
+    points = QUANTILES_PER_SLICE * math.ceil(most * shrink)
+    # As one text, a long list of shares is much quicker to parse than as separate literals.
+    shares = ",".join(str(point / points) for point in range(points))
+    quantiles = {"_grid": f"percentile_approx({at}, CAST(split('{shares}', ',') AS array<double>), {2 * points})"}
+    evenly = f"transform(sequence(1, _parts - 1), part -> _grid[int(part * {points} div _parts)]) AS _bounds"
+    capped = busy.withColumn("_parts", F.expr(f"greatest(floor(_parts * {shrink}D), 2)"))
+    own_rows = with_busy(census, capped, keys).where("_parts IS NOT NULL")
+    bounds = own_rows.groupBy(*keys, "_parts").agg(*named(quantiles)).selectExpr(*keys, evenly)
+    return TimeSlices(keys, census.sparkSession.createDataFrame(bounds.toArrow(), bounds.schema), most - 1)

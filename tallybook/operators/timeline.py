@@ -8,20 +8,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tallybook.functions.clock import TICK, slot, ticks
-from tallybook.functions.expressions import Columns, aliased, literal, named
-from tallybook.operators.skew import ROWS_PER_PART, SLICING, slice_at, time_slices, with_busy
+from tallybook.functions.expressions import Columns, Sql, aliased, literal, named
+from tallybook.operators.skew import ROWS_PER_PART, TimeSlices, time_slices
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def running_totals(
-    marks: DataFrame, keys: Sequence[str], amounts: Sequence[str], busy: DataFrame | None, peek: Sequence[str] = ()
+    marks: DataFrame,
+    keys: Sequence[str],
+    amounts: Sequence[str],
+    busy: TimeSlices | None,
+    peek: Sequence[str] = (),
+    salt: Sql = "0",
 ) -> DataFrame:
     """Add ``running_<amount>``, the sum over the key's marks up to and including the tick in column ``_at``, and the
     struct ``next`` with the ``peek`` columns of the key's following mark.
 
-    The keys in ``busy``, a list from ``time_slices``, are sorted slice by slice. One extra row per slice brings in what
-    the other slices contribute: the totals before it and the first mark after it.
+    The keys in ``busy`` are sorted slice by slice. One extra row per slice brings in what the other slices contribute:
+    the totals before it and the first mark after it. ``salt`` spreads marks that share a tick; it must be 0 for those
+    with amounts, which then come first and count for all.
     """
     glimpse = f"struct({', '.join(['_at', *peek])})"
 
@@ -34,17 +40,17 @@ def running_totals(
     if busy is None:
         return marks.selectExpr("*", *aliased(accumulated(keys)))
 
-    sliced = with_busy(marks, busy, keys).selectExpr("*", f"{slice_at('_at')} AS _slice")
+    sliced = busy.assign(marks, "_at", salt)
     by_slice = f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
     before = {name: f"sum({name}) OVER ({by_slice} {EARLIER_ROWS})" for name in amounts}
     carried = (
-        sliced.where("_parts IS NOT NULL")
+        sliced.where("_is_busy")
         .groupBy(*keys, "_slice")
         .agg(*named({"_opening": f"min({glimpse})", **{name: f"sum({name})" for name in amounts}}))
         .selectExpr(*keys, "_slice", f"lead(_opening) OVER ({by_slice}) AS _beyond", *aliased(before))
     )
     return (
-        sliced.drop(*SLICING)
+        sliced.drop("_is_busy")
         .unionByName(carried, allowMissingColumns=True)
         .selectExpr("* EXCEPT (_slice, _beyond)", *aliased(accumulated([*keys, "_slice"])))
         .where("_at IS NOT NULL")
@@ -66,16 +72,18 @@ def totals_following(
     Each sum is the difference of two running totals, so an event is read once however many probes it follows.
     """
     events = events.where(f"{key} IS NOT NULL AND {event_at} IS NOT NULL")
-    census = events.selectExpr(key, f"{event_at} AS moment").union(probes.selectExpr(key, probe_at))
-    busy = time_slices(census, [key], ticks("moment"), f"count(*) / {rows_per_part}")
-
     moments = events.groupBy(key, *named({"_at": ticks(event_at)})).agg(
         *named({name: f"sum({amount})" for name, amount in amounts.items()})
     )
     just_before = f"{ticks(probe_at)} - 1"
     readings = probes.selectExpr("*", f"stack(2, -1, {just_before}, 1, {just_before} + {span // TICK}) AS (_sign, _at)")
+    census = events.selectExpr(key, f"{ticks(event_at)} AS _at").union(readings.select(key, "_at"))
+    busy = time_slices(census, [key], "_at", f"count(*) / {rows_per_part}")
+
+    marks = moments.unionByName(readings, allowMissingColumns=True)
+    salt = f"if(_sign IS NULL, 0, xxhash64({', '.join(probes.columns)}))"
     return (
-        running_totals(moments.unionByName(readings, allowMissingColumns=True), [key], list(amounts), busy)
+        running_totals(marks, [key], list(amounts), busy, salt=salt)
         .where("_sign IS NOT NULL")
         .groupBy(*probes.columns)
         .agg(*named({name: f"sum(_sign * running_{name})" for name in amounts}))
@@ -89,7 +97,7 @@ def next_within(
     probe and at most ``tolerance`` later, or null. Ties go to the least ``columns``.
 
     Time is cut into slots as long as the tolerance. An event is offered to its own slot and the one before, so a task
-    only ever sorts one key's slot.
+    only ever sorts one key's slot. Probes without a key can match nothing and are scattered.
     """
     own_slot = slot(at, tolerance)
     offers = events.where(f"{key} IS NOT NULL AND {at} IS NOT NULL").selectExpr(
@@ -98,7 +106,7 @@ def next_within(
     # Walk backward in time. At equal times probes come first, so they see strictly later events only.
     backward = f"PARTITION BY {key}, _slot ORDER BY {at} DESC, _offer IS NOT NULL ROWS UNBOUNDED PRECEDING"
     return (
-        probes.selectExpr("*", f"{own_slot} AS _slot")
+        probes.selectExpr("*", f"if({key} IS NULL, xxhash64(*), {own_slot}) AS _slot")
         .unionByName(offers, allowMissingColumns=True)
         .selectExpr("*", f"min(_offer) OVER ({backward}) AS _later")
         .where("_offer IS NULL")

@@ -10,7 +10,7 @@ from tallybook.functions.classify import rules
 from tallybook.functions.expressions import Columns, aliased, literal, parsed
 from tallybook.functions.text import trim_trailing
 from tallybook.operators.intervals import weighted_at
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import lookup, narrowed_to
 from tallybook.params import ORIGINAL, Conventions, RunParams
 from tallybook.sources.schemas import DETAIL_COLUMNS
 
@@ -49,6 +49,15 @@ def current_features(features: DataFrame, run: RunParams) -> DataFrame:
     return features.where(f"feed = {literal(CANADA_FEED)} OR (feed = {literal(US_FEED)} AND placed_ts {bound})")
 
 
+def features_near(features: DataFrame, legs: DataFrame) -> DataFrame:
+    """The features that may belong to ``legs``, picked during the scan by placement day and by bet.
+
+    The calendar keeps the first test sharp even when there are too many bets for the second.
+    """
+    wanted = legs.selectExpr(*aliased(feature_key(), "feed", "placed_ts", "bet_id"))
+    return narrowed_to(features, wanted, "feed, date(placed_ts)", "bet_id")
+
+
 def with_features(legs: DataFrame, features: DataFrame) -> DataFrame:
     """Add the leg's risk signals, null without features. The like-bet figures shrink to flags before the shuffle."""
     return lookup(legs, features.selectExpr(*FEATURE_KEY, *aliased(measures.risk_signals())), feature_key())
@@ -56,7 +65,8 @@ def with_features(legs: DataFrame, features: DataFrame) -> DataFrame:
 
 def with_profiles(legs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the customer's ``liability_group`` at placement, and the number of covering ``profiles`` a row stands for."""
-    return weighted_at(legs, profiles, PROFILE_KEY, "placed_ts").withColumnRenamed("depth", "profiles")
+    weighted = weighted_at(legs, profiles, PROFILE_KEY, "placed_ts", spread_by="bet_id")
+    return weighted.withColumnRenamed("depth", "profiles")
 
 
 def gate_detail(legs: DataFrame, run: RunParams) -> DataFrame:

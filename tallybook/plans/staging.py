@@ -58,7 +58,8 @@ def check_sources(inputs: Inputs, channels: Sequence[Channel] = CHANNELS) -> Non
 def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     """Daily mart rows for the reportable legs of ``channels`` that meet ``scope``.
 
-    The channels are united before the risk join, so the largest lookup is read and shuffled once.
+    The channels are united before the risk join, so the largest lookup is read once, and only its rows near
+    these legs are shuffled.
     """
     wanted = f"{IS_REPORTABLE} AND {scope}"
     if run.conventions.window_days is not None:
@@ -72,6 +73,7 @@ def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel
 
     feeds = among("feed", {channel.risk_feed for channel in channels})
     features = enrich.current_features(inputs.table("risk_features"), run).where(feeds)
+    features = enrich.features_near(features, inputs.legs(channels).where(wanted))
     legs = enrich.with_features(reduce(DataFrame.unionByName, map(legs_of, channels)), features)
     return named_totals(banded_totals(legs, run.conventions), inputs.table("market_groupings"), run.conventions)
 

@@ -45,5 +45,5 @@ def profile_double_count(spark: SparkSession, source: str) -> DataFrame:
         "extra_handle": total_or_zero("gross_stake * (depth - 1)", "depth > 1"),
         "extra_revenue": total_or_zero("ggr * (depth - 1)", "depth > 1"),
     }
-    covered = depth_at(legs, inputs.table("customer_profiles"), PROFILE_KEY, "placed_ts")
+    covered = depth_at(legs, inputs.table("customer_profiles"), PROFILE_KEY, "placed_ts", spread_by="bet_id")
     return covered.groupBy(*named({"local_month": first_day("settled_day_local", "month")})).agg(*named(figures))

@@ -30,7 +30,8 @@ def liability_at_placement(spark: SparkSession, source: str) -> DataFrame:
     """Each online leg with the risk category that its customer had when placing it, once per covering profile."""
     inputs = Inputs(spark, source)
     leg = ["bet_id", "leg_id", "user_id", "placed_ts", "gross_stake"]
-    covered = valid_at(inputs.legs([ONLINE]), inputs.table("customer_profiles"), PROFILE_KEY, "placed_ts")
+    profiles = inputs.table("customer_profiles")
+    covered = valid_at(inputs.legs([ONLINE]), profiles, PROFILE_KEY, "placed_ts", spread_by="bet_id")
     return covered.selectExpr(*leg, "start_ts AS profile_start_ts", *aliased(labels.liability()))
 
 

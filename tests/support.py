@@ -107,6 +107,16 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
             path.write_bytes(content)
 
 
+def rows_scanned(frame: DataFrame, table: str) -> int:
+    """Compute the frame, in a session without adaptive execution, and count the rows read from a table's files."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size())]
+    own = [scan for scan in scans if "FileScan" in str(scan) and table in str(scan.relation().location().rootPaths())]
+    assert own
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
 def files_of(table: Table, *partitions: str) -> list[Path]:
     return [path for part in partitions for path in local_path(table.location).glob(f"*={part}/*.parquet")]
 

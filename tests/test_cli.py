@@ -9,7 +9,7 @@ import pytest
 
 from tallybook.channels import CANADA, RETAIL
 from tallybook.cli import build_parser, main
-from tallybook.jobs import JOBS, MART_CHORES
+from tallybook.jobs import JOBS
 from tallybook.operators.merge import append
 from tallybook.plans.marts import Marts
 from tallybook.sources.schemas import INPUTS
@@ -48,7 +48,7 @@ def test_chores_report_on_the_published_marts(spark, warehouse):
     daily = Marts.open(warehouse).daily
     for _ in range(2):
         append(daily, frame(spark, INPUTS["daily_mart"], [mart_row("2025-06-01"), mart_row(None)]))
-    for chore in MART_CHORES:
+    for chore in ("audit", "statistics", "compact"):
         main(["marts", chore, "--database", warehouse.database], spark)
 
     def report(name: str, condition: str = "table_name = 'daily'"):
@@ -58,6 +58,11 @@ def test_chores_report_on_the_published_marts(spark, warehouse):
     assert_same_rows(report("daily_statistics", "column_name = 'settled_day_local'"), [("settled_day_local", 4, 2, 1)])
     assert_same_rows(report("compaction_report").select("files_before", "files_after"), [(4, 2)])
 
+    for chore in ("maintain", "tie-out"):
+        main(["marts", chore, "--database", warehouse.database, "--run-date", "2025-11-04"], spark)
+    assert_same_rows(report("compaction_report").select("files_before", "files_after"), [(2, 2)])
+    assert_same_rows(report("tie_out_mismatches", "verdict = 'daily_only'").select("mart"), [("monthly",), ("recent",)])
+
 
 def test_a_stream_handles_what_has_arrived_and_ends(spark, warehouse, tables, tmp_path):
     (tmp_path / "deposits").mkdir()

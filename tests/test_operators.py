@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tallybook.operators import skew
+from tallybook.operators import joins, skew
 from tallybook.operators.compare import TotalsDiffer, reconcile, require_same_totals
 from tallybook.operators.encounters import Encounters
 from tallybook.operators.graph import connected_components
@@ -102,6 +102,43 @@ def test_interval_joins(spark, rows_per_part):
     assert weights == Counter((*pair[:3], pair[-1]) for pair in pairs)
 
 
+@pytest.mark.parametrize("tick", ["id * 10800", "0L", "id % 3"], ids=["burst", "one instant", "three instants"])
+def test_slices_of_a_busy_key_hold_about_the_target_however_its_rows_lie_in_time(spark, tick):
+    burst = spark.range(1_000_000).selectExpr("id", "1 AS key", f"{tick} AS at")
+    rows = burst.union(spark.sql("VALUES (-1L, 1, -100000000000000L), (-2L, 2, 5L)"))
+    sliced = skew.time_slices(rows, ["key"], "at", "count(*) / 20000").assign(rows, "at", "hash(id)")
+    assert sliced.groupBy("key", "_slice").count().selectExpr("max(count)").first()[0] <= 40_000
+
+
+@both_routes
+def test_rows_that_share_an_instant_see_the_periods_and_events_of_that_instant(spark, rows_per_part):
+    rows = frame(spark, EVENTS, [(n, 1, minute(10)) for n in range(100)])
+    spans = [(0, 10, "over"), (10, 11, "begins"), (5, 20, "lasts"), (11, 20, "later")]
+    periods = frame(spark, PERIODS, [(1, minute(start), minute(end), label) for start, end, label in spans])
+    covered = valid_at(rows, periods, ["key"], "at", rows_per_part)
+    assert_same_rows(covered.groupBy("label").count(), [("begins", 100), ("lasts", 100)])
+    sums = totals_following(rows, rows, "key", "at", "at", timedelta(microseconds=1), {"n": "1"}, rows_per_part)
+    assert_same_rows(sums.groupBy("n").count(), [(100, 100)])
+
+
+def test_narrowing_keeps_every_match_even_when_the_bits_run_out(spark, monkeypatch):
+    rows, wanted = spark.range(1000), spark.range(0, 1000, 50)
+    assert_same_rows(joins.narrowed_to(rows, wanted, "id", "id % 7"), wanted)
+    monkeypatch.setattr(joins, "BIT_SET_ROWS", 1)
+    assert_same_rows(joins.narrowed_to(rows, wanted, "id").intersect(wanted), wanted)
+
+
+@pytest.mark.parametrize(
+    ("kind", "wanted", "left_out"),
+    [("bigint", [-(2**63), -5, 0, 3, 2**63 - 1], 2**62), ("string", ["t", "t'1", "t-2", "t-20", "té"], "tm")],
+)
+def test_key_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, monkeypatch, kind, wanted, left_out):
+    monkeypatch.setattr(joins, "MAX_RANGES", 3)
+    keys = [(key,) for key in wanted]
+    ranges = joins.key_ranges(frame(spark, {"key": kind}, [*keys, (None,)]), "key")
+    assert_same_rows(frame(spark, {"key": kind}, [*keys, (left_out,)]).where(ranges), keys)
+
+
 def test_heavy_overlap_does_not_multiply_weighted_rows(spark):
     events = frame(spark, EVENTS, [(n, 1, minute(1000 + n)) for n in range(500)])
     periods = frame(spark, PERIODS, [(1, minute(n), minute(10_000), "a") for n in range(500)])
@@ -201,6 +238,16 @@ def test_a_rush_on_one_place_is_counted_without_listing_its_pairs(spark):
     assert_same_rows(counts.groupBy("partners").count(), [(size - 1, size)])
 
 
+def test_a_rush_is_not_listed_when_everyone_bets_twice_or_follows_the_same_tips(spark):
+    size, start = 100_000, "TIMESTAMP_NTZ '2025-01-01 12:00:30'"
+    twice = spark.range(2 * size).selectExpr(
+        f"id % {size} AS actor", "1L AS place", f"timestampadd(MICROSECOND, id * 300, {start}) AS moment"
+    )
+    in_step = spark.range(2 * size).selectExpr(f"{size} + id div 2", "2 + id % 2", start)
+    counts = Encounters(twice.union(in_step), timedelta(seconds=60)).partner_counts()
+    assert_same_rows(counts.groupBy("partners").count(), [(size - 1, 2 * size)])
+
+
 def test_reconcile_tells_null_from_zero_and_counts_rows(spark):
     schema = {"key": "string", "amount": "int"}
     old = frame(spark, schema, [("same", 1), (None, None), ("zero", None), ("split", 2), ("gone", 1)])

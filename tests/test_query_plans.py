@@ -40,12 +40,13 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
 
-def test_staging_reads_each_table_once_and_pushes_the_day_list_down(explain):
+def test_staging_reads_each_table_in_full_once_and_pushes_the_day_list_down(explain):
     plan = explain(staging)
     assert len(scans(plan, "risk_features")) == 1
-    assert len(scans(plan, "legs_")) == 3
+    assert sorted("gross_stake" in scan for scan in scans(plan, "legs_")) == [False] * 3 + [True] * 3
     assert all(re.search(r"PushedFilters: .*(In|EqualTo)\(settled_day_local", scan) for scan in scans(plan, "legs_"))
-    assert not re.search("Cartesian|NestedLoop|Python|SortAggregate|BroadcastExchange", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|SortAggregate", plan)
+    assert ["bit_or" in source for source in re.findall(r"- BroadcastExchange.*\n(.*\n.*)", plan)] == [True]
 
 
 @pytest.mark.parametrize(("channels", "broadcast_up_to"), [(CHANNELS, "-1"), ([ONLINE], "10m")])
