@@ -21,15 +21,19 @@ def origin() -> Columns:
     return {"source_id": "upper(source_system)", "state_id": "upper(state_code)", "channel": "channel"}
 
 
-def shop() -> Columns:
-    """Where a retail bet was placed; empty text in the other channels."""
-    unit = "business_unit_name"
+def fixed_shop_name() -> Sql:
+    """The name that a rule gives the leg's shop; null for shops that go by their own name."""
     by_state = {
-        f"{unit} = {literal(raw)} AND state_code = {literal(state)}": name
+        f"business_unit_name = {literal(raw)} AND state_code = {literal(state)}": name
         for (raw, state), name in words.STATE_SHOPS.items()
     }
+    return first_of(rules(by_state), decode("business_unit_name", words.SHOP_SPELLINGS))
+
+
+def shop() -> Columns:
+    """Where a retail bet was placed; empty text in the other channels."""
     return {
-        "shop_name": _in_shops(first_of(rules(by_state), decode(unit, words.SHOP_SPELLINGS), title_case(unit))),
+        "shop_name": _in_shops(first_of(fixed_shop_name(), title_case("business_unit_name"))),
         "retail_channel": _in_shops(title_case("shop_channel")),
     }
 

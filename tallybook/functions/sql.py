@@ -6,10 +6,12 @@ from tallybook.sources.sql import new_york, title
 def league(like: str = "ILIKE") -> str:
     college = f"(l.competition_name {like} '%ncaa%' OR l.competition_name {like} '%college%')"
     return f"""CASE
-        WHEN l.sport_name || '/' || l.competition_name
-            IN ('baseball/mlb', 'basketball/nba', 'football/nfl', 'hockey/nhl')
-            THEN upper(l.competition_name)
-        WHEN l.sport_name IN ('basketball', 'football') AND {college} THEN 'NCAA' || upper(l.sport_name[1]) END"""
+        WHEN l.sport_name = 'baseball' AND l.competition_name = 'mlb' THEN 'MLB'
+        WHEN l.sport_name = 'basketball' AND l.competition_name = 'nba' THEN 'NBA'
+        WHEN l.sport_name = 'basketball' AND {college} THEN 'NCAAB'
+        WHEN l.sport_name = 'football' AND l.competition_name = 'nfl' THEN 'NFL'
+        WHEN l.sport_name = 'football' AND {college} THEN 'NCAAF'
+        WHEN l.sport_name = 'hockey' AND l.competition_name = 'nhl' THEN 'NHL' END"""
 
 
 def sport_group(like: str = "ILIKE") -> str:
@@ -41,24 +43,29 @@ def time_to_off(minutes: str) -> str:
     return f"if(in_play = -1, 'In-Play', coalesce({banded}, '3m +'))"
 
 
-SPORT_NAME = f"""coalesce(g.sport, CASE
-    WHEN l.sport_name IN ('baseball', 'basketball', 'football', 'golf', 'hockey', 'soccer', 'table tennis', 'tennis')
-        THEN {title("l.sport_name")}
-    ELSE MAP {{
-        'us basketball': 'Basketball', 'basketball-us basketball': 'Basketball', 'european basketball': 'Basketball',
-        'golf-golf': 'Golf',
-        'hockey-hockey': 'Hockey', 'american ice hockey': 'Hockey', 'ice hockey-american ice hockey': 'Hockey',
-        'mixed martial arts': 'MMA', 'mma': 'MMA', 'odds boost': 'Promotions',
-        'football matches': 'Soccer', 'international football outrights': 'Soccer', 'tennis-tennis': 'Tennis'
-    }}[l.sport_name] END, 'Other')"""
-
-SHOP_NAME = f"""CASE
+# Each raw spelling of a sport and its clean name.
+SPORT_NAME = """coalesce(g.sport, MAP {
+    'baseball': 'Baseball',
+    'basketball': 'Basketball', 'basketball-us basketball': 'Basketball', 'european basketball': 'Basketball',
+    'us basketball': 'Basketball',
+    'football': 'Football',
+    'golf': 'Golf', 'golf-golf': 'Golf',
+    'hockey': 'Hockey', 'american ice hockey': 'Hockey', 'hockey-hockey': 'Hockey',
+    'ice hockey-american ice hockey': 'Hockey',
+    'mma': 'MMA', 'mixed martial arts': 'MMA',
+    'odds boost': 'Promotions',
+    'soccer': 'Soccer', 'football matches': 'Soccer', 'international football outrights': 'Soccer',
+    'table tennis': 'Table Tennis',
+    'tennis': 'Tennis', 'tennis-tennis': 'Tennis'
+}[l.sport_name], 'Other')"""
+
+FIXED_SHOP_NAME = """CASE
     WHEN business_unit_name IN ('dunlo''s', 'dunlos ac') THEN 'Dunlo''s AC'
     WHEN business_unit_name = 'qv resort spa' THEN 'QV Resort Spa'
     WHEN business_unit_name = 'rivermint casino' THEN 'RiverMint Casino'
     WHEN business_unit_name = 'tip-a-top' THEN 'Tip-A-Top'
-    WHEN business_unit_name = 'zest! casino' AND l.state_code = 'md' THEN 'Zest! Casino Maryland'
-    ELSE {title("business_unit_name")} END"""
+    WHEN business_unit_name = 'zest! casino' AND l.state_code = 'md' THEN 'Zest! Casino Maryland' END"""
+SHOP_NAME = f"coalesce({FIXED_SHOP_NAME}, {title('business_unit_name')})"
 MONITORED = "if(mc_code IS NULL, 'Other', 'Monitored')"
 EVENT_NAME = f"replace(replace({title('event_name')}, ' At ', ' at '), ' V ', ' v ')"
 

@@ -6,14 +6,18 @@ from collections.abc import Iterable
 
 from tallybook.functions.expressions import Sql, any_of, literal
 
+AFTER_SPACE = "(?<= )"
 AFTER_PUNCTUATION = r"(?<=[^\p{L}\p{N}])"
 
 
 def title_case(text: Sql, after_punctuation: bool = False) -> Sql:
     """Lower-case the text and capitalise each word. Words start after a space, or on request after any punctuation."""
-    if not after_punctuation:
-        return f"initcap({text})"
-    return f"array_join(transform(split({text}, {literal(AFTER_PUNCTUATION)}), word -> initcap(word)), '')"
+    words = f"split(lower({text}), {literal(AFTER_PUNCTUATION if after_punctuation else AFTER_SPACE)})"
+    by_word = f"array_join(transform({words}, word -> upper(left(word, 1)) || substr(word, 2)), '')"
+    if after_punctuation:
+        return by_word
+    # initcap is quicker, but beyond ASCII it gives a few letters a title form that isn't their upper case.
+    return f"if(length({text}) = octet_length({text}), initcap({text}), {by_word})"
 
 
 def lower_joiners(text: Sql, words: Iterable[str]) -> Sql:

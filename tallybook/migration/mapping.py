@@ -17,10 +17,15 @@ from tallybook.sources.warehouse import Warehouse
 
 TABLE_FIELDS = ["delta_catalog", "delta_schema", "delta_table"]
 TARGET_FIELDS = [*TABLE_FIELDS, "delta_column"]
-TARGET_TYPE = f"struct<{', '.join(f'{name}: string' for name in TARGET_FIELDS)}>"
-MAPPING_TYPE = f"map<string, map<string, {TARGET_TYPE}>>"
 STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# Asked for text, Spark's parser returns any other JSON value as its source, so "false" and false look alike. Every
+# JSON string therefore gets a first letter that no other value starts with.
+MARK = "s"
+JSON_STRING = literal(r'"((?:[^"\\]++|\\.)*+)"')
+RAW_OBJECT = "map<string, string>"
+MARKED_TARGET = f"struct<{', '.join(f'{MARK}{name}: string' for name in TARGET_FIELDS)}>"
+
 
 def dotted(target: Sql, fields: Sequence[str]) -> Sql:
     """The ``fields`` of a target joined by dots; null if one of them is null or empty."""
@@ -29,19 +34,39 @@ def dotted(target: Sql, fields: Sequence[str]) -> Sql:
 
 def _members(json_object: Sql) -> Sql:
     """The members of a parsed JSON object as key-value structs. Of members with the same name, the last one counts."""
-    names, entries = f"map_keys({json_object})", f"map_entries({json_object})"
-    last = f"filter({entries}, (entry, at) -> NOT array_contains(slice({names}, at + 2, size({names})), entry.key))"
-    return f"if(size(array_distinct({names})) = size({names}), {entries}, {last})"
+    last = "filter(map_entries(it), (entry, at) -> NOT array_contains(slice(map_keys(it), at + 2, size(it)), entry.key))"
+    distinct = f"if(size(array_distinct(map_keys(it))) = size(it), map_entries(it), {last})"
+    return f"transform(array({json_object}), it -> {distinct})[0]"
+
+
+def _parsed(value: Sql, kind: str = RAW_OBJECT) -> Sql:
+    """A raw value that is a JSON object, parsed one level deep; null for any other."""
+    return f"if(startswith({value}, '{{'), from_json({value}, {literal(kind)}), NULL)"
 
 
 def mapped_schemas(identifier_map: DataFrame) -> DataFrame:
-    """One row per old schema with its parsed ``tables``; null where the JSON lacks the documented shape."""
+    """One row per old schema with its ``tables`` as key-value structs; null where the JSON lacks the documented shape.
+
+    The shape is judged after repeated names are resolved, and asks for text or null in each target field.
+    """
+    marked = f"regexp_replace(mapping_json, {JSON_STRING}, '\"{MARK}$1\"')"
     # The parser stops after the first value. Inside an array, anything that trails the document is an error too.
-    found = f"from_json('[' || mapping_json || ']', {literal(f'array<{MAPPING_TYPE}>')}, {STRICT_JSON}) AS found"
-    tables = "get(found, 0)"
-    objects_throughout = f"forall(map_values({tables}), columns -> forall(map_values(columns), it -> it IS NOT NULL))"
-    return identifier_map.selectExpr("src_schema", found).selectExpr(
-        "src_schema", f"if(size(found) = 1 AND {objects_throughout}, {tables}, NULL) AS tables"
+    found = f"from_json('[' || {marked} || ']', {literal(f'array<{RAW_OBJECT}>')}, {STRICT_JSON}) AS found"
+
+    def each(members: Sql, name: str, value: Sql, key: Sql = "{}.key") -> Sql:
+        return f"transform({members}, {name} -> named_struct('key', {key.format(name)}, 'value', {value}))"
+
+    unmarked = "substr({}.key, 2)"
+    columns = each(_members(_parsed("t.value")), "c", _parsed("c.value", MARKED_TARGET), unmarked)
+    tables = each(_members("if(size(found) = 1, get(found, 0), NULL)"), "t", columns, unmarked)
+    texts = " AND ".join(f"startswith(c.value.{MARK}{name}, '{MARK}') IS NOT FALSE" for name in TARGET_FIELDS)
+    has_shape = f"forall(tables, t -> forall(t.value, c -> c.value IS NOT NULL AND {texts}))"
+    target = f"struct({', '.join(f'substr(c.value.{MARK}{name}, 2) AS {name}' for name in TARGET_FIELDS)})"
+    cleaned = each("tables", "t", each("t.value", "c", target))
+    return (
+        identifier_map.selectExpr("src_schema", found)
+        .selectExpr("src_schema", f"explode(array({tables})) AS tables")
+        .selectExpr("src_schema", f"if({has_shape}, {cleaned}, NULL) AS tables")
     )
 
 
@@ -50,8 +75,7 @@ def mapped_tables(identifier_map: DataFrame) -> DataFrame:
     homes = f"transform(columns, it -> {dotted('it.value', TABLE_FIELDS)})"
     return (
         mapped_schemas(identifier_map)
-        .selectExpr("src_schema", f"inline({_members('tables')}) AS (src_table, members)")
-        .selectExpr("src_schema", "src_table", f"{_members('members')} AS columns")
+        .selectExpr("src_schema", "inline(tables) AS (src_table, columns)")
         .selectExpr("*", f"sort_array(array_compact(array_distinct({homes}))) AS target_tables")
     )
 

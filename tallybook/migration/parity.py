@@ -154,13 +154,17 @@ def time_to_off_drift(spark: SparkSession, source: str) -> DataFrame:
     return legs.groupBy("old_band", "new_band").agg(*named(leg_totals())).where(_per_group("old_band <> new_band"))
 
 
-def title_case_drift(spark: SparkSession, source: str) -> DataFrame:
+def title_case_drift(spark: SparkSession, source: str, run: RunParams = CUTOVER) -> DataFrame:
     """The names on settled legs whose title case depends on whether punctuation starts a word, as engines differ on it.
 
-    A dashboard that filters on such a name under one spelling finds nothing under the other.
+    A dashboard that filters on such a name under one spelling finds nothing under the other. Covered are all
+    names that the marts put in title case, so not shops with a fixed name or selections too old to be kept.
     """
-    columns = ["competition_name", "event_name", "market_name", "business_unit_name"]
-    stacked = f"stack({len(columns)}, {', '.join(f'{literal(name)}, {name}' for name in columns)})"
+    columns = {name: name for name in ("competition_name", "event_name", "market_name", "shop_channel")} | {
+        "selection_name": f"if(settled_day_local >= {literal(run.detail_from)}, selection_name, NULL)",
+        "business_unit_name": f"if({labels.fixed_shop_name()} IS NULL, business_unit_name, NULL)",
+    }
+    stacked = f"stack({len(columns)}, {', '.join(f'{literal(name)}, {value}' for name, value in columns.items())})"
     spellings = {"after_spaces": title_case("raw_name"), "after_punctuation": title_case("raw_name", True)}
     return (
         Inputs(spark, source)

@@ -3,7 +3,7 @@
 The mapping statements assume well-formed JSON without repeated names; malformed documents have tests of their own.
 """
 
-from tallybook.functions.sql import MINUTES_TO_OFF, time_to_off
+from tallybook.functions.sql import FIXED_SHOP_NAME, MINUTES_TO_OFF, time_to_off
 from tallybook.plans.sql import MONEY_TOTALS, REFRESHED_DAYS, REFRESHED_LEGS, staged_rows
 from tallybook.sources.schemas import DIMENSIONS, INPUTS, MEASURES
 from tallybook.sources.sql import LEG_TOTALS, LEGS, new_york, title
@@ -207,7 +207,12 @@ WHERE old_band <> new_band GROUP BY 1, 2
 TITLE_CASE_DRIFT = rf"""
 WITH {LEGS},
 names AS (
-    UNPIVOT (SELECT competition_name, event_name, market_name, business_unit_name FROM settled)
+    UNPIVOT (
+        SELECT competition_name, event_name, market_name, shop_channel,
+            if(settled_day_local >= '2025-10-21', selection_name, NULL) AS selection_name,
+            if({FIXED_SHOP_NAME} IS NULL, business_unit_name, NULL) AS business_unit_name
+        FROM settled l
+    )
     ON COLUMNS(*) INTO NAME column_name VALUE raw_name
 )
 SELECT column_name, raw_name, {title("raw_name")} AS after_spaces,

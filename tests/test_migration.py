@@ -32,6 +32,8 @@ SHOP = {
 # Deliberately corrupted documents, made up for the test.
 MALFORMED = ['{"t": {"c": ', "", "null", "[]", '[{"t": {}}]', '{"t": 1}', '{"t": null}', '{"t": {"c": "x"}}']
 MALFORMED += ['{"t": {"c": null}}', "{'t': {}}", '{"t": {}} trailing', '{"t": {}}, {"u": {}}', '{"t": {}, "u": [1]}']
+MALFORMED += [f'{{"t": {{"c": {{"delta_table": {value}}}}}}}' for value in ('{"x": 1}', "[1]", "false", "7")]
+MALFORMED += ['{"t": "{}"}', '{"t": {}, "t": null}']
 
 ANSWERS = {
     "shop.orders.id": ["c.s.t.key"],
