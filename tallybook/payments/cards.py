@@ -51,10 +51,14 @@ def once_each(deposits: DataFrame, *columns: str) -> DataFrame:
     return deposits.selectExpr("deposit_id", *columns).distinct()
 
 
+def card_charges(transactions: DataFrame) -> DataFrame:
+    """The gateway transactions that charged a card, with whether each ``is_declined``."""
+    return transactions.where(IS_CARD_CHARGE).selectExpr("*", f"{is_true(IS_DECLINED)} AS is_declined")
+
+
 def card_deposits(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
     """Deposits made by card, each with the columns of its gateway transaction and whether it ``is_declined``."""
-    charges = transactions.where(IS_CARD_CHARGE).selectExpr("*", f"{is_true(IS_DECLINED)} AS is_declined")
-    return deposits.where(BY_CARD).join(charges, F.expr("processor_transaction_id = transaction_id"))
+    return deposits.where(BY_CARD).join(card_charges(transactions), F.expr("processor_transaction_id = transaction_id"))
 
 
 def card_attempts(deposits: DataFrame, transactions: DataFrame, *columns: str) -> DataFrame:

@@ -65,7 +65,7 @@ def enrich_payments(
     since: date = STANDARD_CUTOFF,
     processors: Sequence[Processor] = PROCESSORS,
 ) -> DataFrame:
-    """The rows of the card-decline table from ``since`` on. ``deposits`` may be a stream."""
+    """The rows of the card-decline table from ``since`` on."""
     cards = card_deposits(deposits.where(f"deposit_ts >= {literal(since)}"), transactions)
     return (
         with_fees(cards, processors)

@@ -1,79 +1,60 @@
 """Daily totals that follow corrections: a newer version of a leg takes back what the older one added.
 
-Two tables beside the totals are stored by batch: the versions that became current, and the balance of each day. A
-batch reads only what earlier batches wrote and writes only its own partitions, so repeating it gives the same result.
+Two tables beside the totals are stored by batch: the versions that became current, and the balance of each day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallybook.functions.expressions import literal, named
+from tallybook.functions.expressions import named
 from tallybook.functions.filters import HAS_DAY, IS_SETTLED
-from tallybook.operators.joins import keep_scope
-from tallybook.operators.merge import finish_rewrite, rewrite
+from tallybook.operators.joins import key_ranges, narrowed_to
 from tallybook.plans.merges import LEG_KEY, NEWEST_VERSION, VERSION
 from tallybook.sources.schemas import LEG
 from tallybook.sources.warehouse import Table
+from tallybook.streaming.batches import BATCH, carry, fold, held, write_batch
 
 VERSION_TYPE = f"struct<{', '.join(f'{name}: {LEG[name]}' for name in VERSION)}>"
-VERSIONS = {**dict.fromkeys([*LEG_KEY, "batch_id"], "bigint"), "version": VERSION_TYPE, "displaced": VERSION_TYPE}
+VERSIONS = {**dict.fromkeys(LEG_KEY, "bigint"), "version": VERSION_TYPE, "displaced": VERSION_TYPE, **BATCH}
 
 AMOUNTS = {"legs": "bigint", "gross_stake": "decimal(28,2)", "ggr": "decimal(28,2)"}
-BALANCES = {"settled_day_local": "date", **AMOUNTS, "batch_id": "bigint"}
-
-BATCHES_PER_FOLD = 200
+BALANCES = {"settled_day_local": "date", **AMOUNTS, **BATCH}
 
 
 def correct_totals(totals: Table, legs: DataFrame, batch_id: int) -> None:
-    """Apply one batch of legs to the daily ``totals``."""
-    warehouse = totals.warehouse
-    versions = warehouse.table(f"{totals.name}_versions", "batch_id", LEG_KEY).create(VERSIONS)
-    balances = warehouse.table(f"{totals.name}_balances", "batch_id").create(BALANCES)
-    incoming = warehouse.table(f"work_{totals.name}_incoming")
-
-    _fold_history(versions, batch_id)
-    arrived = incoming.replace(legs.groupBy(*LEG_KEY).agg(*named({"version": NEWEST_VERSION})))
-    _record_versions(versions, arrived, batch_id)
-    _carry_balances(balances, versions.read([batch_id]), batch_id)
+    """Apply one batch of legs to the daily ``totals``. A day that loses all its legs drops out."""
+    versions = totals.warehouse.table(f"{totals.name}_versions", "batch_id", LEG_KEY).create(VERSIONS)
+    balances = totals.warehouse.table(f"{totals.name}_balances", "batch_id").create(BALANCES)
+
+    fold(versions, batch_id, _only_newest)
+    with held(totals, legs.groupBy(*LEG_KEY).agg(*named({"version": NEWEST_VERSION}))) as arrived:
+        rivals = arrived.join(current_versions(versions, arrived, batch_id), LEG_KEY, "left")
+        write_batch(versions, rivals.where("displaced IS NULL OR version > displaced").orderBy(*LEG_KEY), batch_id)
+    days = carry(balances, _changes(versions.read([batch_id])), ["settled_day_local"], batch_id)
     money = ["double(gross_stake) AS gross_handle", "double(ggr) AS finance_revenue"]
-    totals.replace(balances.read([batch_id]).selectExpr("settled_day_local", "legs", *money))
-    incoming.drop()
+    totals.replace(days.selectExpr("settled_day_local", "legs", *money))
+
+
+def current_versions(versions: Table, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The version that each arrived leg, and perhaps a few others, had before this batch.
+
+    Versions are stored in the order of their legs, so only the pages around the batch's bets are read.
+    """
+    near = versions.read().where(f"batch_id < {batch_id} AND {key_ranges(arrived, 'bet_id')}")
+    return narrowed_to(near, arrived, "bet_id").groupBy(*LEG_KEY).agg(*named({"displaced": "max(version)"}))
 
 
-def _record_versions(versions: Table, arrived: DataFrame, batch_id: int) -> None:
-    """Store the arrived versions that beat their leg's current one, each with the version that it displaces."""
-    # The range lets the reader skip the files that only hold older or newer bets.
-    lowest, highest = map(literal, arrived.selectExpr("min(bet_id)", "max(bet_id)").first())
-    earlier = versions.read().where(f"batch_id < {batch_id} AND bet_id BETWEEN {lowest} AND {highest}")
-    current = keep_scope(earlier, arrived, LEG_KEY).groupBy(*LEG_KEY).agg(*named({"displaced": "max(version)"}))
-    winners = arrived.join(current, LEG_KEY, "left").where("displaced IS NULL OR version > displaced")
-    versions.overwrite_partitions(winners.selectExpr("*", f"{batch_id}L AS batch_id"))
+def _only_newest(versions: DataFrame) -> DataFrame:
+    newest = versions.groupBy(*LEG_KEY).agg(*named({"version": "max(version)"}))
+    return newest.selectExpr("*", f"CAST(NULL AS {VERSION_TYPE}) AS displaced")
 
 
-def _carry_balances(balances: Table, winners: DataFrame, batch_id: int) -> None:
-    """Store the previous balances plus the new versions minus the displaced ones. A day without legs drops out."""
-    changes = (
+def _changes(winners: DataFrame) -> DataFrame:
+    """What the new versions add to their days and the displaced ones take away."""
+    return (
         winners.selectExpr("stack(2, 1, version, -1, displaced) AS (sign, leg)")
         .selectExpr("sign", "leg.*")
         .where(f"{IS_SETTLED} AND {HAS_DAY}")
         .selectExpr("settled_day_local", "sign AS legs", "sign * gross_stake AS gross_stake", "sign * ggr AS ggr")
     )
-    carried = (
-        balances.read([batch_id - 1])
-        .drop("batch_id")
-        .unionByName(changes)
-        .groupBy("settled_day_local")
-        .agg(*named({name: f"sum({name})" for name in AMOUNTS}))
-        .where("legs > 0")
-    )
-    balances.overwrite_partitions(carried.selectExpr("*", f"{batch_id}L AS batch_id"))
-    balances.drop_partitions([batch_id - 2])
-
-
-def _fold_history(versions: Table, batch_id: int) -> None:
-    """Every so often, merge the last batches' many small partitions into one that is sorted by leg."""
-    finish_rewrite(versions)
-    if batch_id > 0 and batch_id % BATCHES_PER_FOLD == 0:
-        folded = range(batch_id - BATCHES_PER_FOLD, batch_id)
-        rewrite(versions, versions.read(folded).selectExpr("* EXCEPT (batch_id)", f"{folded[-1]}L AS batch_id"), folded)

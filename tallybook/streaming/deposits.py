@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.clock import first_day
 from tallybook.functions.expressions import Sql, any_of, literal, named
 from tallybook.functions.measures import ratio
+from tallybook.operators.joins import drop_scope, keep_scope, key_ranges, narrowed_to
 from tallybook.operators.merge import finish_rewrite, rewrite
+from tallybook.operators.skew import salted_join
 from tallybook.operators.timeline import merge_spans
-from tallybook.payments.cards import BY_CARD, HAS_FAILED, IS_COMPLETED, card_deposits
-from tallybook.payments.declines import STANDARD_CUTOFF, enrich_payments
-from tallybook.sources.schemas import TIME
+from tallybook.payments.cards import BY_CARD, HAS_FAILED, IS_COMPLETED, card_charges, with_fees
+from tallybook.payments.declines import STANDARD_CUTOFF
+from tallybook.sources.inputs import Inputs
+from tallybook.sources.schemas import TEXT, TIME
 from tallybook.sources.warehouse import Table
-from tallybook.streaming.endpoints import Feed, append_to, apply_to, mirror_in
+from tallybook.streaming.batches import BATCH, carry, fold, held, write_batch
+from tallybook.streaming.endpoints import Feed, apply_to
+
+FEES = {
+    "deposit_id": "bigint",
+    "deposit_date": "date",
+    "processor": TEXT,
+    **dict.fromkeys(["fee_fixed", "fee_variable", "fees_total"], "double"),
+    "kyc_state": TEXT,
+}
+
+WINDOW = {"window_start": TIME, "merchant_account_id": TEXT}
+WINDOW_COUNTS = {"attempts": "bigint", "declines": "bigint"}
 
 BURST_GAP = timedelta(minutes=30)
 BURST_COUNTS = {"attempts": "bigint", "failures": "bigint", "completed_amount": "decimal(28,2)"}
@@ -27,7 +42,8 @@ BURSTS = {
     "first_ts": TIME,
     "last_ts": TIME,
     **BURST_COUNTS,
-    "batch_id": "bigint",
+    "first_day": "date",
+    **BATCH,
     "period": "date",
 }
 
@@ -39,30 +55,55 @@ def _first_deliveries(feed: Feed, wanted: Sql) -> DataFrame:
 
 def start_card_fees(feed: Feed, target: Table, since: date = STANDARD_CUTOFF) -> StreamingQuery:
     """Append each card deposit once, with its processor, its fees and the customer's verified state."""
-    lookups = feed.static.table("gateway_transactions"), feed.static.table("verified_users")
-    fees = enrich_payments(_first_deliveries(feed, BY_CARD), *lookups, since).selectExpr(
-        "deposit_id", "deposit_date", "processor", "fee_fixed", "fee_variable", "fees_total", "kyc_state"
-    )
-    return append_to(target, fees, feed.every)
+    fees = target.warehouse.table(target.name, "batch_id", ["deposit_date"]).create({**FEES, **BATCH})
+    wanted = _first_deliveries(feed, f"{BY_CARD} AND deposit_ts >= {literal(since)}")
+    return apply_to(fees, wanted, partial(append_fees, lookups=feed.static), feed.every)
+
+
+def append_fees(fees: Table, deposits: DataFrame, batch_id: int, lookups: Inputs) -> None:
+    """Enrich one batch of new card deposits. A pooled account's deposits are spread over many tasks."""
+    fold(fees, batch_id)
+    with held(fees, deposits) as arrived:
+        users = narrowed_to(lookups.table("verified_users"), arrived, "user_id")
+        states = users.selectExpr("user_id", "state_code AS kyc_state")
+        charged = with_fees(with_charges(arrived, lookups.table("gateway_transactions")))
+        enriched = salted_join(charged, states, ["user_id"], ["deposit_id"], "left", census=arrived)
+        write_batch(fees, enriched.selectExpr("*", "date(deposit_ts) AS deposit_date").selectExpr(*FEES), batch_id)
+
+
+def with_charges(arrived: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The stored deposits that were charged to a card, each with its gateway transaction.
+
+    Only the batch's own transactions are shuffled, and if they are stored in the order of their ids, only their
+    neighbours are read. An id that very many deposits share is spread over many tasks.
+    """
+    keyed = arrived.withColumnRenamed("processor_transaction_id", "transaction_id").dropna(subset="transaction_id")
+    near = narrowed_to(transactions.where(key_ranges(keyed, "transaction_id")), keyed, "transaction_id")
+    return salted_join(keyed, card_charges(near), ["transaction_id"], ["deposit_id"])
 
 
 def start_decline_rates(feed: Feed, target: Table) -> StreamingQuery:
     """Keep each merchant account's card decline rate over 24-hour windows that start every 6 hours."""
-    counts = {"attempts": "count(*)", "declines": "count_if(is_declined)"}
-    rate = f"{ratio('declines', 'attempts')} AS decline_rate"
-    windows = (
-        card_deposits(_first_deliveries(feed, BY_CARD), feed.static.table("gateway_transactions"))
-        .groupBy(F.window("deposit_ts", "24 hours", "6 hours"), "merchant_account_id")
-        .agg(*named(counts))
-        .selectExpr("window.start AS window_start", "merchant_account_id", *counts, rate)
-    )
-    return mirror_in(target, windows, feed.every)
+    attempts = _first_deliveries(feed, BY_CARD).select("deposit_id", "deposit_ts", "processor_transaction_id")
+    return apply_to(target, attempts, partial(update_decline_rates, lookups=feed.static), feed.every)
 
 
-def start_deposit_bursts(feed: Feed, target: Table, period: str = "month") -> StreamingQuery:
+def update_decline_rates(rates: Table, deposits: DataFrame, batch_id: int, lookups: Inputs) -> None:
+    """Add one batch of new card deposits to the windows that they fall in."""
+    balances = rates.warehouse.table(f"{rates.name}_balances", "batch_id").create({**WINDOW, **WINDOW_COUNTS, **BATCH})
+    with held(rates, deposits) as arrived:
+        charged = with_charges(arrived, lookups.table("gateway_transactions"))
+        changes = charged.withColumn("window", F.window("deposit_ts", "24 hours", "6 hours")).selectExpr(
+            "window.start AS window_start", "merchant_account_id", "1 AS attempts", "int(is_declined) AS declines"
+        )
+        windows = carry(balances, changes, list(WINDOW), batch_id)
+    rates.replace(windows.selectExpr("*", f"{ratio('declines', 'attempts')} AS decline_rate"))
+
+
+def start_deposit_bursts(feed: Feed, target: Table, period: str = "day") -> StreamingQuery:
     """Keep each customer's bursts: runs of deposit attempts at most 30 minutes apart.
 
-    The table is stored by the ``period`` in which a burst starts. Choose 'day' where a month is too much to rewrite.
+    The table is stored by the ``period`` in which a burst ends. 'month' suits batches that each span years.
     """
     bursts = target.warehouse.table(target.name, "period", ["user_id"]).create(BURSTS)
     attempts = _first_deliveries(feed, "user_id IS NOT NULL").selectExpr(
@@ -79,23 +120,28 @@ def start_deposit_bursts(feed: Feed, target: Table, period: str = "month") -> St
 def extend_bursts(bursts: Table, attempts: DataFrame, batch_id: int, period: str = "month") -> None:
     """Merge a batch of new attempts, each a burst of one, into the stored bursts. A late one may unite two of them.
 
-    Only partitions with a burst near the batch's times are rewritten. Their rows carry the batch's number, by which a
-    repeated batch is recognised and skipped.
+    Periods that end before the batch begins aren't opened. Only the batch's own customers are sorted and merged,
+    and only periods in which one of their bursts may change are rewritten. The merged rows carry the batch's number,
+    by which a repeated batch is recognised and skipped.
     """
     finish_rewrite(bursts)
-    incoming = bursts.warehouse.table(f"work_{bursts.name}_incoming")
-    arrived = incoming.replace(attempts)
-    starts_in = first_day("first_ts", period)
-    ranges = arrived.groupBy(F.expr(starts_in)).agg(F.min("first_ts"), F.max("last_ts")).collect()
-    is_near = any_of(
-        f"last_ts >= {literal(start - BURST_GAP)} AND first_ts <= {literal(end + BURST_GAP)}"
-        for _, start, end in ranges
-    )
-    neighbours = dict(bursts.read().where(is_near).groupBy("period").agg(F.max("batch_id")).collect())
-
-    if ranges and batch_id not in neighbours.values():
-        touched = {*neighbours, *[row[0] for row in ranges]}
-        spans = bursts.read(touched).selectExpr(*arrived.columns).unionByName(arrived)
-        merged = merge_spans(spans, ["user_id"], "first_ts", "last_ts", BURST_GAP, list(BURST_COUNTS))
-        rewrite(bursts, merged.selectExpr("*", f"{batch_id}L AS batch_id", f"{starts_in} AS period"), neighbours)
-    incoming.drop()
+    with held(bursts, attempts) as arrived:
+        ends_in = first_day("last_ts", period)
+        ranges = arrived.groupBy(F.expr(ends_in)).agg(F.min("first_ts"), F.max("last_ts")).collect()
+        is_near = any_of(_overlaps(start - BURST_GAP, end + BURST_GAP, period) for _, start, end in ranges)
+        near = narrowed_to(bursts.read().where(is_near), arrived, "user_id")
+        neighbours = dict(near.groupBy("period").agg(F.max("batch_id")).collect())
+
+        if ranges and batch_id not in neighbours.values():
+            stored = bursts.read({*neighbours, *[row[0] for row in ranges]})
+            spans = keep_scope(stored, arrived, ["user_id"]).selectExpr(*arrived.columns).unionByName(arrived)
+            merged = merge_spans(spans, ["user_id"], "first_ts", "last_ts", BURST_GAP, list(BURST_COUNTS)).selectExpr(
+                "*", "date(first_ts) AS first_day", f"{batch_id}L AS batch_id", f"{ends_in} AS period"
+            )
+            rewrite(bursts, merged.unionByName(drop_scope(stored, arrived, ["user_id"])), neighbours)
+
+
+def _overlaps(start: datetime, end: datetime, period: str) -> Sql:
+    """The tests on dates say no more than those on times, but only they skip partitions and row groups."""
+    by_dates = f"period >= {first_day(literal(start), period)} AND first_day <= {literal(end.date())}"
+    return f"{by_dates} AND last_ts >= {literal(start)} AND first_ts <= {literal(end)}"

@@ -94,7 +94,7 @@ def stream_leg_risk_match(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_card_fees(spark: SparkSession, source: str) -> DataFrame:
     """Each card deposit once with its processor and fees, after all deposits have arrived."""
-    return replay(Inputs(spark, source), ["deposits"], deposits.start_card_fees)
+    return replay(Inputs(spark, source), ["deposits"], deposits.start_card_fees).drop("batch_id")
 
 
 def stream_decline_rate_windows(spark: SparkSession, source: str) -> DataFrame:
@@ -104,6 +104,7 @@ def stream_decline_rate_windows(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_deposit_bursts(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's bursts of deposit attempts, after all deposits have arrived."""
-    return replay(Inputs(spark, source), ["deposits"], deposits.start_deposit_bursts).selectExpr(
+    by_month = partial(deposits.start_deposit_bursts, period="month")
+    return replay(Inputs(spark, source), ["deposits"], by_month).selectExpr(
         "user_id", "first_ts", "last_ts", "attempts", "failures", "double(completed_amount) AS completed_amount"
     )

@@ -13,18 +13,18 @@ from pyspark.errors import StreamingQueryException
 from tallybook.session import CLUSTER_SETTINGS
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import INPUTS
-from tallybook.streaming import corrections, deposits, legs
+from tallybook.streaming import batches, corrections, deposits, legs
 from tallybook.streaming.endpoints import Feed, append_to
 from tallybook.streaming.replay import replay
 from tests.builders import arrow_table, charge, deposit, features, frame, leg
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, files_of, rows_scanned, unreadable
 
 
 @pytest.fixture(scope="module")
 def spark(spark):
-    """A session that keeps stream state the way a cluster does."""
+    """A session that keeps stream state the way a cluster does, and plans the way a stateful stream does."""
     session = spark.newSession()
-    for key, value in CLUSTER_SETTINGS.items():
+    for key, value in {**CLUSTER_SETTINGS, "spark.sql.adaptive.enabled": "false"}.items():
         session.conf.set(key, value)
     return session
 
@@ -77,13 +77,14 @@ def test_corrections_take_back_older_versions_and_a_repeated_batch_counts_once(r
 
 
 def test_folded_history_still_answers_corrections(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(corrections, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 2)
     totals = warehouse.table("totals")
-    batches = [[leg(1, "2025-11-01")], [leg(1, "2025-11-02"), leg(2, "2025-11-02")], [], [leg(1, "2025-11-03")]]
+    loads = [[leg(1, "2025-11-01")], [leg(1, "2025-11-02"), leg(2, "2025-11-02")], [], [leg(1, "2025-11-03")]]
     for batch_id in (0, 1, 2, 2, 3):
-        corrections.correct_totals(totals, frame(spark, INPUTS["legs_online"], batches[batch_id]), batch_id)
+        corrections.correct_totals(totals, frame(spark, INPUTS["legs_online"], loads[batch_id]), batch_id)
     assert_same_rows(totals.read(), [(date(2025, 11, day), 1, 10.0, 10.0) for day in (2, 3)])
     assert warehouse.table("totals_versions").partitions() == ["1", "3"]
+    assert warehouse.table("totals_versions").read().where("batch_id = 1").count() == 2
     assert warehouse.table("totals_balances").partitions() == ["2", "3"]
 
 
@@ -98,8 +99,48 @@ def test_a_late_deposit_unites_two_bursts_and_a_repeated_batch_counts_once(run,
     with pytest.raises(StreamingQueryException, match="before the batch was committed"):
         run(start, deposits=[first[0], deposit(5, "2024-06-01", deposit_amount=None)])
     assert_same_rows(run(start).select(*figures), [(old, old, 1, 0, 100), (before, after, 3, 1, 100)])
-    assert data_files(warehouse.table("target")).keys() == {"2023-01-01", "2024-05-01"}
-    assert data_files(warehouse.table("target"))["2023-01-01"] == files["2023-01-01"]
+    assert data_files(warehouse.table("target")).keys() == {"2023-01-05", "2024-06-01"}
+    assert data_files(warehouse.table("target"))["2023-01-05"] == files["2023-01-05"]
+
+
+def test_one_old_correction_does_not_make_a_batch_read_the_history_in_between(spark, warehouse):
+    template = frame(spark, INPUTS["legs_online"], [leg()]).drop("bet_id")
+    history = template.selectExpr("*", "explode(shuffle(sequence(1L, 600000L))) AS bet_id")
+    corrections.correct_totals(warehouse.table("totals"), history, 0)
+    arrived = frame(spark, {"bet_id": "bigint"}, [(7,), (599_990,), (600_001,)])
+    current = corrections.current_versions(warehouse.table("totals_versions"), arrived, 1)
+    assert rows_scanned(current, "totals_versions") <= 50_000
+    assert {row.bet_id for row in current.collect()} == {7, 599_990}
+
+
+def test_a_batch_of_deposits_reads_only_the_transactions_near_its_own(spark, warehouse):
+    template = frame(spark, INPUTS["gateway_transactions"], [charge(0)]).drop("transaction_id")
+    ids = "explode(transform(sequence(100000, 699999), number -> 't' || number)) AS transaction_id"
+    transactions = warehouse.save("transactions", template.selectExpr("*", ids))
+    arrived = frame(spark, INPUTS["deposits"], [*map(deposit, (100_007, 699_990, 9)), deposit(1, processor_transaction_id=None)])
+    charged = deposits.with_charges(arrived, transactions)
+    assert rows_scanned(charged, "transactions") <= 50_000
+    assert {row.deposit_id for row in charged.collect()} == {100_007, 699_990}
+
+
+def test_a_batch_of_attempts_opens_no_earlier_day_and_merges_only_its_own_customers(run, warehouse):
+    start = deposits.start_deposit_bursts
+    run(start, deposits=[deposit(1, "2024-04-30 12:00:00"), deposit(2), deposit(3, user_id=2)])
+    with unreadable(files_of(warehouse.table("target"), "2024-04-30")):
+        bursts = run(start, deposits=[deposit(4, "2024-05-01 12:30:00")])
+    assert_same_rows(bursts.select("user_id", "attempts", "batch_id"), [(1, 1, 0), (1, 2, 1), (2, 1, 0)])
+
+
+@pytest.mark.parametrize(
+    ("start", "sink", "rows", "count"),
+    [("start_card_fees", "append_fees", 2, "count(*)"), ("start_decline_rates", "update_decline_rates", 8, "sum(attempts)")],
+)
+def test_a_repeated_batch_of_deposits_counts_once(run, monkeypatch, start, sink, rows, count):
+    run(getattr(deposits, start), deposits=[deposit(1)])
+    fail_once_after(monkeypatch, deposits, sink)
+    with pytest.raises(StreamingQueryException, match="before the batch was committed"):
+        run(getattr(deposits, start), deposits=[deposit(2)])
+    assert run(getattr(deposits, start)).selectExpr(count).first()[0] == rows
 
 
 def test_legs_and_features_pair_whichever_comes_first(run):
