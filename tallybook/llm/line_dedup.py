@@ -75,7 +75,7 @@ def _repeated_runs(docs: DataFrame, is_long: str, scratch: Scratch) -> DataFrame
 
 
 def _stretches(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each document as sequences of line ids. No repeat can cross a line that occurs once, so those cut the sequence."""
+    """Each document as sequences of line ids. No repeat can cross a line that occurs once, so a sequence ends there."""
     numbered = docs.selectExpr(f"{DOC} AS doc", "text").selectExpr("doc", r"posexplode(split(text, '\n'))")
     trimmed = numbered.selectExpr("doc", "pos AS line", r"btrim(col, ' \t\r\u000B\u000C') AS content")
     lines = trimmed.selectExpr("doc", "line", "unhex(md5(content)) AS digest", "length(content) AS chars")

@@ -57,8 +57,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Sql = N_WORDS) -> DataFrame:
     Each leaf of the tree reads its documents epoch after epoch, each epoch in its own seeded order, and takes exactly
     its budget from the front of that stream. ``tokens`` counts a row's tokens, by default its words.
 
-    Added are ``domain``, ``epoch`` (from 0), ``draw`` (sort by it to shuffle the mixture), ``n_tokens`` and ``n_taken``.
-    The two differ only in a leaf's last document, whose text is left whole. Documents with no or a null number of
+    Added are ``domain``, ``epoch`` (from 0), ``draw`` (sort by it to shuffle), ``n_tokens`` and ``n_taken``. The
+    last two differ only in a leaf's last document, whose text is left whole. Documents with no or a null number of
     tokens are never used. Repeated rows count as one document unless they differ in language or source.
     """
     key = f"named_struct('doc', {DOC}, 'path', {recipe.leaf()})"

@@ -37,8 +37,8 @@ def remove_repeated_passages(
     in every copy. Of a repeated passage, at most ``wrap_words`` words then remain at each end; with the defaults, every
     repeat of 50 words or more is found. ``None`` compares whole units only.
 
-    ``text`` is replaced by the rest. ``removed_spans`` has the ``[start, stop)`` code points of each cut in the original
-    text, with the white space after it, and ``n_removed_words`` counts their words. A null text stays null.
+    ``text`` is replaced by the rest. ``removed_spans`` has the ``[start, stop)`` code points of each cut in the
+    original text, with the white space after it, and ``n_removed_words`` counts their words. A null text stays null.
     """
     cutter = _Cutter(LINE_BREAKS_BETWEEN[unit], wrap_words, min_words)
 

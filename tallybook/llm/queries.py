@@ -119,3 +119,17 @@ def compression_quality(spark: SparkSession, source: str) -> DataFrame:
     scored = train_compression_classifier(docs, labels.where(f"NOT {HELD_OUT}")).score(docs)
     predicted = f"int(score >= {MIN_QUALITY_SCORE}D) AS predicted"
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", predicted, "margin")
+
+
+QUERIES = (
+    repeated_lines_removed,
+    backoff_scores,
+    benchmark_contamination,
+    repeated_passages_removed,
+    source_mixture,
+    near_duplicate_components,
+    quality_verdicts,
+    predicted_languages,
+    url_verdicts,
+    compression_quality,
+)

@@ -5,7 +5,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
 ), starts AS MATERIALIZED (
     SELECT is_item, id, n, start, list(word) OVER (
         PARTITION BY is_item, id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
@@ -78,8 +79,9 @@ WITH parts AS (
     ) AS host
     FROM pages
 ), rules(is_site, verdict, site, folder) AS (
-    VALUES (true, 'allow', 'com', '/'), (true, 'block', 'example.com', '/en/'), (true, 'allow', 'www.example.com', '/en/'),
-        (true, 'block', 'net', '/es/'), (true, 'block', 'net', '/fr/'), (false, 'block', '*', '*/wp-admin/')
+    VALUES (true, 'allow', 'com', '/'), (true, 'block', 'example.com', '/en/'),
+        (true, 'allow', 'www.example.com', '/en/'), (true, 'block', 'net', '/es/'), (true, 'block', 'net', '/fr/'),
+        (false, 'block', '*', '*/wp-admin/')
     UNION ALL
     SELECT false, 'block', format(form, word), ''
     FROM unnest(['ads', 'adult', 'bets', 'casino', 'pills', 'porn', 'spam']) words(word),

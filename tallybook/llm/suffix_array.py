@@ -24,8 +24,8 @@ SWEPT = "rank bigint, sequence bigint, offset int, lcp int, length int, is_open
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """``suffixes`` gives each ``(sequence, offset)`` its ``rank`` among the ``size`` distinct suffixes, and its ``rest``
-    of symbols. Each of the ``passes`` holds a span and the table that ranks each ``key`` of ranks of that span.
+    """``suffixes`` gives each ``(sequence, offset)`` its ``rank`` among the ``size`` distinct suffixes, and its
+    ``rest`` of symbols. Each of the ``passes`` holds a span and the table that ranks each ``key`` of that span's ranks.
     """
 
     suffixes: DataFrame
@@ -97,7 +97,7 @@ class SuffixArray:
 
 
 def number_in_order(rows: DataFrame, key: str, name: str, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Number rows from 0 by a unique key, with a parallel sort, and count them. One count per partition is collected."""
+    """Number rows from 0 by a unique key, with a parallel sort, and count them. Collects a count per partition."""
     stored = scratch.store(rows.orderBy(key).withColumn(name, F.monotonically_increasing_id()))
     partition = f"int(shiftright({name}, {ROW_BITS}))"
     counts = dict(stored.groupBy(F.expr(partition)).count().collect())

@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each distinct rule with its ``regex`` over host and path, and the ``token`` of it that is rarest in ``tokens``."""
+    """Each distinct rule with its ``regex`` over host and path, and its ``token`` that is rarest in ``tokens``."""
     usable = rules.where("verdict IS NOT NULL AND host IS NOT NULL").selectExpr(
         "verdict",
         f"{lower_ascii('host')} AS host",

@@ -46,7 +46,8 @@ def test_scores_by_the_other_texts_equal_brute_force_on_odd_rows(spark, monkeypa
     assert len(found) == len(rows)
     for row in found:
         assert row["n_words"] == len(words_of(row["text"]))
-        assert row["log_score"] == pytest.approx(log_score(row["text"], counts, count_grams({row["text"]}, order), order))
+        own = count_grams({row["text"]}, order)
+        assert row["log_score"] == pytest.approx(log_score(row["text"], counts, own, order))
         assert (row["perplexity"] is None) == (row["n_words"] == 0)
     assert_passed_through(found, "n_words")
 

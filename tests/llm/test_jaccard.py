@@ -79,7 +79,12 @@ def test_pairs_and_link_counts_equal_brute_force(spark, rows):
 
 def test_large_group_of_near_copies_keeps_one_without_trying_all_pairs(spark, monkeypatch):
     tried, links = [], jaccard._SelfJoin._links
-    monkeypatch.setattr(jaccard._SelfJoin, "_links", lambda join, pairs: tried.append(pairs.count()) or links(join, pairs))
+
+    def counting(join, pairs):
+        tried.append(pairs.count())
+        return links(join, pairs)
+
+    monkeypatch.setattr(jaccard._SelfJoin, "_links", counting)
     rng = random.Random(2)
     base = prose(rng, 150)
     rows = [(number, edited(rng, base, rng.randint(1, 2))) for number in range(3000)]

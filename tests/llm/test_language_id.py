@@ -28,8 +28,9 @@ def textbook_cross_entropy(training: list[str], text: str, order: int) -> float:
         own = counts[len(gram)]
         once, twice = (list(own.values()).count(times) + 1 for times in (1, 2))
         discount, followers = once / (once + 2 * twice), [n for other, n in own.items() if other[:-1] == gram[:-1]]
-        lower = chance(gram[1:])
-        return (max(own[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+        if not followers:
+            return chance(gram[1:])
+        return (max(own[gram] - discount, 0) + discount * len(followers) * chance(gram[1:])) / sum(followers)
 
     return -sum(math.log2(chance(gram)) for gram in grams(text)) / len(text)
 
@@ -55,7 +56,8 @@ def test_cross_entropy_equals_the_textbook_recursion(spark, order):
 
 def test_learned_languages_are_accepted_and_a_strange_one_is_rejected(spark, identifier):
     rng = random.Random(11)
-    rows = [(at, prose(rng, rng.randint(5, 60), lang).title(), lang) for at, lang in enumerate(["en", "de", "ru"] * 200)]
+    languages = ["en", "de", "ru"] * 200
+    rows = [(at, prose(rng, rng.randint(5, 60), lang).title(), lang) for at, lang in enumerate(languages)]
     found = records(identifier.predict(table(spark, rows)))
     learned = [row for row in found if row["lang"] != "ru"]
     assert all(row["lang_pred"] == row["lang"] and 0.9 < row["score"] <= 1 for row in learned)

@@ -24,7 +24,8 @@ SUPPLY = {("web", "en", "a"): 1000, ("web", "en", "b"): 10, ("web", "de", "a"):
     ids=["by weight", "sibling makes up", "other domain makes up", "epochs", "all short", "excluded"],
 )
 def test_budgets_worked_by_hand(spark, settings, expected):
-    leaves = spark.createDataFrame([(list(path), n) for path, n in SUPPLY.items()], "path array<string>, available long")
+    supply = [(list(path), tokens) for path, tokens in SUPPLY.items()]
+    leaves = spark.createDataFrame(supply, "path array<string>, available long")
     found = {tuple(row.path): row.budget for row in budgets(leaves, Recipe(**{"max_epochs": 1} | settings)).collect()}
     assert [found[path] for path in SUPPLY] == expected
 

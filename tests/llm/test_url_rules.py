@@ -34,7 +34,8 @@ def test_site_rules_worked_by_hand_on_odd_rows(spark):
         (None, "", "", None, "allow"),
     ]
     urls = with_clashing_columns(pages(spark, [row[0] for row in expected]))
-    judged = judge_urls(urls, rule_table(spark, [*SITE_RULES, *SITE_RULES, UrlRule(None, "org"), UrlRule("block", None)]))
+    unusable = [UrlRule(None, "org"), UrlRule("block", None)]
+    judged = judge_urls(urls, rule_table(spark, [*SITE_RULES, *SITE_RULES, *unusable]))
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
     assert_passed_through(records(judged), "path")
 
