@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next stage."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder, where the next one reads it."""
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
