@@ -44,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         _add_job_options(add_command(job.__name__, inspect.getdoc(job)), job)
 
-    marts = add_command("marts", "Audit, profile, compact, maintain or tie out the published marts.", reads_inputs=False)
+    marts = add_command("marts", "Audit, profile, maintain or tie out the published marts.", reads_inputs=False)
     marts.add_argument("chore", choices=MART_CHORES)
     _add_run_options(marts)
     _add_warehouse_options(marts, required=True)

@@ -34,7 +34,8 @@ def dotted(target: Sql, fields: Sequence[str]) -> Sql:
 
 def _members(json_object: Sql) -> Sql:
     """The members of a parsed JSON object as key-value structs. Of members with the same name, the last one counts."""
-    last = "filter(map_entries(it), (entry, at) -> NOT array_contains(slice(map_keys(it), at + 2, size(it)), entry.key))"
+    later_names = "slice(map_keys(it), at + 2, size(it))"
+    last = f"filter(map_entries(it), (entry, at) -> NOT array_contains({later_names}, entry.key))"
     distinct = f"if(size(array_distinct(map_keys(it))) = size(it), map_entries(it), {last})"
     return f"transform(array({json_object}), it -> {distinct})[0]"
 

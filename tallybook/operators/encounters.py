@@ -78,7 +78,7 @@ class Encounters:
         )
 
     def _crowds(self, stays: DataFrame) -> DataFrame:
-        """Add the ``crowd`` of stays within reach, itself included: those begun by its end less those over before it."""
+        """Add the ``crowd`` of stays within reach, itself included: those begun in time less those over too soon."""
         changes = stays.selectExpr("place", "stack(2, first, weight, 0L, last, 0L, weight) AS (_at, begun, ended)")
         summed = changes.groupBy("place", "_at").agg(*named({"begun": "sum(begun)", "ended": "sum(ended)"}))
         ends = f"stack(2, true, last + {self._reach}, false, first - {self._reach} - 1) AS (is_end, _at)"

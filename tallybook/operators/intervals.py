@@ -29,7 +29,7 @@ def valid_at(
     """Left-join each row to every period of its key that covers the timestamp ``at``.
 
     A key with many rows or a long history is joined in time slices. That spreads its rows over many tasks and
-    compares each row only with the periods near it. Rows that share one timestamp are spread by the ``spread_by`` columns.
+    compares each row only with the periods near it. The ``spread_by`` columns spread rows that share a timestamp.
     """
     periods = periods.where(IS_USABLE)
     return _join(rows, periods, keys, at, _busy(rows, periods, keys, at, rows_per_part), spread_by)

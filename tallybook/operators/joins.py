@@ -59,7 +59,7 @@ def drop_scope(rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: Sql) -> DataFrame:
-    """The rows whose value of each of ``keys`` occurs in ``wanted``, and a few others, found without shuffling ``rows``.
+    """The rows whose value of each of ``keys`` occurs in ``wanted``, and a few others, without shuffling ``rows``.
 
     A key is one or more expressions that mean the same on both sides. Each wanted value sets one bit by its hash.
     Put it before a join: with tens of millions of wanted values it lets more through, but it never loses a match.

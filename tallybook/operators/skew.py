@@ -86,14 +86,15 @@ class TimeSlices:
         wanted = {f"{name}_tick": tick for name, tick in ticks.items()}
         located = with_busy(rows, self.bounds, self.keys).withColumns(parsed(wanted | dict.fromkeys(ticks, "0")))
         for step in (1 << power for power in reversed(range(self.longest.bit_length()))):
-            passed = {name: f"{name} + if(get(_bounds, {name} + {step - 1}) < {name}_tick, {step}, 0)" for name in ticks}
+            passed = {at: f"{at} + if(get(_bounds, {at} + {step - 1}) < {at}_tick, {step}, 0)" for at in ticks}
             located = located.withColumns(parsed(passed))
         return located.withColumn("_is_busy", F.expr("_bounds IS NOT NULL")).drop("_bounds", *wanted)
 
     def assign(self, rows: DataFrame, at: Sql, salt: Sql) -> DataFrame:
-        """Add ``_is_busy`` and the ``_slice`` of the tick ``at``. Among several that share the tick, ``salt`` chooses."""
+        """Add ``_is_busy`` and the ``_slice`` of the tick ``at``. Among several that share it, ``salt`` chooses."""
         located = self.locate(rows, {"_slice": at, "_last_slice": f"{at} + 1"})
-        return located.withColumn("_slice", F.expr(f"_slice + pmod({salt}, _last_slice - _slice + 1)")).drop("_last_slice")
+        salted = F.expr(f"_slice + pmod({salt}, _last_slice - _slice + 1)")
+        return located.withColumn("_slice", salted).drop("_last_slice")
 
 
 def time_slices(census: DataFrame, keys: Sequence[str], at: Sql, load: Sql) -> TimeSlices | None:

@@ -63,7 +63,7 @@ class Summaries:
             return self._store.replace(scratch.store(kept.unionByName(fresh)))
 
     def candidates(self, condition: Sql) -> set[str | None]:
-        """The partitions with a summary row that meets ``condition``, and those whose summary is missing or outdated."""
+        """The partitions with a summary row that meets ``condition``, and those without a current summary."""
         ruled_out = self._known(f"count_if({condition}) = 0")
         return {part for part, _ in self._table.signatures().items() - ruled_out.items()}
 

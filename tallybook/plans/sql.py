@@ -194,7 +194,8 @@ MART_TIE_OUT = f"""
 WITH {MARTS_AFTER_RUN},
 of_daily AS (
     SELECT mart, channel, settled_month, true AS in_daily, sum(gross_handle) AS handle, sum(finance_revenue) AS revenue
-    FROM (SELECT 'monthly' AS mart, * FROM daily UNION ALL SELECT 'recent', * FROM daily WHERE settled_day >= '2024-08-01')
+    FROM (SELECT 'monthly' AS mart, * FROM daily
+        UNION ALL SELECT 'recent', * FROM daily WHERE settled_day >= '2024-08-01')
     GROUP BY ALL
 ),
 of_marts AS (

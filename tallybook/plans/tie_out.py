@@ -62,9 +62,8 @@ def tie_out(marts: Marts, run: RunParams = CUTOVER) -> DataFrame:
         finish_rewrite(table)
     findings = marts.warehouse.save("tie_out", compare_marts(marts, run))
     mismatches = marts.warehouse.save("tie_out_mismatches", findings.where(IS_MISMATCH))
-    in_monthly, in_recent = (
-        listed(mismatches.where(f"mart = {literal(mart.name)}"), "settled_month") for mart in (marts.monthly, marts.recent)
-    )
+    in_monthly = listed(mismatches.where(f"mart = {literal(marts.monthly.name)}"), "settled_month")
+    in_recent = listed(mismatches.where(f"mart = {literal(marts.recent.name)}"), "settled_month")
     if in_monthly:
         replace_months(marts.monthly, marts.daily.read(days_of_months(marts.daily, in_monthly)), in_monthly)
     if in_recent:

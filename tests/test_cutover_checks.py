@@ -52,7 +52,8 @@ def test_time_to_off_drifts_at_a_minute_boundary_and_across_a_clock_change(spark
 def test_only_a_refreshed_day_without_reportable_legs_leaves_figures_behind(spark, tables):
     reopened = leg(1, "2025-09-10", bet_status="r", updated_ts="2025-11-03 08:00:00")
     history = [mart_row("2025-09-10"), mart_row("2025-09-10", gross_handle=4), mart_row("2025-09-10", RETAIL.name)]
-    source = tables(legs_online=[reopened, leg(2)], daily_mart=[*history, mart_row("2025-11-02"), mart_row("2025-01-01")])
+    history += [mart_row("2025-11-02"), mart_row("2025-01-01")]
+    source = tables(legs_online=[reopened, leg(2)], daily_mart=history)
     assert_same_rows(parity.merge_scope_leftovers(spark, source), [(ONLINE.name, date(2025, 9, 10), 2, 5.0, 2.0)])
 
 
@@ -74,8 +75,8 @@ def test_targets_collide_across_schemas_and_case_but_only_when_complete(spark, t
     def document(**columns: str) -> str:
         return json.dumps({"t": {old: dict(zip(TARGET_FIELDS, new.split("."))) for old, new in columns.items()}})
 
-    documents = [("one", document(a="c.s.t.ID", b="c.s.t.own", c="c.s.t.")), ("two", document(a="c.S.t.id", c="c.s.t."))]
-    collisions = mapping_target_collisions(spark, tables(identifier_map=documents))
+    one, two = document(a="c.s.t.ID", b="c.s.t.own", c="c.s.t."), document(a="c.S.t.id", c="c.s.t.")
+    collisions = mapping_target_collisions(spark, tables(identifier_map=[("one", one), ("two", two)]))
     assert_same_rows(collisions, [("c.s.t.id", "one", "t", "a", 2), ("c.s.t.id", "two", "t", "a", 2)])
 
 

@@ -117,7 +117,8 @@ def test_a_batch_of_deposits_reads_only_the_transactions_near_its_own(spark, war
     template = frame(spark, INPUTS["gateway_transactions"], [charge(0)]).drop("transaction_id")
     ids = "explode(transform(sequence(100000, 699999), number -> 't' || number)) AS transaction_id"
     transactions = warehouse.save("transactions", template.selectExpr("*", ids))
-    arrived = frame(spark, INPUTS["deposits"], [*map(deposit, (100_007, 699_990, 9)), deposit(1, processor_transaction_id=None)])
+    unmatched = [deposit(9), deposit(1, processor_transaction_id=None)]
+    arrived = frame(spark, INPUTS["deposits"], [deposit(100_007), deposit(699_990), *unmatched])
     charged = deposits.with_charges(arrived, transactions)
     assert rows_scanned(charged, "transactions") <= 50_000
     assert {row.deposit_id for row in charged.collect()} == {100_007, 699_990}
@@ -133,7 +134,10 @@ def test_a_batch_of_attempts_opens_no_earlier_day_and_merges_only_its_own_custom
 
 @pytest.mark.parametrize(
     ("start", "sink", "rows", "count"),
-    [("start_card_fees", "append_fees", 2, "count(*)"), ("start_decline_rates", "update_decline_rates", 8, "sum(attempts)")],
+    [
+        ("start_card_fees", "append_fees", 2, "count(*)"),
+        ("start_decline_rates", "update_decline_rates", 8, "sum(attempts)"),
+    ],
 )
 def test_a_repeated_batch_of_deposits_counts_once(run, monkeypatch, start, sink, rows, count):
     run(getattr(deposits, start), deposits=[deposit(1)])

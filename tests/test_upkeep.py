@@ -53,7 +53,8 @@ def test_a_night_opens_no_untouched_day_yet_finds_misplaced_rows_and_renews_all_
     with unreadable([*files_of(marts.daily, *untouched), *files_of(marts.recent, *untouched, "2025-07-07")]):
         run_nightly(Inputs(spark, tables(legs_online=[leg(1, "2025-12-01")])), marts, RunParams(date(2025, 12, 2)))
 
-    assert marts.recent.partitions() == ["2025-05-05", "2025-06-06", "2025-07-07", "2025-10-02", "2025-11-02", "2025-12-01"]
+    kept = ["2025-05-05", "2025-06-06", "2025-07-07", "2025-10-02", "2025-11-02", "2025-12-01"]
+    assert marts.recent.partitions() == kept
     assert_same_rows(marts.recent.read(["2025-06-06"]).select("settled_day"), [(datetime(2025, 6, 6),)])
     assert_same_rows(marts.daily.read().where("event_id IS NOT NULL").select("event_id"), [("7",)])
     assert marts.monthly.read().groupBy().sum("gross_handle").first()[0] == 11
@@ -98,8 +99,9 @@ def test_maintenance_compacts_all_marts_and_leaves_the_statistics_that_a_full_sc
     before = [rows_of(table.read()) for table in marts.tables]
     report = maintain_marts(marts)
     assert report.count() == 128
+    of_recent = report.where("mart = 'recent'").drop("mart")
     assert_same_rows(
-        report.where("mart = 'recent' AND column_name IN ('gross_handle', 'settled_day_local', 'event_id')").drop("mart"),
+        of_recent.where("column_name IN ('gross_handle', 'settled_day_local', 'event_id')"),
         [
             ("gross_handle", 8, 0, 1, 1.0, 1.0, None, None, 8.0),
             ("settled_day_local", 8, 2, 3, None, None, datetime(2025, 1, 5), datetime(2025, 3, 5), None),
