@@ -6,7 +6,8 @@ handles two whole sets.
 
 Pairs are only tried if they meet in the list of a shingle that comes early enough in both sets to leave room for the
 required overlap (the prefix and position bounds of Xiao et al., 2008). Shingles that many texts share come last and
-seldom get a list. The bounds lose no link.
+seldom get a list. Where a list could yield many pairs, a bit signature of each set bounds their difference too (Sandes
+et al., 2020). The bounds lose no link.
 """
 
 from __future__ import annotations
@@ -37,7 +38,11 @@ FINGERPRINT_BYTES = 4
 # Each pass over the lists tries this many times as many hubs as the one before.
 HUB_GROWTH = 64
 
-SETS = "id bigint, size bigint, commonness double, shared array<bigint>"
+# Each shared shingle flips one bit of a signature of this many 64-bit words, so two sets differ in at least as many
+# shingles as their signatures do in bits.
+SIGNATURE_WORDS = 16
+
+SETS = "id bigint, size bigint, commonness double, shared array<bigint>, signature array<bigint>"
 
 
 def with_components(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -119,7 +124,7 @@ class _SelfJoin:
         return keys.join(self._sets.select("digest", "id", "size"), "digest")
 
     def all_links(self) -> DataFrame:
-        postings = self._postings()
+        postings = self._signed(self._postings())
         smaller_first = "(hub.size < member.size OR hub.size = member.size AND hub.id < member.id)"
         return self._links(self._candidates(postings.where("can_lead"), postings, smaller_first))
 
@@ -139,7 +144,7 @@ class _SelfJoin:
             chance = f"(xxhash64(id, {number}) >>> 11) / pow(2, 53)"
             drawn = f"group <> largest AND {chance} * outsiders < {HUB_GROWTH**number}" if number else "id = typical"
             listed = postings.join(lists, "shingle").selectExpr(*postings.columns, f"{drawn} AS is_hub")
-            listed = self._scratch.store(listed)
+            listed = self._scratch.store(self._signed(listed) if number else listed)
             once = "hub.group <> member.group AND (NOT member.is_hub OR hub.id < member.id)"
             found.append(self._scratch.store(self._links(self._candidates(listed.where("is_hub"), listed, once))))
             joined = found[-1].groupBy("group").agg(F.expr("max(struct(commonness, hub_group)).hub_group AS joined"))
@@ -166,9 +171,17 @@ class _SelfJoin:
             f"{100 + percent} * (n_shared - place) >= {2 * percent} * size AS can_lead",
         )
 
+    def _signed(self, postings: DataFrame) -> DataFrame:
+        return postings.join(self._sets.selectExpr("id", "size(shared) AS n_shared", "signature"), "id")
+
     def _candidates(self, hubs: DataFrame, members: DataFrame, condition: str) -> DataFrame:
         met = members.alias("member").join(hubs.alias("hub"), "shingle").where(condition)
-        pairs = met.where(self._is_enough("least(hub.rest, member.rest)", "(hub.size + member.size)")).selectExpr(
+        bounds = ["least(hub.rest, member.rest)"]
+        if "signature" in members.columns:
+            unequal = (f"bit_count(hub.signature[{at}] ^ member.signature[{at}])" for at in range(SIGNATURE_WORDS))
+            bounds.append(f"((hub.n_shared + member.n_shared - {' - '.join(unequal)}) div 2)")
+        may_link = " AND ".join(self._is_enough(bound, "(hub.size + member.size)") for bound in bounds)
+        pairs = met.where(may_link).selectExpr(
             "member.id AS a",
             "hub.id AS b",
             "hub.size + member.size AS sizes",
@@ -242,4 +255,10 @@ def _ordered_sets(block: Block, shingle_words: int, min_percent: int) -> dict[st
         "size": pa.array(sizes, pa.int64()),
         "commonness": pa.array(commonness, pa.float64()),
         "shared": pa.array(kept, pa.list_(pa.int64())),
+        "signature": pa.array([_signature(shared) if len(shared) else None for shared in kept], pa.list_(pa.int64())),
     }
+
+
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * SIGNATURE_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)

@@ -77,14 +77,29 @@ def test_pairs_and_link_counts_equal_brute_force(spark, rows):
     assert_same_rows(members.select("doc_id", "representative_id", "n_links"), degrees)
 
 
-def test_large_group_of_near_copies_keeps_one_without_trying_all_pairs(spark, monkeypatch):
-    tried, links = [], jaccard._SelfJoin._links
+@pytest.fixture
+def tried(monkeypatch) -> list[int]:
+    """How many pairs each pass hands on to have their overlap counted."""
+    counts, links = [], jaccard._SelfJoin._links
 
     def counting(join, pairs):
-        tried.append(pairs.count())
+        counts.append(pairs.count())
         return links(join, pairs)
 
     monkeypatch.setattr(jaccard._SelfJoin, "_links", counting)
+    return counts
+
+
+def test_family_just_short_of_the_threshold_is_told_apart_without_counting_all_overlaps(spark, tried):
+    rng = random.Random(3)
+    base = prose(rng, 150)
+    rows = [(number, edited(rng, base, 3)) for number in range(700)]
+    found = with_components(table(spark, rows))
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force_components(rows))
+    assert sum(tried) < 20 * len(rows)
+
+
+def test_large_group_of_near_copies_keeps_one_without_trying_all_pairs(spark, tried):
     rng = random.Random(2)
     base = prose(rng, 150)
     rows = [(number, edited(rng, base, rng.randint(1, 2))) for number in range(3000)]
