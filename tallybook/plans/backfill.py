@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.channels import CHANNELS, Channel
 from tallybook.functions.expressions import among, named
-from tallybook.functions.filters import HAS_DAY
 from tallybook.functions.measures import totals
 from tallybook.operators.merge import replace_where
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans.audit import close_run
 from tallybook.plans.marts import Marts, is_expired, replace_months
 from tallybook.plans.nightly import require_no_stopped_run
-from tallybook.plans.staging import check_sources, stage
+from tallybook.plans.staging import ALL_DAYS, check_sources, stage
 from tallybook.session import together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
@@ -36,7 +35,7 @@ def run_backfill(inputs: Inputs, marts: Marts, run: RunParams, channels: Sequenc
     if any(work.is_done(channel.key) and work.note(channel.key) != run.to_dict() for channel in CHANNELS):
         work.clear()
     staged = [
-        work.keep(channel.key, partial(stage, inputs, run, HAS_DAY, [channel]), note=run.to_dict())
+        work.keep(channel.key, partial(stage, inputs, run, ALL_DAYS, [channel]), note=run.to_dict())
         for channel in channels
     ]
 

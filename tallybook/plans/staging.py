@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.channels import CANADA, CHANNELS, ONLINE, RETAIL, Channel
 from tallybook.functions import labels, measures
 from tallybook.functions.expressions import Sql, aliased, among, literal, named
-from tallybook.functions.filters import IS_REPORTABLE
+from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE
 from tallybook.operators.joins import assert_unique
 from tallybook.params import CUTOVER, Conventions, RunParams
 from tallybook.plans import enrich
@@ -20,6 +20,9 @@ from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import DAILY_MART, DETAIL_COLUMNS, DIMENSIONS
 from tallybook.sources.warehouse import Warehouse
 
+# The scope of a backfill, which needs nearly all risk features.
+ALL_DAYS = HAS_DAY
+
 # What the naming rules read from a leg.
 RAW_KEYS = (
     "channel",
@@ -73,7 +76,8 @@ def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel
 
     feeds = among("feed", {channel.risk_feed for channel in channels})
     features = enrich.current_features(inputs.table("risk_features"), run).where(feeds)
-    features = enrich.features_near(features, inputs.legs(channels).where(wanted))
+    if scope != ALL_DAYS:
+        features = enrich.features_near(features, inputs.legs(channels).where(wanted))
     legs = enrich.with_features(reduce(DataFrame.unionByName, map(legs_of, channels)), features)
     return named_totals(banded_totals(legs, run.conventions), inputs.table("market_groupings"), run.conventions)
 
