@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.documents import DOC, TEXT, broadcast_if_small, join_found, lower_ascii, unpack, with_found
+from tallybook.operators.joins import narrowed_to
 from tallybook.session import Scratch, store_result
 
 # Java looks listed characters up in a table, which is three times as fast as testing them against ranges.
@@ -16,9 +17,6 @@ WORDS = rf"regexp_extract_all({lower_ascii(TEXT)}, r'[{ascii_lowercase}{digits}\
 # A term that no word equals closes every document. Its position is the number of words.
 END = "''"
 
-# The bit set of documents that still have a candidate has at most this many 64-bit rows, whatever the corpus.
-FILTER_ROWS = 1 << 20
-
 
 def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """The postings ``(term, doc, position)`` of all words of all documents, to be stored and searched.
@@ -68,7 +66,7 @@ def search(index: DataFrame, phrases: DataFrame, scratch: Scratch, slack: int =
 
     expected = candidates.join(broadcast_if_small(terms), "phrase").selectExpr("*", shifts)
     expected = expected.withColumn("position", F.expr("start + offset + shift"))
-    found = expected.join(_in_documents(index, candidates), ["doc", "position", "term"], "left_semi")
+    found = expected.join(narrowed_to(index, candidates, "doc"), ["doc", "position", "term"], "left_semi")
     occurrence = ["doc", "phrase", "start", "length"]
     if slack:
         nearest = F.expr("min_by(shift, 4 * abs(shift) + sign(shift)) AS shift")
@@ -133,13 +131,6 @@ def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return counted.select("phrase", "length", "offset", "term", F.row_number().over(rarest_first).alias("rarity"))
 
 
-def _in_documents(index: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The postings of the wanted documents, and of the few that share a hash bit with one, without a shuffle."""
-    row, bit = f"pmod(xxhash64(doc) >> 6, {FILTER_ROWS})", "shiftleft(1L, int(xxhash64(doc) & 63))"
-    bits = wanted.groupBy(F.expr(f"{row} AS row")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    return index.join(F.broadcast(bits), F.expr(f"row = {row} AND bits & {bit} <> 0"), "left_semi")
-
-
 def _hits(matches: DataFrame) -> DataFrame:
     """Merge each document's overlapping and adjoining matches."""
     in_order = Window.partitionBy("doc").orderBy("first", "last")
