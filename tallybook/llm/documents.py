@@ -38,8 +38,9 @@ def with_found(rows: DataFrame, key: Sql, found: DataFrame, results: Columns) ->
 
 def once_each(rows: DataFrame, key: Sql, found: DataFrame, results: Columns | None = None) -> DataFrame:
     """Like ``with_found``, but one of the ``rows`` with its key for each row of ``found``, and no others."""
-    name = found.columns[0]
-    distinct = rows.selectExpr("struct(*) AS row", f"{key} AS {name}").dropDuplicates([name])
+    # With the very type of the stored key, the join needs no cast and so reuses the shuffle that finds the repeats.
+    name, kind = found.schema[0].name, found.schema[0].dataType
+    distinct = rows.select(F.expr("struct(*) AS row"), F.expr(key).cast(kind).alias(name)).dropDuplicates([name])
     return unpack(distinct.join(found, name), results or {})
 
 
