@@ -13,7 +13,9 @@ from tallybook.functions.expressions import Columns, Sql, aliased, quoted
 DOC = "named_struct('id', doc_id, 'hash', xxhash64(text))"
 TEXT = "coalesce(text, '')"
 DIGEST = f"unhex(md5({TEXT}))"
-WORD = r"r'[^\x20\x09-\x0D]+'"
+
+# In Java, only the space and the characters from tab to carriage return are white space.
+WORD = r"r'\S+'"
 N_WORDS = f"bigint(regexp_count({TEXT}, {WORD}))"
 
 MAX_BROADCAST_BYTES = 64 << 20
