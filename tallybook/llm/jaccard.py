@@ -202,7 +202,7 @@ class _SelfJoin:
         fragment = f"shiftright(shingle, {HASH_BITS - FRAGMENT_BITS})"
         fragments = f"array_distinct(transform(shared, shingle -> {fragment}))"
         cut = f"transform({fragments}, number -> struct(number, filter(shared, shingle -> {fragment} = number)))"
-        return self._sets.join(ids.toDF("id"), "id", "left_semi").selectExpr("id", f"inline({cut})")
+        return self._sets.join(ids.toDF("id").distinct(), "id", "left_semi").selectExpr("id", f"inline({cut})")
 
     def _is_enough(self, overlap: str, sizes: str) -> str:
         return f"{100 + self._percent} * {overlap} >= {self._percent} * {sizes}"

@@ -86,8 +86,9 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
         "verdict",
         "priority",
         rf"concat(r'(?s)\A(?:[^/]*\.)?', {host}, r'(?![^/])', {path}) AS regex",
-        f"explode(array_append({literals}, {ANY_TOKEN})) AS token",
+        f"explode_outer({literals}) AS token",
     )
+    filed = filed.withColumn("token", F.expr(f"coalesce(token, {ANY_TOKEN})"))
     counted = filed.join(tokens.groupBy("token").count(), "token", "left")
     rarest = F.expr("min(struct(coalesce(count, 0), -length(token), token)).token AS token")
     return counted.groupBy("rule", "verdict", "priority", "regex").agg(rarest)
