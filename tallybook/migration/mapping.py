@@ -45,6 +45,11 @@ def _parsed(value: Sql, kind: str = RAW_OBJECT) -> Sql:
     return f"if(startswith({value}, '{{'), from_json({value}, {literal(kind)}), NULL)"
 
 
+def _entries(entries: Sql, name: str, key: Sql, value: Sql) -> Sql:
+    """A new key-value struct for each of ``entries``, which the expressions call ``name``."""
+    return f"transform({entries}, {name} -> named_struct('key', {key}, 'value', {value}))"
+
+
 def mapped_schemas(identifier_map: DataFrame) -> DataFrame:
     """One row per old schema with its ``tables`` as key-value structs; null where the JSON lacks the documented shape.
 
@@ -53,17 +58,15 @@ def mapped_schemas(identifier_map: DataFrame) -> DataFrame:
     marked = f"regexp_replace(mapping_json, {JSON_STRING}, '\"{MARK}$1\"')"
     # The parser stops after the first value. Inside an array, anything that trails the document is an error too.
     found = f"from_json('[' || {marked} || ']', {literal(f'array<{RAW_OBJECT}>')}, {STRICT_JSON}) AS found"
+    document, table = _members("if(size(found) = 1, get(found, 0), NULL)"), _members(_parsed("t.value"))
+    columns = _entries(table, "c", "substr(c.key, 2)", _parsed("c.value", MARKED_TARGET))
+    tables = _entries(document, "t", "substr(t.key, 2)", columns)
 
-    def each(members: Sql, name: str, value: Sql, key: Sql = "{}.key") -> Sql:
-        return f"transform({members}, {name} -> named_struct('key', {key.format(name)}, 'value', {value}))"
-
-    unmarked = "substr({}.key, 2)"
-    columns = each(_members(_parsed("t.value")), "c", _parsed("c.value", MARKED_TARGET), unmarked)
-    tables = each(_members("if(size(found) = 1, get(found, 0), NULL)"), "t", columns, unmarked)
     texts = " AND ".join(f"startswith(c.value.{MARK}{name}, '{MARK}') IS NOT FALSE" for name in TARGET_FIELDS)
     has_shape = f"forall(tables, t -> forall(t.value, c -> c.value IS NOT NULL AND {texts}))"
     target = f"struct({', '.join(f'substr(c.value.{MARK}{name}, 2) AS {name}' for name in TARGET_FIELDS)})"
-    cleaned = each("tables", "t", each("t.value", "c", target))
+    cleaned = _entries("tables", "t", "t.key", _entries("t.value", "c", "c.key", target))
+    # Exploding a single value keeps Spark from parsing the document again for each later use.
     return (
         identifier_map.selectExpr("src_schema", found)
         .selectExpr("src_schema", f"explode(array({tables})) AS tables")

@@ -209,15 +209,18 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
 
 
 @both_routes
-def test_encounters(spark, rows_per_part):
+@pytest.mark.parametrize("actors", [120, 20], ids=["passers-by", "regulars"])
+def test_encounters(spark, rows_per_part, actors):
     chance, tolerance = random.Random(11), timedelta(seconds=60)
 
     def some_event() -> tuple:
-        actor, place = chance.choice([0] * 20 + list(range(1, 120))), chance.choice([1] * 6 + list(range(2, 12)))
+        actor, place = chance.choice([0] * 20 + list(range(1, actors))), chance.choice([1] * 6 + list(range(2, 12)))
         offset = timedelta(seconds=10 * chance.randrange(150), microseconds=chance.choice([0, 0, 1]))
         return actor, place, NIGHT_OF_CLOCK_CHANGE + offset
 
     events = [some_event() for _ in range(260)] * 2
+    events += [(actor + shift, *rest) for actor, *rest in events if actor % 5 == 0 for shift in (1000, 2000)]
+    events += [(3000, 99, minute(number)) for number in range(0, 12, 2)] + [(3001, 99, minute(n)) for n in (-1, 4, 11)]
     links = {
         (a, b)
         for a, here, now in events
