@@ -54,7 +54,7 @@ def search(index: DataFrame, phrases: DataFrame, scratch: Scratch, slack: int =
     The list of a phrase's rarest term proposes starts. The second rarest list removes nearly all false ones, and only
     documents that still have a start take part in the intersection with the long lists of the common terms.
     """
-    terms = scratch.store(_by_rarity(index, phrases))
+    terms = scratch.store(_by_rarity(phrases, scratch.store(index.groupBy("term").count())))
     shifts = f"explode(sequence({-slack}, {slack})) AS shift"
 
     def starts(rarity: int) -> DataFrame:
@@ -122,11 +122,11 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, slack: in
         return store_result(found)
 
 
-def _by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _by_rarity(phrases: DataFrame, list_sizes: DataFrame) -> DataFrame:
     """Each phrase's terms with their ``offset``, numbered by ``rarity`` from the shortest posting list on."""
     distinct = phrases.select("phrase", "words").distinct()
     terms = distinct.selectExpr("phrase", "size(words) AS length", "posexplode(words) AS (offset, term)")
-    counted = terms.join(index.groupBy("term").count(), "term", "left")
+    counted = terms.join(list_sizes, "term", "left")
     rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return counted.select("phrase", "length", "offset", "term", F.row_number().over(rarest_first).alias("rarity"))
 
