@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tallybook.llm.documents import DIGEST, TEXT
 from tallybook.llm.words import in_slices, run_starts, utf8
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PARTITIONS_PER_BLOCK = 2
 
 # A hash's top bits choose its partition. Its fingerprint is taken from the other five bytes.
@@ -37,6 +37,7 @@ PARTITION_BITS = 24
 
 # A task skips copies of the last so many texts that it has sent; any others are dropped after the shuffle.
 REMEMBERED_TEXTS = 1 << 18
+TEXTS_AT_ONCE = 1000
 
 # Counts travel as one byte each. This value says that the count is the next entry of a separate list.
 ESCAPE = 255
@@ -110,7 +111,7 @@ def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 
 def _compress_new_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress, sent = zstandard.ZstdCompressor(1).compress, set()
-    for batch in batches:
+    for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), TEXTS_AT_ONCE)):
         if len(sent) > REMEMBERED_TEXTS:
             sent.clear()
         new = {key: text for key, text in zip(utf8(batch["digest"]), utf8(batch["text"])) if key not in sent}
