@@ -37,7 +37,7 @@ class Feed(Inputs):
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(INPUTS[name])).options(**self.batch_limit(name))
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.path(name)).selectExpr(*INPUTS[name])
 
 
 def append_to(table: Table, rows: DataFrame, every: str | None = None) -> StreamingQuery:
