@@ -12,6 +12,7 @@ from tallybook.operators.compare import TotalsDiffer
 from tallybook.operators.merge import append
 from tallybook.params import CUTOVER, RunParams
 from tallybook.plans import tie_out
+from tallybook.plans.audit import close_run
 from tallybook.plans.marts import Marts, replace_months
 from tallybook.plans.nightly import daily_refresh_next_day, daily_refresh_run, run_nightly
 from tallybook.plans.scope import ChannelDays, recent_loads
@@ -120,6 +121,14 @@ def test_maintenance_compacts_all_marts_and_leaves_the_statistics_that_a_full_sc
     assert (count, [merged[name] for name in filled]) == (scanned_count, [scanned[name] for name in filled])
 
 
+def test_the_cost_based_planner_estimates_from_the_merged_statistics(spark, marts, capsys, request):
+    close_run(marts)
+    spark.conf.set("spark.sql.cbo.enabled", "true")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.cbo.enabled"))
+    spark.table(marts.daily.identifier).groupBy("settled_month").count().explain("cost")
+    assert "rowCount=4)" in next(line for line in capsys.readouterr().out.splitlines() if line.startswith("Aggregate"))
+
+
 def test_the_tie_out_reports_and_rebuilds_only_the_months_that_differ(spark, marts):
     marts.monthly.drop_partitions([datetime(2025, 1, 1)])
     strays = [mart_row("2025-02-05", finance_revenue=0.01, gross_handle=0), mart_row("2025-02-09", CANADA.name)]
