@@ -4,10 +4,10 @@ All shingles are put in one global order, rarest first, and that order is cut in
 one segment per fragment. A pair's overlap is counted in each fragment separately and the parts are summed, so no task
 handles two whole sets.
 
-Pairs are only tried if they meet in the list of a shingle that comes early enough in both sets to leave room for the
-required overlap (the prefix and position bounds of Xiao et al., 2008). Shingles that many texts share come last and
-seldom get a list. Where a list could yield many pairs, a bit signature of each set bounds their difference too (Sandes
-et al., 2020). The bounds lose no link.
+A pair is only tried in the list of its first common shingle, and only if that comes early enough in both sets to leave
+room for the required overlap (the prefix and position bounds of Xiao et al., 2008). Shingles that many texts share come
+last and seldom get a list. Where a list could yield many pairs, a bit signature of each set bounds their difference too
+(Sandes et al., 2020), and the list is cut into tiles that different tasks work on. The bounds lose no link.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.expressions import Sql, aliased, named
 from tallybook.llm.documents import DIGEST, DOC, once_each, with_found
 from tallybook.llm.tally import Block, map_with_counts
 from tallybook.llm.words import Words, in_slices, run_starts
@@ -38,10 +39,16 @@ FINGERPRINT_BYTES = 4
 # Each pass over the lists tries this many times as many hubs as the one before.
 HUB_GROWTH = 64
 
+# A tile of a list holds about this many of its hubs and this many of its members, at most.
+TILE_SIDE = 2048
+
 # Each shared shingle flips one bit of a signature of this many 64-bit words, so two sets differ in at least as many
 # shingles as their signatures do in bits.
 SIGNATURE_WORDS = 16
 
+# The smaller set of a link has room for one of its own size.
+CAN_LEAD = "size <= room"
+
 SETS = "id bigint, size bigint, commonness double, shared array<bigint>, signature array<bigint>"
 
 
@@ -124,9 +131,10 @@ class _SelfJoin:
         return keys.join(self._sets.select("digest", "id", "size"), "digest")
 
     def all_links(self) -> DataFrame:
-        postings = self._signed(self._postings())
+        postings = self._postings()
+        listed = self._signed(_still_listed(postings, self._scratch.store(_unfinished_lists(postings)), CAN_LEAD))
         smaller_first = "(hub.size < member.size OR hub.size = member.size AND hub.id < member.id)"
-        return self._links(self._candidates(postings.where("can_lead"), postings, smaller_first))
+        return self._links(self._candidates(self._scratch.store(listed), smaller_first))
 
     def spanning_links(self) -> DataFrame:
         """Enough links to connect whatever all links connect.
@@ -143,45 +151,46 @@ class _SelfJoin:
                 return reduce(DataFrame.union, found).select("a", "b")
             chance = f"(xxhash64(id, {number}) >>> 11) / pow(2, 53)"
             drawn = f"group <> largest AND {chance} * outsiders < {HUB_GROWTH**number}" if number else "id = typical"
-            listed = postings.join(lists, "shingle").selectExpr(*postings.columns, f"{drawn} AS is_hub")
+            listed = _still_listed(postings, lists, drawn, f"least(outsiders, {HUB_GROWTH**number})")
             listed = self._scratch.store(self._signed(listed) if number else listed)
             once = "hub.group <> member.group AND (NOT member.is_hub OR hub.id < member.id)"
-            found.append(self._scratch.store(self._links(self._candidates(listed.where("is_hub"), listed, once))))
+            found.append(self._scratch.store(self._links(self._candidates(listed, once))))
             joined = found[-1].groupBy("group").agg(F.expr("max(struct(commonness, hub_group)).hub_group AS joined"))
             regrouped = listed.where("NOT is_hub").join(self._scratch.store(joined), "group", "left")
             postings = regrouped.withColumn("group", F.coalesce("joined", "group")).select(*postings.columns)
 
     def _postings(self) -> DataFrame:
-        """Each set's first shingles, with the number of shingles from there on (``rest``), which bounds an overlap.
+        """Each set's first shingles, each with the ``previous`` one, or else a number that no other set has there.
 
-        The smaller set of a link needs a larger share of itself to overlap, so only some postings ``can_lead``.
+        If a shingle is the first that two sets have in common, only those from there on can overlap. ``room`` is the
+        size of the largest set for which they would be enough.
         """
         percent = self._percent
-        prefix = f"slice(shared, 1, int(size(shared) - ({percent} * size + 99) div 100 + 1))"
-        exploded = self._sets.where("size(shared) > 0").selectExpr(
-            "id", "size", "commonness", "size(shared) AS n_shared", f"posexplode({prefix}) AS (place, shingle)"
-        )
-        return exploded.selectExpr(
-            "shingle",
+        length = f"int(size(shared) - ({percent} * size + 99) div 100 + 1)"
+        prefixes = self._sets.where("size(shared) > 0").selectExpr(
             "id",
-            "id AS group",
             "size",
             "commonness",
-            "n_shared - place AS rest",
-            f"{100 + percent} * (n_shared - place) >= {2 * percent} * size AS can_lead",
+            "size(shared) AS n_shared",
+            f"slice(shared, 1, {length}) AS shingle",
+            f"concat(array(~id), slice(shared, 1, {length} - 1)) AS previous",
         )
+        exploded = prefixes.selectExpr("* EXCEPT (shingle, previous)", "posexplode(arrays_zip(shingle, previous))")
+        room = f"({100 + percent}L * (n_shared - pos)) div {percent} - size AS room"
+        return exploded.selectExpr("col.*", "id", "id AS group", "size", "commonness", room)
 
     def _signed(self, postings: DataFrame) -> DataFrame:
         return postings.join(self._sets.selectExpr("id", "size(shared) AS n_shared", "signature"), "id")
 
-    def _candidates(self, hubs: DataFrame, members: DataFrame, condition: str) -> DataFrame:
-        met = members.alias("member").join(hubs.alias("hub"), "shingle").where(condition)
-        bounds = ["least(hub.rest, member.rest)"]
-        if "signature" in members.columns:
+    def _candidates(self, listed: DataFrame, condition: Sql) -> DataFrame:
+        hubs, members = _in_tiles(listed.where("is_hub"), "hub", "member"), _in_tiles(listed, "member", "hub")
+        tests = ["hub.previous <> member.previous", "hub.size <= member.room", "member.size <= hub.room", condition]
+        if "signature" in listed.columns:
             unequal = (f"bit_count(hub.signature[{at}] ^ member.signature[{at}])" for at in range(SIGNATURE_WORDS))
-            bounds.append(f"((hub.n_shared + member.n_shared - {' - '.join(unequal)}) div 2)")
-        may_link = " AND ".join(self._is_enough(bound, "(hub.size + member.size)") for bound in bounds)
-        pairs = met.where(may_link).selectExpr(
+            bound = f"((hub.n_shared + member.n_shared - {' - '.join(unequal)}) div 2)"
+            tests.append(self._is_enough(bound, "(hub.size + member.size)"))
+        met = members.join(hubs, ["shingle", "hub_tile", "member_tile"]).where(" AND ".join(tests))
+        pairs = met.selectExpr(
             "member.id AS a",
             "hub.id AS b",
             "hub.size + member.size AS sizes",
@@ -204,21 +213,48 @@ class _SelfJoin:
         cut = f"transform({fragments}, number -> struct(number, filter(shared, shingle -> {fragment} = number)))"
         return self._sets.join(ids.toDF("id").distinct(), "id", "left_semi").selectExpr("id", f"inline({cut})")
 
-    def _is_enough(self, overlap: str, sizes: str) -> str:
+    def _is_enough(self, overlap: Sql, sizes: Sql) -> Sql:
         return f"{100 + self._percent} * {overlap} >= {self._percent} * {sizes}"
 
 
 def _unfinished_lists(postings: DataFrame) -> DataFrame:
-    groups = postings.groupBy("shingle", "group").agg(
-        F.expr("count(*) AS members"), F.expr("max(struct(commonness, id)) AS best"), F.expr("any(can_lead) AS leads")
-    )
-    lists = groups.groupBy("shingle").agg(
-        F.expr("max(struct(members, group)).group AS largest"),
-        F.expr("sum(members) - max(members) AS outsiders"),
-        F.expr("max(best).id AS typical"),
-        F.expr("any(leads) AS leads"),
-    )
-    return lists.where("outsiders > 0 AND leads").drop("leads")
+    """The lists that may still hold the first common shingle of a link between two groups."""
+    extremes = {
+        "best": ("max", "struct(commonness, id)"),
+        "leads": ("any", CAN_LEAD),
+        "least_size": ("min", "size"),
+        "most_room": ("max", "room"),
+        "low_previous": ("min", "previous"),
+        "high_previous": ("max", "previous"),
+    }
+    of_group = {name: f"{extreme}({value})" for name, (extreme, value) in extremes.items()}
+    of_list = {name: f"{extreme}({name})" for name, (extreme, _) in extremes.items()}
+    sizes = {
+        "members": "sum(in_group)",
+        "outsiders": "sum(in_group) - max(in_group)",
+        "largest": "max(struct(in_group, group)).group",
+    }
+    groups = postings.groupBy("shingle", "group").agg(*named(of_group | {"in_group": "count(*)"}))
+    lists = groups.groupBy("shingle").agg(*named(of_list | sizes))
+    unfinished = lists.where("outsiders > 0 AND leads AND low_previous < high_previous")
+    return unfinished.selectExpr("shingle", *sizes, "best.id AS typical", "least_size", "most_room")
+
+
+def _still_listed(postings: DataFrame, lists: DataFrame, is_hub: Sql, n_hubs: Sql = "members") -> DataFrame:
+    """The postings in ``lists`` whose size suits some other there, with ``is_hub`` and their list's number of tiles.
+
+    Pages made from one template, with too much text of their own to link, leave here instead of being paired.
+    """
+    fitting = postings.join(lists, "shingle").where("least_size <= room AND size <= most_room")
+    tiles = {f"{side}_tiles": f"int(ceil({n} / {TILE_SIDE}))" for side, n in (("hub", n_hubs), ("member", "members"))}
+    return fitting.selectExpr(*postings.columns, *aliased({"is_hub": is_hub} | tiles))
+
+
+def _in_tiles(listed: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Each posting in one row of its list's grid of tiles, so that a hub and a member meet in exactly one tile."""
+    own = f"pmod(xxhash64(id, shingle), {side}_tiles) AS {side}_tile"
+    every = f"explode(sequence(0L, {other_side}_tiles - 1)) AS {other_side}_tile"
+    return listed.selectExpr("*", own, every).alias(side)
 
 
 def _shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:

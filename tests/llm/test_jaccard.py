@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybook.llm import jaccard, sql
 from tallybook.llm.jaccard import drop_near_duplicates, similar_pairs, with_components
@@ -58,7 +59,9 @@ def test_components_equal_brute_force_on_odd_rows(spark, rows):
     assert_passed_through(found)
 
 
-def test_dense_small_vocabulary_over_many_passes(spark, monkeypatch):
+@pytest.mark.parametrize("tile_side", [5, jaccard.TILE_SIDE])
+def test_dense_small_vocabulary_over_many_passes(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(jaccard, "TILE_SIDE", tile_side)
     monkeypatch.setattr(jaccard, "HUB_GROWTH", 4)
     rng = random.Random(1)
     rows = [(number, " ".join(rng.sample("abcdefghijklmnop", rng.randint(3, 9)))) for number in range(150)]
@@ -66,7 +69,9 @@ def test_dense_small_vocabulary_over_many_passes(spark, monkeypatch):
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force_components(rows, 1, 66))
 
 
-def test_pairs_and_link_counts_equal_brute_force(spark, rows):
+@pytest.mark.parametrize("tile_side", [5, jaccard.TILE_SIDE])
+def test_pairs_and_link_counts_equal_brute_force(spark, rows, monkeypatch, tile_side):
+    monkeypatch.setattr(jaccard, "TILE_SIDE", tile_side)
     rows = [row for row in rows if row[0] is not None and row[0] < 9004]
     links, first = brute_force_links(rows), {text: doc_id for doc_id, text, *_ in reversed(rows)}
     pairs, members = similar_pairs(table(spark, rows))
@@ -110,6 +115,26 @@ def test_large_group_of_near_copies_keeps_one_without_trying_all_pairs(spark, tr
     assert sum(tried) < 10 * len(rows)
 
 
+def test_pages_of_one_template_are_not_paired_with_each_other(spark, monkeypatch):
+    meetings, candidates = [], jaccard._SelfJoin._candidates
+
+    def counting(join, listed, condition):
+        lists = listed.groupBy("shingle").agg(F.expr("count_if(is_hub) * count(*) AS pairs"))
+        meetings.append(lists.agg(F.sum("pairs")).first()[0] or 0)
+        return candidates(join, listed, condition)
+
+    monkeypatch.setattr(jaccard._SelfJoin, "_candidates", counting)
+    rng = random.Random(4)
+    template, own_words = prose(rng, 304), [40 + number % 60 for number in range(3000)]
+    texts = [" ".join([template, *(f"p{page}w{at}" for at in range(n))]) for page, n in enumerate(own_words)]
+    found = with_components(table(spark, enumerate(texts)))
+
+    # With 300 shingles in common, two pages link if they have at most 100 words of their own between them.
+    expected = [(page, 300 + n, 0 if n <= 60 else page) for page, n in enumerate(own_words)]
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+    assert sum(meetings) < 2 * len(texts)
+
+
 def test_empty_table(spark):
     assert with_components(table(spark, [])).count() == 0
 
