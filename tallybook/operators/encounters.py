@@ -54,15 +54,17 @@ class Encounters:
         An actor's events at a place that are at most two tolerances apart form a stay, and two actors meet if their
         stays come within one tolerance. The stays around each stay are counted by a sweep, without naming them. An
         actor's most crowded stay remains a count. Only the others are listed, to find who wasn't at that one. A rush on
-        one place therefore costs time linear in its size, however often each actor takes part. Actors with the very
-        same stays are worked out once, as one actor whose ``weight`` is their number.
+        one place therefore costs time linear in its size, however often each actor takes part.
+
+        Two stays with equal counts from the sweep have the same stays around them, whatever their own times. Actors who
+        are alike in that way wherever they meet anyone, such as the followers of one tipster, are worked out once, as
+        one actor whose ``weight`` is their number.
         """
-        stays = materialise(self._stays())
-        fingerprints = {f"print_{seed}": f"bit_xor(xxhash64({seed}, place, first, last))" for seed in (1, 2)}
+        stays = materialise(self._crowds(materialise(self._stays())).where("crowd > 1"))
+        fingerprints = {f"print_{seed}": f"bit_xor(xxhash64({seed}, place, begun, crowd))" for seed in (1, 2)}
         actors = materialise(stays.groupBy("actor").agg(*named(fingerprints)))
         alike = materialise(actors.groupBy(*fingerprints).agg(*named({"model": "min(actor)", "weight": "count(*)"})))
-        models = alike.selectExpr("model AS actor", "weight")
-        counts = self._company(materialise(self._crowds(materialise(stays.join(models, "actor")))))
+        counts = self._company(materialise(stays.join(alike.selectExpr("model AS actor", "weight"), "actor")))
         shared = alike.join(counts.toDF("model", "company").where("company > 1"), "model")
         return actors.join(shared, list(fingerprints)).selectExpr("actor", "company - 1 AS partners")
 
@@ -78,8 +80,8 @@ class Encounters:
         )
 
     def _crowds(self, stays: DataFrame) -> DataFrame:
-        """Add the ``crowd`` of stays within reach, itself included: those begun in time less those over too soon."""
-        changes = stays.selectExpr("place", "stack(2, first, weight, 0L, last, 0L, weight) AS (_at, begun, ended)")
+        """Add the ``crowd`` of stays in reach, itself included: those ``begun`` in time less those over too soon."""
+        changes = stays.selectExpr("place", "stack(2, first, 1, 0, last, 0, 1) AS (_at, begun, ended)")
         summed = changes.groupBy("place", "_at").agg(*named({"begun": "sum(begun)", "ended": "sum(ended)"}))
         ends = f"stack(2, true, last + {self._reach}, false, first - {self._reach} - 1) AS (is_end, _at)"
         readings = stays.selectExpr("*", ends)
@@ -87,7 +89,7 @@ class Encounters:
         busy = time_slices(census, ["place"], "_at", f"count(*) / {MARKS_PER_VISIT * self._rows_per_part}")
         marks = summed.unionByName(readings, allowMissingColumns=True)
         swept = running_totals(marks, ["place"], ["begun", "ended"], busy, salt="if(is_end IS NULL, 0, hash(actor))")
-        crowd = {"crowd": "sum(if(is_end, running_begun, -running_ended))"}
+        crowd = {"begun": "max(running_begun)", "crowd": "sum(if(is_end, running_begun, -running_ended))"}
         return swept.where("is_end IS NOT NULL").groupBy(*stays.columns).agg(*named(crowd))
 
     def _company(self, stays: DataFrame) -> DataFrame:

@@ -251,6 +251,20 @@ def test_a_rush_is_not_listed_when_everyone_bets_twice_or_follows_the_same_tips(
     assert_same_rows(counts.groupBy("partners").count(), [(size - 1, 2 * size)])
 
 
+def test_several_rushes_are_not_listed_though_everyone_bets_at_other_times_and_also_alone(spark):
+    size, start = 100_000, "TIMESTAMP_NTZ '2025-01-01 12:00:30'"
+    places = "explode(array(-1, -2 - id % 2, -4 - id % 5, id)) AS place"
+    bets = spark.range(size).selectExpr("id AS actor", places).where("place <> -1 OR actor % 10 < 5")
+    moment = f"timestampadd(MICROSECOND, pmod(xxhash64(actor, place), 50000000), {start}) AS moment"
+    counts = Encounters(bets.selectExpr("*", moment), timedelta(seconds=60)).partner_counts()
+
+    def digits_met(own: int) -> int:
+        return sum(max(own, other) < 5 or own % 2 == other % 2 or own % 5 == other % 5 for other in range(10))
+
+    expected = [(digit, digits_met(digit) * size // 10 - 1, size // 10) for digit in range(10)]
+    assert_same_rows(counts.groupBy(counts.actor % 10, "partners").count(), expected)
+
+
 def test_reconcile_tells_null_from_zero_and_counts_rows(spark):
     schema = {"key": "string", "amount": "int"}
     old = frame(spark, schema, [("same", 1), (None, None), ("zero", None), ("split", 2), ("gone", 1)])
