@@ -92,34 +92,49 @@ def with_contamination(
     A null text has no words, and an empty benchmark hits nothing. Repeated items count once. An item with a null id
     makes hits but isn't listed.
     """
-    found = _contamination(docs, benchmark, window, slack, min_percent)
-    return with_found(docs, DOC, found, {name: name for name in found.columns[1:]})
+    with Scratch(docs.sparkSession) as scratch:
+        windows = scratch.store(benchmark_windows(benchmark, window))
+        hits = store_result(_contamination(docs, windows, slack, min_percent, scratch))
+        items = store_result(_items(hits, windows))
+    # Without a key, the many clean documents would all meet in one partition of the join.
+    named = hits.where("n_hit > 0").join(items, "combination")
+    found = named.unionByName(hits.where("n_hit = 0"), allowMissingColumns=True)
+    results = {name: name for name in ("n_words", "n_hit", "hit_spans", "item_ids", "contaminated")}
+    return with_found(docs, DOC, found.select("doc", *results), results | {"item_ids": "coalesce(item_ids, array())"})
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, slack: int = 0, min_percent: int = 5
 ) -> DataFrame:
     """The rows, unchanged, that ``with_contamination`` finds clean."""
-    found = _contamination(docs, benchmark, window, slack, min_percent).select("doc", "contaminated")
-    return unpack(join_found(docs, DOC, found.where("contaminated")).where("contaminated IS NULL"), {})
+    with Scratch(docs.sparkSession) as scratch:
+        hits = _contamination(docs, scratch.store(benchmark_windows(benchmark, window)), slack, min_percent, scratch)
+        found = store_result(hits.where("contaminated").select("doc", "contaminated"))
+    return unpack(join_found(docs, DOC, found).where("contaminated IS NULL"), {})
+
+
+def _contamination(docs: DataFrame, windows: DataFrame, slack: int, min_percent: int, scratch: Scratch) -> DataFrame:
+    index = scratch.store(build_index(docs, windows.selectExpr("explode(words) AS term")))
+    lengths = index.where(f"term = {END}").groupBy("doc").agg(F.expr("bigint(max(position)) AS n_words"))
+    return lengths.join(_hits(search(index, windows, scratch, slack)), "doc", "left").selectExpr(
+        "doc",
+        "n_words",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(hit_spans, array()) AS hit_spans",
+        f"coalesce(100 * n_hit >= {min_percent} * n_words, false) AS contaminated",
+        "phrases",
+        "unhex(md5(to_json(phrases))) AS combination",
+    )
 
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, slack: int, min_percent: int) -> DataFrame:
-    with Scratch(docs.sparkSession) as scratch:
-        windows = scratch.store(benchmark_windows(benchmark, window))
-        index = scratch.store(build_index(docs, windows.selectExpr("explode(words) AS term")))
-        matches = search(index, windows, scratch, slack)
-        hits = _hits(matches.join(broadcast_if_small(windows.select("phrase", "item_id")), "phrase"))
-        lengths = index.where(f"term = {END}").groupBy("doc").agg(F.expr("bigint(max(position)) AS n_words"))
-        found = lengths.join(hits, "doc", "left").selectExpr(
-            "doc",
-            "n_words",
-            "coalesce(n_hit, 0) AS n_hit",
-            "coalesce(hit_spans, array()) AS hit_spans",
-            "coalesce(item_ids, array()) AS item_ids",
-            f"coalesce(100 * n_hit >= {min_percent} * n_words, false) AS contaminated",
-        )
-        return store_result(found)
+def _items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each ``combination`` of phrases.
+
+    An instruction that many items begin with, and many documents quote, is so traced to those items only once.
+    """
+    combinations = hits.selectExpr("combination", "explode(phrases) AS phrase").distinct()
+    owned = combinations.join(windows.select("phrase", "item_id"), "phrase")
+    return owned.groupBy("combination").agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
 
 
 def _by_rarity(phrases: DataFrame, list_sizes: DataFrame) -> DataFrame:
@@ -132,16 +147,16 @@ def _by_rarity(phrases: DataFrame, list_sizes: DataFrame) -> DataFrame:
 
 
 def _hits(matches: DataFrame) -> DataFrame:
-    """Merge each document's overlapping and adjoining matches."""
+    """Merge each document's overlapping and adjoining matches, and list the ``phrases`` of each stretch."""
     in_order = Window.partitionBy("doc").orderBy("first", "last")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = matches.withColumn("after_gap", (F.col("first") > reached + 1).cast("int"))
     numbered = marked.withColumn("span", F.coalesce(F.sum("after_gap").over(in_order), F.lit(0)))
     spans = numbered.groupBy("doc", "span").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("item_id").alias("item_ids")
+        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("phrase").alias("phrases")
     )
     return spans.groupBy("doc").agg(
         F.expr("sum(last - first + 1) AS n_hit"),
         F.expr("array_sort(collect_list(struct(first, last))) AS hit_spans"),
-        F.expr("array_sort(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"),
+        F.expr("sort_array(flatten(collect_list(phrases))) AS phrases"),
     )

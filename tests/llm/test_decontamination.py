@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tallybook.llm import documents, sql
+from tallybook.llm import decontamination, documents, sql
 from tallybook.llm.decontamination import benchmark_windows, build_index, drop_contaminated, search, with_contamination
 from tallybook.llm.queries import benchmark_contamination
 from tallybook.session import Scratch
@@ -76,6 +76,22 @@ def test_filter_returns_clean_rows_unchanged(spark):
     assert_same_rows(drop_contaminated(docs, table(spark, [(1, "is 42")], BENCHMARK)), docs.where("doc_id > 1"))
 
 
+def test_an_instruction_that_many_items_and_documents_share_is_traced_to_the_items_once(spark, monkeypatch):
+    traced, items = [], decontamination._items
+
+    def counting(hits, windows):
+        traced.append(items(hits, windows).count())
+        return items(hits, windows)
+
+    monkeypatch.setattr(decontamination, "_items", counting)
+    instruction = prose(random.Random(8), 20)
+    benchmark = table(spark, [(number, f"{instruction} question{number}") for number in range(300)], BENCHMARK)
+    rows = [(number, f"{instruction} page{number}") for number in range(1, 500)] + [(0, f"{instruction} question7")]
+    found = with_contamination(table(spark, rows), benchmark).groupBy("n_hit", "item_ids").count()
+    assert_same_rows(found, [(20, list(range(300)), 499), (21, list(range(300)), 1)])
+    assert traced == [2]
+
+
 def test_empty_tables(spark):
     assert with_contamination(table(spark, []), table(spark, [(1, "a")], BENCHMARK)).count() == 0
     row = with_contamination(table(spark, [(1, "a b")]), table(spark, [], BENCHMARK)).first()
