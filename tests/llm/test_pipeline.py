@@ -4,10 +4,12 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tallybook.session import Scratch
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, edited, odd_documents, prose, table, with_clashing_columns
+from tests.support import assert_same_rows
 
 
 def write_tables(folder, **rows: list[tuple]) -> str:
@@ -17,6 +19,10 @@ def write_tables(folder, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def count_words(row: tuple) -> int:
+    return len((row[1] or "").encode().split())
+
+
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     rng = random.Random(14)
     texts, question, footer = {number: prose(rng, 120) for number in range(60)}, prose(rng, 20), prose(rng, 15)
@@ -42,5 +48,20 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert mixture.where("epoch = 1").count() > 0 and mixture.join(docs, "text", "left_anti").isEmpty()
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_removed(spark, tmp_path, name):
+    rows = odd_documents()
+    docs = with_clashing_columns(table(spark, rows)).selectExpr("*", "bigint(NULL) AS n_chars")
+    folder = write_tables(tmp_path, labels=[(None, 1), (9005, None)], benchmark=[(None, "unseen"), (1, None)])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "source_mixing":
+        assert kept.selectExpr("sum(n_taken)").first()[0] == sum(map(count_words, set(rows)))
+        assert kept.groupBy("doc_id", "text", "epoch").count().where("count > 1").isEmpty()
+    else:
+        expected = {"quality_rules": [row for row in rows if count_words(row) >= 50], "jaccard_join": set(rows)}
+        assert kept.dtypes == docs.dtypes
+        assert_same_rows(kept.select(DOCUMENTS.names), expected.get(name, rows))
+
+
 def test_whole_run_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).count() == 0
