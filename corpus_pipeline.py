@@ -1,7 +1,9 @@
 """From raw documents to a training mixture: quality rules, line dedup, near-duplicate removal, decontamination, mixing.
 
 Each stage takes a session, the documents that the stage before kept, and the folder that holds ``labels`` and
-``benchmark``. All but the last return the columns that they were given.
+``benchmark``. All but the last return the columns that they were given, whatever their names. Texts of any length are
+read whole, and an empty table gives an empty result. Of equal texts the lowest ``doc_id`` is the earliest, a null one
+first. Only the last stage reads ``lang`` and ``source``, where null is a name like any other.
 """
 
 from __future__ import annotations
@@ -18,12 +20,18 @@ from tallybook.session import Scratch, store_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules learned from the labels reject, along with null, short and repetitive texts."""
+    """Drop what the rules learned from the labels reject, along with null, short and repetitive texts.
+
+    Repeated rows all stay or all go.
+    """
     return learn_decision_list(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, correct ``n_chars``, and drop the documents that this leaves blank."""
+    """Delete later copies of runs of lines, correct ``n_chars``, and drop the documents that this leaves blank.
+
+    Texts that were blank or null already stay. Repeated rows are one document, so they all stay or all go.
+    """
     return drop_repeated_lines(docs)
 
 
@@ -33,12 +41,15 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Blank and null texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text. Blank and null texts stay.
+
+    Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redraw the documents that have words to the recipe's weights, with a row per use."""
+    """Redraw the documents that have words to the recipe's weights, with a row per use. Repeated rows count once."""
     return mix(docs, RECIPE)
 
 
