@@ -64,7 +64,7 @@ def append_fees(fees: Table, deposits: DataFrame, batch_id: int, lookups: Inputs
     """Enrich one batch of new card deposits. A pooled account's deposits are spread over many tasks."""
     fold(fees, batch_id)
     with held(fees, deposits) as arrived:
-        users = narrowed_to(lookups.table("verified_users"), arrived, "user_id")
+        users = _near(lookups.table("verified_users"), arrived, "user_id")
         states = users.selectExpr("user_id", "state_code AS kyc_state")
         charged = with_fees(with_charges(arrived, lookups.table("gateway_transactions")))
         enriched = salted_join(charged, states, ["user_id"], ["deposit_id"], "left", census=arrived)
@@ -74,12 +74,16 @@ def append_fees(fees: Table, deposits: DataFrame, batch_id: int, lookups: Inputs
 def with_charges(arrived: DataFrame, transactions: DataFrame) -> DataFrame:
     """The stored deposits that were charged to a card, each with its gateway transaction.
 
-    Only the batch's own transactions are shuffled, and if they are stored in the order of their ids, only their
-    neighbours are read. An id that very many deposits share is spread over many tasks.
+    An id that very many deposits share is spread over many tasks.
     """
     keyed = arrived.withColumnRenamed("processor_transaction_id", "transaction_id").dropna(subset="transaction_id")
-    near = narrowed_to(transactions.where(key_ranges(keyed, "transaction_id")), keyed, "transaction_id")
-    return salted_join(keyed, card_charges(near), ["transaction_id"], ["deposit_id"])
+    charges = card_charges(_near(transactions, keyed, "transaction_id"))
+    return salted_join(keyed, charges, ["transaction_id"], ["deposit_id"])
+
+
+def _near(table: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The rows that a batch may look up. If the table is stored in key order, only their neighbours are read."""
+    return narrowed_to(table.where(key_ranges(arrived, key)), arrived, key)
 
 
 def start_decline_rates(feed: Feed, target: Table) -> StreamingQuery:

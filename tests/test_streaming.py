@@ -124,6 +124,14 @@ def test_a_batch_of_deposits_reads_only_the_transactions_near_its_own(spark, war
     assert {row.deposit_id for row in charged.collect()} == {100_007, 699_990}
 
 
+def test_a_batch_of_deposits_reads_only_the_verified_users_near_its_own(spark, warehouse):
+    users = warehouse.save("users", spark.range(600_000).selectExpr("id AS user_id", "'NJ' AS state_code"))
+    deliveries = [deposit(number, user_id=user) for number, user in enumerate([7, 599_990, None])]
+    near = deposits._near(users, frame(spark, INPUTS["deposits"], deliveries), "user_id")
+    assert rows_scanned(near, "users") <= 50_000
+    assert {row.user_id for row in near.collect()} == {7, 599_990}
+
+
 def test_a_batch_of_attempts_opens_no_earlier_day_and_merges_only_its_own_customers(run, warehouse):
     start = deposits.start_deposit_bursts
     run(start, deposits=[deposit(1, "2024-04-30 12:00:00"), deposit(2), deposit(3, user_id=2)])
