@@ -78,15 +78,16 @@ class SuffixArray:
         """For each ``(sequence, offset)``, the ``length`` of the longest run from there that also starts earlier.
 
         That is the depth of the narrowest LCP interval which holds the suffix and an earlier one. A suffix equal to an
-        earlier one repeats in full. For the others, blocks of the array are swept side by side. The few suffixes that
-        meet no earlier one before an edge of their block stay open, and are swept again in wider blocks.
+        earlier one repeats in full. For the others, blocks of the array are swept side by side. Only the earliest
+        suffix of each interval that reaches an edge of its block stays open, and is swept again in wider blocks: it
+        shares at least as much with any suffix outside as the later ones do.
         """
         firsts = self.suffixes.groupBy("rank").agg(F.expr("min(struct(sequence, offset)) AS first"))
         entries = firsts.join(self.lcp(), "rank").selectExpr("rank", "first.*", "lcp", "0 AS length")
         settled, width = [], block_size
         while True:
             blocks = entries.withColumn("block", F.expr(f"rank div {width}")).groupBy("block")
-            swept = scratch.store(blocks.applyInArrow(_sweep_block, SWEPT))
+            swept = scratch.store(blocks.applyInArrow(sweep_block, SWEPT))
             if width >= self.size:
                 break
             settled.append(swept.where("NOT is_open"))
@@ -106,13 +107,16 @@ def number_in_order(rows: DataFrame, key: str, name: str, scratch: Scratch) -> t
     return stored.withColumn(name, F.expr(f"{start} + ({name} & {(1 << ROW_BITS) - 1})")), starts[-1]
 
 
-def _sweep_block(block: pa.Table) -> pa.Table:
+def sweep_block(block: pa.Table) -> pa.Table:
+    """Raise each suffix's ``length`` to what it shares with an earlier one of the block, and mark the open ones."""
     block = block.sort_by("rank")
     positions = list(zip(block["sequence"].to_pylist(), block["offset"].to_pylist()))
     lcp = block["lcp"].to_pylist()
     before = np.array(_shared_with_nearest_earlier(positions, lcp))
     after = np.array(_shared_with_nearest_earlier(positions[::-1], [0, *lcp[:0:-1]]))[::-1]
-    is_open = (before < 0) | (after < 0)
+    with_first = np.minimum.accumulate([np.inf, *lcp[1:]])
+    with_last = np.minimum.accumulate([np.inf, *lcp[:0:-1]])[::-1]
+    is_open = np.maximum(before, after) < np.maximum(with_first, with_last)
 
     # An open suffix's lcp now refers to the open one before it. A block's first and last suffix are always open.
     spanning = np.array(lcp, np.int32)

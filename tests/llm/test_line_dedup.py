@@ -3,10 +3,11 @@ from __future__ import annotations
 import random
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 
 from tallybook.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from tallybook.llm.suffix_array import SuffixArray
+from tallybook.llm.suffix_array import SuffixArray, sweep_block
 from tallybook.session import Scratch
 from tests.llm.corpus import assert_passed_through, earliest_first, odd_documents, records, table, with_clashing_columns
 
@@ -44,6 +45,15 @@ def test_suffix_array_lcp_and_earlier_repeats_equal_brute_force(spark, doublings
         assert repeats[place] == max(shared, default=0)
 
 
+@pytest.mark.parametrize("symbols", ["a" * 300, "a" * 300 + "b", "ab" * 150], ids=["one line", "closed", "two lines"])
+def test_few_suffixes_of_a_periodic_text_are_left_for_a_wider_block(symbols):
+    offsets = sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    lcp = [len(commonprefix([symbols[low:], symbols[high:]])) for low, high in zip([len(symbols), *offsets], offsets)]
+    zeros = [0] * len(symbols)
+    block = pa.table({"rank": range(len(symbols)), "sequence": zeros, "offset": offsets, "lcp": lcp, "length": zeros})
+    assert sum(sweep_block(block)["is_open"].to_pylist()) <= 4
+
+
 @pytest.mark.parametrize("min_chars, min_lines", [(12, 1), (1, 3)])
 def test_deletions_equal_brute_force_on_odd_rows(spark, min_chars, min_lines):
     rng = random.Random(min_chars)
