@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import product
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.documents import DOC, broadcast_if_small, with_computed
-from tallybook.llm.words import chain, in_slices, utf8
+from tallybook.llm.words import WHITE_SPACE, chain, in_slices, utf8
 from tallybook.session import Scratch
 
 UNDETERMINED = "und"
@@ -21,6 +22,10 @@ UNDETERMINED = "und"
 # Stands before a text's first character. A surrogate never comes out of decoding UTF-8.
 START = "\ud800"
 CODE_POINTS = 0x110000
+TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
+
+# The arrays take some seventy bytes a character, so a longer text is worked through in pieces of this size.
+PIECE_CHARS = 1 << 18
 
 PREDICTION = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
 SHARPNESS_GRID = np.geomspace(0.01, 100, 41)
@@ -105,14 +110,18 @@ class LanguageIdentifier:
     def cross_entropies(self, texts: list[str]) -> np.ndarray:
         """Bits per character, with a row per normalised text and a column per language."""
         lengths = np.array([len(text) for text in texts], np.int64)
-        grams, which = _distinct_grams(texts, self.order)
-        hashes, filled = _hashes(grams), lengths > 0
-        starts = (np.cumsum(lengths) - lengths)[filled]
+        of_pieces = np.concatenate([self._bits(pieces) for pieces in in_slices(_pieces(texts, self.order))])
         bits = np.zeros((len(texts), len(self.models)))
-        for column, model in enumerate(self.models.values()):
-            bits[filled, column] = np.add.reduceat(-np.log2(model.probabilities(hashes))[which], starts)
+        np.add.at(bits, np.repeat(np.arange(len(texts)), -(-lengths // PIECE_CHARS)), of_pieces)
         return bits / np.maximum(lengths, 1)[:, None]
 
+    def _bits(self, pieces: list[str]) -> np.ndarray:
+        grams, which, starts = _distinct_grams(pieces, self.order)
+        hashes, bits = _hashes(grams), np.empty((len(pieces), len(self.models)))
+        for column, model in enumerate(self.models.values()):
+            bits[:, column] = np.add.reduceat(-np.log2(model.probabilities(hashes))[which], starts)
+        return bits
+
     def _identify(self, raw: list[bytes], min_score: float) -> pa.StructArray:
         texts = list(map(normalise, raw))
         languages = list(self.models) or [UNDETERMINED]
@@ -157,7 +166,7 @@ def train_language_identifier(
 
 def normalise(text: bytes) -> str:
     """Case-folded, with one space between words."""
-    return b" ".join(text.split()).decode(errors="replace").casefold()
+    return re.sub(b"  +", b" ", text.translate(TO_SPACES)).strip().decode(errors="replace").casefold()
 
 
 _GRAM_COUNTS = "lang string, gram binary, n bigint, n_shown bigint"
@@ -180,8 +189,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
         for *key, text in zip(batch["lang"].to_pylist(), batch["for_calibration"].to_pylist(), utf8(batch["text"])):
             groups.setdefault(tuple(key), []).append(text)
         for (language, for_calibration), group in groups.items():
-            for texts in in_slices(group):
-                grams, which = _distinct_grams(list(map(normalise, texts)), order)
+            for pieces in in_slices(_pieces(map(normalise, group), order)):
+                grams, which, _ = _distinct_grams(pieces, order)
                 counts = np.bincount(which)
                 packed = pa.FixedSizeBinaryArray.from_buffers(
                     pa.binary(4 * order), len(grams), [None, pa.py_buffer(grams.tobytes())]
@@ -243,19 +252,26 @@ def _chances(entropies: np.ndarray, lengths: np.ndarray, sharpness: float, doubt
     return (1 - doubt) * weights / weights.sum(axis=1, keepdims=True) + doubt / entropies.shape[1]
 
 
-def _distinct_grams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams as rows of code points, and for each character of the texts the row that ends in it."""
-    padding = START * order
-    codes = np.frombuffer((padding + padding.join(texts)).encode("utf-32-le", "surrogatepass"), "<u4")
+def _pieces(texts: Iterable[str], order: int) -> Iterator[str]:
+    """Each text's consecutive pieces, preceded by the context of their first character."""
+    for text in texts:
+        padded = START * (order - 1) + text
+        yield from (padded[at : at + order - 1 + PIECE_CHARS] for at in range(0, len(text), PIECE_CHARS))
+
+
+def _distinct_grams(pieces: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams as rows of code points, the row of each n-gram in turn, and where each piece's begin."""
+    codes = np.frombuffer("".join([*pieces, START * order]).encode("utf-32-le", "surrogatepass"), "<u4")
     windows = np.lib.stride_tricks.sliding_window_view(codes, order)
     hashes = np.zeros(len(windows), np.uint64)
     for column in windows.T:
         hashes = chain(hashes, column)
-    real = np.flatnonzero(windows[:, -1] != ord(START))
+    sizes = np.array([len(piece) - order + 1 for piece in pieces], np.int64)
+    real = np.arange(sizes.sum()) + np.repeat(np.arange(len(pieces)) * (order - 1), sizes)
     distinct, which = np.unique(hashes[real], return_inverse=True)
     example = np.empty(len(distinct), np.int64)
     example[which] = real
-    return windows[example], which
+    return windows[example], which, np.cumsum(sizes) - sizes
 
 
 def _hashes(grams: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tallybook.llm.language_id import CODE_POINTS, START, train_language_identifier
+from tallybook.llm.language_id import CODE_POINTS, PIECE_CHARS, START, train_language_identifier
 from tallybook.llm.queries import predicted_languages, read_table
 from tests.llm.corpus import assert_passed_through, odd_documents, prose, records, table, with_clashing_columns
 from tests.support import sample_tables
@@ -44,8 +45,9 @@ def identifier(spark):
     return train_language_identifier(docs, max_examples=1200, false_rejections=0.02)
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_cross_entropy_equals_the_textbook_recursion(spark, order):
+@pytest.mark.parametrize("order, piece_chars", [(1, PIECE_CHARS), (4, PIECE_CHARS), (4, 2), (4, 7)])
+def test_cross_entropy_equals_the_textbook_recursion(spark, monkeypatch, order, piece_chars):
+    monkeypatch.setattr("tallybook.llm.language_id.PIECE_CHARS", piece_chars)
     rng = random.Random(order)
     training = [prose(rng, 12, "de").casefold() for _ in range(15)]
     identifier = train_language_identifier(table(spark, [(at, text, "de") for at, text in enumerate(training)]), order)
@@ -54,6 +56,19 @@ def test_cross_entropy_equals_the_textbook_recursion(spark, order):
     np.testing.assert_allclose(identifier.cross_entropies(texts)[:, 0], expected)
 
 
+def test_long_text_is_read_to_its_end_in_bounded_memory(identifier):
+    rng = random.Random(12)
+    text = f"{prose(rng, 500, 'en')} " * 500 + f"{prose(rng, 500, 'de').casefold()} " * 1000
+    tracemalloc.start()
+    try:
+        entropies = dict(zip(identifier.models, identifier.cross_entropies([text])[0]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(text) > 4_000_000 and peak < 100 << 20
+    assert entropies["de"] < entropies["en"]
+
+
 def test_learned_languages_are_accepted_and_a_strange_one_is_rejected(spark, identifier):
     rng = random.Random(11)
     languages = ["en", "de", "ru"] * 200
