@@ -12,6 +12,7 @@ from tallybook.functions import labels, measures
 from tallybook.functions.expressions import Sql, aliased, among, literal, named
 from tallybook.functions.filters import HAS_DAY, IS_REPORTABLE
 from tallybook.operators.joins import assert_unique
+from tallybook.operators.layout import TASK, dealt_for_sums
 from tallybook.params import CUTOVER, Conventions, RunParams
 from tallybook.plans import enrich
 from tallybook.plans.scope import ChannelDays, recent_loads
@@ -62,7 +63,7 @@ def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel
     """Daily mart rows for the reportable legs of ``channels`` that meet ``scope``.
 
     The channels are united before the risk join, so the largest lookup is read once, and only its rows near
-    these legs are shuffled.
+    these legs are shuffled. One more shuffle, by day, serves both sums and leaves each day's rows together.
     """
     wanted = f"{IS_REPORTABLE} AND {scope}"
     if run.conventions.window_days is not None:
@@ -76,14 +77,22 @@ def stage(inputs: Inputs, run: RunParams, scope: Sql, channels: Sequence[Channel
 
     feeds = among("feed", {channel.risk_feed for channel in channels})
     features = enrich.current_features(inputs.table("risk_features"), run).where(feeds)
+    scoped = inputs.legs(channels).where(wanted)
     if scope != ALL_DAYS:
-        features = enrich.features_near(features, inputs.legs(channels).where(wanted))
+        features = enrich.features_near(features, scoped)
     legs = enrich.with_features(reduce(DataFrame.unionByName, map(legs_of, channels)), features)
+    legs = dealt_for_sums(legs, "settled_day_local", _shared_by_mart_row(run.conventions), census=scoped)
     return named_totals(banded_totals(legs, run.conventions), inputs.table("market_groupings"), run.conventions)
 
 
+def _shared_by_mart_row(conventions: Conventions) -> list[Sql]:
+    """Cheap values in which all legs of a mart row agree. Raw names don't qualify, as cleaning merges spellings."""
+    shared = {**labels.origin(), **labels.bands(conventions)}
+    return [*shared.values(), "selection_id", "in_play", "cashed_out", "is_profit_boost"]
+
+
 def banded_totals(legs: DataFrame, conventions: Conventions) -> DataFrame:
-    """Unrounded totals of enriched legs by their bands and flags and their still raw names."""
+    """Unrounded totals of enriched legs, dealt to tasks, by their bands and flags and their still raw names."""
     bands = {
         **labels.monitoring(),
         **labels.timing(),
@@ -95,7 +104,8 @@ def banded_totals(legs: DataFrame, conventions: Conventions) -> DataFrame:
     }
     amounts = {**measures.base(), **measures.expected(), **measures.overridden(), **measures.matched()}
     sums = {name: f"sum({amount})" for name, amount in amounts.items()}
-    return enrich.with_wall_clock(legs, conventions).groupBy(*RAW_KEYS, "profiles", *named(bands)).agg(*named(sums))
+    timed = enrich.with_wall_clock(legs, conventions)
+    return timed.groupBy(TASK, *RAW_KEYS, "profiles", *named(bands)).agg(*named(sums))
 
 
 def named_totals(totals: DataFrame, groupings: DataFrame, conventions: Conventions) -> DataFrame:
@@ -113,8 +123,8 @@ def named_totals(totals: DataFrame, groupings: DataFrame, conventions: Conventio
         **labels.market(),
         **labels.display(conventions),
     }
-    labelled = enrich.with_groupings(totals, groupings, conventions).selectExpr("profiles", *aliased(columns))
-    return labelled.groupBy(*DIMENSIONS).agg(*named(measures.mart_totals(measures.once_per_profile)))
+    labelled = enrich.with_groupings(totals, groupings, conventions).selectExpr(TASK, "profiles", *aliased(columns))
+    return labelled.groupBy(TASK, *DIMENSIONS).agg(*named(measures.mart_totals(measures.once_per_profile))).drop(TASK)
 
 
 def stage_refreshed(inputs: Inputs, run: RunParams, channels: Sequence[Channel] = CHANNELS) -> DataFrame:

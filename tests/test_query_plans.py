@@ -49,6 +49,11 @@ def test_staging_reads_each_table_in_full_once_and_pushes_the_day_list_down(expl
     assert ["bit_or" in source for source in re.findall(r"- BroadcastExchange.*\n(.*\n.*)", plan)] == [True]
 
 
+def test_staging_does_all_its_sums_after_its_last_shuffle(explain):
+    after_last_shuffle, _, before = explain(staging, broadcast_up_to="10m").partition("- Exchange")
+    assert "partial_sum(gross_stake" in after_last_shuffle and "partial_sum(gross_stake" not in before
+
+
 @pytest.mark.parametrize(("channels", "broadcast_up_to"), [(CHANNELS, "-1"), ([ONLINE], "10m")])
 def test_staging_generates_no_method_too_large_for_the_jvm_to_compile(explain, channels, broadcast_up_to):
     code = explain(partial(staging, channels=channels), "codegen", broadcast_up_to)
