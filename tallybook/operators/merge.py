@@ -10,17 +10,17 @@ Only lists of partition values reach the coordinating process; their length is t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallybook.functions.classify import flag
-from tallybook.functions.expressions import Sql, among, is_true
+from tallybook.functions.expressions import Sql, among, is_true, named
 from tallybook.operators.compare import TotalsDiffer
 from tallybook.operators.joins import keep_scope
+from tallybook.operators.layout import TASK, Sizes, period_sizes
 from tallybook.sources.schemas import TEXT, ddl
 from tallybook.sources.warehouse import Table
 from tallybook.sources.work import WorkArea
@@ -32,9 +32,13 @@ ROWS_PER_FILE = 2_000_000
 LARGEST_TASK_SHARE = 1 / 8
 SMALLEST_FILE_SHARE = 1 / 20
 
-COMPACTED = {"part": TEXT, "signature": TEXT}
+# Sorting this many mart rows takes about 400 MB.
+SORTED_ROWS_PER_TASK = 500_000
+
+# A partition that is read in pieces of this many rows, on average, isn't worth a shuffle: each piece becomes a file.
+ROWS_PER_PIECE = 2_000
 
-Sizes = Mapping[Any, int]
+COMPACTED = {"part": TEXT, "signature": TEXT}
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class Compaction:
 
 def partition_sizes(table: Table, rows: DataFrame) -> Sizes:
     """How many of ``rows`` belong in each partition of ``table``."""
-    return dict(rows.groupBy(table.partition_by).count().collect())
+    return period_sizes(rows, table.partition_by)
 
 
 def append(table: Table, rows: DataFrame) -> None:
@@ -68,7 +72,7 @@ def publish(table: Table, rows: DataFrame, partitions: Collection = (), sizes: S
         return
     sizes = partition_sizes(table, rows) if sizes is None else sizes
     if sizes:
-        table.overwrite_partitions(_in_files(table, rows, sizes, _task_size(sizes)))
+        table.overwrite_partitions(_for_publishing(table, rows, sizes))
     table.drop_partitions(_as_text(partitions) - _as_text(sizes))
 
 
@@ -187,18 +191,45 @@ def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
     return Compaction(len(sizes), sum(sizes.values()), files_before, len(table.read().inputFiles()))
 
 
+def _for_publishing(table: Table, rows: DataFrame, sizes: Sizes) -> DataFrame:
+    """Arrange rows in sorted files. Only the partitions that are small or scattered are shuffled for it."""
+    gathered = _gathered(table, rows, sizes)
+    others = {partition: size for partition, size in sizes.items() if partition not in gathered}
+    if not gathered:
+        return _in_files(table, rows, sizes, _task_size(sizes))
+    order, is_gathered = [table.partition_by, *table.cluster_by], is_true(among(table.partition_by, gathered))
+    if not others:
+        return rows.sortWithinPartitions(*order)
+    shuffled = _in_tasks(table, rows.where(f"NOT {is_gathered}"), others, _task_size(others))
+    return rows.where(is_gathered).unionByName(shuffled).sortWithinPartitions(*order)
+
+
+def _gathered(table: Table, rows: DataFrame, sizes: Sizes) -> set:
+    """The partitions whose rows are read in large pieces, by tasks that can sort all they read."""
+    if max(sizes.values()) < ROWS_PER_PIECE:
+        return set()
+    read = rows.selectExpr(f"{table.partition_by} AS part", f"spark_partition_id() AS {TASK}")
+    pieces = read.groupBy("part", TASK).count().selectExpr("*", f"sum(count) OVER (PARTITION BY {TASK}) AS load")
+    is_gathered = f"avg(count) >= {ROWS_PER_PIECE} AND max(load) <= {SORTED_ROWS_PER_TASK}"
+    return {row.part for row in pieces.groupBy("part").agg(*named({"fits": is_gathered})).where("fits").collect()}
+
+
 def _task_size(sizes: Sizes) -> float:
     return min(ROWS_PER_FILE, max(LARGEST_TASK_SHARE * sum(sizes.values()), SMALLEST_FILE_SHARE * ROWS_PER_FILE))
 
 
 def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float) -> DataFrame:
     """Arrange rows so that a small partition becomes one sorted file and a large one is split evenly over tasks."""
+    return _in_tasks(table, rows, sizes, rows_per_task).sortWithinPartitions(table.partition_by, *table.cluster_by)
+
+
+def _in_tasks(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float) -> DataFrame:
     order, total = [table.partition_by, *table.cluster_by], sum(sizes.values())
     large = {partition: size for partition, size in sizes.items() if size > rows_per_task}
     cores = table.spark.sparkContext.defaultParallelism
     tasks = max(math.ceil((total - sum(large.values())) / rows_per_task), min(len(sizes), cores))
     if not large:
-        return rows.repartition(tasks, table.partition_by).sortWithinPartitions(*order)
+        return rows.repartition(tasks, table.partition_by)
 
     is_large = is_true(among(table.partition_by, large))
     # A row's position in its stored file ends the range key, so that even a cluster of identical rows is split.
@@ -206,7 +237,7 @@ def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float)
     ranges = math.ceil(sum(large.values()) / rows_per_task)
     split = numbered.repartitionByRange(ranges, *order, "_position").drop("_position")
     whole = rows.where(f"NOT {is_large}").repartition(tasks, table.partition_by)
-    return whole.unionByName(split).sortWithinPartitions(*order)
+    return whole.unionByName(split)
 
 
 def _as_text(partitions: Collection) -> set:

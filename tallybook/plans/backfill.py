@@ -16,7 +16,7 @@ from tallybook.plans.audit import close_run
 from tallybook.plans.marts import Marts, is_expired, replace_months
 from tallybook.plans.nightly import require_no_stopped_run
 from tallybook.plans.staging import ALL_DAYS, check_sources, stage
-from tallybook.session import together
+from tallybook.session import small_scans, together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.warehouse import Warehouse
 from tallybook.sources.work import WorkArea
@@ -40,11 +40,12 @@ def run_backfill(inputs: Inputs, marts: Marts, run: RunParams, channels: Sequenc
     ]
 
     rows, loaded = reduce(DataFrame.unionByName, staged), among("channel", [channel.name for channel in channels])
-    together(
-        inputs.spark,
-        partial(replace_where, marts.daily, loaded, rows),
-        partial(replace_where, marts.recent, loaded, rows.where(f"NOT {is_expired(run)}")),
-    )
+    with small_scans(inputs.spark):
+        together(
+            inputs.spark,
+            partial(replace_where, marts.daily, loaded, rows),
+            partial(replace_where, marts.recent, loaded, rows.where(f"NOT {is_expired(run)}")),
+        )
     replace_months(marts.monthly, marts.daily.read())
     work.clear()
     close_run(marts)

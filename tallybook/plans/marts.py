@@ -15,7 +15,7 @@ from tallybook.operators.merge import fill_if_empty, finish_rewrite, publish, re
 from tallybook.operators.summaries import Summaries
 from tallybook.params import RunParams
 from tallybook.plans.scope import ChannelDays, listed
-from tallybook.session import together
+from tallybook.session import small_scans, together
 from tallybook.sources.inputs import Inputs
 from tallybook.sources.schemas import DAILY_MART, DETAIL_COLUMNS, DIMENSIONS, MONTHLY_DIMENSIONS, MONTHLY_MART
 from tallybook.sources.warehouse import Table, Warehouse
@@ -61,12 +61,15 @@ def adopt_history(inputs: Inputs, *tables: Table) -> None:
     def adopt(table: Table) -> None:
         fill_if_empty(table, lambda: publish(table, inputs.table("daily_mart")))
 
-    together(inputs.spark, *[partial(adopt, table) for table in tables])
+    with small_scans(inputs.spark):
+        together(inputs.spark, *[partial(adopt, table) for table in tables])
 
 
 def replace_days(tables: Sequence[Table], scope: ChannelDays, rows: DataFrame | None = None) -> None:
     """Replace the channel-days of ``scope`` by the stored ``rows``. A channel-day without new rows ends up empty."""
-    together(tables[0].spark, *[partial(replace_where, table, scope.contains(), rows, scope.days) for table in tables])
+    spark = tables[0].spark
+    with small_scans(spark):
+        together(spark, *[partial(replace_where, table, scope.contains(), rows, scope.days) for table in tables])
 
 
 def is_overdue(run: RunParams) -> Sql:

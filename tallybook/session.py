@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,6 +44,9 @@ LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
+# Mart rows take some thirty times more room in a sort than in Parquet, so a scan task of the usual 128 MB would spill.
+SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "6m", "spark.sql.files.openCostInBytes": "128k"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on them; any session will do."""
@@ -111,6 +115,20 @@ def _write_and_reload(rows: DataFrame, parent: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session reads files in pieces that one task can sort in memory."""
+    earlier = {key: spark.conf.get(key) for key in SMALL_SCANS}
+    changed = [key for key in SMALL_SCANS if earlier[key] != SMALL_SCANS[key]]
+    for key in changed:
+        spark.conf.set(key, SMALL_SCANS[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.set(key, earlier[key])
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

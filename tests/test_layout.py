@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.channels import CANADA
-from tallybook.operators import layout
+from tallybook.operators import layout, merge
 from tallybook.params import CUTOVER
 from tallybook.plans.staging import ALL_DAYS, stage
+from tallybook.session import SMALL_SCANS, small_scans
 from tallybook.sources.inputs import Inputs
+from tallybook.sources.warehouse import Table
 from tests.builders import frame, leg
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 
 ROWS_PER_TASK = 40
 
@@ -22,6 +24,24 @@ def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(layout, "SUMMED_ROWS_PER_TASK", ROWS_PER_TASK)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The rows of each overwrite, as they were arranged for it."""
+    arranged, overwrite = [], Table.overwrite_partitions
+
+    def record(table: Table, rows: DataFrame) -> None:
+        arranged.append(rows)
+        overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite_partitions", record)
+    return arranged
+
+
+@pytest.fixture
+def numbers(warehouse) -> Table:
+    return warehouse.table("numbers", "day", ["id"]).create({"id": "bigint", "day": "bigint"})
+
+
 def largest_task(rows: DataFrame) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -42,3 +62,27 @@ def test_staging_splits_a_busy_day_and_still_merges_spellings(spark, tables, sma
     merged = [("Hawks at Gulls", str(selection), 20) for selection in range(200)]
     assert_same_rows(staged.select("event_name", "selection_id", "gross_handle"), merged)
     assert largest_task(staged) <= ROWS_PER_TASK
+
+
+def test_days_that_lie_together_are_published_without_a_shuffle(spark, numbers, written, capsys):
+    rows = spark.range(9000, numPartitions=3).selectExpr("id", "id div 3000 AS day")
+    merge.publish(numbers, rows)
+    written[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(numbers.read(), rows)
+
+
+def test_scattered_and_small_days_still_become_one_file_each(spark, numbers):
+    day = "CASE WHEN id % 4 = 0 THEN 7 WHEN id % 1000 = 1 THEN NULL ELSE id div 3000 END AS day"
+    rows = spark.range(9000, numPartitions=3).selectExpr("id", day)
+    merge.publish(numbers, rows)
+    assert [len(files) for files in data_files(numbers).values()] == [1] * 5
+    assert_same_rows(numbers.read(), rows)
+
+
+def test_small_scans_end_with_their_block_even_after_a_failure(spark):
+    before = {key: spark.conf.get(key) for key in SMALL_SCANS}
+    with pytest.raises(InterruptedError), small_scans(spark):
+        assert {key: spark.conf.get(key) for key in SMALL_SCANS} == SMALL_SCANS
+        raise InterruptedError
+    assert {key: spark.conf.get(key) for key in SMALL_SCANS} == before != SMALL_SCANS
