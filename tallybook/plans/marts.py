@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallybook.functions.expressions import Sql, among, any_of, literal, named
 from tallybook.functions.measures import mart_totals
+from tallybook.operators.layout import TASK, dealt_for_sums
 from tallybook.operators.merge import fill_if_empty, finish_rewrite, publish, replace_where
 from tallybook.operators.summaries import Summaries
 from tallybook.params import RunParams
@@ -94,6 +95,10 @@ def days_of_months(mart: Table, months: Collection[datetime]) -> set[str | None]
     return Summaries(mart).candidates(f"column_name = 'settled_month' AND {spans_one}")
 
 
+def _summed(daily: DataFrame, period: str, dimensions: Collection[str]) -> DataFrame:
+    return dealt_for_sums(daily, period, dimensions).groupBy(TASK, *dimensions).agg(*named(mart_totals())).drop(TASK)
+
+
 def without_detail(daily: DataFrame) -> DataFrame:
     """Daily rows summed over the five detail columns, which stay in the schema as typed nulls."""
     summed = daily.groupBy(*[name for name in DIMENSIONS if name not in DETAIL_COLUMNS]).agg(*named(mart_totals()))
@@ -128,7 +133,7 @@ def purge_expired(recent: Table, run: RunParams) -> None:
 
 def monthly_rows(daily: DataFrame) -> DataFrame:
     """Daily rows summed to the monthly mart's 22 dimensions. Rows without a month have no place there."""
-    return daily.where("settled_month IS NOT NULL").groupBy(*MONTHLY_DIMENSIONS).agg(*named(mart_totals()))
+    return _summed(daily.where("settled_month IS NOT NULL"), "settled_month", MONTHLY_DIMENSIONS)
 
 
 def replace_months(monthly: Table, daily: DataFrame, months: Collection[datetime] | None = None) -> None:
@@ -136,5 +141,7 @@ def replace_months(monthly: Table, daily: DataFrame, months: Collection[datetime
     if months is not None:
         daily = daily.where(among("settled_month", months))
     staging = monthly.warehouse.table(f"work_{monthly.name}_staging")
-    publish(monthly, staging.replace(monthly_rows(daily)), monthly.partitions() if months is None else months)
+    totals = staging.replace(monthly_rows(daily))
+    with small_scans(monthly.spark):
+        publish(monthly, totals, monthly.partitions() if months is None else months)
     staging.drop()

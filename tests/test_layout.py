@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tallybook.channels import CANADA
 from tallybook.operators import layout, merge
 from tallybook.params import CUTOVER
+from tallybook.plans.marts import monthly_rows
 from tallybook.plans.staging import ALL_DAYS, stage
 from tallybook.session import SMALL_SCANS, small_scans
 from tallybook.sources.inputs import Inputs
+from tallybook.sources.schemas import DAILY_MART
 from tallybook.sources.warehouse import Table
-from tests.builders import frame, leg
+from tests.builders import frame, leg, mart_row
 from tests.support import assert_same_rows, data_files
 
 ROWS_PER_TASK = 40
@@ -86,3 +88,10 @@ def test_small_scans_end_with_their_block_even_after_a_failure(spark):
         assert {key: spark.conf.get(key) for key in SMALL_SCANS} == SMALL_SCANS
         raise InterruptedError
     assert {key: spark.conf.get(key) for key in SMALL_SCANS} == before != SMALL_SCANS
+
+
+def test_a_busy_month_is_summed_by_many_tasks(spark, small_tasks):
+    daily = [mart_row(day, shop_name=str(shop)) for shop in range(200) for day in ("2025-10-01", "2025-10-02", None)]
+    monthly = monthly_rows(frame(spark, DAILY_MART, daily))
+    assert_same_rows(monthly.select("shop_name", "gross_handle"), [(str(shop), 2) for shop in range(200)])
+    assert largest_task(monthly) <= ROWS_PER_TASK
