@@ -101,7 +101,7 @@ def _summed(daily: DataFrame, period: str, dimensions: Collection[str]) -> DataF
 
 def without_detail(daily: DataFrame) -> DataFrame:
     """Daily rows summed over the five detail columns, which stay in the schema as typed nulls."""
-    summed = daily.groupBy(*[name for name in DIMENSIONS if name not in DETAIL_COLUMNS]).agg(*named(mart_totals()))
+    summed = _summed(daily, "settled_day_local", [name for name in DIMENSIONS if name not in DETAIL_COLUMNS])
     return summed.selectExpr("*", *[f"CAST(NULL AS {DAILY_MART[name]}) AS {name}" for name in DETAIL_COLUMNS])
 
 
@@ -118,9 +118,10 @@ def roll_up_detail(daily: Table, run: RunParams, recent: Table | None = None, ke
     days = listed(work.keep("days", lambda: stale_days(daily, run)), "settled_day_local")
     if days:
         totals = work.keep("totals", lambda: without_detail(daily.read(days)))
-        publish(daily, totals, days)
-        if recent:
-            publish(recent, totals.where(f"coalesce(NOT {is_expired(run)}, {keep_undated})"), days)
+        with small_scans(daily.spark):
+            publish(daily, totals, days)
+            if recent:
+                publish(recent, totals.where(f"coalesce(NOT {is_expired(run)}, {keep_undated})"), days)
     work.clear()
 
 

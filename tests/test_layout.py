@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallybook.channels import CANADA
 from tallybook.operators import layout, merge
 from tallybook.params import CUTOVER
-from tallybook.plans.marts import monthly_rows
+from tallybook.plans.marts import monthly_rows, without_detail
 from tallybook.plans.staging import ALL_DAYS, stage
 from tallybook.session import SMALL_SCANS, small_scans
 from tallybook.sources.inputs import Inputs
@@ -95,3 +95,11 @@ def test_a_busy_month_is_summed_by_many_tasks(spark, small_tasks):
     monthly = monthly_rows(frame(spark, DAILY_MART, daily))
     assert_same_rows(monthly.select("shop_name", "gross_handle"), [(str(shop), 2) for shop in range(200)])
     assert largest_task(monthly) <= ROWS_PER_TASK
+
+
+def test_a_busy_day_is_rolled_up_by_many_tasks(spark, small_tasks):
+    daily = [mart_row("2025-10-01", shop_name=str(shop), event_id=event) for shop in range(200) for event in "12"]
+    totals = without_detail(frame(spark, DAILY_MART, daily))
+    expected = [(str(shop), None, 2) for shop in range(200)]
+    assert_same_rows(totals.select("shop_name", "event_id", "gross_handle"), expected)
+    assert largest_task(totals) <= ROWS_PER_TASK
