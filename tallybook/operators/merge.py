@@ -20,7 +20,7 @@ from tallybook.functions.classify import flag
 from tallybook.functions.expressions import Sql, among, is_true, named
 from tallybook.operators.compare import TotalsDiffer
 from tallybook.operators.joins import keep_scope
-from tallybook.operators.layout import TASK, Sizes, period_sizes
+from tallybook.operators.layout import TASK, Sizes, dealt, period_sizes
 from tallybook.sources.schemas import TEXT, ddl
 from tallybook.sources.warehouse import Table
 from tallybook.sources.work import WorkArea
@@ -215,7 +215,7 @@ def _gathered(table: Table, rows: DataFrame, sizes: Sizes) -> set:
 
 
 def _task_size(sizes: Sizes) -> float:
-    return min(ROWS_PER_FILE, max(LARGEST_TASK_SHARE * sum(sizes.values()), SMALLEST_FILE_SHARE * ROWS_PER_FILE))
+    return min(SORTED_ROWS_PER_TASK, max(LARGEST_TASK_SHARE * sum(sizes.values()), SMALLEST_FILE_SHARE * ROWS_PER_FILE))
 
 
 def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float) -> DataFrame:
@@ -224,19 +224,18 @@ def _in_files(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float)
 
 
 def _in_tasks(table: Table, rows: DataFrame, sizes: Sizes, rows_per_task: float) -> DataFrame:
-    order, total = [table.partition_by, *table.cluster_by], sum(sizes.values())
+    order = [table.partition_by, *table.cluster_by]
     large = {partition: size for partition, size in sizes.items() if size > rows_per_task}
-    cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(math.ceil((total - sum(large.values())) / rows_per_task), min(len(sizes), cores))
+    small = {partition: size for partition, size in sizes.items() if partition not in large}
+    is_large = is_true(among(table.partition_by, large))
+    whole = dealt(rows.where(f"NOT {is_large}"), table.partition_by, small, order, rows_per_task).drop(TASK)
     if not large:
-        return rows.repartition(tasks, table.partition_by)
+        return whole
 
-    is_large = is_true(among(table.partition_by, large))
     # A row's position in its stored file ends the range key, so that even a cluster of identical rows is split.
     numbered = rows.where(is_large).selectExpr("*", "monotonically_increasing_id() AS _position")
     ranges = math.ceil(sum(large.values()) / rows_per_task)
     split = numbered.repartitionByRange(ranges, *order, "_position").drop("_position")
-    whole = rows.where(f"NOT {is_large}").repartition(tasks, table.partition_by)
     return whole.unionByName(split)
 
 

@@ -103,3 +103,11 @@ def test_a_busy_day_is_rolled_up_by_many_tasks(spark, small_tasks):
     expected = [(str(shop), None, 2) for shop in range(200)]
     assert_same_rows(totals.select("shop_name", "event_id", "gross_handle"), expected)
     assert largest_task(totals) <= ROWS_PER_TASK
+
+
+def test_no_publishing_task_sorts_more_than_its_share(spark, numbers, written, monkeypatch):
+    monkeypatch.setattr(merge, "SORTED_ROWS_PER_TASK", ROWS_PER_TASK)
+    rows = spark.range(600).selectExpr("id", "id % 20 AS day")
+    merge.publish(numbers, rows)
+    assert largest_task(written[0]) <= ROWS_PER_TASK
+    assert_same_rows(numbers.read(), rows)
